@@ -105,7 +105,9 @@ EVENT_COLUMNS = {
 
 def in_folders(log: DataFrame, *folders: str) -> DataFrame:
     """The rows of the named folders."""
-    return log.where(F.col("folder").isin(*folders))
+    rows = log.where(F.col("folder").isin(*folders))
+    # As a constant, the one folder drops out of every sort and shuffle key.
+    return rows.withColumn("folder", F.lit(folders[0])) if len(folders) == 1 else rows
 
 
 def log_rows(log: DataFrame) -> DataFrame:
@@ -117,26 +119,39 @@ def fold_events(
     rows: DataFrame,
     columns: Sequence[str],
     key: Sequence[str] = tuple(EVENT_KEY),
-    **aggregates: Column,
+    marked: Sequence[str] = (),
 ) -> DataFrame:
     """Fold key/value rows into one row per event, with the typed ``columns`` of :data:`FIELDS`.
 
+    The column ``ts`` is the event's earliest readable time. With ``marked`` field names, bit n of
+    the column ``marks`` says whether the event has the n-th of them.
+
     Events are folded before the shuffle and shuffled by their own key, so neither a huge session
     nor a much repeated row burdens any one task. It works on streams as well.
     """
-    slots = {name: f"_field{slot}" for slot, name in enumerate(_logged_names(columns))}
-    greatest = {
-        slot: f"max(data_value) FILTER (WHERE data_name = '{name}' AND data_value <> '')"
-        for name, slot in slots.items()
-    }
+    fields = {name: FIELDS[name] for name in columns if name != "ts"}
+    wanted = _logged_names(list(fields))
+    slots = {name: slot for slot, name in enumerate(dict.fromkeys([*marked, *wanted]))}
+    folds = {f"_{slots[name]}": f"max(_value) FILTER (WHERE _slot = {slots[name]})" for name in wanted}
+
+    # Folding sorts its input, so names and times are first shrunk to numbers.
+    numbered = " ".join(f"WHEN data_name = '{name}' THEN {slot}" for name, slot in slots.items())
+    inputs = {"_slot": f"CASE WHEN coalesce(data_value, '') = '' THEN NULL {numbered} END"}
+    extras = {}
+    if "ts" in columns:
+        inputs["_ts"], extras["ts"] = log_timestamp("datetime"), "min(_ts)"
+    if marked:
+        extras["marks"] = f"bit_or(if(_slot < {len(marked)}, shiftleft(1L, _slot), 0))"
 
     def typed(field: Field) -> Column:
-        return field.parse(F.expr(f"coalesce({', '.join(slots[name] for name in field.names)})"))
+        present = ", ".join(f"_{slots[name]}" for name in field.names)
+        return field.parse(F.expr(f"coalesce({present})"))
 
     return (
-        rows.groupBy(*key)
-        .agg(*named(**greatest, **aggregates))
-        .select(*key, *aggregates, *[typed(FIELDS[name]).alias(name) for name in columns])
+        rows.select(*key, *named(_value="data_value", **inputs))
+        .groupBy(*key)
+        .agg(*named(**folds, **extras))
+        .select(*key, *extras, *[typed(field).alias(name) for name, field in fields.items()])
     )
 
 
@@ -160,13 +175,12 @@ def decode_events(
     rows = log_rows(log.where(wanted))
 
     own = [name for kind in kinds for name in EVENT_COLUMNS[kind]]
-    columns = [name for name in dict.fromkeys([*own, *extra, *anywhere]) if name != "ts"]
-    times = {"ts": F.min(log_timestamp("datetime"))} if "ts" in extra else {}
+    columns = list(dict.fromkeys([*own, *extra, *anywhere]))
     if "FinalScore" in kinds:
-        events = fold_events(_one_score_per_player(rows), columns, [*EVENT_KEY, "_scorer"], **times)
+        events = fold_events(_one_score_per_player(rows), columns, [*EVENT_KEY, "_scorer"])
         events = events.withColumn("pid", F.coalesce("_scorer", "pid")).drop("_scorer")
     else:
-        events = fold_events(rows, columns, **times)
+        events = fold_events(rows, columns)
     return events.withColumn("experiment", F.expr(EXPERIMENT_OF_FOLDER))
 
 
@@ -178,13 +192,7 @@ def event_overview(log: DataFrame) -> DataFrame:
     """
     rows = log_rows(log)
     usual = _logged_names(list(FIELDS))
-    bits = " ".join(f"WHEN '{name}' THEN {1 << bit}L" for bit, name in enumerate(usual))
-    events = fold_events(
-        rows,
-        ["pid", "round", "action"],
-        ts=F.min(log_timestamp("datetime")),
-        usual_fields=F.expr(f"bit_or(CASE data_name {bits} END) FILTER (WHERE data_value <> '')"),
-    )
+    events = fold_events(rows, ["ts", "pid", "round", "action"], marked=usual)
     others = (
         rows.where(~F.col("data_name").isin("", *usual))
         .where("data_value <> ''")
@@ -197,7 +205,7 @@ def event_overview(log: DataFrame) -> DataFrame:
         "id",
         "event",
         "ts",
-        "int(coalesce(bit_count(usual_fields), 0) + coalesce(other_fields, 0)) AS n_fields",
+        "int(bit_count(marks) + coalesce(other_fields, 0)) AS n_fields",
         "pid",
         "round",
         "action",

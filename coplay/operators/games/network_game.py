@@ -11,7 +11,7 @@ from coplay.operators.games import network_ties as ties
 from coplay.operators.games.conditions import MIN_PLAYERS, logged_sessions, session_conditions
 from coplay.operators.games.events import NETWORK_FOLDER, decode_events, in_folders
 from coplay.operators.relational import lookup_join
-from coplay.sources.storage import materialize
+from coplay.sources.storage import materialize, materialize_all
 
 EVENTS = ("initParameters", "Connected", "cooperationEvent", "rewiringEvent")
 
@@ -47,64 +47,73 @@ class NetworkGame:
     def decisions(self) -> DataFrame:
         return players.scored_decisions(self.events)
 
-    @cached_property
-    def start_ties(self) -> DataFrame:
-        return ties.start_ties(self.events)
-
     @cached_property
     def requests(self) -> DataFrame:
-        return ties.resolve_requests(self.events)
+        """Each player's first request about a tie in a round, resolved."""
+        return ties.resolve_requests(ties.tie_requests(self.events))
 
     @cached_property
     def leavers(self) -> DataFrame:
-        return materialize(players.dropouts(self.decisions), "leavers")
+        return players.leavers(*self._players_and_sessions)
 
     @cached_property
     def losses(self) -> DataFrame:
-        return players.dropout_losses(self.requests, self.start_ties, self.leavers)
-
-    @cached_property
-    def timeline(self) -> DataFrame:
-        timeline = players.degree_timeline(
-            self.decisions,
-            self.requests,
-            self.start_ties,
-            ties.last_rewiring_rounds(self.events),
-            self.leavers,
-            self.losses,
-            self._count_redundant,
-        )
-        return materialize(timeline, "degree-timeline")
+        """One row per tie lost to a leaver."""
+        return ties.dropout_losses(ties.tie_requests(self.events), self._start_ties, self.leavers)
 
     @cached_property
     def degrees(self) -> DataFrame:
-        return players.degree_by_round(self.timeline)
+        return players.degree_by_round(players.with_neighbour_counts(self._timeline, self._rounds))
 
     @cached_property
     def exclusions(self) -> DataFrame:
         """The sessions that are unfit for analysis, even those without a single game event."""
-        return self._judge(logged_sessions(self._log)).where("reason IS NOT NULL")
+        sessions = session_conditions(self.events, logged_sessions(self._log))
+        judged = players.judge_sessions(sessions, self._rounds, self._min_players)
+        return judged.where("reason IS NOT NULL")
 
     @cached_property
     def cooperation(self) -> DataFrame:
         """One row per decision to cooperate or defect."""
-        sizes = players.round_sizes(self.timeline)
-        return players.cooperation_panel(self.timeline, self.decisions, sizes, self._fit_sessions)
+        return players.cooperation_panel(
+            self._timeline, self.decisions, self._rounds, self._min_players
+        )
 
     @cached_property
     def rewiring(self) -> DataFrame:
         """One row per decision about a tie, with both players' behaviour in that round."""
-        rows = ties.tie_decisions(self.requests, self.start_ties)
+        _, sessions = self._players_and_sessions
+        judged = players.judge_sessions(sessions, self._rounds, self._min_players)
         kept = lookup_join(
-            rows, self._fit_sessions, ["session"], "left_semi", salt_by=["playerid", "alterid"]
+            ties.tie_decisions(self.requests, self._start_ties),
+            judged.where("reason IS NULL"),
+            ["session"],
+            "left_semi",
+            salt_by=["playerid", "alterid"],
         )
         return ties.with_dyad_state(kept, self.decisions).select(*REWIRE_COLUMNS)
 
     @cached_property
-    def _fit_sessions(self) -> DataFrame:
-        return self._judge().where("reason IS NULL")
+    def _start_ties(self) -> DataFrame:
+        return ties.start_ties(self.events)
 
-    def _judge(self, *further_sessions: DataFrame) -> DataFrame:
-        conditions = session_conditions(self.events, *further_sessions)
-        sizes = players.round_sizes(self.timeline)
-        return players.judge_sessions(conditions, sizes, self._min_players)
+    @cached_property
+    def _players_and_sessions(self) -> list[DataFrame]:
+        return materialize_all(
+            players=players.player_rounds(self.decisions),
+            sessions=players.session_outlines(self.events),
+        )
+
+    @cached_property
+    def _timeline(self) -> DataFrame:
+        roster, sessions = self._players_and_sessions
+        changes = players.degree_changes(
+            self.requests, self._start_ties, self.leavers, self.losses, self._count_redundant
+        )
+        active = players.active_neighbours(self._start_ties, roster, sessions)
+        timeline = players.degree_timeline(self.decisions, changes, active, sessions)
+        return materialize(timeline, "degree-timeline")
+
+    @cached_property
+    def _rounds(self) -> DataFrame:
+        return players.round_outlines(self._timeline)

@@ -1,7 +1,7 @@
 """The network game's players: their decisions, when they left, and how many neighbours they had.
 
-Everything is first reduced to one row per player and round, called a turn. A window over a
-player's turns therefore holds no more rows than the session has rounds.
+Everything is first reduced to one entry per player and round, called a turn. A window or list of a
+player's turns is therefore no longer than the session has rounds, however busy the player.
 """
 
 from __future__ import annotations
@@ -10,170 +10,191 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named
-from coplay.operators.games.conditions import MIN_PLAYERS
-from coplay.operators.games.network_ties import PAIR
+from coplay.operators.games.conditions import MIN_PLAYERS, session_conditions
+from coplay.operators.games.network_ties import IS_REQUEST
 from coplay.operators.relational import append, lookup_join
 
-TURN = ["session", "pid", "round"]
+TURN = ["pid", "session", "round"]
 
 MIN_ROUNDS = 2
 
-_PLAYER = "PARTITION BY session, pid"
-_HISTORY = f"{_PLAYER} ORDER BY round"
+_IS_DECISION = (
+    "event = 'cooperationEvent' AND pid IS NOT NULL AND round IS NOT NULL AND action IS NOT NULL"
+)
+_HISTORY = "PARTITION BY pid, session ORDER BY round"
 _SO_FAR = f"{_HISTORY} ROWS UNBOUNDED PRECEDING"
+_EVER = f"{_HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _PREVIOUS_DECISION = f"""CASE
     WHEN lag(round) OVER ({_HISTORY}) = round - 1 AND lag(decisions) OVER ({_HISTORY}) = 1
-    THEN int(lag(cooperations) OVER ({_HISTORY})) END AS previous_decision"""
+    THEN lag(sole_action) OVER ({_HISTORY}) END AS previous_decision"""
 
 
 def scored_decisions(events: DataFrame) -> DataFrame:
     """Complete decisions outside practice, with ``action`` 1 for cooperating and 0 otherwise."""
-    return events.where(
-        "event = 'cooperationEvent' AND pid IS NOT NULL AND round IS NOT NULL "
-        "AND action IS NOT NULL"
-    ).selectExpr("session", "id", "round", "pid", "int(action = 'cooperate') AS action")
+    return events.where(_IS_DECISION).selectExpr(
+        "session", "id", "round", "pid", "int(action = 'cooperate') AS action"
+    )
 
 
-def player_turns(decisions: DataFrame) -> DataFrame:
-    """One row per player and round in which they decided; a decision can be sent twice."""
-    return decisions.groupBy(*TURN).agg(
-        *named(decisions="count(*)", cooperations="sum(action)", first_id="min(id)")
+def session_outlines(events: DataFrame) -> DataFrame:
+    """Each session's condition, and its last rounds with a decision and with a request."""
+    return session_conditions(
+        events,
+        last_round=f"max(round) FILTER (WHERE {_IS_DECISION})",
+        last_rewiring=f"max(round) FILTER (WHERE {IS_REQUEST})",
     )
 
 
 def decision_panel(decisions: DataFrame) -> DataFrame:
     """Each decision with the size of its round and the player's one decision in the round before."""
-    turns = player_turns(decisions).selectExpr("*", _PREVIOUS_DECISION)
+    turns = (
+        decisions.groupBy(*TURN)
+        .agg(*named(decisions="count(*)", sole_action="max(action)", id="max(id)"))
+        .selectExpr("*", _PREVIOUS_DECISION)
+    )
     sizes = decisions.groupBy("session", "round").agg(*named(group_size="count(*)"))
     return lookup_join(_decision_rows(turns, decisions), sizes, ["session", "round"]).select(
         "session", "id", "round", "pid", "action", "group_size", "previous_decision"
     )
 
 
-def dropouts(decisions: DataFrame) -> DataFrame:
-    """Starting players who missed a round, with the last round they played without a gap."""
-    streaks = (
-        decisions.select(*TURN)
-        .distinct()
-        .selectExpr("*", f"round = row_number() OVER ({_HISTORY}) AS unbroken")
-        .groupBy("session", "pid")
-        .agg(*named(drop_round="max(round) FILTER (WHERE unbroken)", last_played="max(round)"))
-    )
-    ends = decisions.groupBy("session").agg(*named(last_round="max(round)"))
+def player_rounds(decisions: DataFrame) -> DataFrame:
+    """The ``rounds`` in which each player decided, and the last before a gap, from round 1 on."""
     return (
-        lookup_join(streaks, ends, ["session"], salt_by=["pid"])
-        .where("drop_round < last_round")
-        .selectExpr(
-            "session",
-            "pid",
-            "drop_round",
-            "last_round",
-            "int(last_played > drop_round) AS returned",
-        )
+        decisions.groupBy("pid", "session")
+        .agg(*named(rounds="sort_array(collect_set(round))"))
+        .selectExpr("*", "size(filter(rounds, (round, index) -> round = index + 1)) AS drop_round")
     )
 
 
-def dropout_losses(resolved: DataFrame, ties: DataFrame, leavers: DataFrame) -> DataFrame:
-    """The ties that players lose in a round because the player at the other end left.
+def leavers(players: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Starting players who missed some round up to their session's ``last_round``."""
+    complete = sessions.selectExpr("session", "last_round AS drop_round")
+    starters = players.where("drop_round > 0")
+    return lookup_join(starters, complete, ["session", "drop_round"], "left_anti", salt_by=["pid"])
 
-    By the study's accounting only ties that came up for rewiring in that round are lost: those
-    just made, and starting ties left as they were.
-    """
-    left = _leaving_turns(leavers)
-    ends = resolved.where("overall_action >= 0").selectExpr(
-        "session", "round", "overall_action", "stack(2, pid, nid, nid, pid) AS (pid, other)"
-    )
-    deserted = lookup_join(
-        ends, left.withColumnRenamed("pid", "other"), ["session", "other", "round"], "left_semi"
-    )
-    remaining = lookup_join(deserted, left, TURN, "left_anti").selectExpr(
-        *TURN, "overall_action", "least(pid, other) AS u", "greatest(pid, other) AS v"
-    )
-    return (
-        remaining.join(ties, PAIR, "left")
-        .where("overall_action = 1 OR copies IS NOT NULL")
-        .groupBy(*TURN)
-        .agg(*named(lost="count(*)"))
-    )
 
-
-def active_neighbours(ties: DataFrame, turns: DataFrame) -> DataFrame:
-    """For networks that never change: a row per tie and round in which its other end decided."""
-    ends = ties.selectExpr("session", "copies", "stack(2, u, v, v, u) AS (pid, other)")
-    present = turns.selectExpr("session", "pid AS other", "round")
-    return lookup_join(ends, present, ["session", "other"]).selectExpr(*TURN, "copies AS active")
+def dropouts(decisions: DataFrame) -> DataFrame:
+    """The :func:`leavers`, with their session's last round and whether they came back."""
+    ends = decisions.groupBy("session").agg(*named(last_round="max(round)"))
+    left = leavers(player_rounds(decisions), ends)
+    return lookup_join(left, ends, ["session"], salt_by=["pid"]).selectExpr(
+        "session", "pid", "drop_round", "last_round", "int(size(rounds) > drop_round) AS returned"
+    )
 
 
-def degree_timeline(
-    decisions: DataFrame,
+def degree_changes(
     resolved: DataFrame,
     ties: DataFrame,
-    last_rewiring: DataFrame,
-    leavers: DataFrame,
+    left: DataFrame,
     losses: DataFrame,
     count_redundant: bool = True,
 ) -> DataFrame:
-    """Each player's number of neighbours in the rounds where they decide or the number changes.
+    """What moves a player's neighbour count under rewiring, by the round in which it first shows.
 
-    With rewiring, the count is a running sum of starting ties, outcomes of requests and losses; it
-    restarts at 0 for a leaver. The study counts a break in a redundant request a second time, so
-    counts can go negative; ``count_redundant=False`` turns that off. Without rewiring, it is the
-    number of starting ties to players who decided in that round. ``num_neighbors`` is null where
-    this accounting says nothing: for players outside the network, and once rewiring has ended.
+    The study counts a break in a redundant request a second time, so counts can go negative;
+    ``count_redundant=False`` turns that off.
     """
     outcome = "overall_action" if count_redundant else "overall_action * (1 - redundant)"
-    fixed_ties = lookup_join(ties, last_rewiring, ["session"], "left_anti", salt_by=["u", "v"])
-    entries = append(
-        decisions.select(*TURN, "id", "action"),
-        ties.selectExpr("session", "explode(array(u, v)) AS pid", "1 AS round", "copies AS change"),
+    return append(
+        ties.selectExpr("session", "explode(array(u, v)) AS pid", "1 AS round", "1 AS change"),
         resolved.selectExpr(
             "session",
             "explode(array(pid, nid)) AS pid",
             "round + 1 AS round",
             f"{outcome} AS change",
         ),
-        losses.selectExpr("session", "pid", "round + 1 AS round", "-lost AS change"),
-        lookup_join(
-            _leaving_turns(leavers),
-            losses.select("session", "round").distinct(),
-            ["session", "round"],
-            "left_semi",
-        ).selectExpr("session", "pid", "round + 1 AS round", "true AS restarts"),
-        active_neighbours(fixed_ties, decisions.select(*TURN).distinct()),
+        losses.selectExpr("session", "pid", "round + 1 AS round", "-1 AS change", "true AS bereft"),
+        left.selectExpr("session", "pid", "drop_round + 1 AS round", "true AS gone"),
+    )
+
+
+def active_neighbours(ties: DataFrame, players: DataFrame, sessions: DataFrame) -> DataFrame:
+    """In sessions without rewiring: a row per tie and round in which its other end decided."""
+    fixed = sessions.where("last_rewiring IS NULL").select("session")
+    present = lookup_join(players, fixed, ["session"], "left_semi", salt_by=["pid"])
+    ends = ties.selectExpr("session", "stack(2, u, v, v, u) AS (pid, neighbour)")
+    return lookup_join(ends, present, ["session", "pid"]).selectExpr(
+        "session", "neighbour AS pid", "explode(rounds) AS round", "1 AS active"
     )
-    turns = entries.groupBy(*TURN).agg(
-        *named(
-            decisions="count(id)",
-            cooperations="sum(action)",
-            first_id="min(id)",
-            change="sum(change)",
-            restarts="max(restarts)",
-            active="sum(active)",
+
+
+def degree_timeline(
+    decisions: DataFrame, changes: DataFrame, active: DataFrame, sessions: DataFrame
+) -> DataFrame:
+    """Each player's turns in which they decide or their neighbour ``tally`` moves.
+
+    With rewiring the tally is the running sum of changes; without, it is the active neighbours. It
+    is null where this accounting says nothing: for players outside the network, and once rewiring
+    has ended. A leaver also has the round they were ``gone_from``, and the tally since then.
+    """
+    turns = (
+        append(decisions.drop("id"), changes, active)
+        .groupBy(*TURN)
+        .agg(
+            *named(
+                decisions="count(action)",
+                sole_action="max(action)",
+                change="sum(change)",
+                active="count(active)",
+                bereft="max(bereft)",
+                gone="max(gone)",
+            )
         )
     )
     replayed = turns.selectExpr(
         "*",
         _PREVIOUS_DECISION,
         f"coalesce(sum(change) OVER ({_SO_FAR}), 0) AS total",
-        f"count(change) OVER ({_PLAYER}) > 0 AS in_network",
-    ).selectExpr(
-        "*", f"total - coalesce(max(if(restarts, total, NULL)) OVER ({_SO_FAR}), 0) AS rewired"
-    )
-    return lookup_join(replayed, last_rewiring, ["session"], "left", salt_by=["pid"]).selectExpr(
+        f"count(change) OVER ({_EVER}) > 0 AS in_network",
+        f"max(if(gone, round, NULL)) OVER ({_SO_FAR}) AS gone_from",
+    ).selectExpr("*", f"total - max(if(gone, total, NULL)) OVER ({_SO_FAR}) AS tally_since")
+    outlines = sessions.select("session", "condition", "fluid_dummy", "last_rewiring")
+    return lookup_join(replayed, outlines, ["session"], salt_by=["pid"]).selectExpr(
         *TURN,
-        "decisions",
-        "cooperations",
-        "first_id",
-        "previous_decision",
-        "last_rewiring",
-        """CASE WHEN last_rewiring IS NULL AND decisions > 0 THEN coalesce(active, 0)
-            WHEN in_network AND round <= last_rewiring + 1 THEN rewired END AS num_neighbors""",
+        *outlines.columns[1:],
+        *("decisions", "sole_action", "previous_decision", "bereft", "gone_from", "tally_since"),
+        """CASE WHEN last_rewiring IS NULL AND decisions > 0 THEN active
+            WHEN in_network AND round <= last_rewiring + 1 THEN total END AS tally""",
+    )
+
+
+def round_outlines(timeline: DataFrame) -> DataFrame:
+    """Each round's ``group_size``, beside what is known of its session as a whole.
+
+    ``size`` and ``n_rounds`` count only the decisions that have a neighbour count.
+    """
+    session = "OVER (PARTITION BY session)"
+    return (
+        timeline.groupBy("session", "round")
+        .agg(
+            *named(
+                group_size="sum(decisions)",
+                usable="sum(if(tally IS NULL, 0, decisions))",
+                bereft="max(bereft)",
+            )
+        )
+        .selectExpr(
+            "session",
+            "round",
+            "group_size",
+            f"sum(if(round = 1, usable, 0)) {session} AS size",
+            f"count_if(usable > 0) {session} AS n_rounds",
+            f"collect_list(if(bereft, round, NULL)) {session} AS loss_rounds",
+        )
     )
 
 
-def degree_by_round(timeline: DataFrame) -> DataFrame:
-    """Fill the timeline's gaps, giving players of rewiring sessions a row for every round."""
-    spans = timeline.where("num_neighbors IS NOT NULL").selectExpr(
+def with_neighbour_counts(timeline: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Settle ``num_neighbors``: leavers restart from 0 if their round cost anyone a tie."""
+    return lookup_join(timeline.where("tally IS NOT NULL"), rounds, ["session", "round"]).selectExpr(
+        "*", "if(array_contains(loss_rounds, gone_from), tally_since, tally) AS num_neighbors"
+    )
+
+
+def degree_by_round(counted: DataFrame) -> DataFrame:
+    """Fill the gaps between turns, giving players of rewiring sessions a row for every round."""
+    spans = counted.selectExpr(
         "session",
         "pid",
         "round AS changed_in",
@@ -183,47 +204,31 @@ def degree_by_round(timeline: DataFrame) -> DataFrame:
             coalesce(lead(round) OVER ({_HISTORY}) - 1, last_rewiring + 1)) AS until""",
     )
     return spans.withColumn("round", F.expr("explode(sequence(since, until))")).selectExpr(
-        *TURN, "if(round < changed_in, 0, num_neighbors) AS num_neighbors"
+        "session", "pid", "round", "if(round < changed_in, 0, num_neighbors) AS num_neighbors"
     )
 
 
-def round_sizes(timeline: DataFrame) -> DataFrame:
-    """Per session and round, all decisions (``group_size``) and those with a neighbour count."""
-    return (
-        timeline.where("decisions > 0")
-        .groupBy("session", "round")
-        .agg(
-            *named(
-                group_size="sum(decisions)",
-                usable="sum(decisions) FILTER (WHERE num_neighbors IS NOT NULL)",
-            )
-        )
-    )
+def unfit_reason(min_players: int = MIN_PLAYERS, min_rounds: int = MIN_ROUNDS) -> str:
+    """SQL for why a session with this ``condition``, ``size`` and ``n_rounds`` is left out."""
+    return f"""CASE WHEN condition = 'Other' THEN 'condition'
+        WHEN size < {min_players} THEN 'players' WHEN n_rounds < {min_rounds} THEN 'rounds' END"""
 
 
 def judge_sessions(
-    conditions: DataFrame,
-    sizes: DataFrame,
-    min_players: int = MIN_PLAYERS,
-    min_rounds: int = MIN_ROUNDS,
+    sessions: DataFrame, rounds: DataFrame, min_players: int = MIN_PLAYERS
 ) -> DataFrame:
     """Add each session's ``size`` and ``n_rounds``, and the ``reason`` if it is unfit."""
-    extent = sizes.groupBy("session").agg(
-        *named(size="sum(usable) FILTER (WHERE round = 1)", n_rounds="count(usable)")
-    )
-    reason = f"""CASE WHEN condition = 'Other' THEN 'condition'
-        WHEN size < {min_players} THEN 'players' WHEN n_rounds < {min_rounds} THEN 'rounds' END"""
-    measured = conditions.join(extent, "session", "left").fillna(0, ["size", "n_rounds"])
-    return measured.withColumn("reason", F.expr(reason))
+    extent = rounds.select("session", "size", "n_rounds").distinct()
+    measured = sessions.join(extent, "session", "left").fillna(0, ["size", "n_rounds"])
+    return measured.withColumn("reason", F.expr(unfit_reason(min_players)))
 
 
 def cooperation_panel(
-    timeline: DataFrame, decisions: DataFrame, sizes: DataFrame, fit_sessions: DataFrame
+    timeline: DataFrame, decisions: DataFrame, rounds: DataFrame, min_players: int = MIN_PLAYERS
 ) -> DataFrame:
     """One row per decision of a fit session, with its history, neighbour count and condition."""
-    rows = _decision_rows(timeline.where("num_neighbors IS NOT NULL"), decisions)
-    rounds = sizes.join(fit_sessions.select("session", "condition", "fluid_dummy"), "session")
-    return lookup_join(rows, rounds, ["session", "round"]).select(
+    rows = with_neighbour_counts(_decision_rows(timeline, decisions.drop("id")), rounds)
+    return rows.where(f"{unfit_reason(min_players)} IS NULL").select(
         "round",
         "pid",
         "action",
@@ -236,13 +241,8 @@ def cooperation_panel(
     )
 
 
-def _leaving_turns(leavers: DataFrame) -> DataFrame:
-    return leavers.selectExpr("session", "pid", "drop_round AS round")
-
-
 def _decision_rows(turns: DataFrame, decisions: DataFrame) -> DataFrame:
     """Go back from turns to decisions. Only the few turns with several decisions need a join."""
-    single = turns.where("decisions = 1").selectExpr(
-        "*", "first_id AS id", "int(cooperations) AS action"
-    )
-    return single.unionByName(lookup_join(decisions, turns.where("decisions > 1"), TURN))
+    single = turns.where("decisions = 1").withColumnRenamed("sole_action", "action")
+    several = turns.where("decisions > 1").drop("sole_action", "id")
+    return single.unionByName(lookup_join(decisions, several, TURN))

@@ -14,51 +14,56 @@ from coplay.operators.relational import append, lookup_join
 
 PAIR = ["session", "u", "v"]
 
+IS_REQUEST = "event = 'rewiringEvent' AND pid <> nid AND round IS NOT NULL AND action IS NOT NULL"
+
 # A request's sign is its code. Only an explicit request to connect can create a tie.
 _MAKE = 2
 _MOVE = f"""CASE action WHEN 'breakConnection' THEN -1 WHEN 'maintainConnection' THEN 0
     WHEN 'makeConnection' THEN {_MAKE} ELSE 1 END"""
 
-_PAIR_HISTORY = "PARTITION BY session, u, v ORDER BY round"
+_PAIR_HISTORY = "PARTITION BY u, v, session ORDER BY round"
 
 
 def start_ties(events: DataFrame) -> DataFrame:
-    """The starting network: each pair with a ``Connected`` event, and how many it has."""
-    return (
-        events.where("event = 'Connected' AND player1 <> player2")
-        .groupBy("session", *named(u="least(player1, player2)", v="greatest(player1, player2)"))
-        .agg(*named(copies="count(*)"))
+    """The starting network: a row for each ``Connected`` event, whenever it was logged."""
+    return events.where("event = 'Connected' AND player1 <> player2").selectExpr(
+        "session", "least(player1, player2) AS u", "greatest(player1, player2) AS v"
     )
 
 
-def last_rewiring_rounds(events: DataFrame) -> DataFrame:
-    """For each session with rewiring requests, the last round that has one."""
-    return _requests(events).groupBy("session").agg(*named(last_rewiring="max(round)"))
+def tie_requests(events: DataFrame) -> DataFrame:
+    """Every complete request about a tie, by pair, with the end that it came from."""
+    return events.where(IS_REQUEST).selectExpr(
+        "session",
+        "least(pid, nid) AS u",
+        "greatest(pid, nid) AS v",
+        "round",
+        "id",
+        "pid < nid AS from_u",
+        f"{_MOVE} AS move",
+    )
 
 
-def resolve_requests(events: DataFrame) -> DataFrame:
+def resolve_requests(requests: DataFrame, **measures: str) -> DataFrame:
     """Pair each player's first request about a tie in a round with the other player's.
 
     The earlier of two mirrored requests carries the joint outcome and the later is ``redundant``:
     a tie is made if both want it and broken if either does. ``either_makes`` says whether one of
-    the two explicitly asked to connect.
+    the two explicitly asked to connect. ``measures`` are further aggregates per pair and round.
     """
-    sides = (
-        _requests(events)
-        .withColumn("move", F.expr(_MOVE))
-        .groupBy("session", *named(u="least(pid, nid)", v="greatest(pid, nid)"), "round")
-        .agg(
-            *named(
-                u_id="min(id) FILTER (WHERE pid < nid)",
-                u_move="min_by(move, id) FILTER (WHERE pid < nid)",
-                v_id="min(id) FILTER (WHERE pid > nid)",
-                v_move="min_by(move, id) FILTER (WHERE pid > nid)",
-            )
+    sides = requests.groupBy(*PAIR, "round").agg(
+        *named(
+            u_id="min(id) FILTER (WHERE from_u)",
+            u_move="min_by(move, id) FILTER (WHERE from_u)",
+            v_id="min(id) FILTER (WHERE NOT from_u)",
+            v_move="min_by(move, id) FILTER (WHERE NOT from_u)",
+            **measures,
         )
     )
     directed = sides.selectExpr(
         "session",
         "round",
+        *measures,
         """stack(2, u, v, u_id, u_move, v_id, v_move, v, u, v_id, v_move, u_id, u_move)
             AS (pid, nid, id, move, mirror_id, mirror_move)""",
     ).where("id IS NOT NULL")
@@ -72,11 +77,40 @@ def resolve_requests(events: DataFrame) -> DataFrame:
         "if(mirror_id > id, int(sign(mirror_move)), 0) AS alt_code",
         "if(mirror_id < id, 1, 0) AS redundant",
         f"greatest(move, mirror_move) = {_MAKE} AS either_makes",
+        *measures,
     ).withColumn("overall_action", F.least("code", "alt_code"))
 
 
-def edge_spans(resolved: DataFrame, ties: DataFrame, last_rewiring: DataFrame) -> DataFrame:
-    """The runs of rounds after which each pair is tied; round 0 is the starting network."""
+def dropout_losses(requests: DataFrame, ties: DataFrame, leavers: DataFrame) -> DataFrame:
+    """One row for each tie that a player (``pid``) loses in a round because the other end left.
+
+    By the study's accounting only ties that came up for rewiring in that round are lost: those
+    just made, and starting ties left as they were. Only the few requests and ties that touch a
+    leaver are looked at.
+    """
+    ends = append(requests, ties).withColumn("leaver", F.expr("explode(array(u, v))"))
+    exits = leavers.selectExpr("session", "pid AS leaver", "drop_round")
+    at_exit = (
+        lookup_join(ends, exits, ["session", "leaver"])
+        .where("round IS NULL OR round = drop_round")
+        .withColumn("round", F.col("drop_round"))
+    )
+    return (
+        resolve_requests(
+            at_exit,
+            start_tie="max(id IS NULL)",
+            survivor="CASE WHEN every(leaver = u) THEN v WHEN every(leaver = v) THEN u END",
+        )
+        .where("survivor IS NOT NULL AND (overall_action = 1 OR (overall_action = 0 AND start_tie))")
+        .selectExpr("session", "round", "survivor AS pid")
+    )
+
+
+def edge_spans(resolved: DataFrame, ties: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The runs of rounds after which each pair is tied, up to its session's ``last_rewiring``.
+
+    Round 0 is the starting network. Sessions without rewiring have no spans.
+    """
     turns = (
         _pair_rounds(resolved, ties)
         .where("tied IS NOT NULL")
@@ -85,7 +119,8 @@ def edge_spans(resolved: DataFrame, ties: DataFrame, last_rewiring: DataFrame) -
         .selectExpr("*", f"lead(round) OVER ({_PAIR_HISTORY}) AS untied_in")
         .where("tied")
     )
-    return lookup_join(turns, last_rewiring, ["session"], salt_by=["u", "v"]).selectExpr(
+    ends = sessions.select("session", "last_rewiring").dropna()
+    return lookup_join(turns, ends, ["session"], salt_by=["u", "v"]).selectExpr(
         *PAIR, "round AS first_round", "coalesce(untied_in - 1, last_rewiring) AS last_round"
     )
 
@@ -126,12 +161,6 @@ def with_dyad_state(tie_rows: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
-def _requests(events: DataFrame) -> DataFrame:
-    return events.where(
-        "event = 'rewiringEvent' AND pid <> nid AND round IS NOT NULL AND action IS NOT NULL"
-    )
-
-
 def _pair_rounds(resolved: DataFrame, ties: DataFrame) -> DataFrame:
     """One row per pair and round, with the state that the round leaves it in, if it sets one.
 
@@ -149,4 +178,4 @@ def _pair_rounds(resolved: DataFrame, ties: DataFrame) -> DataFrame:
         "nid",
         "overall_action",
     )
-    return append(requested, ties.selectExpr(*PAIR, "0 AS round", "true AS tied"))
+    return append(requested, ties.distinct().selectExpr(*PAIR, "0 AS round", "true AS tied"))

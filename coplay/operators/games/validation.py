@@ -79,7 +79,6 @@ def _event_faults(log: DataFrame) -> DataFrame:
     """Faults that only whole events show, per session."""
     names = sorted({name for fields in REQUIRED_FIELDS.values() for name in fields})
     bit = {name: 1 << position for position, name in enumerate(names)}
-    field_bits = " ".join(f"WHEN '{name}' THEN {bit[name]}" for name in names)
     needed_bits = " ".join(
         f"WHEN '{kind}' THEN {sum(bit[name] for name in fields)}"
         for kind, fields in REQUIRED_FIELDS.items()
@@ -87,12 +86,12 @@ def _event_faults(log: DataFrame) -> DataFrame:
     events = fold_events(
         log_rows(log.where(F.col("event").isin(*REQUIRED_FIELDS))),
         ["pid", "round"],
-        present=F.expr(f"bit_or(if(data_value <> '', CASE data_name {field_bits} ELSE 0 END, 0))"),
+        marked=names,
     ).selectExpr(
         *SESSION_KEY,
         "pid",
         "round",
-        f"(CASE event {needed_bits} END & ~present) <> 0 AS incomplete",
+        f"(CASE event {needed_bits} END & ~marks) <> 0 AS incomplete",
         "event = 'cooperationEvent' AND pid IS NOT NULL AND round IS NOT NULL AS decides",
     )
     return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coplay.functions.expressions import named
 from coplay.operators.games import network_players, network_ties
 from coplay.operators.games.events import NETWORK_FOLDER, decode_events
 from coplay.operators.people.crosswalk import with_panel_id
@@ -39,7 +40,7 @@ def network_decisions(spark: SparkSession, source: str) -> DataFrame:
 def rewiring_resolution(spark: SparkSession, source: str) -> DataFrame:
     """Each request to make, keep or break a tie, matched with its mirror and decided."""
     events = decode_events(Study(spark, source)["game_log"].where(_NETWORK), ["rewiringEvent"])
-    return network_ties.resolve_requests(events).drop("either_makes")
+    return network_ties.resolve_requests(network_ties.tie_requests(events)).drop("either_makes")
 
 
 def network_dropouts(spark: SparkSession, source: str) -> DataFrame:
@@ -50,7 +51,8 @@ def network_dropouts(spark: SparkSession, source: str) -> DataFrame:
 
 def dropout_tie_losses(spark: SparkSession, source: str) -> DataFrame:
     """The ties that each remaining player lost in a round because a neighbour left."""
-    return Study(spark, source).network.losses.select("session", "round", "pid", "lost")
+    losses = Study(spark, source).network.losses
+    return losses.groupBy("session", "round", "pid").agg(*named(lost="count(*)"))
 
 
 def network_degree_by_round(spark: SparkSession, source: str) -> DataFrame:
@@ -62,9 +64,9 @@ def network_edge_snapshots(spark: SparkSession, source: str) -> DataFrame:
     """The evolving network of each rewiring session, as the runs of rounds that each tie lasts."""
     events = Study(spark, source).events(_NETWORK, ["Connected", "rewiringEvent"])
     return network_ties.edge_spans(
-        network_ties.resolve_requests(events),
+        network_ties.resolve_requests(network_ties.tie_requests(events)),
         network_ties.start_ties(events),
-        network_ties.last_rewiring_rounds(events),
+        network_players.session_outlines(events),
     )
 
 

@@ -8,9 +8,12 @@ import threading
 import uuid
 from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coplay.session import concurrently
+
 DONE_MARKER = "_DONE"
 
 _scratch_roots: dict[tuple[str, str], str] = {}
@@ -118,6 +121,12 @@ def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
     return _write_and_read(frame, scratch_folder(frame.sparkSession, label))
 
 
+def materialize_all(**frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several independent tables side by side."""
+    spark = next(iter(frames.values())).sparkSession
+    return concurrently(spark, *[partial(materialize, frames[label], label) for label in frames])
+
+
 class LoopState:
     """Materializes the state of an iterative job, keeping only its most recent copies."""
 
