@@ -63,7 +63,8 @@ def device_class(user_agent: ColumnOrName) -> Column:
 def country_of(panel_id: ColumnOrName) -> Column:
     """Panel ids carry a country code, except in the United States."""
     person = column(panel_id)
-    return F.when(person.contains("_MA_"), "MA").when(person.contains("_PH_"), "PH").otherwise("US")
+    abroad = F.when(person.contains("_MA_"), "MA").when(person.contains("_PH_"), "PH")
+    return abroad.when(person.isNotNull(), "US")
 
 
 def currency_of(country: ColumnOrName) -> Column:

@@ -39,7 +39,14 @@ DRAWS_PER_PASS = 4_096
 MIN_EFFECTIVE_DRAWS = 4_000
 MAX_SAMPLING_PASSES = 12
 
-_PROPOSAL_DF = 5
+# Without a random intercept a point is so cheap to evaluate that many more are drawn.
+PLAIN_DRAWS_FACTOR = 6
+
+_PROPOSAL_DF = 3
+
+# This many standard deviations out a normal has fallen by 12.5; a posterior must come close to that.
+_TAIL_DISTANCE = 5
+_MIN_TAIL_DROP = 8.5
 
 logger = logging.getLogger(__name__)
 
@@ -203,6 +210,11 @@ class _Ellipse(NamedTuple):
     def place(self, standard: np.ndarray) -> np.ndarray:
         return self.centre + standard @ self.axes.T
 
+    def tails(self) -> np.ndarray:
+        """The likeliest point far out on either side of each coordinate."""
+        outward = _TAIL_DISTANCE * self.axes / np.linalg.norm(self.axes, axis=1, keepdims=True)
+        return self.place(np.vstack([outward, -outward]))
+
     def student_log_density(self, points: np.ndarray) -> np.ndarray:
         distance = np.square(np.linalg.solve(self.axes, (points - self.centre).T)).sum(0)
         power = (_PROPOSAL_DF + len(self.centre)) / 2
@@ -258,15 +270,17 @@ def _from_probes(
         for target, mode in single.items()
     }
     probes = {
-        target: np.vstack([mode.centre, mode.place(standard[target])])
+        target: np.vstack([mode.centre, mode.place(standard[target]), mode.tails()])
         for target, mode in single.items()
     }
     samples = {}
     for target, heights in _log_posteriors(likelihood, probes).items():
         z = standard[target]
-        excess = heights[1:] - heights[0] + np.square(z).sum(1) / 2
+        near, far = np.split(heights[1:] - heights[0], [PROBES])
+        excess = near + np.square(z).sum(1) / 2
         skew = np.linalg.lstsq(_cubes(z), excess, rcond=None)[0]
-        if excess.std() < 0.5 and (excess - _cubes(z) @ skew).std() < 0.08:
+        matches = excess.std() < 0.5 and (excess - _cubes(z) @ skew).std() < 0.08
+        if matches and far.max() < -_MIN_TAIL_DROP:
             z = _mirrored_normal(np.random.default_rng(seed), NORMAL_DRAWS, z.shape[1])
             samples[target] = single[target].place(z), _normalised(_cubes(z) @ skew)
     return samples
@@ -276,12 +290,15 @@ def _by_importance(
     likelihood: Likelihood, modes: Mapping[_Target, Sequence[_Ellipse]], seed: int
 ) -> dict[_Target, tuple[np.ndarray, np.ndarray]]:
     """Sample all remaining posteriors side by side, sharing each pass over the data."""
-    samplers = {target: _ImportanceSampler(found, seed) for target, found in modes.items()}
+    samplers = {
+        target: _ImportanceSampler(found, seed, 1 if target.mixed else PLAIN_DRAWS_FACTOR)
+        for target, found in modes.items()
+    }
     active = dict(samplers)
     for _ in range(MAX_SAMPLING_PASSES):
         proposed = {target: sampler.propose() for target, sampler in active.items()}
         for target, heights in _log_posteriors(likelihood, proposed).items():
-            if active[target].absorb(proposed[target], heights) >= MIN_EFFECTIVE_DRAWS:
+            if active[target].absorb(proposed[target], heights):
                 del active[target]
     for target, sampler in active.items():
         logger.warning(
@@ -296,19 +313,20 @@ def _by_importance(
 class _ImportanceSampler:
     """Adaptive multiple importance sampling (Cornuet et al., 2012) with Student-t proposals."""
 
-    def __init__(self, modes: Sequence[_Ellipse], seed: int) -> None:
+    def __init__(self, modes: Sequence[_Ellipse], seed: int, factor: int) -> None:
         self._random = np.random.default_rng(seed)
+        self._per_pass, self._needed = factor * DRAWS_PER_PASS, factor * MIN_EFFECTIVE_DRAWS
         self._upcoming, self._used = list(modes), []
         self._heights = self.weights = np.empty(0)
         self.points = np.empty((0, len(modes[0].centre)))
 
     def propose(self) -> np.ndarray:
-        normal = _mirrored_normal(self._random, DRAWS_PER_PASS, self.points.shape[1])
-        stretch = np.sqrt(_PROPOSAL_DF / self._random.chisquare(_PROPOSAL_DF, (DRAWS_PER_PASS, 1)))
+        normal = _mirrored_normal(self._random, self._per_pass, self.points.shape[1])
+        stretch = np.sqrt(_PROPOSAL_DF / self._random.chisquare(_PROPOSAL_DF, (self._per_pass, 1)))
         return np.vstack([ellipse.place(normal * stretch) for ellipse in self._upcoming])
 
-    def absorb(self, points: np.ndarray, heights: np.ndarray) -> float:
-        """Reweigh all draws so far, refit the next proposal, and return their effective number."""
+    def absorb(self, points: np.ndarray, heights: np.ndarray) -> bool:
+        """Reweigh all draws so far, refit the next proposal, and say whether they are enough."""
         self._used += self._upcoming
         self.points = np.vstack([self.points, points])
         self._heights = np.append(self._heights, heights)
@@ -319,7 +337,7 @@ class _ImportanceSampler:
         first = self._used[0].axes
         scatter = (offsets.T * self.weights) @ offsets + 0.05 * first @ first.T
         self._upcoming = [_Ellipse(centre, np.linalg.cholesky(scatter))]
-        return _effective_size(self.weights)
+        return _effective_size(self.weights) >= self._needed
 
 
 def _log_posteriors(

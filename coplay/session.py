@@ -22,6 +22,8 @@ SETTINGS = {
     # Logs compress about thirtyfold, so even a few megabytes are worth splitting.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Jobs have many small stages, each of whose tasks would otherwise clear a 64 MB page.
+    "spark.buffer.pageSize": "4m",
     # Jobs share most of their stages, so compiled code is worth keeping from one to the next.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -2,18 +2,75 @@
 
 from __future__ import annotations
 
+import csv
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from coplay.operators.games.events import NETWORK_FOLDER
+from coplay.operators.relational import small_table
+from coplay.sources.storage import Folder
 from coplay.sources.tables import TABLES
 from coplay.sql_statements import PACKAGE_FOLDER, SqlStatements
 
 
+class Log:
+    """Builds a game log event by event."""
+
+    def __init__(self, folder: str = NETWORK_FOLDER, session: str = "e1_day") -> None:
+        self.folder, self.session = folder, session
+        self.rows: list[tuple] = []
+        self._last_id = 0
+
+    def add(self, event: str, at: str = "20:00:00", **fields: object) -> Log:
+        self._last_id += 1
+        head = (f"{self.session}_1.csv", self.folder, self._last_id, event, f"2017-09-14 {at}")
+        values = [(name, str(value)) for name, value in fields.items()] or [(None, None)]
+        self.rows += [(*head, *value) for value in values]
+        return self
+
+    def frame(self, spark: SparkSession) -> DataFrame:
+        return log_frame(spark, self.rows)
+
+
+def log_frame(spark: SparkSession, log_rows: Iterable[tuple]) -> DataFrame:
+    return small_table(spark, log_rows, TABLES["game_log"].schema)
+
+
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """A CSV output as Python's own reader sees it, part files in order."""
+    records = []
+    for part in sorted(folder.rglob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_before_finishing(part_of_path: str) -> Iterator[None]:
+    """Expect the enclosed job to die just as it would mark a matching folder as done."""
+    mark_done = Folder.mark_done
+
+    def die(folder: Folder) -> None:
+        if part_of_path in folder.path:
+            raise Stopped("stopped on purpose")
+        mark_done(folder)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Folder, "mark_done", die)
+        yield
+
+
 class SqlResults:
     """DuckDB's answers to the package's SQL statements over one folder of raw tables."""
 
@@ -55,7 +112,7 @@ def in_order(tuples: Iterable[tuple]) -> list[tuple]:
 
 
 def assert_same_rows(
-    actual: DataFrame | pa.Table,
+    actual: DataFrame | pa.Table | list[tuple],
     expected: DataFrame | pa.Table | Iterable[tuple],
     tolerance: float = 1e-9,
 ) -> None:
@@ -65,7 +122,7 @@ def assert_same_rows(
         wanted = rows(expected)
     else:
         wanted = in_order(expected)
-    found = rows(actual)
+    found = in_order(actual) if isinstance(actual, list) else rows(actual)
     for one, other in zip(found, wanted, strict=False):
         same = all(_close(a, b, tolerance) for a, b in zip(one, other, strict=True))
         assert same, f"{one} is not {other}, among {len(found)} and {len(wanted)} rows"
