@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -25,6 +26,11 @@ def double_literal(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def constant(value: object, sql_type: str) -> Column:
+    """A nested constant in one expression, which Spark folds into a literal."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
 def named(**expressions: str | Column) -> list[Column]:
     """Columns from ``name=expression`` pairs, where text is read as SQL."""
     return [

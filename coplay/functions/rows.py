@@ -16,8 +16,9 @@ def reverse_coded(item: str, top: int) -> Column:
 
 
 def row_sum(items: Sequence[str]) -> Column:
-    """The sum of some columns; null if any of them is."""
-    return F.expr(" + ".join(["0L", *map(quoted, items)]))
+    """The sum of some whole-number columns; null if any of them is."""
+    # Spelled out as additions, a questionnaire's scales make one method too long for the JIT.
+    return F.expr(f"aggregate(array({', '.join(map(quoted, items))}), 0L, (sum, item) -> sum + item)")
 
 
 def row_mean(items: Sequence[str]) -> Column:

@@ -178,13 +178,12 @@ def session_summaries(events: DataFrame) -> DataFrame:
 
 def latest_sessions(summaries: DataFrame) -> DataFrame:
     """Per player and experiment, how often they played and the summary of their last session."""
-    details = [name for name in summaries.columns if name not in PLAYER_IN_SESSION]
-    recency = f"struct({DATE_OF_SESSION}, {GAME_OF_SESSION}, folder)"
-    return summaries.groupBy("experiment", "pid").agg(
-        *named(
-            times_played="count(*)",
-            **{name: f"max_by({name}, {recency})" for name in ["session", *details]},
-        )
+    details = ["session", *(name for name in summaries.columns if name not in PLAYER_IN_SESSION)]
+    by_recency = ", ".join([DATE_OF_SESSION, GAME_OF_SESSION, "folder", *details])
+    return (
+        summaries.groupBy("pid", "experiment")
+        .agg(*named(times_played="count(*)", last=f"max(struct({by_recency}))"))
+        .selectExpr("experiment", "pid", "times_played", *[f"last.{name}" for name in details])
     )
 
 

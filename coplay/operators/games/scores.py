@@ -10,7 +10,7 @@ from coplay.functions.times import SECONDS_PER, elapsed
 from coplay.operators.games.events import CYCLE_OF_FOLDER, SESSION_KEY, decode_events
 from coplay.operators.relational import append, lookup_join
 
-PLAYER_IN_SESSION = ["session", "pid", "folder", "experiment"]
+PLAYER_IN_SESSION = ["pid", "session", "folder", "experiment"]
 
 SCORE_EVENTS = ("FinalScore", "GameStart", "PlayerWaiting")
 

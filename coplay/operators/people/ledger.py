@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named
-from coplay.functions.rows import row_sum
 from coplay.functions.text import country_of, currency_of, title_case
 from coplay.functions.times import wall_clock
 from coplay.operators.ordering import number_rows
@@ -130,7 +129,7 @@ def price(
         return (F.expr(f"coalesce({quantity}, 0) * {rate}BD") * factor).cast(MONEY)
 
     components = {name: amount(*quantity_and_rate[name]) for name in cycle.components}
-    return people.withColumns(components).withColumn("value", row_sum(cycle.components).cast(MONEY))
+    return people.withColumns(components).withColumn("value", _total(cycle.components))
 
 
 def assign_batches(
@@ -188,6 +187,10 @@ def with_extra_plays(
     return (
         ledger.join(granted, PERSON, "left")
         .withColumn("partic_extra", extra.cast(MONEY))
-        .withColumn("value", row_sum(components).cast(MONEY))
+        .withColumn("value", _total(components))
         .select(*PAYEE_COLUMNS, *components, "value", *TRANSFER_COLUMNS)
     )
+
+
+def _total(components: Sequence[str]) -> Column:
+    return F.expr(" + ".join(components)).cast(MONEY)

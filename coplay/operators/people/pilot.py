@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import json
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.casts import number, whole_number
-from coplay.functions.expressions import named
+from coplay.functions.expressions import constant, named
 from coplay.functions.text import clean_id, split_name
 from coplay.functions.times import days_since_gregorian_second, export_timestamp
 from coplay.operators.games.participation import latest_sessions
@@ -22,7 +22,8 @@ from coplay.operators.people.questionnaire import (
 )
 from coplay.operators.people.respondents import games_side_by_side
 from coplay.operators.relational import append, keep_first, lookup_join
-from coplay.sources.exports import LINE_KEY, cell
+from coplay.sources.exports import LINE_KEY, read_records
+from coplay.sources.storage import materialize
 
 PILOT_PERSON = "external_reference"
 RESPONSE_KINDS = ("completes", "breakoffs")
@@ -36,6 +37,16 @@ PILOT_COMPLETE_SHARE = 0.95
 PILOT_GAMES = (1, 2, 3)
 
 _NAME = ["last_name", "first_name"]
+_COLUMNS = (
+    "response_id external_reference email start_date end_date finished status last_name first_name "
+    "name userid q1 demo_gender demo_age membership_start"
+).split()
+
+
+def pilot_records(lines: DataFrame, kinds: Sequence[str], with_answers: bool = False) -> DataFrame:
+    """The records of some kinds of export, split once and stored for the steps below."""
+    records = read_records(lines, kinds, _COLUMNS, QUESTIONS if with_answers else ())
+    return materialize(records, "pilot-records")
 
 
 def harmonize(records: DataFrame, codebook: Codebook | None = None) -> DataFrame:
@@ -45,18 +56,18 @@ def harmonize(records: DataFrame, codebook: Codebook | None = None) -> DataFrame
     answers, while break-offs hold the codes already.
     """
     complete = F.col("kind") == "completes"
-    last_name, first_name = split_name(cell("name"))
+    last_name, first_name = split_name("name")
     identity = named(
         source=F.when(complete, "complete").otherwise("partial"),
-        response_id=cell("response_id"),
-        external_reference=cell(PILOT_PERSON),
-        email=cell("email"),
-        start_date=export_timestamp(cell("start_date")),
-        end_date=export_timestamp(cell("end_date")),
-        finished=whole_number(cell("finished")),
-        status=F.when(complete, whole_number(cell("status"))),
-        last_name=F.when(complete, cell("last_name")).otherwise(last_name),
-        first_name=F.when(complete, cell("first_name")).otherwise(first_name),
+        response_id="response_id",
+        external_reference=PILOT_PERSON,
+        email="email",
+        start_date=export_timestamp("start_date"),
+        end_date=export_timestamp("end_date"),
+        finished=whole_number("finished"),
+        status=F.when(complete, whole_number("status")),
+        last_name=F.when(complete, F.col("last_name")).otherwise(last_name),
+        first_name=F.when(complete, F.col("first_name")).otherwise(first_name),
     )
     responses = records.where(F.col("kind").isin(*RESPONSE_KINDS))
     if codebook is None:
@@ -66,9 +77,8 @@ def harmonize(records: DataFrame, codebook: Codebook | None = None) -> DataFrame
         listed = F.nullif(F.array_position(answers, text), F.lit(0)).cast("int")
         return F.when(complete & answers.isNotNull(), listed).otherwise(whole_number(text))
 
-    texts = F.transform(_constant(QUESTIONS, "array<string>"), cell)
-    choices = _constant([codebook.answers.get(label) for label in QUESTIONS], "array<array<string>>")
-    coded = responses.select(*LINE_KEY, *identity, F.zip_with(texts, choices, code).alias("codes"))
+    choices = constant([codebook.answers.get(label) for label in QUESTIONS], "array<array<string>>")
+    coded = responses.select(*LINE_KEY, *identity, F.zip_with("answers", choices, code).alias("codes"))
     columns = [f"codes[{index}] AS {label}" for index, label in enumerate(QUESTIONS)]
     return coded.selectExpr("*", *columns).drop("codes")
 
@@ -76,7 +86,7 @@ def harmonize(records: DataFrame, codebook: Codebook | None = None) -> DataFrame
 def spell_out(responses: DataFrame, codebook: Codebook) -> DataFrame:
     """The form that analysts read: verbose names, and answer texts for all but the scale items."""
     labels = [label for label in QUESTIONS if label in codebook.answers and label not in SCALE_ITEMS]
-    choices = _constant([codebook.answers[label] for label in labels], "array<array<string>>")
+    choices = constant([codebook.answers[label] for label in labels], "array<array<string>>")
     texts = {
         label: F.expr(f"get(_choices[{index}], {label} - 1)") for index, label in enumerate(labels)
     }
@@ -88,7 +98,7 @@ def link_by_name(responses: DataFrame, records: DataFrame) -> DataFrame:
     """One row per response and player id (``bb_id``) that the roster lists under the same name."""
     entries = (
         records.where("kind = 'roster'")
-        .select(*named(**{part: cell(part) for part in _NAME}, bb_id=clean_id(cell("userid"))))
+        .select(*_NAME, clean_id("userid").alias("bb_id"))
         .dropna()
         .distinct()
     )
@@ -99,11 +109,11 @@ def link_by_name(responses: DataFrame, records: DataFrame) -> DataFrame:
 
 def slot_answers(records: DataFrame) -> DataFrame:
     """Each line of the scheduling questionnaire: whether it was answered, and for which slots."""
-    chosen = cell("q1")
+    chosen = F.col("q1")
     return records.where("kind = 'schedule'").select(
         *named(
-            external_reference=cell(PILOT_PERSON),
-            schedule_response_id=cell("response_id"),
+            external_reference=PILOT_PERSON,
+            schedule_response_id="response_id",
             completed_experiment_survey=chosen.isNotNull().cast("int"),
             **{flag: chosen.contains(text).cast("int") for flag, text in SLOT_TEXTS.items()},
         )
@@ -158,17 +168,15 @@ def attrition_table(records: DataFrame, codebook: Codebook, summaries: DataFrame
 
 def _people(records: DataFrame) -> DataFrame:
     """What the invitation list, the panel and the scheduling answers say about each person."""
-    invited = records.where("kind = 'extra'").select(
-        cell(PILOT_PERSON).alias(PILOT_PERSON), F.lit("dist1k").alias("listed_as")
-    )
+    invited = records.where("kind = 'extra'").selectExpr(PILOT_PERSON, "'dist1k' AS listed_as")
     panel = records.where("kind = 'panel'").select(
         *named(
-            external_reference=cell(PILOT_PERSON),
+            external_reference=PILOT_PERSON,
             listed_as="'panel'",
-            panel_demo_gender=cell("demo_gender"),
-            panel_demo_age=whole_number(cell("demo_age")),
+            panel_demo_gender="demo_gender",
+            panel_demo_age=whole_number("demo_age"),
             days_with_panel=days_since_gregorian_second(
-                number(cell("membership_start")), PILOT_END
+                number("membership_start"), PILOT_END
             ),
         )
     )
@@ -184,8 +192,3 @@ def _people(records: DataFrame) -> DataFrame:
         .groupBy(PILOT_PERSON)
         .agg(*named(listed_as="min(listed_as)", **{name: f"max({name})" for name in details}))
     )
-
-
-def _constant(value: object, sql_type: str) -> Column:
-    """A nested constant in one expression, which Spark folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value)), sql_type)

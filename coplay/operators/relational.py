@@ -74,9 +74,13 @@ def lookup_join(
         lookup_salt = F.expr(f"explode(sequence(0, {SALTS - 1}))")
     else:
         fact_salt = lookup_salt = F.xxhash64(*on)
-    salted_lookup = lookup.withColumn("_salt", lookup_salt)
-    joined = facts.withColumn("_salt", fact_salt).join(salted_lookup, ["_salt", *on], how)
-    return joined.drop("_salt")
+    facts, lookup = facts.withColumn("_salt", fact_salt), lookup.withColumn("_salt", lookup_salt)
+    if how != "inner":
+        return facts.join(lookup, ["_salt", *on], how).drop("_salt")
+    # Facts compress so well that Spark can mistake them for the small side of an inner join.
+    # In a left join only the lookup can be broadcast.
+    joined = facts.join(lookup.selectExpr("*", "_salt AS _found"), ["_salt", *on], "left")
+    return joined.where("_found <=> _salt").drop("_salt", "_found")
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:

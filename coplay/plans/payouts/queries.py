@@ -12,7 +12,6 @@ from coplay.operators.people import ledger, pilot
 from coplay.operators.people.ledger import CYCLE1, EXCHANGE_RATES, PILOT
 from coplay.operators.people.questionnaire import PERSON
 from coplay.operators.relational import lookup_join
-from coplay.plans.pilot.queries import pilot_records
 from coplay.plans.study import ANY_GAME, DEFAULT_SEED, Study
 from coplay.session import concurrently
 from coplay.sources.csv_files import publish
@@ -94,7 +93,7 @@ def pilot_payout_ledger(
     study = Study(spark, source)
     records, totals = concurrently(
         spark,
-        lambda: pilot_records(study, [*pilot.RESPONSE_KINDS, "roster"]),
+        lambda: pilot.pilot_records(study["pilot_files"], [*pilot.RESPONSE_KINDS, "roster"]),
         lambda: _totals(study, f"{CYCLE_OF_FOLDER} = '{PILOT.name}'"),
     )
     completes = (

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from coplay.functions.rows import answered_count
@@ -20,11 +18,6 @@ from coplay.sources.storage import materialize, output_folder
 SPOT_CHECKED = ("q3", "q6_1", "q9_1", "q11", "q22", "q39")
 
 
-def pilot_records(study: Study, kinds: Sequence[str]) -> DataFrame:
-    """The records of some kinds of export, split once for all the steps that read them."""
-    return materialize(exports.read_records(study["pilot_files"], kinds), "pilot-records")
-
-
 def pilot_file_cells(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """All exports as one long table of cells.
 
@@ -45,7 +38,7 @@ def pilot_survey_harmonized(
     """Finished and broken-off responses in one schema; all their answers are written as CSV."""
     study = Study(spark, source)
     codebook = Codebook.of(study["codebook"], QUESTIONS)
-    records = exports.read_records(study["pilot_files"], pilot.RESPONSE_KINDS)
+    records = pilot.pilot_records(study["pilot_files"], pilot.RESPONSE_KINDS, with_answers=True)
     responses = materialize(pilot.harmonize(records, codebook), "pilot-responses")
     write_csv(pilot.spell_out(responses, codebook), output_folder(spark, output), "pilot_responses")
     identity = [name for name in responses.columns if name not in ("start_date", *QUESTIONS)]
@@ -54,14 +47,15 @@ def pilot_survey_harmonized(
 
 def pilot_name_crosswalk(spark: SparkSession, source: str) -> DataFrame:
     """Link each response to the player ids listed under its name, exposing namesakes."""
-    records = pilot_records(Study(spark, source), [*pilot.RESPONSE_KINDS, "roster"])
+    records = pilot.pilot_records(Study(spark, source)["pilot_files"], [*pilot.RESPONSE_KINDS, "roster"])
     linked = pilot.link_by_name(pilot.harmonize(records), records)
     return linked.select(*exports.LINE_KEY, "bb_id", "n_matches")
 
 
 def pilot_slot_agreement(spark: SparkSession, source: str) -> DataFrame:
     """Which respondents answered the scheduling questionnaire, and which slots they accepted."""
-    return pilot.slot_agreement(pilot_records(Study(spark, source), ["completes", "schedule"]))
+    records = pilot.pilot_records(Study(spark, source)["pilot_files"], ["completes", "schedule"])
+    return pilot.slot_agreement(records)
 
 
 def pilot_respondent_master(
@@ -72,13 +66,13 @@ def pilot_respondent_master(
     The CSV that is written also holds answers, scales, slots, demographics and game summaries.
     """
     study = Study(spark, source)
-    records, codebook, events = concurrently(
+    records, codebook, summaries = concurrently(
         spark,
-        lambda: pilot_records(study, pilot.ALL_KINDS),
+        lambda: pilot.pilot_records(study["pilot_files"], pilot.ALL_KINDS, with_answers=True),
         lambda: Codebook.of(study["codebook"], QUESTIONS),
-        lambda: study.events(PILOT_CYCLE, SUMMARY_EVENTS, SUMMARY_EXTRAS),
+        lambda: materialize(session_summaries(study.events(PILOT_CYCLE, SUMMARY_EVENTS, SUMMARY_EXTRAS))),
     )
-    table = codebook.rename(pilot.attrition_table(records, codebook, session_summaries(events)))
+    table = codebook.rename(pilot.attrition_table(records, codebook, summaries))
     return publish(table, output_folder(spark, output), "pilot_respondents").select(
         "source",
         "response_id",

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coplay.functions.expressions import named
+from coplay.functions.expressions import constant, named, quoted
 from coplay.operators.relational import lookup_join
 
 DELIMITERS = (",", ";", "\t")
@@ -40,7 +40,7 @@ def likely_delimiter(header: str) -> Column:
 
 
 def with_cells(frame: DataFrame, text: str, into: str) -> DataFrame:
-    """Split column ``text`` at each row's ``delimiter`` into unquoted cells, empty ones as null.
+    """Split column ``text`` at each row's ``delimiter`` into cells, still in their quotes.
 
     The array is null if a quoted cell is not closed or has text after its closing quote.
     """
@@ -54,10 +54,7 @@ def with_cells(frame: DataFrame, text: str, into: str) -> DataFrame:
         )
         for mark in DELIMITERS
     ]
-    unquoted = """if(startswith(cell, '"'),
-        replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-    cells = f"""CASE WHEN array_join(_raw, delimiter) = {text}
-        THEN transform(_raw, cell -> if(cell IN ('', '""'), NULL, {unquoted})) END"""
+    cells = f"CASE WHEN array_join(_raw, delimiter) = {text} THEN _raw END"
     split = frame.withColumn("_raw", F.coalesce(*by_delimiter))
     # Exploding a one-element array keeps later filters from repeating the split.
     return split.withColumn(into, F.expr(f"explode(array({cells}))")).drop("_raw")
@@ -93,8 +90,12 @@ def file_layouts(lines: DataFrame) -> DataFrame:
             ),
         }
     )
-    return with_cells(described, "header_line", "header").select(
-        "file_name", "kind", "delimiter", "header", "data_after"
+    return with_cells(described, "header_line", "header").selectExpr(
+        "file_name",
+        "kind",
+        "delimiter",
+        f"transform(header, cell -> {_value_of('cell')}) AS header",
+        "data_after",
     )
 
 
@@ -104,14 +105,10 @@ def unmarked_files(layouts: DataFrame) -> DataFrame:
 
 
 def split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Every data line with its ``header`` and ``cells``, and a ``reason`` if it must be refused."""
+    """Every data line with its layout and ``cells``, and a ``reason`` if it must be refused."""
     data = lookup_join(lines, layouts, ["file_name"]).where("line_no > data_after")
     return with_cells(data, "line", "cells").selectExpr(
-        *LINE_KEY,
-        "kind",
-        "line",
-        "header",
-        "cells",
+        "*",
         """CASE WHEN header IS NULL THEN 'bad_header' WHEN cells IS NULL THEN 'bad_quoting'
             WHEN size(cells) <> size(header) THEN 'wrong_cell_count' END AS reason""",
     )
@@ -126,29 +123,57 @@ def long_cells(split: DataFrame) -> DataFrame:
     """One row per non-empty cell of every accepted line."""
     return (
         split.where("reason IS NULL")
-        .selectExpr(*LINE_KEY, "kind", "header", "posexplode(cells) AS (index, value)")
-        .where("value IS NOT NULL")
+        .selectExpr(*LINE_KEY, "kind", "header", "posexplode(cells) AS (index, cell)")
+        .where(_is_filled("cell"))
         .selectExpr(
-            *LINE_KEY, "index + 1 AS position", "kind", "header[index] AS column_name", "value"
+            *LINE_KEY,
+            "index + 1 AS position",
+            "kind",
+            "header[index] AS column_name",
+            f"{_value_of('cell')} AS value",
         )
     )
 
 
-def read_records(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """The accepted, non-empty lines of some kinds of file, ready for :func:`cell`."""
+def read_records(
+    lines: DataFrame, kinds: Sequence[str], columns: Sequence[str], questions: Sequence[str] = ()
+) -> DataFrame:
+    """The accepted, non-empty lines of some kinds of file, with their cells looked up by heading.
+
+    Each of ``columns`` becomes a column, and the ``questions`` become the array ``answers``. Under
+    a repeated heading the leftmost non-empty cell counts. Headings are searched once per file, and
+    line by line only in files that repeat one.
+    """
     chosen = of_kinds(lines, kinds)
+    places = "transform(headings, heading -> int(array_position({header}, heading)) - 1)"
+    layouts = (
+        file_layouts(chosen)
+        .withColumn("headings", constant([*columns, *questions], "array<string>"))
+        .selectExpr(
+            "*", f"if(header = array_distinct(header), {places.format(header='header')}, NULL) AS places"
+        )
+    )
+    filled_header = f"zip_with(header, cells, (name, cell) -> if({_is_filled('cell')}, name, NULL))"
+    values = f"""transform(coalesce(places, {places.format(header=filled_header)}),
+        place -> {_value_of("get(cells, place)")})"""
     return (
-        split_lines(chosen, file_layouts(chosen))
-        .where("reason IS NULL AND exists(cells, cell -> cell IS NOT NULL)")
+        split_lines(chosen, layouts)
+        .where(f"reason IS NULL AND exists(cells, cell -> {_is_filled('cell')})")
+        .selectExpr(*LINE_KEY, "kind", f"{values} AS found")
         .selectExpr(
             *LINE_KEY,
             "kind",
-            "filter(header, (name, index) -> cells[index] IS NOT NULL) AS names",
-            "array_compact(cells) AS cells",
+            *[f"found[{index}] AS {quoted(name)}" for index, name in enumerate(columns)],
+            f"slice(found, {len(columns) + 1}, {len(questions)}) AS answers",
         )
     )
 
 
-def cell(name: str | Column) -> Column:
-    """A record's leftmost non-empty cell under the given heading, or null."""
-    return F.get("cells", (F.array_position("names", name) - 1).cast("int"))
+def _is_filled(cell: str) -> str:
+    return f"""({cell} <> '' AND {cell} <> '""')"""
+
+
+def _value_of(cell: str) -> str:
+    """SQL for a cell's text without its quotes, or null if it is empty."""
+    return f"""CASE WHEN NOT startswith({cell}, '"') THEN if({cell} = '', NULL, {cell})
+        WHEN {cell} <> '""' THEN replace(substr({cell}, 2, length({cell}) - 2), '""', '"') END"""

@@ -136,7 +136,7 @@ def test_export_lines_are_split_strictly(spark):
         *[(6, "bad_quoting"), (8, "bad_quoting"), (10, "wrong_cell_count")]
     ]
     assert rows(exports.unmarked_files(layouts), "file_name") == [("schedule_1.csv",)]
-    leftmost = exports.read_records(lines, ["roster"]).where("line_no < 6").select(exports.cell("a"))
+    leftmost = exports.read_records(lines, ["roster"], ["a"]).where("line_no < 6").select("a")
     assert rows(leftmost) == [('x;"y"',), ("z",)]
 
 
@@ -147,7 +147,7 @@ def test_pilot_answers_are_coded_and_spelled_out_again(spark):
         completes_1=["q6_1,q12,q11", "{,,", "High,Man,41.0", "2,man,old"],
         breakoffs_1=["q11,q12,q6_1", ",,", "30,1,7", "31,0,"],
     )
-    coded = pilot.harmonize(exports.read_records(lines, pilot.RESPONSE_KINDS), codebook)
+    coded = pilot.harmonize(pilot.pilot_records(lines, pilot.RESPONSE_KINDS, with_answers=True), codebook)
     assert rows(pilot.spell_out(coded, codebook), "q11", "q6_1", "q12_gender") == [
         *[(None, None, None), (30, 7, "Woman"), (31, None, None), (41, 2, "Man")]
     ]
