@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named
 from coplay.operators.games.conditions import MIN_PLAYERS
-from coplay.operators.relational import append, lookup_join
+from coplay.operators.relational import append, lookup_join, many_to_many_join
 
 # Players may change groups after a round whose roll falls below this.
 CHANGE_PROBABILITY = 0.25
@@ -72,7 +72,7 @@ def decisions_with_group(events: DataFrame) -> DataFrame:
     )
     dated = lookup_join(decisions, round_epochs(events), ["session", "round"])
     chosen = group_choices(events).selectExpr("session", "pid", "from_round AS epoch", "own_group")
-    return lookup_join(dated, chosen, ["session", "pid", "epoch"]).selectExpr(
+    return many_to_many_join(dated, chosen, ["session", "pid", "epoch"]).selectExpr(
         "session",
         "pid AS playerid",
         "round AS round_num",
@@ -91,7 +91,7 @@ def connections_with_group(events: DataFrame) -> DataFrame:
     changes = events.where(f"event = 'ChangeGroup' AND {_PLACED}").selectExpr(
         "session", "pid", "round", "group_number AS own_group"
     )
-    return lookup_join(decisions, changes, ["session", "pid", "round"]).selectExpr(
+    return many_to_many_join(decisions, changes, ["session", "pid", "round"]).selectExpr(
         "session",
         "pid AS playerid",
         "own_group",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named
-from coplay.operators.relational import append, lookup_join
+from coplay.operators.relational import append, lookup_join, many_to_many_join
 
 PAIR = ["session", "u", "v"]
 
@@ -152,7 +152,7 @@ def with_dyad_state(tie_rows: DataFrame, decisions: DataFrame) -> DataFrame:
         actions = decisions.selectExpr(
             "session", "round", f"pid AS {role}id", f"if(action = 1, 'C', 'D') AS {role}action"
         )
-        tie_rows = lookup_join(tie_rows, actions, ["session", "round", f"{role}id"])
+        tie_rows = many_to_many_join(tie_rows, actions, ["session", "round", f"{role}id"])
     return tie_rows.withColumn("state", F.concat("playeraction", "alteraction")).selectExpr(
         "*",
         "int(alteraction = 'D') AS other_d",

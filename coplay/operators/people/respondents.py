@@ -14,7 +14,7 @@ from coplay.functions.rows import answered_count
 from coplay.functions.text import country_of
 from coplay.functions.times import month_first_date
 from coplay.operators.people.questionnaire import PERSON
-from coplay.operators.relational import append, keep_first, lookup_join, prefix_columns
+from coplay.operators.relational import append, keep_first, lookup_join, many_to_many_join, prefix_columns
 
 SLOTS = (1, 2, 3, 4, 5, 6)
 FUNNEL_GAMES = (1, 2)
@@ -156,7 +156,7 @@ def person_rates(decisions: DataFrame) -> DataFrame:
 
 def with_responses(rows: DataFrame, responses: DataFrame) -> DataFrame:
     """Pair rows that have an ``empanel_id`` with each of that person's responses."""
-    return lookup_join(rows, responses.withColumnRenamed(PERSON, "empanel_id"), ["empanel_id"])
+    return many_to_many_join(rows, responses.withColumnRenamed(PERSON, "empanel_id"), ["empanel_id"])
 
 
 def with_cohort(responses: DataFrame, crosswalk: DataFrame, starters: DataFrame) -> DataFrame:

@@ -83,6 +83,12 @@ def lookup_join(
     return joined.where("_found <=> _salt").drop("_salt", "_found")
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join, shaped like :func:`lookup_join`, in which a key may be hot on either side."""
+    left, right = (side.withColumn("_salt", F.xxhash64(*on)) for side in (left, right))
+    return left.join(right, ["_salt", *on]).drop("_salt")
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table that has to be small, such as column headings, and stop if it is not."""
     rows = frame.limit(limit + 1).collect()
