@@ -59,7 +59,7 @@ class GroupGame:
     @cached_property
     def exclusions(self) -> DataFrame:
         """The sessions that are unfit for analysis, even those without a single game event."""
-        return self._judge(logged_sessions(self._log)).where("reason IS NOT NULL")
+        return groups.small_sessions(logged_sessions(self._log), self._decisions, self._min_players)
 
     @cached_property
     def cooperation(self) -> DataFrame:
@@ -81,7 +81,7 @@ class GroupGame:
     @cached_property
     def vertices(self) -> DataFrame:
         """The players who finished, with their behaviour, score and degree."""
-        return structure.with_degree(self._finishers, self.edges)
+        return materialize(structure.with_degree(self._finishers, self.edges), "vertices")
 
     @cached_property
     def graph_metrics(self) -> DataFrame:
@@ -107,11 +107,13 @@ class GroupGame:
     @cached_property
     def identity_features(self) -> DataFrame:
         """Each identity rating with the rater's behaviour, score and place in the network."""
-        vertices = self.vertices
         metrics, profiles = concurrently(
-            vertices.sparkSession, lambda: self.graph_metrics, lambda: self._profiles
+            self.edges.sparkSession,
+            lambda: materialize(self.graph_metrics, "graph-metrics"),
+            lambda: self._profiles,
         )
-        players = connectivity.with_eigen_centrality(vertices.dropna(subset="final_group"), profiles)
+        stayed = self.vertices.dropna(subset="final_group")
+        players = connectivity.with_eigen_centrality(stayed, profiles)
         rated = lookup_join(groups.identity_ratings(self.events), players, structure.VERTEX)
         sessions = metrics.join(self.diameters, "session")
         return lookup_join(rated, sessions, ["session"], salt_by=["id"]).select(*FEATURE_COLUMNS)
@@ -121,23 +123,25 @@ class GroupGame:
         decisions = groups.decisions_with_group(self._events_for(COOPERATION_EVENTS))
         return materialize(decisions, "group-decisions")
 
+    @cached_property
+    def _large_sessions(self) -> DataFrame:
+        return groups.session_extents(self._decisions).where(f"size >= {self._min_players}")
+
     @cached_property
     def _fit_sessions(self) -> DataFrame:
-        return self._judge().where("reason IS NULL")
+        return session_conditions(self.events).join(self._large_sessions, "session", "left_semi")
 
     @cached_property
     def _finishers(self) -> DataFrame:
         scores = logged_scores(self._events_for(GRAPH_EVENTS))
-        return materialize(groups.scored_players(self.cooperation, scores), "finishers")
+        scored = groups.scored_players(self._decisions, scores)
+        fit = lookup_join(scored, self._large_sessions, ["session"], "left_semi", salt_by=["pid"])
+        return materialize(fit, "finishers")
 
     @cached_property
     def _profiles(self) -> DataFrame:
         return materialize(connectivity.vertex_profiles(self.edges), "vertex-profiles")
 
-    def _judge(self, *further_sessions: DataFrame) -> DataFrame:
-        conditions = session_conditions(self.events, *further_sessions)
-        return groups.judge_sessions(conditions, self._decisions, self._min_players)
-
     def _events_for(self, needed: Sequence[str]) -> DataFrame:
         missing = [kind for kind in needed if kind not in self._kinds]
         if missing:

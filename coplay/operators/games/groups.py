@@ -102,15 +102,24 @@ def connections_with_group(events: DataFrame) -> DataFrame:
     )
 
 
-def judge_sessions(
-    conditions: DataFrame, decisions: DataFrame, min_players: int = MIN_PLAYERS
-) -> DataFrame:
-    """Add each session's ``size`` and ``n_rounds``, and the ``reason`` if it is unfit."""
-    extent = decisions.groupBy("session").agg(
+def session_extents(decisions: DataFrame) -> DataFrame:
+    """Each session's number of deciding players (``size``) and of rounds."""
+    return decisions.groupBy("session").agg(
         *named(size="count(DISTINCT playerid)", n_rounds="count(DISTINCT round_num)")
     )
-    measured = conditions.join(extent, "session", "left").fillna(0, ["size", "n_rounds"])
-    return measured.withColumn("reason", F.when(F.col("size") < min_players, "players"))
+
+
+def small_sessions(
+    sessions: DataFrame, decisions: DataFrame, min_players: int = MIN_PLAYERS
+) -> DataFrame:
+    """The sessions with too few players for analysis, with their extent and that ``reason``."""
+    return (
+        sessions.distinct()
+        .join(session_extents(decisions), "session", "left")
+        .fillna(0, ["size", "n_rounds"])
+        .where(F.col("size") < min_players)
+        .withColumn("reason", F.lit("players"))
+    )
 
 
 def in_fit_sessions(rows: DataFrame, fit_sessions: DataFrame) -> DataFrame:

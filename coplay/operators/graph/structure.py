@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named
-from coplay.operators.relational import lookup_join
+from coplay.operators.relational import append, lookup_join
 from coplay.sources.storage import materialize
 
 VERTEX = ["session", "pid"]
@@ -73,22 +73,25 @@ def graph_metrics(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     graded = materialize(graded, "graded-edges")
 
     exact = "decimal(38,0)"
-    per_vertex = vertices.groupBy("session").agg(
-        *named(
-            n_vertices="count(*)",
-            n_edges="sum(degree) DIV 2",
-            wedges="sum(double(neighbors) * (neighbors - 1) / 2)",
-            squares=f"sum(CAST(degree AS {exact}) * degree)",
-            cubes=f"sum(CAST(degree AS {exact}) * degree * degree)",
-        )
-    )
-    per_edge = graded.groupBy("session").agg(
-        *named(products=f"sum(CAST(copies AS {exact}) * u_degree * v_degree)")
-    )
     return (
-        per_vertex.join(per_edge, "session")
-        .join(_triangle_counts(graded), "session", "left")
-        .fillna(0, ["n_triangles"])
+        append(
+            vertices.select("session", "degree", "neighbors"),
+            graded.select("session", "copies", "u_degree", "v_degree"),
+            _triangles(graded),
+        )
+        .groupBy("session")
+        .agg(
+            *named(
+                n_vertices="count(degree)",
+                n_edges="sum(copies)",
+                n_triangles="coalesce(sum(triangles), 0)",
+                wedges="sum(double(neighbors) * (neighbors - 1) / 2)",
+                squares=f"sum(CAST(degree AS {exact}) * degree)",
+                cubes=f"sum(CAST(degree AS {exact}) * degree * degree)",
+                products=f"sum(CAST(copies AS {exact}) * u_degree * v_degree)",
+            )
+        )
+        .where("n_edges > 0")
         .selectExpr(
             "session",
             "n_vertices",
@@ -104,7 +107,7 @@ def graph_metrics(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _triangle_counts(graded: DataFrame) -> DataFrame:
+def _triangles(graded: DataFrame) -> DataFrame:
     """Count each triangle once, by intersecting the two ends' lists of better-connected neighbours.
 
     Among m edges no vertex has more than sqrt(2m) such neighbours, and a hub has almost none.
@@ -119,8 +122,6 @@ def _triangle_counts(graded: DataFrame) -> DataFrame:
         "session", "above AS above_low", "explode(above) AS high"
     )
     from_high = above.selectExpr("session", "low AS high", "above AS above_high")
-    return (
-        lookup_join(from_low, from_high, ["session", "high"])
-        .groupBy("session")
-        .agg(*named(n_triangles="sum(size(array_intersect(above_low, above_high)))"))
+    return lookup_join(from_low, from_high, ["session", "high"]).selectExpr(
+        "session", "size(array_intersect(above_low, above_high)) AS triangles"
     )
