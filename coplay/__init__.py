@@ -5,3 +5,6 @@ tests, invitation lists and payment ledgers come out.
 """
 
 __version__ = "0.1.0"
+
+# Every random draw takes a seed. With this one by default, a rerun gives the same result.
+DEFAULT_SEED = 2017

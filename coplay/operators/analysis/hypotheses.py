@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coplay import DEFAULT_SEED
 from coplay.operators.relational import append, require_columns, small_table
-from coplay.operators.stats.bayes import DEFAULT_SEED, Posterior, Prior, sample_posteriors
+from coplay.operators.stats.bayes import Posterior, Prior, sample_posteriors
 from coplay.operators.stats.models import COEFFICIENT_COLUMNS, Model, Term, crossed, linear
 from coplay.operators.stats.ranks import rank_sum_test, whole_number_variances
 from coplay.operators.stats.regression import fit_logits, fit_mixed_logits

@@ -8,11 +8,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coplay import DEFAULT_SEED
 from coplay.functions.expressions import named
 from coplay.operators.analysis.hypotheses import FLUID_OVER_ROUNDS
 from coplay.operators.relational import append, small_table
 from coplay.operators.stats import roc
-from coplay.operators.stats.bayes import DEFAULT_SEED, sample_posteriors
+from coplay.operators.stats.bayes import sample_posteriors
 from coplay.operators.stats.regression import fit_logits
 from coplay.sources.storage import materialize
 

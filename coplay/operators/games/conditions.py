@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named
-from coplay.operators.games.events import EXPERIMENT_OF_FOLDER, SESSION_KEY, log_rows
+from coplay.operators.games.events import ANY_EVENT, EXPERIMENT_OF_FOLDER, SESSION_KEY, log_rows
 from coplay.operators.relational import append
 
 GROUP_SETTINGS = ("m", "same_connectivity", "diff_connectivity")
 
+NETWORK_SETTING_NEEDS = {"initParameters": ("k",)}
+GROUP_SETTING_NEEDS = {ANY_EVENT: GROUP_SETTINGS}
+
 # A session is fit for analysis from this size on.
 MIN_PLAYERS = 8
 
-_EXPERIMENT_OF_SETTING = {"k": 1, **dict.fromkeys(GROUP_SETTINGS, 2)}
+_WHERE_SET = {
+    "k": "experiment = 1 AND event = 'initParameters'",
+    **dict.fromkeys(GROUP_SETTINGS, "experiment = 2"),
+}
 
 # k is the share of ties open to rewiring per round; m is the number of groups.
 _CONDITION = """CASE
@@ -41,10 +47,8 @@ def session_conditions(events: DataFrame, *others: DataFrame, **measures: str) -
     ``measures`` are further SQL aggregates to compute over each session's rows in the same pass.
     """
     settings = {
-        name: f"max({name}) FILTER (WHERE experiment = {experiment})"
-        if name in events.columns
-        else "double(NULL)"
-        for name, experiment in _EXPERIMENT_OF_SETTING.items()
+        name: f"max({name}) FILTER (WHERE {place})" if name in events.columns else "double(NULL)"
+        for name, place in _WHERE_SET.items()
     }
     return (
         append(events, *others)

@@ -7,7 +7,7 @@ disagree, the greatest value counts, so the result never depends on row order.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +25,13 @@ TIMED_FOLDER = "Cycle1-Experiment3"
 SESSION_KEY = ["session", "folder"]
 EVENT_KEY = ["session", "id", "event", "folder"]
 
-# Stands for all quiz events, whose types start with a lower-case "q".
+# What an operator reads from the log: for each type of event, the columns that it wants.
+# These are "ts" for the event's earliest readable time, and those of FIELDS.
+Needs = Mapping[str, Sequence[str]]
+
+# A type that ends in a star stands for all types that start that way.
 QUIZ = "q*"
+ANY_EVENT = "*"
 
 # What the names of files and folders tell, as SQL. Second downloads and dry runs are not logs.
 IS_LOG_FILE = (
@@ -80,27 +85,8 @@ FIELDS = {
     "diff_connectivity": Field(("diffGroupConnectivity",), number),
 }
 
-# The columns that each type of event is read into.
-EVENT_COLUMNS = {
-    "clientLogIn": ("client_id",),
-    "initParameters": ("k",),
-    "initStart": (),
-    "StepStart": ("step",),
-    "GameStart": (),
-    "Connected": ("player1", "player2"),
-    "Disconnected": ("player1", "player2"),
-    "cooperationEvent": ("pid", "round", "action"),
-    "rewiringEvent": ("pid", "nid", "round", "action"),
-    "ChooseGroup": ("pid", "round", "group_number"),
-    "ChangeGroup": ("pid", "round", "group_number"),
-    "GroupChangeRoll": ("roll",),
-    "CooperationDecision": ("pid", "round", "group_number", "cooperation"),
-    "RewiringDecision": ("pid", "round", "group_number", "decision"),
-    QUIZ: ("pid", "answer"),
-    "FinalScore": ("pid", "score"),
-    "DIFI": ("pid", "distance_scale", "overlap_scale"),
-    "PlayerWaiting": ("player",),
-}
+# A time may come from any row of an event, and a roll counts even if its value was lost.
+_NEED_ALL_ROWS = {"ts", "roll"}
 
 
 def in_folders(log: DataFrame, *folders: str) -> DataFrame:
@@ -155,28 +141,23 @@ def fold_events(
     )
 
 
-def decode_events(
-    log: DataFrame,
-    kinds: Sequence[str],
-    extra: Sequence[str] = (),
-    anywhere: Sequence[str] = (),
-) -> DataFrame:
-    """Read all events of the given types in one scan, with their ``experiment`` and typed columns.
+def decode_events(log: DataFrame, *needs: Needs) -> DataFrame:
+    """Meet several operators' needs in one scan: a typed row per event, with its ``experiment``.
 
-    ``extra`` names further columns, among them ``ts`` for the event's earliest readable time.
-    ``anywhere`` names columns to pick up from events of any type. Final scores come out with
-    ``pid`` and ``score`` in either of the layouts in which they are logged.
+    Rows of fields that nobody needs are dropped at the scan. Final scores come out with ``pid`` and
+    ``score`` in either of the layouts in which they are logged.
     """
-    wanted = F.col("event").isin([kind for kind in kinds if kind != QUIZ])
-    if QUIZ in kinds:
-        wanted |= F.col("event").startswith("q")
-    if anywhere:
-        wanted |= F.col("data_name").isin(_logged_names(anywhere))
-    rows = log_rows(log.where(wanted))
-
-    own = [name for kind in kinds for name in EVENT_COLUMNS[kind]]
-    columns = list(dict.fromkeys([*own, *extra, *anywhere]))
-    if "FinalScore" in kinds:
+    wanted: dict[str, list[str]] = {}
+    for need in needs:
+        for kind, columns in need.items():
+            wanted.setdefault(kind, []).extend(columns)
+    rows = log_rows(log.where(" OR ".join(_rows_of(*entry) for entry in wanted.items())))
+    columns = list(dict.fromkeys(name for names in wanted.values() for name in names))
+
+    timed = " OR ".join(_is_kind(kind) for kind, names in wanted.items() if "ts" in names)
+    if timed:
+        rows = rows.withColumn("datetime", F.expr(f"if({timed}, datetime, NULL)"))
+    if "FinalScore" in wanted:
         events = fold_events(_one_score_per_player(rows), columns, [*EVENT_KEY, "_scorer"])
         events = events.withColumn("pid", F.coalesce("_scorer", "pid")).drop("_scorer")
     else:
@@ -212,6 +193,17 @@ def event_overview(log: DataFrame) -> DataFrame:
     )
 
 
+def _is_kind(kind: str) -> str:
+    return f"event LIKE '{kind[:-1]}%'" if kind.endswith("*") else f"event = '{kind}'"
+
+
+def _rows_of(kind: str, columns: Sequence[str]) -> str:
+    if kind == "FinalScore" or _NEED_ALL_ROWS.intersection(columns):
+        return _is_kind(kind)
+    names = ", ".join(f"'{name}'" for name in _logged_names(columns))
+    return f"({_is_kind(kind)} AND data_name IN ({names}))"
+
+
 def _logged_names(columns: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(name for column in columns for name in FIELDS[column].names))
 

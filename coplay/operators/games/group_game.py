@@ -9,23 +9,20 @@ from pyspark.sql import DataFrame
 
 from coplay.operators.games import groups
 from coplay.operators.games.conditions import (
-    GROUP_SETTINGS,
+    GROUP_SETTING_NEEDS,
     MIN_PLAYERS,
     logged_sessions,
     session_conditions,
 )
-from coplay.operators.games.events import GROUP_FOLDER, decode_events, in_folders
-from coplay.operators.games.scores import logged_scores
+from coplay.operators.games.events import GROUP_FOLDER, Needs, decode_events, in_folders
+from coplay.operators.games.groups import COOPERATION_NEEDS, REWIRING_NEEDS
+from coplay.operators.games.scores import LOGGED_SCORE_NEEDS, logged_scores
 from coplay.operators.graph import connectivity, structure
 from coplay.operators.relational import lookup_join
 from coplay.session import concurrently
 from coplay.sources.storage import materialize
 
-TIE_EVENTS = ("Connected", "Disconnected")
-COOPERATION_EVENTS = ("ChooseGroup", "ChangeGroup", "GroupChangeRoll", "CooperationDecision")
-REWIRING_EVENTS = (*COOPERATION_EVENTS, "RewiringDecision")
-GRAPH_EVENTS = (*COOPERATION_EVENTS, *TIE_EVENTS, "FinalScore", "DIFI")
-ALL_EVENTS = (*GRAPH_EVENTS, "RewiringDecision")
+GRAPH_NEEDS = groups.TIE_NEEDS | groups.RATING_NEEDS | LOGGED_SCORE_NEEDS
 
 FEATURE_COLUMNS = (
     "session id pid distance_scale overlap_scale prob_cooperate score final_group av_coop degree "
@@ -36,24 +33,24 @@ FEATURE_COLUMNS = (
 class GroupGame:
     """Players pick a group, then connect and cooperate inside or outside it.
 
-    The log is scanned once, for the event ``kinds`` that the wanted tables need. Tables are built
-    when first asked for, and those that feed several others are stored in scratch space.
+    The log is scanned once, for the cooperation table and whatever is ``also`` needed. Tables are
+    built when first asked for, and those that feed several others are stored in scratch space.
     """
 
     def __init__(
         self,
         log: DataFrame,
-        kinds: Sequence[str] = ALL_EVENTS,
+        also: Sequence[Needs] = (REWIRING_NEEDS, GRAPH_NEEDS),
         folder: str = GROUP_FOLDER,
         min_players: int = MIN_PLAYERS,
     ) -> None:
         self._log = in_folders(log, folder)
-        self._kinds = kinds
+        self._also = also
         self._min_players = min_players
 
     @cached_property
     def events(self) -> DataFrame:
-        decoded = decode_events(self._log, self._kinds, anywhere=GROUP_SETTINGS)
+        decoded = decode_events(self._log, COOPERATION_NEEDS, *self._also, GROUP_SETTING_NEEDS)
         return materialize(decoded, "group-events")
 
     @cached_property
@@ -69,13 +66,13 @@ class GroupGame:
     @cached_property
     def rewiring(self) -> DataFrame:
         """One row per decision to connect with a member of a group."""
-        connections = groups.connections_with_group(self._events_for(REWIRING_EVENTS))
+        connections = groups.connections_with_group(self._events_for(REWIRING_NEEDS))
         return groups.in_fit_sessions(connections, self._fit_sessions)
 
     @cached_property
     def edges(self) -> DataFrame:
         """Each session's final network among the players who finished it."""
-        final = groups.final_edges(groups.tie_events(self._events_for(GRAPH_EVENTS)))
+        final = groups.final_edges(groups.tie_events(self._events_for(GRAPH_NEEDS)))
         return materialize(structure.edges_among(final, self._finishers), "edges")
 
     @cached_property
@@ -120,7 +117,7 @@ class GroupGame:
 
     @cached_property
     def _decisions(self) -> DataFrame:
-        decisions = groups.decisions_with_group(self._events_for(COOPERATION_EVENTS))
+        decisions = groups.decisions_with_group(self.events)
         return materialize(decisions, "group-decisions")
 
     @cached_property
@@ -133,7 +130,7 @@ class GroupGame:
 
     @cached_property
     def _finishers(self) -> DataFrame:
-        scores = logged_scores(self._events_for(GRAPH_EVENTS))
+        scores = logged_scores(self._events_for(GRAPH_NEEDS))
         scored = groups.scored_players(self._decisions, scores)
         fit = lookup_join(scored, self._large_sessions, ["session"], "left_semi", salt_by=["pid"])
         return materialize(fit, "finishers")
@@ -142,8 +139,7 @@ class GroupGame:
     def _profiles(self) -> DataFrame:
         return materialize(connectivity.vertex_profiles(self.edges), "vertex-profiles")
 
-    def _events_for(self, needed: Sequence[str]) -> DataFrame:
-        missing = [kind for kind in needed if kind not in self._kinds]
-        if missing:
-            raise ValueError(f"this table needs the event type(s) {', '.join(missing)}")
+    def _events_for(self, needs: Needs) -> DataFrame:
+        if needs not in self._also:
+            raise ValueError(f"this table also needs the event type(s) {', '.join(needs)}")
         return self.events

@@ -12,6 +12,15 @@ from coplay.operators.relational import append, lookup_join, many_to_many_join
 # Players may change groups after a round whose roll falls below this.
 CHANGE_PROBABILITY = 0.25
 
+_CHOICE = ("pid", "round", "group_number")
+
+MEMBERSHIP_NEEDS = {"CooperationDecision": ("pid",), "ChooseGroup": _CHOICE, "ChangeGroup": _CHOICE}
+EPOCH_NEEDS = {"CooperationDecision": ("round",), "GroupChangeRoll": ("roll",)}
+COOPERATION_NEEDS = MEMBERSHIP_NEEDS | EPOCH_NEEDS | {"CooperationDecision": (*_CHOICE, "cooperation")}
+REWIRING_NEEDS = {"RewiringDecision": (*_CHOICE, "decision"), "ChangeGroup": _CHOICE}
+TIE_NEEDS = dict.fromkeys(["Connected", "Disconnected"], ("player1", "player2"))
+RATING_NEEDS = {"DIFI": ("pid", "distance_scale", "overlap_scale")}
+
 _PLACED = "pid IS NOT NULL AND round IS NOT NULL"
 
 

@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame
 
 from coplay.operators.games import network_players as players
 from coplay.operators.games import network_ties as ties
-from coplay.operators.games.conditions import MIN_PLAYERS, logged_sessions, session_conditions
+from coplay.operators.games.conditions import (
+    MIN_PLAYERS,
+    NETWORK_SETTING_NEEDS,
+    logged_sessions,
+    session_conditions,
+)
 from coplay.operators.games.events import NETWORK_FOLDER, decode_events, in_folders
 from coplay.operators.relational import lookup_join
 from coplay.sources.storage import materialize, materialize_all
 
-EVENTS = ("initParameters", "Connected", "cooperationEvent", "rewiringEvent")
+NEEDS = (players.DECISION_NEEDS, ties.REQUEST_NEEDS, ties.START_TIE_NEEDS, NETWORK_SETTING_NEEDS)
 
 REWIRE_COLUMNS = (
     "session round playerid alterid previouslytie nowtie playeraction alteraction other_d "
@@ -41,7 +46,7 @@ class NetworkGame:
 
     @cached_property
     def events(self) -> DataFrame:
-        return materialize(decode_events(self._log, EVENTS), "network-events")
+        return materialize(decode_events(self._log, *NEEDS), "network-events")
 
     @cached_property
     def decisions(self) -> DataFrame:

@@ -16,6 +16,8 @@ from coplay.operators.relational import append, lookup_join
 
 TURN = ["pid", "session", "round"]
 
+DECISION_NEEDS = {"cooperationEvent": ("pid", "round", "action")}
+
 MIN_ROUNDS = 2
 
 _IS_DECISION = (

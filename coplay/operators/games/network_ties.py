@@ -14,6 +14,9 @@ from coplay.operators.relational import append, lookup_join, many_to_many_join
 
 PAIR = ["session", "u", "v"]
 
+START_TIE_NEEDS = {"Connected": ("player1", "player2")}
+REQUEST_NEEDS = {"rewiringEvent": ("pid", "nid", "round", "action")}
+
 IS_REQUEST = "event = 'rewiringEvent' AND pid <> nid AND round IS NOT NULL AND action IS NOT NULL"
 
 # A request's sign is its code. Only an explicit request to connect can create a tie.

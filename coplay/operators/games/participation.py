@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from coplay.functions.expressions import named
 from coplay.functions.text import is_bot
 from coplay.functions.times import clock_second, from_clock_second
-from coplay.operators.games.conditions import MIN_PLAYERS, session_conditions
+from coplay.operators.games.conditions import (
+    GROUP_SETTING_NEEDS,
+    MIN_PLAYERS,
+    NETWORK_SETTING_NEEDS,
+    session_conditions,
+)
 from coplay.operators.games.events import (
     DATE_OF_SESSION,
     GAME_OF_SESSION,
@@ -19,19 +24,42 @@ from coplay.operators.games.events import (
     log_rows,
 )
 from coplay.operators.games.scores import (
+    LOGGED_SCORE_NEEDS,
     PLAYER_IN_SESSION,
-    SCORE_EVENTS,
+    SCORE_NEEDS,
+    STARTER_NEEDS,
     logged_scores,
     speed_scores,
     starters,
 )
 from coplay.operators.relational import append, collect_bounded, lookup_join
 
-LOGIN_EVENTS = ("clientLogIn", "initStart", "StepStart", "GameStart")
-TRAINING_EVENTS = ("cooperationEvent", "ChooseGroup", QUIZ, "PlayerWaiting")
-DECISION_EVENTS = ("cooperationEvent", "CooperationDecision")
-SUMMARY_EVENTS = (*LOGIN_EVENTS, *TRAINING_EVENTS, *DECISION_EVENTS, *SCORE_EVENTS)
-SUMMARY_EXTRAS = ("ts", "ip_address", "device", "round_label")
+_DECISION_EVENTS = ("cooperationEvent", "CooperationDecision")
+
+LOGIN_NEEDS = {
+    "clientLogIn": ("client_id", "ip_address", "device", "ts"),
+    "initStart": ("ts",),
+    "StepStart": ("step", "ts"),
+    "GameStart": ("ts",),
+}
+TRAINING_NEEDS = {
+    "cooperationEvent": ("pid", "round_label"),
+    "ChooseGroup": ("pid",),
+    QUIZ: ("pid", "answer"),
+    "PlayerWaiting": ("player",),
+}
+ATTENDANCE_NEEDS = dict.fromkeys(_DECISION_EVENTS, ("pid", "round"))
+LATENCY_NEEDS = dict.fromkeys(_DECISION_EVENTS, ("pid", "round", "ts"))
+
+# Summaries hold decision times only if the latency's needs are met as well.
+SUMMARY_NEEDS = (ATTENDANCE_NEEDS, LOGIN_NEEDS, TRAINING_NEEDS, SCORE_NEEDS)
+PARTICIPATION_NEEDS = (
+    {"cooperationEvent": ("round",)},
+    STARTER_NEEDS,
+    LOGGED_SCORE_NEEDS,
+    NETWORK_SETTING_NEEDS,
+    GROUP_SETTING_NEEDS,
+)
 
 # The right answers to the group game's four quiz questions.
 QUIZ_KEY = ("randomly", "net_total", "leave_neighborhood", "pay_100_gain_100")

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named
 from coplay.functions.times import SECONDS_PER, elapsed
-from coplay.operators.games.events import CYCLE_OF_FOLDER, SESSION_KEY, decode_events
+from coplay.operators.games.events import CYCLE_OF_FOLDER, SESSION_KEY
 from coplay.operators.relational import append, lookup_join
 
 PLAYER_IN_SESSION = ["pid", "session", "folder", "experiment"]
 
-SCORE_EVENTS = ("FinalScore", "GameStart", "PlayerWaiting")
+STARTER_NEEDS = {"clientLogIn": ("client_id",)}
+LOGGED_SCORE_NEEDS = {"FinalScore": ("pid", "score")}
+SCORE_NEEDS = LOGGED_SCORE_NEEDS | {"GameStart": ("ts",), "PlayerWaiting": ("player", "ts")}
 
 # The timed game pays this many points less so many per second, within the time limit.
 SPEED_POINTS = 3000
@@ -20,11 +22,6 @@ POINTS_PER_SECOND = 10
 TIME_LIMIT_SECONDS = 300
 
 
-def login_events(log: DataFrame) -> DataFrame:
-    """Logins with nothing but the player's id, which lets the scan skip their other fields."""
-    return decode_events(log.where("data_name = 'clientId'"), ["clientLogIn"])
-
-
 def starters(events: DataFrame) -> DataFrame:
     """One row per session and player who logged in to it, at any time."""
     return _logins(events).distinct()

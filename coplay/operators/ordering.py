@@ -47,7 +47,7 @@ def running_totals(
         f"OVER (PARTITION BY _group, _range ORDER BY {', '.join(map(quoted, order))} "
         "ROWS UNBOUNDED PRECEDING)"
     )
-    return ranged.join(offsets, ["_group", "_range"]).selectExpr(
+    return ranged.join(offsets, ["_group", "_range"], "left").selectExpr(
         *map(quoted, frame.columns),
         *[
             f"_{name}_offset + sum({weight}) {within_range} - ({weight}) AS {name}_before"

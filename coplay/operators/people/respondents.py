@@ -52,7 +52,7 @@ def panel_profiles(members: DataFrame, as_of: date = FIELDWORK_END) -> DataFrame
     tenure = F.datediff(F.lit(as_of.isoformat()), month_first_date("membership_start_date"))
     details = [F.asc_nulls_last(name) for name in members.columns if name != PERSON]
     oldest = keep_first(
-        members.withColumn("days_with_panel", tenure),
+        members.dropna(subset=PERSON).withColumn("days_with_panel", tenure),
         [PERSON],
         [F.desc_nulls_last("days_with_panel"), *details],
     )

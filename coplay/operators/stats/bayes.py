@@ -18,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
+from coplay import DEFAULT_SEED
 from coplay.operators.stats.distributions import normal_cdf
 from coplay.operators.stats.likelihood import (
     Design,
@@ -31,8 +32,6 @@ from coplay.operators.stats.likelihood import (
 )
 from coplay.operators.stats.models import Model
 
-DEFAULT_SEED = 2017
-
 PROBES = 128
 NORMAL_DRAWS = 32_768
 DRAWS_PER_PASS = 4_096

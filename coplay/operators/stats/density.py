@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named
+from coplay.operators.relational import lookup_join
 from coplay.operators.stats.descriptive import quantile, ranked_values
 from coplay.sources.storage import materialize
 
@@ -50,7 +51,7 @@ class Densities:
             "sum(n / size * exp(-pow((x - value) / bandwidth, 2) / 2)) / (bandwidth * sqrt(2 * pi()))"
         )
         return (
-            self._counts.join(self._shapes, self._key)
+            lookup_join(self._counts, self._shapes, self._key, salt_by=["value"])
             .withColumn("point", F.expr(f"explode(sequence(0, {points - 1}))"))
             .withColumn("x", F.expr(f"lo + point * (hi - lo) / {points - 1}"))
             .groupBy(*self._key, "point", "x", "bandwidth")

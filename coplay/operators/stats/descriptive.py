@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named, quoted
 from coplay.operators.ordering import running_totals
-from coplay.operators.relational import small_table
+from coplay.operators.relational import lookup_join, small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -94,9 +94,9 @@ def box_statistics(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame
     )
     reach = f"({WHISKER_REACH}D * (q3 - q1) + {_FENCE_SLACK})"
     notch = f"{NOTCH_WIDTH}D * (q3 - q1) / sqrt(n)"
+    values = ranked.select(*by, F.struct(*by).alias("_group"), "value", "n")
     return (
-        ranked.select(*by, F.struct(*by).alias("_group"), "value", "n")
-        .join(boxes, "_group")
+        lookup_join(values, boxes, ["_group"])
         .withColumn("outlier", F.expr(f"q1 - value > {reach} OR value - q3 > {reach}"))
         .groupBy(*by)
         .agg(
@@ -131,7 +131,7 @@ def histogram(
     )
     position = "if(x = lo, 1, int(least(ceil(bins * (x - lo) / (hi - lo)), bins)))"
     return (
-        counts.join(ranges, list(scale_by))
+        lookup_join(counts, ranges, scale_by, salt_by=["x"])
         .withColumn("bin", F.expr(position))
         .groupBy(
             *scale_by,

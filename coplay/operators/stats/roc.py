@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named
 from coplay.operators.ordering import running_totals
+from coplay.operators.relational import lookup_join
 from coplay.operators.stats.descriptive import quantile
 from coplay.operators.stats.distributions import normal_p, student_p
 from coplay.sources.storage import materialize
@@ -47,7 +48,7 @@ def placements(scored: DataFrame, by: Sequence[str], direction: str = "auto") ->
     if direction == "auto":
         medians = [quantile(0.5, "score", side) for side in ("neg", "pos")]
         chosen = ranked.groupBy(*by).agg(*named(upward=" <= ".join(medians)))
-        directed = ranked.join(chosen, list(by))
+        directed = lookup_join(ranked, chosen, by, salt_by=["score"])
     else:
         directed = ranked.withColumn("upward", F.lit(direction == "<"))
     oriented = directed.selectExpr(
@@ -82,13 +83,11 @@ def roc_curves(placed: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def areas(placed: DataFrame, by: Sequence[str]) -> DataFrame:
     """The area under each curve, with ties counting half, and its sampling variance."""
-    return (
-        placed.groupBy(*by, *named(n_positive="pos_total", n_negative="neg_total"), "direction")
-        .agg(
-            *named(
-                auc="sum(pos * pos_placement) / sum(pos)",
-                auc_variance=_variance_of_area("pos_placement", "neg_placement"),
-            )
+    curves = placed.groupBy(*by, *named(n_positive="pos_total", n_negative="neg_total"), "direction")
+    return curves.agg(
+        *named(
+            auc="sum(pos * pos_placement) / sum(pos)",
+            auc_variance=_variance_of_area("pos_placement", "neg_placement"),
         )
     )
 
@@ -111,7 +110,7 @@ def compare_paired(scored: DataFrame, placed_a: DataFrame, placed_b: DataFrame)
     for side, placed in (("a", placed_a), ("b", placed_b)):
         columns = {"score": "score", "pos": "pos_placement", "neg": "neg_placement"}
         lookup = placed.selectExpr(*[f"{old} AS {new}_{side}" for new, old in columns.items()])
-        scored = scored.join(lookup, f"score_{side}")
+        scored = lookup_join(scored, lookup, [f"score_{side}"])
     auc_a, auc_b, variance = (
         scored.withColumnsRenamed({"positives": "pos", "negatives": "neg"})
         .agg(

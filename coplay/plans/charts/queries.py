@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coplay import DEFAULT_SEED
 from coplay.operators.analysis import charts
-from coplay.operators.games.group_game import REWIRING_EVENTS
-from coplay.plans.study import DEFAULT_SEED, Study
+from coplay.operators.games.groups import REWIRING_NEEDS
+from coplay.plans.study import Study
 
 
 def cooperation_rate_by_round(spark: SparkSession, source: str) -> DataFrame:
@@ -52,7 +53,7 @@ def degree_variance_boxes(spark: SparkSession, source: str) -> DataFrame:
 
 def ingroup_session_rates(spark: SparkSession, source: str) -> DataFrame:
     """Each group session's cooperation and connection rates towards insiders and outsiders."""
-    game = Study(spark, source, REWIRING_EVENTS).group
+    game = Study(spark, source, REWIRING_NEEDS).group
     return charts.ingroup_rates(game.cooperation, game.rewiring)
 
 
@@ -63,13 +64,13 @@ def ingroup_rate_boxes(spark: SparkSession, source: str) -> DataFrame:
 
 def tie_contingency_tables(spark: SparkSession, source: str) -> DataFrame:
     """Broken ties by the pair's behaviour, and accepted connections by in-group or out-group."""
-    study = Study(spark, source, REWIRING_EVENTS)
+    study = Study(spark, source, REWIRING_NEEDS)
     return charts.tie_tables(*study.rewiring_tables())
 
 
 def analysis_row_sample(spark: SparkSession, source: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Five random rows of each of the four analysis tables."""
-    study = Study(spark, source, REWIRING_EVENTS)
+    study = Study(spark, source, REWIRING_NEEDS)
     return charts.inspection_sample(*study.cooperation_tables(), *study.rewiring_tables(), seed)
 
 

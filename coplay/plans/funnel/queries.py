@@ -5,29 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coplay.operators.games import participation
-from coplay.operators.games.conditions import GROUP_SETTINGS
 from coplay.operators.games.events import (
     GROUP_FOLDER,
     NETWORK_FOLDER,
     TIMED_FOLDER,
+    Needs,
     decode_events,
     in_folders,
 )
 from coplay.operators.games.participation import (
-    DECISION_EVENTS,
-    LOGIN_EVENTS,
-    SUMMARY_EVENTS,
-    SUMMARY_EXTRAS,
-    TRAINING_EVENTS,
+    ATTENDANCE_NEEDS,
+    LATENCY_NEEDS,
+    LOGIN_NEEDS,
+    PARTICIPATION_NEEDS,
+    SUMMARY_NEEDS,
+    TRAINING_NEEDS,
 )
 from coplay.operators.people import respondents
 from coplay.operators.people.questionnaire import PERSON, first_real_responses, with_stop_flags
-from coplay.plans.study import ANALYSED_GAMES, ANY_GAME, Study
+from coplay.plans.study import ALL_FOLDERS, ANALYSED_GAMES, Study
 from coplay.sources.csv_files import publish, write_csv
 from coplay.sources.storage import materialize, output_folder
 
 _PLAYER = ("folder", "session", "pid")
-_LOGIN_EXTRAS = ("ts", "ip_address", "device")
 _STOP_FLAGS = (
     "stop_prior_to_consent",
     "stop_at_consent",
@@ -38,21 +38,19 @@ _STOP_FLAGS = (
 
 def last_login_before_start(spark: SparkSession, source: str) -> DataFrame:
     """Each player's last login before their game began, with its address and device class."""
-    logins = participation.last_logins(
-        Study(spark, source).events(ANY_GAME, LOGIN_EVENTS, _LOGIN_EXTRAS)
-    )
+    logins = participation.last_logins(Study(spark, source).events(ALL_FOLDERS, LOGIN_NEEDS))
     return logins.select(*_PLAYER, "login_ts", "ip_address", "device")
 
 
 def training_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """The players who passed each game's training, with the group game's quiz score."""
-    events = decode_events(Study(spark, source)["game_log"], TRAINING_EVENTS, ["round_label"])
+    events = decode_events(Study(spark, source)["game_log"], TRAINING_NEEDS)
     return participation.passed_training(events).select(*_PLAYER, "experiment", "frac_q_correct")
 
 
 def rounds_played(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Whether each human took part in each round of their session; also written as a wide CSV."""
-    events = decode_events(Study(spark, source)["game_log"], DECISION_EVENTS)
+    events = decode_events(Study(spark, source)["game_log"], ATTENDANCE_NEEDS)
     attended = materialize(participation.attendance(events), "attendance")
     write_csv(participation.attendance_matrix(attended), output_folder(spark, output), "attendance")
     return attended.selectExpr(*_PLAYER, "explode(played) AS (round, played)")
@@ -60,19 +58,19 @@ def rounds_played(spark: SparkSession, source: str, output: str | None = None) -
 
 def decision_latency(spark: SparkSession, source: str) -> DataFrame:
     """How long each player takes to decide, counted from the first decision of a round."""
-    events = Study(spark, source).events(ANY_GAME, DECISION_EVENTS, ["ts"])
+    events = Study(spark, source).events(ALL_FOLDERS, LATENCY_NEEDS)
     return participation.decision_latency(events).select(*_PLAYER, "n_delays", "secs_to_decision")
 
 
 def approx_latency_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Sketched median and tail of decision times, per experiment and device class."""
-    events = Study(spark, source).events(ANY_GAME, DECISION_EVENTS + LOGIN_EVENTS, _LOGIN_EXTRAS)
+    events = Study(spark, source).events(ALL_FOLDERS, LATENCY_NEEDS, LOGIN_NEEDS)
     return participation.latency_by_device(events)
 
 
 def player_game_summary(spark: SparkSession, source: str) -> DataFrame:
     """Per player and experiment: how often they played, and how their latest session went."""
-    return _latest_sessions(Study(spark, source))
+    return _latest_sessions(Study(spark, source), LATENCY_NEEDS)
 
 
 def participation_report(
@@ -83,8 +81,7 @@ def participation_report(
     A session is valid by the fields of its final scores, or with ``count_players`` by its scorers.
     """
     log = in_folders(Study(spark, source)["game_log"], NETWORK_FOLDER, GROUP_FOLDER, TIMED_FOLDER)
-    kinds = ["clientLogIn", "initParameters", "cooperationEvent", "FinalScore"]
-    events = materialize(decode_events(log, kinds, anywhere=GROUP_SETTINGS), "events")
+    events = materialize(decode_events(log, *PARTICIPATION_NEEDS), "events")
     sizes = participation.scoring_players(events) if count_players else participation.score_fields(log)
     report = materialize(participation.participation_counts(events, sizes), "participation")
     folder = output_folder(spark, output)
@@ -110,8 +107,8 @@ def respondent_master(spark: SparkSession, source: str, output: str | None = Non
 
     The CSV that is written also holds their answers, slots, demographics and both game summaries.
     """
-    people = publish(_respondents(Study(spark, source)), output_folder(spark, output), "respondents")
-    return people.select(
+    people = _respondents(Study(spark, source), LATENCY_NEEDS)
+    return publish(people, output_folder(spark, output), "respondents").select(
         PERSON,
         "source",
         "response_id",
@@ -134,16 +131,16 @@ def _flagged_responses(study: Study) -> DataFrame:
     return with_stop_flags(first_real_responses(study["intake_survey"]))
 
 
-def _latest_sessions(study: Study) -> DataFrame:
-    events = study.events(ANALYSED_GAMES, SUMMARY_EVENTS, SUMMARY_EXTRAS)
+def _latest_sessions(study: Study, *also: Needs) -> DataFrame:
+    events = study.events(ANALYSED_GAMES, *SUMMARY_NEEDS, *also)
     return participation.latest_sessions(participation.session_summaries(events))
 
 
-def _respondents(study: Study) -> DataFrame:
+def _respondents(study: Study, *also: Needs) -> DataFrame:
     return respondents.respondent_table(
         _flagged_responses(study),
         respondents.panel_profiles(study["panel_members"]),
         study.crosswalk,
         respondents.slot_matrix(study["signups"]),
-        _latest_sessions(study),
+        _latest_sessions(study, *also),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coplay.operators.analysis.screens import IDENTITY_RATINGS, IDENTITY_VARIABLES, identity_screen
 from coplay.operators.games import groups
 from coplay.operators.games.events import GROUP_FOLDER
-from coplay.operators.games.group_game import GRAPH_EVENTS, REWIRING_EVENTS, TIE_EVENTS, GroupGame
+from coplay.operators.games.group_game import GRAPH_NEEDS, GroupGame
 from coplay.operators.people.crosswalk import with_panel_id
 from coplay.operators.stats.correlation import correlations
 from coplay.operators.stats.descriptive import histogram, long_values, summarize
@@ -32,14 +32,12 @@ def linked_rewiring(study: Study) -> DataFrame:
 
 def group_membership_history(spark: SparkSession, source: str) -> DataFrame:
     """Each active player's choices of a group, with the round from which each holds."""
-    kinds = ["ChooseGroup", "ChangeGroup", "CooperationDecision"]
-    return groups.membership_history(Study(spark, source).events(_GROUP, kinds))
+    return groups.membership_history(Study(spark, source).events(_GROUP, groups.MEMBERSHIP_NEEDS))
 
 
 def group_round_epochs(spark: SparkSession, source: str) -> DataFrame:
     """The period of group membership that each played round belongs to."""
-    kinds = ["GroupChangeRoll", "CooperationDecision"]
-    return groups.round_epochs(Study(spark, source).events(_GROUP, kinds))
+    return groups.round_epochs(Study(spark, source).events(_GROUP, groups.EPOCH_NEEDS))
 
 
 def group_cooperation_table(
@@ -52,13 +50,14 @@ def group_cooperation_table(
 
 def group_rewire_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The analysis table of decisions to connect; also written as CSV."""
-    table = linked_rewiring(Study(spark, source, REWIRING_EVENTS))
+    table = linked_rewiring(Study(spark, source, groups.REWIRING_NEEDS))
     return publish(table, output_folder(spark, output), "group_rewire", TABLE_ORDER)
 
 
 def group_final_edges(spark: SparkSession, source: str) -> DataFrame:
     """The ties that stand at the end of each session."""
-    return groups.final_edges(groups.tie_events(Study(spark, source).events(_GROUP, TIE_EVENTS)))
+    events = Study(spark, source).events(_GROUP, groups.TIE_NEEDS)
+    return groups.final_edges(groups.tie_events(events))
 
 
 def group_graph_players(spark: SparkSession, source: str) -> DataFrame:
@@ -115,4 +114,4 @@ def identity_regression_screen(
 
 
 def _graphs(spark: SparkSession, source: str) -> GroupGame:
-    return Study(spark, source, GRAPH_EVENTS).group
+    return Study(spark, source, GRAPH_NEEDS).group

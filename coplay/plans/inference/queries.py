@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coplay import DEFAULT_SEED
 from coplay.operators.analysis import hypotheses
 from coplay.operators.analysis.prediction import CrossStudy, predicted_effect_overlap
-from coplay.operators.games.group_game import REWIRING_EVENTS
+from coplay.operators.games.groups import REWIRING_NEEDS
 from coplay.operators.games.network_game import NetworkGame
-from coplay.plans.study import DEFAULT_SEED, Study
+from coplay.plans.study import Study
 from coplay.session import concurrently
 from coplay.sources.storage import materialize
 
@@ -25,13 +26,13 @@ def degree_heterogeneity_test(spark: SparkSession, source: str) -> DataFrame:
 
 def group_hypothesis_tests(spark: SparkSession, source: str) -> DataFrame:
     """The group game's five confirmatory logits, with a random intercept per player."""
-    game = Study(spark, source, REWIRING_EVENTS).group
+    game = Study(spark, source, REWIRING_NEEDS).group
     return hypotheses.group_tests(game.cooperation, game.rewiring)
 
 
 def hypothesis_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """All thirteen hypotheses beside their expected effects and corrected significance levels."""
-    study = Study(spark, source, REWIRING_EVENTS)
+    study = Study(spark, source, REWIRING_NEEDS)
     network, group = study.network, study.group
     network_results, group_results = concurrently(
         spark,
@@ -54,7 +55,7 @@ def group_bayes_posteriors(
     spark: SparkSession, source: str, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Posteriors of the group game's mixed logits, under weak priors and the expected effects."""
-    game = Study(spark, source, REWIRING_EVENTS).group
+    game = Study(spark, source, REWIRING_NEEDS).group
     return hypotheses.group_posteriors(game.cooperation, game.rewiring, seed)
 
 

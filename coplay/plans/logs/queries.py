@@ -39,7 +39,7 @@ def session_conditions(spark: SparkSession, source: str) -> DataFrame:
     log = Study(spark, source)["game_log"]
     games = events.in_folders(log, events.NETWORK_FOLDER, events.GROUP_FOLDER, events.TIMED_FOLDER)
     settings = events.decode_events(
-        log.where(ANALYSED_GAMES), ["initParameters"], anywhere=conditions.GROUP_SETTINGS
+        log.where(ANALYSED_GAMES), conditions.NETWORK_SETTING_NEEDS, conditions.GROUP_SETTING_NEEDS
     )
     return conditions.session_conditions(settings, conditions.logged_sessions(games)).select(
         "experiment",
@@ -64,5 +64,5 @@ def session_exclusions(spark: SparkSession, source: str) -> DataFrame:
 def approx_daily_players(spark: SparkSession, source: str) -> DataFrame:
     """Daily logins with sketched counts of distinct players and addresses, for cheap monitoring."""
     log = Study(spark, source)["game_log"]
-    logins = events.decode_events(log, ["clientLogIn"], extra=["ts", "ip_address"])
+    logins = events.decode_events(log, {"clientLogIn": ("client_id", "ip_address", "ts")})
     return participation.daily_traffic(logins)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from coplay.functions.expressions import named
 from coplay.operators.games import network_players, network_ties
 from coplay.operators.games.events import NETWORK_FOLDER, decode_events
+from coplay.operators.games.network_players import DECISION_NEEDS
+from coplay.operators.games.network_ties import REQUEST_NEEDS, START_TIE_NEEDS
 from coplay.operators.people.crosswalk import with_panel_id
 from coplay.plans.study import Study
 from coplay.sources.csv_files import publish
@@ -33,19 +35,19 @@ def linked_rewiring(study: Study) -> DataFrame:
 
 def network_decisions(spark: SparkSession, source: str) -> DataFrame:
     """Every scored decision, with the size of its round and the player's previous decision."""
-    events = Study(spark, source).events(_NETWORK, ["cooperationEvent"])
+    events = Study(spark, source).events(_NETWORK, DECISION_NEEDS)
     return network_players.decision_panel(network_players.scored_decisions(events))
 
 
 def rewiring_resolution(spark: SparkSession, source: str) -> DataFrame:
     """Each request to make, keep or break a tie, matched with its mirror and decided."""
-    events = decode_events(Study(spark, source)["game_log"].where(_NETWORK), ["rewiringEvent"])
+    events = decode_events(Study(spark, source)["game_log"].where(_NETWORK), REQUEST_NEEDS)
     return network_ties.resolve_requests(network_ties.tie_requests(events)).drop("either_makes")
 
 
 def network_dropouts(spark: SparkSession, source: str) -> DataFrame:
     """When each starting player first missed a round, and whether they came back."""
-    events = Study(spark, source).events(_NETWORK, ["cooperationEvent"])
+    events = Study(spark, source).events(_NETWORK, DECISION_NEEDS)
     return network_players.dropouts(network_players.scored_decisions(events))
 
 
@@ -62,7 +64,7 @@ def network_degree_by_round(spark: SparkSession, source: str) -> DataFrame:
 
 def network_edge_snapshots(spark: SparkSession, source: str) -> DataFrame:
     """The evolving network of each rewiring session, as the runs of rounds that each tie lasts."""
-    events = Study(spark, source).events(_NETWORK, ["Connected", "rewiringEvent"])
+    events = Study(spark, source).events(_NETWORK, REQUEST_NEEDS, START_TIE_NEEDS)
     return network_ties.edge_spans(
         network_ties.resolve_requests(network_ties.tie_requests(events)),
         network_ties.start_ties(events),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coplay import DEFAULT_SEED
 from coplay.functions.text import country_of
 from coplay.operators.games import scores
 from coplay.operators.games.events import CYCLE_OF_FOLDER
@@ -12,7 +13,7 @@ from coplay.operators.people import ledger, pilot
 from coplay.operators.people.ledger import CYCLE1, EXCHANGE_RATES, PILOT
 from coplay.operators.people.questionnaire import PERSON
 from coplay.operators.relational import lookup_join
-from coplay.plans.study import ANY_GAME, DEFAULT_SEED, Study
+from coplay.plans.study import ALL_FOLDERS, Study
 from coplay.session import concurrently
 from coplay.sources.csv_files import publish
 from coplay.sources.exports import LINE_KEY
@@ -24,13 +25,13 @@ ACTIONS = ("create", "update")
 
 def final_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every player's final score in every session; the timed game is scored by speed."""
-    events = Study(spark, source).events(ANY_GAME, scores.SCORE_EVENTS, ["ts"])
+    events = Study(spark, source).events(ALL_FOLDERS, scores.SCORE_NEEDS)
     return scores.final_scores(events).select("folder", "session", "pid", "score", "experiment")
 
 
 def player_game_totals(spark: SparkSession, source: str) -> DataFrame:
     """Each player's paid plays and points per game, over all sessions of a study cycle."""
-    return _totals(Study(spark, source), ANY_GAME)
+    return _totals(Study(spark, source), ALL_FOLDERS)
 
 
 def valid_survey_completes(spark: SparkSession, source: str) -> DataFrame:
@@ -120,5 +121,4 @@ def pilot_payout_ledger(
 
 
 def _totals(study: Study, folders: str) -> DataFrame:
-    needed = f"({folders}) AND (event <> 'clientLogIn' OR data_name = 'clientId')"
-    return scores.player_totals(study.events(needed, ["clientLogIn", *scores.SCORE_EVENTS], ["ts"]))
+    return scores.player_totals(study.events(folders, scores.STARTER_NEEDS, scores.SCORE_NEEDS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coplay.functions.rows import answered_count
-from coplay.operators.games.participation import SUMMARY_EVENTS, SUMMARY_EXTRAS, session_summaries
+from coplay.operators.games.participation import LATENCY_NEEDS, SUMMARY_NEEDS, session_summaries
 from coplay.operators.people import pilot
 from coplay.operators.people.questionnaire import FUNNEL_ITEMS, QUESTIONS, Codebook
 from coplay.plans.study import PILOT_CYCLE, Study
@@ -70,7 +70,7 @@ def pilot_respondent_master(
         spark,
         lambda: pilot.pilot_records(study["pilot_files"], pilot.ALL_KINDS, with_answers=True),
         lambda: Codebook.of(study["codebook"], QUESTIONS),
-        lambda: materialize(session_summaries(study.events(PILOT_CYCLE, SUMMARY_EVENTS, SUMMARY_EXTRAS))),
+        lambda: _game_summaries(study),
     )
     table = codebook.rename(pilot.attrition_table(records, codebook, summaries))
     return publish(table, output_folder(spark, output), "pilot_respondents").select(
@@ -85,3 +85,8 @@ def pilot_respondent_master(
         "n_logins",
         "best_score",
     )
+
+
+def _game_summaries(study: Study) -> DataFrame:
+    events = study.events(PILOT_CYCLE, *SUMMARY_NEEDS, LATENCY_NEEDS)
+    return materialize(session_summaries(events), "pilot-games")

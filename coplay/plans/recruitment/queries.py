@@ -6,10 +6,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coplay import DEFAULT_SEED
+from coplay.functions.casts import blank_to_null
 from coplay.operators.people import recruitment
 from coplay.operators.people.questionnaire import PERSON
 from coplay.operators.relational import lookup_join
-from coplay.plans.study import ANALYSED_GAMES, DEFAULT_SEED, MAIN_CYCLE, Study
+from coplay.plans.study import ANALYSED_GAMES, MAIN_CYCLE, Study
 from coplay.session import concurrently
 from coplay.sources.csv_files import publish, read_csv, write_csv
 from coplay.sources.stages import Stages, record_settings
@@ -179,7 +181,8 @@ def survey_router_stitch(spark: SparkSession, source: str, output: str | None =
     study = Study(spark, source)
     stitched = recruitment.with_game_links(study["intake_survey"], study["router_links"])
     write_csv(stitched, output_folder(spark, output), "invitation_master")
-    return stitched.select("response_id", PERSON, "first_name", "last_name", "email", "router_url")
+    response_id = blank_to_null("response_id").alias("response_id")
+    return stitched.select(response_id, PERSON, "first_name", "last_name", "email", "router_url")
 
 
 def incentive_uptake(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coplay import DEFAULT_SEED
 from coplay.operators.analysis import charts, hypotheses
 from coplay.operators.analysis.prediction import CrossStudy, predicted_effect_overlap
 from coplay.operators.analysis.screens import trait_screen
-from coplay.operators.games.group_game import REWIRING_EVENTS
-from coplay.operators.people.questionnaire import CATEGORICAL_TRAITS, CONTINUOUS_TRAITS
-from coplay.operators.relational import append, small_table
+from coplay.operators.games.groups import REWIRING_NEEDS
+from coplay.operators.people.questionnaire import PERSON
+from coplay.operators.relational import append
 from coplay.plans.group import queries as group
 from coplay.plans.network import queries as network
-from coplay.plans.study import DEFAULT_SEED, Study
-from coplay.plans.traits.queries import SCORE_COLUMNS, write_scored_responses
+from coplay.plans.study import Study
+from coplay.plans.traits.queries import scale_scores, write_scored_responses
 from coplay.session import concurrently
-from coplay.sources.csv_files import publish
+from coplay.sources.csv_files import publish, write_csv
 from coplay.sources.stages import Stages
 from coplay.sources.storage import materialize, output_folder
 
@@ -44,60 +45,36 @@ def study_master_run(
 ) -> DataFrame:
     """Run the whole study, store each stage under ``output``, and count the rows of each.
 
-    Analyses read the tables that this run stored. Started again, it passes over finished stages
-    and redoes one that was only half written.
+    Each stage is also written as CSV. Analyses read the tables that this run stored. Started again,
+    it passes over finished stages and redoes one that was only half written.
     """
-    study = Study(spark, source, REWIRING_EVENTS)
+    study = Study(spark, source, REWIRING_NEEDS)
     folder = output_folder(spark, output)
     stages = Stages(folder, source=str(source), seed=seed)
 
-    def score_traits() -> DataFrame:
-        scores = stages.run(
+    def store(name: str, build: Callable[[], DataFrame], order: Sequence[str] = ()) -> None:
+        stages.run(name, build, lambda stored: write_csv(stored, folder, name, order))
+
+    def prepare_responses() -> None:
+        stages.run(
             "survey_scale_scores",
-            lambda: study.scored_responses.select(*SCORE_COLUMNS),
+            lambda: scale_scores(study),
             lambda _: write_scored_responses(study, folder),
         )
-        asked = [name for name in CONTINUOUS_TRAITS + CATEGORICAL_TRAITS if name not in SCORE_COLUMNS]
-        return scores.join(study["intake_survey"].select("response_id", *asked), "response_id")
-
-    traits, (cooperation, rewiring), group_tables = concurrently(
-        spark,
-        score_traits,
-        lambda: (
-            stages.run("network_cooperation_table", lambda: network.linked_cooperation(study)),
-            stages.run("network_rewire_table", lambda: network.linked_rewiring(study)),
-        ),
-        lambda: (
-            stages.run("group_cooperation_table", lambda: group.linked_cooperation(study)),
-            stages.run("group_rewire_table", lambda: group.linked_rewiring(study)),
-        ),
-    )
 
-    model_rows = hypotheses.network_rows(hypotheses.check_cooperation_table(cooperation), rewiring)
-    analyses = {
-        "network_predictor_screen": lambda: trait_screen(cooperation, traits, "pid", "action"),
-        "group_predictor_screen": lambda: trait_screen(
-            group_tables[0], traits, "playerid", "decision0d1c"
-        ),
-        "group_bayes_posteriors": lambda: hypotheses.group_posteriors(*group_tables, seed),
-        "group_hypothesis_tests": lambda: hypotheses.group_tests(*group_tables),
-        "network_hypothesis_tests": lambda: hypotheses.network_tests(model_rows),
-        "degree_heterogeneity_test": lambda: hypotheses.heterogeneity_test(cooperation),
-        "network_bayes_posteriors": lambda: hypotheses.network_posteriors(model_rows, seed),
-    }
-    concurrently(spark, *[partial(stages.run, name, build) for name, build in analyses.items()])
+    def prepare_network_game() -> None:
+        cooperation = partial(network.linked_cooperation, study)
+        store("network_cooperation_table", cooperation, network.COOPERATION_ORDER)
+        store("network_rewire_table", partial(network.linked_rewiring, study), network.REWIRE_ORDER)
 
-    listed = small_table(
-        spark,
-        [(name, position, 0) for position, name in enumerate(STAGES, start=1)],
-        "stage string, position int, n_rows bigint",
-    )
-    stored = [stages[name].selectExpr(f"'{name}' AS stage", "1L AS n_rows") for name in STAGES]
-    return (
-        append(listed, *stored)
-        .groupBy("stage")
-        .agg(F.max("position").alias("position"), F.sum("n_rows").alias("n_rows"))
-    )
+    def prepare_group_game() -> None:
+        store("group_cooperation_table", partial(group.linked_cooperation, study), group.TABLE_ORDER)
+        store("group_rewire_table", partial(group.linked_rewiring, study), group.TABLE_ORDER)
+
+    concurrently(spark, prepare_responses, prepare_network_game, prepare_group_game)
+    analyses = _analyses(stages, study["intake_survey"], seed)
+    concurrently(spark, *[partial(store, name, build) for name, build in analyses.items()])
+    return stages.row_counts(STAGES)
 
 
 def study_report_tables(
@@ -117,7 +94,7 @@ def study_report_tables(
             F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"),
         )
 
-    reports = _reports(Study(spark, source, REWIRING_EVENTS), seed)
+    reports = _reports(Study(spark, source, REWIRING_NEEDS), seed)
     steps = [
         partial(produce, report, name, build)
         for report, tables in reports.items()
@@ -126,6 +103,23 @@ def study_report_tables(
     return append(*concurrently(spark, *steps))
 
 
+def _analyses(stages: Stages, responses: DataFrame, seed: int) -> dict[str, Callable[[], DataFrame]]:
+    """Say how to build each analysis from the stored tables, the slowest first."""
+    cooperation = hypotheses.check_cooperation_table(stages["network_cooperation_table"])
+    model_rows = hypotheses.network_rows(cooperation, stages["network_rewire_table"])
+    decisions, connections = stages["group_cooperation_table"], stages["group_rewire_table"]
+    traits = stages["survey_scale_scores"].join(responses.drop(PERSON), "response_id", "left")
+    return {
+        "network_predictor_screen": lambda: trait_screen(cooperation, traits, "pid", "action"),
+        "group_predictor_screen": lambda: trait_screen(decisions, traits, "playerid", "decision0d1c"),
+        "group_bayes_posteriors": lambda: hypotheses.group_posteriors(decisions, connections, seed),
+        "group_hypothesis_tests": lambda: hypotheses.group_tests(decisions, connections),
+        "network_hypothesis_tests": lambda: hypotheses.network_tests(model_rows),
+        "degree_heterogeneity_test": lambda: hypotheses.heterogeneity_test(cooperation),
+        "network_bayes_posteriors": lambda: hypotheses.network_posteriors(model_rows, seed),
+    }
+
+
 def _reports(study: Study, seed: int) -> dict[str, dict[str, Callable[[], DataFrame]]]:
     """Compute what several report tables share, and say how to build each table from it."""
     (cooperation, rewiring), (group_cooperation, group_rewiring) = concurrently(

@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coplay.operators.games.events import (
-    EXPERIMENT_OF_FOLDER,
-    GROUP_FOLDER,
-    NETWORK_FOLDER,
-    decode_events,
-)
-from coplay.operators.games.group_game import COOPERATION_EVENTS, GroupGame
+from coplay.operators.games.events import GROUP_FOLDER, NETWORK_FOLDER, Needs, decode_events
+from coplay.operators.games.group_game import GroupGame
 from coplay.operators.games.network_game import NetworkGame
-from coplay.operators.games.scores import login_events, starters
+from coplay.operators.games.scores import STARTER_NEEDS, starters
 from coplay.operators.people.crosswalk import link_players
 from coplay.operators.people.questionnaire import score_scales
 from coplay.session import concurrently
@@ -24,24 +18,20 @@ from coplay.sources.storage import Folder, materialize
 from coplay.sources.tables import read_table
 
 # The parts of the log that jobs look at, as SQL conditions on its folder.
-ANY_GAME = f"{EXPERIMENT_OF_FOLDER} IS NOT NULL"
+ALL_FOLDERS = "true"
 ANALYSED_GAMES = f"folder IN ('{NETWORK_FOLDER}', '{GROUP_FOLDER}')"
 MAIN_CYCLE = "contains(folder, 'Cycle1')"
 PILOT_CYCLE = "contains(folder, 'Pilot')"
 
-DEFAULT_SEED = 2017
-
 
 class Study:
     """A folder of raw tables, for the length of one job. Nothing is shared between jobs."""
 
-    def __init__(
-        self, spark: SparkSession, source: str, group_events: Sequence[str] = COOPERATION_EVENTS
-    ) -> None:
-        """``group_events`` are the group game's event types that the job will need."""
+    def __init__(self, spark: SparkSession, source: str, *group_needs: Needs) -> None:
+        """``group_needs`` are what the job reads of the group game besides its cooperation table."""
         self.spark = spark
         self._source = Folder(spark, str(source))
-        self._group_events = group_events
+        self._group_needs = group_needs
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -53,13 +43,13 @@ class Study:
         """One of the distribution lists."""
         return self["contact_lists"].where(F.col("file_name") == file_name).drop("file_name")
 
-    def events(self, folders: str, kinds: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    def events(self, folders: str, *needs: Needs) -> DataFrame:
         """Decoded events, stored so that a job may read them several times for one scan."""
-        return materialize(decode_events(self["game_log"].where(folders), kinds, extra), "events")
+        return materialize(decode_events(self["game_log"].where(folders), *needs), "events")
 
-    def starters(self, folders: str = "true") -> DataFrame:
+    def starters(self, folders: str = ALL_FOLDERS) -> DataFrame:
         """Who logged in to which session."""
-        return starters(login_events(self["game_log"].where(folders)))
+        return starters(decode_events(self["game_log"].where(folders), STARTER_NEEDS))
 
     @cached_property
     def crosswalk(self) -> DataFrame:
@@ -75,7 +65,7 @@ class Study:
 
     @cached_property
     def group(self) -> GroupGame:
-        return GroupGame(self["game_log"], self._group_events)
+        return GroupGame(self["game_log"], self._group_needs)
 
     def cooperation_tables(self) -> list[DataFrame]:
         """The network and the group game's cooperation tables, prepared side by side."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coplay.functions.casts import blank_to_null
 from coplay.operators.analysis import charts
 from coplay.operators.analysis.screens import trait_screen
 from coplay.operators.people import respondents
@@ -18,7 +19,11 @@ from coplay.plans.study import Study
 from coplay.sources.csv_files import write_csv
 from coplay.sources.storage import Folder, output_folder
 
-SCORE_COLUMNS = ("response_id", PERSON, *SCALE_NAMES)
+
+def scale_scores(study: Study) -> DataFrame:
+    """Just the scales of each response, beside its ids."""
+    response_id = blank_to_null("response_id").alias("response_id")
+    return study.scored_responses.select(response_id, PERSON, *SCALE_NAMES)
 
 
 def write_scored_responses(study: Study, folder: Folder) -> None:
@@ -31,7 +36,7 @@ def survey_scale_scores(spark: SparkSession, source: str, output: str | None = N
     """The eleven psychological scales of each response; the cleaned answers are written as CSV."""
     study = Study(spark, source)
     write_scored_responses(study, output_folder(spark, output))
-    return study.scored_responses.select(*SCORE_COLUMNS)
+    return scale_scores(study)
 
 
 def person_cooperation_rates(spark: SparkSession, source: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from coplay.functions.expressions import named
+from coplay.operators.relational import append, small_table
 from coplay.sources.storage import Folder
 
 SETTINGS_FILE = "_settings.json"
@@ -57,5 +60,13 @@ class Stages:
             stage.mark_done()
         return self[name]
 
+    def row_counts(self, names: Sequence[str]) -> DataFrame:
+        """Each named stage's position from 1, and the rows that it holds."""
+        positions = [(name, position, 0) for position, name in enumerate(names, start=1)]
+        listed = small_table(self._folder.spark, positions, "stage string, position int, one bigint")
+        stored = [self[name].select(*named(stage=F.lit(name), one="1L")) for name in names]
+        totals = named(position="max(position)", n_rows="sum(one)")
+        return append(listed, *stored).groupBy("stage").agg(*totals)
+
     def _stage(self, name: str) -> Folder:
         return self._folder / "stages" / name

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from coplay.operators.games.events import GROUP_FOLDER, decode_events, in_folders
-from coplay.operators.games.group_game import TIE_EVENTS
-from coplay.operators.games.groups import final_edges, tie_events
+from coplay.operators.games.groups import TIE_NEEDS, final_edges, tie_events
 from coplay.operators.games.network_ties import PAIR
 from coplay.operators.graph.structure import with_degree
 from coplay.operators.relational import append, lookup_join
@@ -32,7 +31,7 @@ class GroupTies(LogStreamJob):
         super().__init__(output, self.events)
 
     def updates(self, log: DataFrame) -> DataFrame:
-        return decode_events(in_folders(log, GROUP_FOLDER), TIE_EVENTS)
+        return decode_events(in_folders(log, GROUP_FOLDER), TIE_NEEDS)
 
     def propagate(self, changed: DataFrame, batch: int) -> None:
         superseded = self.events.read(before=batch, touched=changed.select(*_EVENT_KEY))

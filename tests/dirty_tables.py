@@ -21,17 +21,15 @@ ODD_TIMES = (
 ODD_TEXT = (None, "", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash")
 ODD_LINE_ENDS = ('"', ',"open', '"closed"after', ",", ";", "\t")
 
-# Columns that are always filled, or that tell rows apart.
-UNTOUCHED = {
-    "intake_survey": {"response_id", "status", "finished"},
+UNIQUE = {"response_id", "row_id"}
+NEVER_NULL = {
+    "intake_survey": {"status", "finished"},
     "panel_members": {"external_data_reference"},
     "opt_outs": {"file_name"},
     "contact_lists": {"file_name"},
-    "recontacts": {"row_id"},
     "staff_edits": {"edit_kind"},
     "earlier_study": {"session_id", "pid"},
 }
-NEVER_REPEATED = {"intake_survey", "recontacts"}
 
 
 def write_dirty_copy(source: Path, target: Path, seed: int = 1, rate: float = 0.01) -> Path:
@@ -62,10 +60,12 @@ def _damage_log(rows: list[dict], chance: random.Random, rate: float) -> list[di
             {"data_value": chance.choice(ODD_VALUES)},
             {"data_value": chance.choice(seen[row["file_name"], row["data_name"]])},
             {"datetime": chance.choice(ODD_TIMES)},
-            {"data_name": chance.choice([None, "", "round", "curRound", "pid", "score", "extra"])},
+            {"data_name": chance.choice([None, "", "round", "curRound", "pid", "score", "k", "M"])},
             {"id": row["id"] + 1},
-            {"folder": chance.choice(["Cycle1-Notes", "Pilot-Overflow1", "Cycle1-Experiment2"])},
+            {"folder": chance.choice(["", "Cycle1-Notes", "Pilot-Overflow1", "Cycle1-Experiment2"])},
             {"file_name": chance.choice(["e1_1.csv", "e1_a_b_2.csv", "e1 +%_x_3.csv", "E1_a_1.csv"])},
+            {"file_name": chance.choice(["", "_e1_a_1.csv", "e1:/_a_1.csv"])},
+            {"event": chance.choice(["", "Q1", "quit", "Connected", "FinalScore"])},
         ]
         roll = chance.random()
         if roll > rate:
@@ -93,14 +93,16 @@ def _damage_lines(rows: list[dict], chance: random.Random, rate: float) -> list[
 def _damage_cells(name: str, rows: list[dict], chance: random.Random, rate: float) -> list[dict]:
     def damaged(column: str, value: object) -> object:
         share = rate / 10 if column.startswith("q") else rate
-        if column in UNTOUCHED.get(name, ()) or chance.random() > 2 * share:
+        if column in UNIQUE or chance.random() > 2 * share:
             return value
+        if column in NEVER_NULL.get(name, ()):
+            return "" if isinstance(value, str) else value
         odd = chance.choice(ODD_TEXT) if isinstance(value, str) else None
         if isinstance(value, int):
             odd = chance.choice([None, 0, -1, value + 1])
         return chance.choice([odd, chance.choice(rows)[column]])
 
     result = [{column: damaged(column, value) for column, value in row.items()} for row in rows]
-    if name not in NEVER_REPEATED:
+    if UNIQUE.isdisjoint(rows[0]):
         result += [row for row in result if chance.random() < rate]
     return result

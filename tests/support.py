@@ -43,6 +43,11 @@ def log_frame(spark: SparkSession, log_rows: Iterable[tuple]) -> DataFrame:
     return small_table(spark, log_rows, TABLES["game_log"].schema)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def csv_rows(folder: Path) -> list[dict[str, str]]:
     """A CSV output as Python's own reader sees it, part files in order."""
     records = []

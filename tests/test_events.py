@@ -39,7 +39,7 @@ def test_scores_are_read_from_both_layouts_and_from_speed(spark):
         timed.add("PlayerWaiting", time, player=player)
 
     log = log_frame(spark, listed.rows + paired.rows + timed.rows)
-    found = scores.final_scores(events.decode_events(log, scores.SCORE_EVENTS, ["ts"]))
+    found = scores.final_scores(events.decode_events(log, scores.SCORE_NEEDS))
     assert rows(found, "experiment", "pid", "score") == [
         *[(1, "a", 1500), (1, "b", -20), (1, "score", 7), (2, "a", 300)],
         *[(3, "a", 2580), (3, "b", 0), (3, "c", 0)],
@@ -53,8 +53,8 @@ def test_equal_scores_of_two_sessions_are_both_paid_unless_told_otherwise(spark,
         for session in ("e1_mon", "e1_tue")
         for row in Log(session=session).add("clientLogIn", clientId="a").add("FinalScore", a=500, b=9).rows
     ]
-    kinds = ["clientLogIn", *scores.SCORE_EVENTS]
-    totals = scores.player_totals(events.decode_events(log_frame(spark, log), kinds, ["ts"]), dedup)
+    decoded = events.decode_events(log_frame(spark, log), scores.STARTER_NEEDS, scores.SCORE_NEEDS)
+    totals = scores.player_totals(decoded, dedup)
     assert rows(totals, "plays_exp1", "points_exp1") == [expected]
 
 

@@ -24,7 +24,7 @@ from coplay.sources.keyed_table import KeyedTable
 from coplay.sources.log_files import LogStore
 from coplay.sources.storage import Folder
 from coplay.sources.tables import TABLES, read_table
-from tests.support import csv_rows, in_order, rows, stopped_before_finishing
+from tests.support import in_order, rows, stopped_before_finishing
 
 HEADER = ["id", "event", "datetime", "data name", "data value"]
 AWKWARD = ["plain", 'say "hi"', "a,b;c\td", "two\nlines", '"\n\n"', " padded ", "c\\d", "🙂", "#1"]
@@ -98,8 +98,9 @@ def test_a_stopped_load_resumes_without_loading_a_file_twice(spark, tmp_path):
 
 
 def test_a_raw_table_may_be_a_folder_of_differing_csv_files(spark, tmp_path):
-    deliver(tmp_path / "recontacts.csv" / "a.csv", [["Row.Id", "Phone"], ["1.0", "0917"], ["x", ""]])
-    deliver(tmp_path / "recontacts.csv" / "b.csv", [["phone", "note", "row id"], [7, "a,b", 3]], delimiter=";")
+    folder = tmp_path / "recontacts.csv"
+    deliver(folder / "a.csv", [["Row.Id", "Phone"], ["1.0", "0917"], ["x", ""]])
+    deliver(folder / "b.csv", [["phone", "note", "row id"], [7, "a,b", 3]], delimiter=";")
     table = read_table(Folder(spark, str(tmp_path)), "recontacts")
     assert rows(table, "row_id", "phone", "note") == [(None,) * 3, (1, "0917", None), (3, "7", "a,b")]
     with pytest.raises(FileNotFoundError, match="signups"):
@@ -117,9 +118,10 @@ def test_a_report_reads_back_exactly(spark, tmp_path_factory, texts):
 
 def test_export_lines_are_split_strictly(spark):
     long_cell = 'x""' * 20_000
+    malformed = ['"open;;', '"shut"x;;', "too;few"]
     lines = export_lines(
         spark,
-        roster_1=["a;b,c;a", '"x;""y""";5" wide; ', ';;"z"', '"open;;', '"shut"x;;', "too;few", f'"{long_cell}";;'],
+        roster_1=["a;b,c;a", '"x;""y""";5" wide; ', ';;"z"', *malformed, f'"{long_cell}";;'],
         completes_1=["a", "caption", '"{""id""}"', "{kept}"],
         breakoffs_1=["a\tb", "caption", "1\t"],
         schedule_1=["a", "no marker follows"],

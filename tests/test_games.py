@@ -6,7 +6,7 @@ import pytest
 
 from coplay.operators.games import groups
 from coplay.operators.games.events import GROUP_FOLDER, decode_events
-from coplay.operators.games.group_game import ALL_EVENTS, COOPERATION_EVENTS, GroupGame
+from coplay.operators.games.group_game import GroupGame
 from coplay.operators.games.network_game import NetworkGame
 from coplay.operators.games.network_players import session_outlines
 from coplay.operators.games.network_ties import edge_spans, start_ties
@@ -110,7 +110,7 @@ def test_rolls_are_compared_as_numbers_and_start_the_next_epoch(spark):
         log.add("GroupChangeRoll", roll=roll)
     for number in range(1, 6):
         log.add("CooperationDecision", pid="a", curRound=number)
-    epochs = groups.round_epochs(decode_events(log.frame(spark), ALL_EVENTS))
+    epochs = groups.round_epochs(decode_events(log.frame(spark), groups.EPOCH_NEEDS))
     assert rows(epochs.drop("session")) == [(1, 0, 1), (2, 1, 1), (3, 0, 3), (4, 1, 3), (5, 0, 5)]
 
 
@@ -118,7 +118,7 @@ def test_a_disconnection_removes_all_earlier_copies_of_a_tie(spark):
     log = Log(GROUP_FOLDER)
     for step in "+ab +ba -ab +ba +ab +ac -ca -ad +aa".split():
         log.add("Connected" if step[0] == "+" else "Disconnected", playerId1=step[1], playerId2=step[2])
-    edges = groups.final_edges(groups.tie_events(decode_events(log.frame(spark), ALL_EVENTS)))
+    edges = groups.final_edges(groups.tie_events(decode_events(log.frame(spark), groups.TIE_NEEDS)))
     assert rows(edges.drop("session")) == [("a", "b", 2, 4)]
 
 
@@ -135,6 +135,6 @@ def test_the_final_round_is_each_sessions_own_by_default(spark, common, short_se
 
 
 def test_a_table_refuses_to_build_on_events_that_were_not_read(spark):
-    game = GroupGame(Log(GROUP_FOLDER).frame(spark), COOPERATION_EVENTS)
+    game = GroupGame(Log(GROUP_FOLDER).frame(spark), also=())
     with pytest.raises(ValueError, match="RewiringDecision"):
         game.rewiring.count()

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from coplay.cli import JOBS
+from coplay.sources import storage
 from coplay.sql_statements import PACKAGE_FOLDER, SqlStatements
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 STATEMENTS = SqlStatements(PACKAGE_FOLDER)
 
 
+def checked(frame):
+    """No table of a job, final or intermediate, may pair all rows or call Python row by row."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(frame))
+    return frame
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, study):
     """Start all selected jobs at once, since each alone leaves most cores idle."""
@@ -21,10 +29,14 @@ def results(request, spark, study):
         for item in request.session.items
         if item.originalname == test_job_matches_its_statement.__name__
     ]
-    with ThreadPoolExecutor(3) as pool:
-        yield {
-            name: pool.submit(lambda job: job(spark, study).toArrow(), JOBS[name]) for name in selected
-        }
+    write_and_read = storage._write_and_read
+
+    def run(name):
+        return checked(JOBS[name](spark, study)).toArrow()
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(3) as pool:
+        patch.setattr(storage, "_write_and_read", lambda frame, to: write_and_read(checked(frame), to))
+        yield {name: pool.submit(run, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
@@ -36,3 +48,9 @@ def test_job_matches_its_statement(results, sql, name):
 def test_a_standalone_statement_needs_only_the_raw_tables(sql):
     name = "network_rewire_table"
     assert_same_rows(sql.query(STATEMENTS.standalone(name)), sql[name])
+
+
+def test_filters_and_column_choice_reach_the_scan_of_the_log(spark, study):
+    plan = plan_of(JOBS["rewiring_resolution"](spark, study))
+    assert "EqualTo(folder,Cycle1-Experiment1)" in plan and "EqualTo(event,rewiringEvent)" in plan
+    assert "In(data_name" in plan and "datetime" not in plan

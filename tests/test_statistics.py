@@ -125,7 +125,8 @@ def test_equal_cohorts_overlap_fully(spark):
 def test_tied_scores_count_half(spark, sign, direction, expected):
     scored = [("all", sign * s, y, 1 - y) for s, y in [(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1)]]
     schema = "data string, score double, positives int, negatives int"
-    placed = roc.placements(small_table(spark, [*scored, ("one-sided", 1, 1, 0)], schema), ["data"], direction)
+    frame = small_table(spark, [*scored, ("one-sided", 1, 1, 0)], schema)
+    placed = roc.placements(frame, ["data"], direction)
     assert rows(roc.areas(placed, ["data"]), "direction", "auc") == [expected]
 
 

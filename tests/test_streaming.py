@@ -47,7 +47,8 @@ def test_cooperation_rates(spark, sql, arrivals, tmp_path):
     with stopped_before_finishing("/rates/change-00000001"):
         live.stream_cooperation_rates(spark, arrivals, tmp_path, files_per_trigger=1)
     expected = sql.query(
-        "SELECT session, round, count(*), sum(action)::BIGINT, avg(action) FROM network_decisions GROUP BY ALL",
+        """SELECT session, round, count(*), sum(action)::BIGINT, avg(action)
+        FROM network_decisions GROUP BY ALL""",
         "network_decisions",
     )
     assert_same_rows(live.stream_cooperation_rates(spark, arrivals, tmp_path), rows(expected))
