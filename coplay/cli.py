@@ -47,6 +47,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--source", required=True, help="the folder to read")
         command.add_argument("--output", required="output" in parameters, help="the folder to write")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         for parameter in parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter.name, parameter.default)
@@ -57,7 +60,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job and print its first rows. One without files of its own is written as CSV."""
     options = vars(build_parser().parse_args(arguments))
     name, source, output, show = (options.pop(key) for key in ("job", "source", "output", "show"))
-    spark = SparkSession.getActiveSession() or build_session()
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
     if "output" in inspect.signature(JOBS[name]).parameters:
         result = JOBS[name](spark, source, output, **options)
     else:

@@ -36,10 +36,14 @@ def zero_or_one(text: ColumnOrName) -> Column:
 
 def number(text: ColumnOrName) -> Column:
     """A finite decimal number with optional fraction and exponent, such as ``9.1E-4``."""
-    value = F.ltrim(text, F.lit("_")).try_cast("double")
+    value = _without_underscore(text).try_cast("double")
     return F.when(column(text).rlike(NUMBER) & (F.abs(value) < float("inf")), value)
 
 
 def _integer_matching(text: ColumnOrName, pattern: str) -> Column:
-    digits = F.substring_index(F.ltrim(text, F.lit("_")), ".", 1)
+    digits = F.substring_index(_without_underscore(text), ".", 1)
     return F.when(column(text).rlike(pattern), digits.try_cast("int"))
+
+
+def _without_underscore(text: ColumnOrName) -> Column:
+    return F.substring_index(text, "_", -1)

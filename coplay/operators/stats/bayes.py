@@ -137,10 +137,9 @@ def sample_posteriors(
     ``subject`` names the column whose values get a random intercept.
     """
     if subject is None:
-        with logit_likelihood(rows, list(priors)) as plain:
-            return _sample(plain, plain, priors, seed)
-    with mixed_likelihood(rows, list(priors), subject) as (mixed, plain):
-        return _sample(mixed, plain, priors, seed)
+        plain = logit_likelihood(rows, list(priors))
+        return _sample(plain, plain, priors, seed)
+    return _sample(*mixed_likelihood(rows, list(priors), subject), priors, seed)
 
 
 @dataclass(frozen=True, eq=False)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -18,6 +17,7 @@ from coplay.operators.stats import kernels
 from coplay.operators.stats.kernels import Kernel, Request
 from coplay.operators.stats.models import Model, design_rows
 from coplay.session import shipped
+from coplay.sources.storage import materialize
 
 # A contingency table of at most this many cells is fetched once and not rescanned for every step.
 MAX_FETCHED_CELLS = 10_000
@@ -86,20 +86,15 @@ class Likelihood:
         return results
 
 
-@contextmanager
-def logit_likelihood(
-    rows: DataFrame, models: Sequence[Model], weight: str = "1"
-) -> Iterator[Likelihood]:
+def logit_likelihood(rows: DataFrame, models: Sequence[Model], weight: str = "1") -> Likelihood:
     """The likelihood of logits, over counts of trials and successes per distinct design row."""
     design, slots = design_rows(rows, models, trials=weight)
-    with _pooled(design.withColumn("successes", F.expr("trials * y")), slots) as likelihood:
-        yield likelihood
+    return _pooled(design.withColumn("successes", F.expr("trials * y")), slots)
 
 
-@contextmanager
 def mixed_likelihood(
     rows: DataFrame, models: Sequence[Model], subject: str
-) -> Iterator[tuple[Likelihood, Likelihood]]:
+) -> tuple[Likelihood, Likelihood]:
     """The likelihood of logits with a random intercept per subject, and the one without it.
 
     A subject's rows are counted per distinct design row before they are gathered, so a bot that
@@ -114,15 +109,14 @@ def mixed_likelihood(
         .groupBy("model", "cells")
         .agg(*named(copies="count(*)"))
     )
-    with _cached(histories) as cached:
-        cells = cached.selectExpr("model", "copies", "explode(cells) AS cell").selectExpr(
-            "model",
-            "copies * cell[0] AS trials",
-            "copies * cell[1] AS successes",
-            *[f"cell[{index}] AS {slot}" for index, slot in enumerate(slots, start=3)],
-        )
-        with _pooled(cells, slots) as plain:
-            yield Likelihood(cached, kernels.mixed_logit), plain
+    stored = _spread(histories)
+    cells = stored.selectExpr("model", "copies", "explode(cells) AS cell").selectExpr(
+        "model",
+        "copies * cell[0] AS trials",
+        "copies * cell[1] AS successes",
+        *[f"cell[{index}] AS {slot}" for index, slot in enumerate(slots, start=3)],
+    )
+    return Likelihood(stored, kernels.mixed_logit), _pooled(cells, slots)
 
 
 def describe_designs(plain: Likelihood, models: Sequence[Model]) -> list[Design]:
@@ -195,8 +189,7 @@ def _cell(slots: Sequence[str]) -> str:
     return f"array({', '.join(['double(trials)', 'double(successes)', '1D', *slots])})"
 
 
-@contextmanager
-def _pooled(cells: DataFrame, slots: Sequence[str]) -> Iterator[Likelihood]:
+def _pooled(cells: DataFrame, slots: Sequence[str]) -> Likelihood:
     table = (
         cells.groupBy("model", *slots)
         .agg(*named(trials="sum(trials)", successes="sum(successes)"))
@@ -204,17 +197,11 @@ def _pooled(cells: DataFrame, slots: Sequence[str]) -> Iterator[Likelihood]:
     )
     fetched = table.limit(MAX_FETCHED_CELLS + 1).toArrow()
     if fetched.num_rows <= MAX_FETCHED_CELLS:
-        yield Likelihood(fetched.combine_chunks(), kernels.plain_logit)
-    else:
-        with _cached(table) as cached:
-            yield Likelihood(cached, kernels.plain_logit)
-
-
-@contextmanager
-def _cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a table on the executors, one partition per core; lost ones are rebuilt from lineage."""
-    cached = frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, "cells").persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+        return Likelihood(fetched.combine_chunks(), kernels.plain_logit)
+    return Likelihood(_spread(table), kernels.plain_logit)
+
+
+def _spread(histories: DataFrame) -> DataFrame:
+    """Store a table for many passes, with a file per core since the work is in the arithmetic."""
+    cores = histories.sparkSession.sparkContext.defaultParallelism
+    return materialize(histories.repartition(cores, "cells"), "histories")

@@ -33,9 +33,9 @@ _NEGLIGIBLE_SIGMA = 1e-6
 
 def fit_logits(rows: DataFrame, models: Sequence[Model], weight: str = "1") -> list[Fit]:
     """Maximum-likelihood logits of 0/1 outcomes. ``weight`` is SQL for how often a row counts."""
-    with logit_likelihood(rows, models, weight) as likelihood:
-        designs = describe_designs(likelihood, models)
-        peaks = maximize_likelihood(likelihood, designs)
+    likelihood = logit_likelihood(rows, models, weight)
+    designs = describe_designs(likelihood, models)
+    peaks = maximize_likelihood(likelihood, designs)
     fits = [_fit_at(models[d.position], d, peaks.get(d.position)) for d in designs]
     return with_clustered_errors(rows, fits, weight)
 
@@ -46,12 +46,12 @@ def fit_mixed_logits(rows: DataFrame, models: Sequence[Model], subject: str) ->
     The fit without the random intercept comes first: it rules out models whose predictors separate
     the outcomes, gives the starting point, and is the answer if nothing is more likely.
     """
-    with mixed_likelihood(rows, models, subject) as (mixed, plain):
-        designs = describe_designs(plain, models)
-        pooled = maximize_likelihood(plain, designs)
-        starts = {position: np.append(peak.point, 1.0) for position, peak in pooled.items()}
-        peaks = maximize_likelihood(mixed, designs, starts)
-        subjects = dict(mixed.histories.groupBy("model").sum("copies").collect())
+    mixed, plain = mixed_likelihood(rows, models, subject)
+    designs = describe_designs(plain, models)
+    pooled = maximize_likelihood(plain, designs)
+    starts = {position: np.append(peak.point, 1.0) for position, peak in pooled.items()}
+    peaks = maximize_likelihood(mixed, designs, starts)
+    subjects = dict(mixed.histories.groupBy("model").sum("copies").collect())
 
     fits = []
     for position, (model, design) in enumerate(zip(models, designs, strict=True)):

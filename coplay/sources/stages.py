@@ -66,7 +66,7 @@ class Stages:
         listed = small_table(self._folder.spark, positions, "stage string, position int, one bigint")
         stored = [self[name].select(*named(stage=F.lit(name), one="1L")) for name in names]
         totals = named(position="max(position)", n_rows="sum(one)")
-        return append(listed, *stored).groupBy("stage").agg(*totals)
+        return append(listed, *stored).groupBy("stage").agg(*totals).orderBy("position")
 
     def _stage(self, name: str) -> Folder:
         return self._folder / "stages" / name

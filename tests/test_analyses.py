@@ -187,8 +187,11 @@ def test_heterogeneity(spark, study, sql):
     variances = sessions.num_neighbors.var()
     fluid, other = len(variances[1]), len(variances[0])
     w = float(variances.rank()[1].sum() - fluid * (fluid + 1) / 2)
-    found = inference.degree_heterogeneity_test(spark, study)
-    assert rows(found, "n_fluid", "n_other", "w", "method") == [(fluid, other, w, "exact")]
+    excess = w - fluid * other / 2
+    spread = math.sqrt(fluid * other / (fluid + other) * variances.rank().var())
+    method = "exact" if max(fluid, other) < 50 and variances.is_unique else "normal"
+    found = inference.degree_heterogeneity_test(spark, study).drop("p_value")
+    assert_same_rows(found, [(fluid, other, w, (excess - np.sign(excess) / 2) / spread, method)])
 
 
 def test_scorecard(spark, study, network_tests, group_tests):
