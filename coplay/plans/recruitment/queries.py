@@ -14,8 +14,8 @@ from coplay.operators.relational import lookup_join
 from coplay.plans.study import ANALYSED_GAMES, MAIN_CYCLE, Study
 from coplay.session import concurrently
 from coplay.sources.csv_files import publish, read_csv, write_csv
-from coplay.sources.stages import Stages, record_settings
-from coplay.sources.storage import Folder, materialize, output_folder
+from coplay.sources.stages import Stages
+from coplay.sources.storage import Folder, Versions, materialize, output_folder
 
 MASTER_LIST = "master.csv"
 SMS_LIST = "sms.csv"
@@ -169,7 +169,7 @@ def recontact_link_merge(
     folder = output_folder(spark, output)
     if phone_list is None:
         recontact_phone_list(spark, source, folder.path)
-    stored = Folder(spark, phone_list) if phone_list else folder / _PHONE_LIST
+    stored = Folder(spark, phone_list) if phone_list else Versions(folder / _PHONE_LIST).latest()
     merged = recruitment.with_questionnaire_links(
         read_csv(stored, _PHONE_LIST_SCHEMA), Study(spark, source).contact_list(RECONTACT_LINKS)
     )
@@ -219,5 +219,4 @@ def _write_eligibility(status: DataFrame, folder: Folder, rule: str) -> None:
 
 def _write_arms(contacts: DataFrame, arms: DataFrame, folder: Folder, **settings: object) -> None:
     assigned = lookup_join(contacts, arms.select(PERSON, "arm"), [PERSON])
-    report = write_csv(assigned, folder, "invitations", split_by="arm")
-    record_settings(report, **settings)
+    write_csv(assigned, folder, "invitations", split_by="arm", settings=settings)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coplay.sources.storage import Folder, materialize
+from coplay.sources.storage import SETTINGS_FILE, Folder, Versions, materialize
 
 DIALECT = {
     "header": True,
@@ -27,12 +28,13 @@ def write_csv(
     name: str,
     order: Sequence[str] = (),
     split_by: str | None = None,
+    settings: Mapping[str, object] | None = None,
 ) -> Folder:
-    """Write the report ``name`` inside ``output``, in place of an earlier report of that name.
+    """Write the next version of the report ``name``, which replaces the last once it is complete.
 
     With ``order``, the part files are sorted and follow each other in that order. With
     ``split_by``, each value of that column gets a subfolder ``for_<column>=<value>`` whose
-    files still hold every column.
+    files still hold every column. ``settings``, such as a seed, are recorded beside the files.
     """
     if order:
         frame = frame.orderBy(*[F.asc_nulls_last(key) for key in order])
@@ -41,8 +43,10 @@ def write_csv(
         writer = writer.partitionBy(f"for_{split_by}")
     else:
         writer = frame.write
-    report = output / name
-    writer.mode("overwrite").options(**DIALECT).csv(report.path)
+    with Versions(output / name).adding() as report:
+        writer.options(**DIALECT).csv(report.path)
+        if settings:
+            (report / SETTINGS_FILE).write_text(json.dumps(settings))
     return report
 
 

@@ -22,7 +22,7 @@ FILES_PER_BATCH = 20_000
 
 # Values may hold line breaks, so Spark's CSV reader gives a whole file to one task.
 # A file larger than this is read in blocks instead.
-MAX_TASK_BYTES = 256 * 1024**2
+MAX_TASK_BYTES = 128 * 1024**2
 
 _PATH = "_metadata.file_path"
 

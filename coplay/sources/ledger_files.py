@@ -19,22 +19,21 @@ class LedgerFiles:
     """
 
     def __init__(self, output: Folder, cycle: Cycle) -> None:
-        self._cycle = cycle
-        self._versions = Versions(output / f"ledger_{cycle.name.lower()}")
+        self._output, self._cycle = output, cycle
+        self._name = f"ledger_{cycle.name.lower()}"
+        self._versions = Versions(output / self._name)
 
     def exists(self) -> bool:
         return bool(self._versions.finished())
 
     def save(self, ledger: DataFrame) -> DataFrame:
         """Make ``ledger`` the current version and return it as stored."""
-        version = self._versions.upcoming()
-        payouts = write_csv(ledger, version, "payouts", split_by="country")
-        version.mark_done()
+        payouts = write_csv(ledger, self._output, self._name, split_by="country")
         return read_csv(payouts, _schema(ledger.columns))
 
     def load(self) -> DataFrame:
         """The current version, whether or not corrections have added ``partic_extra`` to it."""
-        payouts = self._versions.latest() / "payouts"
+        payouts = self._versions.latest()
         columns = self._cycle.columns
         if "partic_extra" in csv_columns(payouts):
             columns.insert(columns.index("value"), "partic_extra")

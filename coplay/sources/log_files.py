@@ -84,16 +84,15 @@ class LogStore:
             ],
         )
 
-        batch = self._batches.upcoming()
         # The file list is bounded by the batch size.
         rows = _typed(text.join(F.broadcast(judged), "file_path"))
-        rows.write.mode("overwrite").partitionBy("kept").parquet((batch / "rows").path)
-        stored = self._spark.read.schema(_QUARANTINE_SCHEMA).parquet((batch / "rows").path)
-        _manifest(judged, stored).write.mode("overwrite").parquet((batch / "manifest").path)
-        batch.mark_done()
+        with self._batches.adding() as batch:
+            rows.write.partitionBy("kept").parquet((batch / "rows").path)
+            stored = self._spark.read.schema(_QUARANTINE_SCHEMA).parquet((batch / "rows").path)
+            _manifest(judged, stored).write.parquet((batch / "manifest").path)
 
     def _read(self, part: str, schema: str) -> DataFrame:
-        folders = (self._batches[number] / part for number in self._batches.finished())
+        folders = (batch / part for batch in self._batches.finished().values())
         paths = [folder.path for folder in folders if folder.exists()]
         if not paths:
             return small_table(self._spark, [], schema)

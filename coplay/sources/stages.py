@@ -10,28 +10,21 @@ from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named
 from coplay.operators.relational import append, small_table
-from coplay.sources.storage import Folder
-
-SETTINGS_FILE = "_settings.json"
-
-
-def record_settings(folder: Folder, **settings: object) -> None:
-    """Note beside a job's outputs what they were made with, such as the seed of a random draw."""
-    (folder / SETTINGS_FILE).write_text(json.dumps(settings, indent=2, sort_keys=True))
+from coplay.sources.storage import SETTINGS_FILE, Folder, Versions
 
 
 class Stages:
-    """The stages of one run. A stage counts as finished once its folder is marked done."""
+    """The stages of one run, each stored once."""
 
     def __init__(self, folder: Folder, **settings: object) -> None:
         """Open the run, refusing to continue one that was started with other ``settings``."""
-        self._folder = folder
+        self._folder = folder / "stages"
         self._stored: dict[str, DataFrame] = {}
-        note = folder / "run"
-        if not note.is_done():
-            record_settings(note, **settings)
-            note.mark_done()
-        recorded = json.loads((note / SETTINGS_FILE).read_text())
+        starts = Versions(self._folder, "start")
+        if not starts.finished():
+            with starts.adding() as start:
+                (start / SETTINGS_FILE).write_text(json.dumps(settings))
+        recorded = json.loads((starts.latest() / SETTINGS_FILE).read_text())
         if recorded != settings:
             raise ValueError(
                 f"{folder.path} holds a run with {recorded}; use another folder for {settings}"
@@ -40,24 +33,24 @@ class Stages:
     def __getitem__(self, name: str) -> DataFrame:
         """The stored table of a finished stage."""
         if name not in self._stored:
-            self._stored[name] = self._folder.spark.read.parquet(self._stage(name).path)
+            stage = Versions(self._folder / name).latest()
+            self._stored[name] = stage.spark.read.parquet(stage.path)
         return self._stored[name]
 
     def run(
         self,
         name: str,
         build: Callable[[], DataFrame],
-        export: Callable[[DataFrame], object] | None = None,
+        export: Callable[[DataFrame], object],
     ) -> DataFrame:
         """Return the stage's stored table, first building and exporting it unless it is finished."""
-        stage = self._stage(name)
-        if not stage.is_done():
-            table = build()
-            table.write.mode("overwrite").parquet(stage.path)
-            self._stored[name] = stage.spark.read.schema(table.schema).parquet(stage.path)
-            if export:
+        versions = Versions(self._folder / name)
+        if not versions.finished():
+            with versions.adding() as stage:
+                table = build()
+                table.write.parquet(stage.path)
+                self._stored[name] = stage.spark.read.schema(table.schema).parquet(stage.path)
                 export(self._stored[name])
-            stage.mark_done()
         return self[name]
 
     def row_counts(self, names: Sequence[str]) -> DataFrame:
@@ -67,6 +60,3 @@ class Stages:
         stored = [self[name].select(*named(stage=F.lit(name), one="1L")) for name in names]
         totals = named(position="max(position)", n_rows="sum(one)")
         return append(listed, *stored).groupBy("stage").agg(*totals).orderBy("position")
-
-    def _stage(self, name: str) -> Folder:
-        return self._folder / "stages" / name

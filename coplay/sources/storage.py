@@ -6,15 +6,18 @@ import re
 import tempfile
 import threading
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coplay.session import concurrently
 
 DONE_MARKER = "_DONE"
+SETTINGS_FILE = "_settings.json"
 
 _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
@@ -42,9 +45,9 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
     def write_text(self, text: str) -> None:
-        """Treat the path as a small file and store ``text`` in it."""
+        """Treat the path as a new, small file and store ``text`` in it."""
         system, path = self._locate()
-        with closing(system.create(path, True)) as stream:
+        with closing(system.create(path, False)) as stream:
             stream.write(text.encode())
 
     def read_text(self) -> str:
@@ -68,29 +71,36 @@ class Folder:
 class Versions:
     """Numbered subfolders, each of which counts only once it is marked done.
 
-    A writer that stops midway therefore leaves readers with the versions finished before it.
+    This is how outputs are replaced without anything being deleted. A writer that stops midway
+    leaves readers with the versions before it, and the next attempt gets a folder of its own.
     """
 
     root: Folder
     label: str = "version"
 
-    def __getitem__(self, number: int) -> Folder:
-        return self.root / f"{self.label}-{number:08d}"
-
-    def finished(self, after: int = -1) -> list[int]:
-        matches = (re.fullmatch(rf"{self.label}-(\d+)", name) for name in self.root.names())
-        numbers = sorted(int(match[1]) for match in matches if match)
-        return [number for number in numbers if number > after and self[number].is_done()]
+    def finished(self, since: int = 0) -> dict[int, Folder]:
+        """The finished versions from number ``since`` on, in order."""
+        matches = (re.fullmatch(rf"{self.label}-(\d+)(\.\d+)?", name) for name in self.root.names())
+        attempts = [(int(match[1]), self.root / match[0]) for match in matches if match]
+        return {number: folder for number, folder in attempts if number >= since and folder.is_done()}
 
     def latest(self) -> Folder:
-        numbers = self.finished()
-        if not numbers:
+        """The current version."""
+        finished = self.finished()
+        if not finished:
             raise FileNotFoundError(f"no finished {self.label} under {self.root.path}")
-        return self[numbers[-1]]
-
-    def upcoming(self) -> Folder:
-        """Where the next version belongs. An unfinished attempt may already lie there."""
-        return self[max(self.finished(), default=0) + 1]
+        return finished[max(finished)]
+
+    @contextmanager
+    def adding(self, number: int | None = None) -> Iterator[Folder]:
+        """A new folder for the given or else the next version, which counts once the block succeeds."""
+        if number is None:
+            number = max(self.finished(), default=0) + 1
+        name = f"{self.label}-{number:08d}"
+        attempts = (self.root / (f"{name}.{retry}" if retry else name) for retry in count())
+        folder = next(attempt for attempt in attempts if not attempt.exists())
+        yield folder
+        folder.mark_done()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:

@@ -46,12 +46,12 @@ class CooperationRefresh:
 
         if number not in stored:
             session = F.expr(f"CASE WHEN {IS_LOG_FILE} THEN {SESSION_OF_FILE} END")
-            delivery = self._deliveries[number]
-            log.withColumn("session", session).write.mode("overwrite").parquet(delivery.path)
-            delivery.mark_done()
+            with self._deliveries.adding(number) as delivery:
+                log.withColumn("session", session).write.parquet(delivery.path)
+            stored[number] = delivery
 
-        touched = self._network_rows([number]).select("session").dropna().distinct()
-        history = of_sessions(self._network_rows(self._deliveries.finished()), touched)
+        touched = self._network_rows(stored[number]).select("session").dropna().distinct()
+        history = of_sessions(self._network_rows(*stored.values()), touched)
         rebuilt = with_panel_id(NetworkGame(history).cooperation, crosswalk, "pid")
         self.table.apply(number, rebuilt.withColumn("last_delivery", F.lit(number)), cleared=touched)
 
@@ -71,6 +71,6 @@ class CooperationRefresh:
             )
         )
 
-    def _network_rows(self, numbers: list[int]) -> DataFrame:
-        paths = [self._deliveries[number].path for number in numbers]
+    def _network_rows(self, *deliveries: Folder) -> DataFrame:
+        paths = [delivery.path for delivery in deliveries]
         return in_folders(self._spark.read.schema(_RAW_SCHEMA).parquet(*paths), NETWORK_FOLDER)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coplay.operators.games.events import NETWORK_FOLDER
 from coplay.operators.relational import small_table
-from coplay.sources.storage import Folder
+from coplay.sources.storage import DONE_MARKER, Folder
 from coplay.sources.tables import TABLES
 from coplay.sql_statements import PACKAGE_FOLDER, SqlStatements
 
@@ -48,10 +48,11 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
-def csv_rows(folder: Path) -> list[dict[str, str]]:
-    """A CSV output as Python's own reader sees it, part files in order."""
+def csv_rows(folder: Path, within: str = "") -> list[dict[str, str]]:
+    """The current version of the reports under a folder, as Python's own reader sees them."""
+    current = {done.parents[1]: done.parent for done in sorted(folder.rglob(DONE_MARKER))}
     records = []
-    for part in sorted(folder.rglob("*.csv")):
+    for part in sorted(part for version in current.values() for part in (version / within).rglob("*.csv")):
         with part.open(newline="", encoding="utf-8") as file:
             records += csv.DictReader(file)
     return records

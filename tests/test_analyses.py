@@ -80,15 +80,7 @@ def centralities(sql):
 
 @pytest.fixture(scope="module")
 def features(sql, centralities):
-    joined = sql.query(
-        """SELECT session, id, pid, distance_scale, overlap_scale, prob_cooperate, players.score,
-            final_group, av_coop, degree, edge_density, reciprocity, transitivity, assortativity, diameter
-        FROM group_events JOIN group_graph_players players USING (session, pid)
-        JOIN group_graph_metrics USING (session) JOIN group_graph_diameter USING (session)
-        WHERE event = 'DIFI' AND final_group IS NOT NULL""",
-        "group_graph_metrics",
-        "group_graph_diameter",
-    )
+    joined = sql["identity_features_without_centrality"]
     lookup = {(session, pid): value for session, pid, value in centralities}
     values = [lookup[row["session"], row["pid"]] for row in joined.to_pylist()]
     return joined.append_column("eigen_centrality", [values])
@@ -324,7 +316,7 @@ def test_identity_screen(spark, study, features, tmp_path):
             test = (float(beta[1]), error, t, t and brute_force.student_p(t, n - 2))
             expected.append((outcome, predictor, n, *test))
     assert_same_rows(group.identity_regression_screen(spark, study, tmp_path), expected, 1e-6)
-    assert len(csv_rows(tmp_path / "identity_screen" / "for_outcome=overlap_scale")) == 10
+    assert len(csv_rows(tmp_path / "identity_screen", "for_outcome=overlap_scale")) == 10
 
 
 def test_cross_study_predictions(spark, study, scored_studies):
@@ -387,27 +379,14 @@ def test_sampled_rows_come_from_their_tables(spark, study, sql):
 
 
 def test_sketched_daily_players(spark, study, sql):
-    exact = sql.query(
-        """SELECT folder, coalesce(day, 'All'), count(*), count(DISTINCT client_id),
-            count(DISTINCT ip_address)
-        FROM (SELECT *, ts::DATE::VARCHAR AS day FROM typed_events)
-        WHERE event = 'clientLogIn' AND client_id IS NOT NULL AND ts IS NOT NULL
-        GROUP BY folder, ROLLUP (day)""",
-        "typed_events",
-    )
+    exact = sql["exact_daily_players"]
     for found, wanted in zip(rows(logs.approx_daily_players(spark, study)), rows(exact), strict=True):
         assert found[:3] == wanted[:3]
         assert found[3:] == pytest.approx(wanted[3:], rel=0.05, abs=2)
 
 
 def test_sketched_latency(spark, study, sql):
-    values = sql.query(
-        """SELECT right(folder, 1)::INTEGER, coalesce(device, 'Unknown'), list(secs_to_decision)
-        FROM decision_latency LEFT JOIN last_login_before_start USING (folder, session, pid)
-        GROUP BY ALL""",
-        "decision_latency",
-        "last_login_before_start",
-    )
+    values = sql["latencies_by_device"]
     found = rows(funnel.approx_latency_quantiles(spark, study))
     for row, (*key, seconds) in zip(found, rows(values), strict=True):
         assert row[:3] == (*key, len(seconds))

@@ -24,7 +24,7 @@ from coplay.sources.keyed_table import KeyedTable
 from coplay.sources.log_files import LogStore
 from coplay.sources.storage import Folder
 from coplay.sources.tables import TABLES, read_table
-from tests.support import in_order, rows, stopped_before_finishing
+from tests.support import csv_rows, in_order, rows, stopped_before_finishing
 
 HEADER = ["id", "event", "datetime", "data name", "data value"]
 AWKWARD = ["plain", 'say "hi"', "a,b;c\td", "two\nlines", '"\n\n"', " padded ", "c\\d", "🙂", "#1"]
@@ -116,6 +116,18 @@ def test_a_report_reads_back_exactly(spark, tmp_path_factory, texts):
     assert rows(read_csv(report, frame.schema)) == in_order(table)
 
 
+def test_a_rerun_replaces_a_report_only_once_complete_and_deletes_nothing(spark, tmp_path):
+    output = Folder(spark, str(tmp_path))
+    write_csv(spark.range(3), output, "numbers")
+    before = set(tmp_path.rglob("*"))
+    with stopped_before_finishing("numbers"):
+        write_csv(spark.range(2), output, "numbers")
+    assert len(csv_rows(tmp_path)) == 3
+    write_csv(spark.range(1), output, "numbers")
+    assert rows(read_csv(storage.Versions(output / "numbers").latest(), "id bigint")) == [(0,)]
+    assert before < set(tmp_path.rglob("*"))
+
+
 def test_export_lines_are_split_strictly(spark):
     long_cell = 'x""' * 20_000
     malformed = ['"open;;', '"shut"x;;', "too;few"]

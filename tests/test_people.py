@@ -95,8 +95,7 @@ def test_a_ledger_is_created_and_then_corrected_safely(spark, study, sql, tmp_pa
     created = payouts.payout_ledger_create(spark, study, tmp_path)
     assert_same_rows(created.select(amounts.column_names[:-1]), amounts.drop("partic_extra"))
     assert set(batch_sizes(created)) == set(ledger.COUNTRIES)
-    (philippines,) = tmp_path.rglob("for_country=PH")
-    assert list(csv_rows(philippines)[0]) == CYCLE1.columns
+    assert list(csv_rows(tmp_path, "for_country=PH")[0]) == CYCLE1.columns
 
     with stopped_before_finishing("version-00000002"):
         payouts.payout_ledger_update(spark, study, tmp_path)
@@ -155,10 +154,11 @@ def test_each_arm_gets_its_full_contact_rows_and_the_seed_is_recorded(spark, stu
     arms = dict(rows(invitations.randomize_invites(spark, study, tmp_path, seed=7), PERSON, "arm"))
     master = [row for row in sql["contacts"].to_pylist() if row["file_name"] == "master.csv" and row[PERSON]]
     for arm in recruitment.ARMS:
-        written = csv_rows(tmp_path / "invitations" / f"for_arm={arm}")
+        written = csv_rows(tmp_path / "invitations", f"for_arm={arm}")
         expected = [(row[PERSON], row["email"] or "") for row in master if arms[row[PERSON]] == arm]
         assert sorted((row[PERSON], row["email"]) for row in written) == sorted(expected)
-    assert json.loads((tmp_path / "invitations" / "_settings.json").read_text())["seed"] == 7
+    (settings,) = tmp_path.rglob("_settings.json")
+    assert json.loads(settings.read_text())["seed"] == 7
 
 
 def test_a_stopped_invitation_run_keeps_what_it_finished(spark, study, sql, tmp_path):

@@ -10,12 +10,17 @@ from coplay import cli
 from coplay.operators.analysis import hypotheses
 from coplay.plans import runs
 from coplay.plans.traits import queries as traits
+from coplay.sources.storage import Folder, Versions
 from tests.support import assert_same_rows, csv_rows, rows, stopped_before_finishing
 
 
 def test_a_stopped_study_run_resumes(spark, study, sql, tmp_path):
     stages = tmp_path / "stages"
-    with stopped_before_finishing("network_rewire_table"):
+
+    def read(stage):
+        return spark.read.parquet(Versions(Folder(spark, str(stages / stage))).latest().path)
+
+    with stopped_before_finishing("stages/network_rewire_table"):
         runs.study_master_run(spark, study, tmp_path)
     finished = sorted((stages / "network_cooperation_table").iterdir())
 
@@ -23,11 +28,11 @@ def test_a_stopped_study_run_resumes(spark, study, sql, tmp_path):
     assert [row[:2] for row in counts] == list(enumerate(runs.STAGES, start=1))
     assert sorted((stages / "network_cooperation_table").iterdir()) == finished
     for _, stage, n_rows in counts:
-        stored = spark.read.parquet(str(stages / stage))
+        stored = read(stage)
         assert stored.count() == n_rows > 0
         if stage in sql.statements:
             assert_same_rows(stored, sql[stage])
-    screen = spark.read.parquet(str(stages / "group_predictor_screen"))
+    screen = read("group_predictor_screen")
     assert_same_rows(screen, traits.group_predictor_screen(spark, study), tolerance=1e-6)
     assert rows(runs.study_master_run(spark, study, tmp_path), "position", "stage", "n_rows") == counts
 

@@ -31,27 +31,15 @@ def arrivals(study, tmp_path_factory) -> str:
 def test_player_participation(spark, sql, arrivals, tmp_path):
     with stopped_before_finishing("players/change-00000001"):
         live.stream_player_participation(spark, arrivals, tmp_path, files_per_trigger=1)
-    expected = sql.query(
-        """SELECT data_value, count(DISTINCT session) FILTER (experiment = 1),
-            count(DISTINCT session) FILTER (experiment = 2), min(ts), max(ts)
-        FROM log_file_rows
-        WHERE folder IN ('Cycle1-Experiment1', 'Cycle1-Experiment2') AND session IS NOT NULL
-            AND event = 'clientLogIn' AND data_name = 'clientId' AND data_value IS NOT NULL
-        GROUP BY data_value""",
-        "log_file_rows",
-    )
-    assert_same_rows(live.stream_player_participation(spark, arrivals, tmp_path), rows(expected))
+    expected = sql["player_logins"]
+    assert_same_rows(live.stream_player_participation(spark, arrivals, tmp_path), expected)
 
 
 def test_cooperation_rates(spark, sql, arrivals, tmp_path):
     with stopped_before_finishing("/rates/change-00000001"):
         live.stream_cooperation_rates(spark, arrivals, tmp_path, files_per_trigger=1)
-    expected = sql.query(
-        """SELECT session, round, count(*), sum(action)::BIGINT, avg(action)
-        FROM network_decisions GROUP BY ALL""",
-        "network_decisions",
-    )
-    assert_same_rows(live.stream_cooperation_rates(spark, arrivals, tmp_path), rows(expected))
+    expected = sql["session_round_cooperation"]
+    assert_same_rows(live.stream_cooperation_rates(spark, arrivals, tmp_path), expected)
 
 
 def test_a_late_field_moves_a_counted_decision_to_another_round(spark, tmp_path):
