@@ -73,11 +73,10 @@ def harmonize(records: DataFrame, codebook: Codebook | None = None) -> DataFrame
     if codebook is None:
         return responses.select(*LINE_KEY, *identity)
 
-    def code(text: Column, answers: Column) -> Column:
-        listed = F.nullif(F.array_position(answers, text), F.lit(0)).cast("int")
-        return F.when(complete & answers.isNotNull(), listed).otherwise(whole_number(text))
+    def code(text: Column, codes: Column) -> Column:
+        return F.when(complete & codes.isNotNull(), codes[text]).otherwise(whole_number(text))
 
-    choices = constant([codebook.answers.get(label) for label in QUESTIONS], "array<array<string>>")
+    choices = constant([codebook.codes(label) for label in QUESTIONS], "array<map<string, int>>")
     coded = responses.select(*LINE_KEY, *identity, F.zip_with("answers", choices, code).alias("codes"))
     columns = [f"codes[{index}] AS {label}" for index, label in enumerate(QUESTIONS)]
     return coded.selectExpr("*", *columns).drop("codes")

@@ -90,6 +90,12 @@ class Codebook:
             {entry.label: entry.answers for entry in entries if entry.answers is not None},
         )
 
+    def codes(self, label: str) -> dict[str, int] | None:
+        """The first code of each of a question's answer texts; None if it is answered freely."""
+        if label not in self.answers:
+            return None
+        return {text: self.answers[label].index(text) + 1 for text in self.answers[label] if text}
+
     def rename(self, responses: DataFrame) -> DataFrame:
         """Give questions their verbose names and leave other columns alone."""
         return responses.toDF(*[self.verbose_names.get(name, name) for name in responses.columns])

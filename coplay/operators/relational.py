@@ -75,12 +75,9 @@ def lookup_join(
     else:
         fact_salt = lookup_salt = F.xxhash64(*on)
     facts, lookup = facts.withColumn("_salt", fact_salt), lookup.withColumn("_salt", lookup_salt)
-    if how != "inner":
-        return facts.join(lookup, ["_salt", *on], how).drop("_salt")
-    # Facts compress so well that Spark can mistake them for the small side of an inner join.
-    # In a left join only the lookup can be broadcast.
-    joined = facts.join(lookup.selectExpr("*", "_salt AS _found"), ["_salt", *on], "left")
-    return joined.where("_found <=> _salt").drop("_salt", "_found")
+    if how == "inner":
+        return _matches_of_left_join(facts, lookup, ["_salt", *on]).drop("_salt")
+    return facts.join(lookup, ["_salt", *on], how).drop("_salt")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -102,3 +99,20 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def _matches_of_left_join(facts: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
+    """An inner join in which only the lookup can be broadcast; the first key must not be null.
+
+    Facts compress so well that Spark can mistake them for the small side, which a left join rules
+    out. The lookup's columns are tied to the match, since otherwise a later filter on one of them
+    would let the optimizer turn the join back into an inner one.
+    """
+    matched = f"_found <=> {on[0]}"
+    own = [quoted(name) for name in dict.fromkeys([*on, *facts.columns])]
+    looked_up = [quoted(name) for name in lookup.columns if name not in on]
+    return (
+        facts.join(lookup.selectExpr("*", f"{on[0]} AS _found"), on, "left")
+        .where(matched)
+        .selectExpr(*own, *[f"if({matched}, {name}, NULL) AS {name}" for name in looked_up])
+    )

@@ -156,8 +156,9 @@ def read_records(
     filled_header = f"zip_with(header, cells, (name, cell) -> if({_is_filled('cell')}, name, NULL))"
     values = f"""transform(coalesce(places, {places.format(header=filled_header)}),
         place -> {_value_of("get(cells, place)")})"""
+    # Splitting costs far more than shuffling, so lines are first spread evenly.
     return (
-        split_lines(chosen, layouts)
+        split_lines(chosen.repartition(*LINE_KEY), layouts)
         .where(f"reason IS NULL AND exists(cells, cell -> {_is_filled('cell')})")
         .selectExpr(*LINE_KEY, "kind", f"{values} AS found")
         .selectExpr(

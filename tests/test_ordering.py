@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from coplay.operators import ordering
 from coplay.operators.relational import append, collect_bounded, lookup_join, small_table
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, plan_of, rows
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -77,6 +77,12 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark):
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_facts_are_not_broadcast_even_when_they_look_smaller(spark):
+    lookup = spark.range(10_000).selectExpr("id", "id * 2 AS twice")
+    joined = lookup_join(spark.range(10), lookup, ["id"]).where("twice > 4")
+    assert "BuildRight" in plan_of(joined) and joined.count() == 7
+
+
 def test_a_table_that_should_be_small_is_not_fetched_whole(spark):
     with pytest.raises(ValueError, match="at most 3 headings"):
         collect_bounded(spark.range(10), 3, "headings")
