@@ -180,8 +180,7 @@ class _Target:
             np.square(self.prior.scales * self.design.spread)
             < np.diag(np.linalg.inv(-pooled.hessian))
         )
-        if pooled:
-            yield np.append(pooled.point, log_sigma)
+        yield np.append(pooled.point if pooled else np.zeros_like(self.design.centre), log_sigma)
         if narrow:
             yield np.append(self.prior.locations * self.design.spread, log_sigma)
 
@@ -223,7 +222,7 @@ def _sample(
     likelihood: Likelihood, plain: Likelihood, priors: Mapping[Model, Mapping[str, Prior]], seed: int
 ) -> list[Posterior]:
     designs = describe_designs(plain, list(priors))
-    pooled = maximize_likelihood(plain, designs)
+    pooled, _ = maximize_likelihood(plain, designs)
     targets = [
         _Target(model, design, label, prior, mixed=likelihood is not plain)
         for design, (model, named_priors) in zip(designs, priors.items(), strict=True)
@@ -249,7 +248,7 @@ def _find_modes(
         for target in targets
         for attempt, start in enumerate(target.starts(pooled.get(target.design.position)))
     }
-    peaks = maximize(objective, starts)
+    peaks, _ = maximize(objective, starts)
     modes: dict[_Target, list[_Ellipse]] = {}
     for key in filter(peaks.__contains__, starts):
         known = modes.setdefault(key[0], [])

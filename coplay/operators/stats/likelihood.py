@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -25,6 +25,9 @@ MAX_FETCHED_CELLS = 10_000
 MAX_NEWTON_STEPS = 100
 STEP_TOLERANCE = 1e-8
 
+# Curvature below this share of the curvature at the start is lost in rounding.
+FLATNESS = 1e-13
+
 
 class Expansion(NamedTuple):
     """A function's value and first two derivatives at a point."""
@@ -52,6 +55,14 @@ class Design:
         basis[0] -= self.centre / self.spread
         return basis
 
+    def refocused(self, at: Expansion) -> tuple[Design, np.ndarray]:
+        """Standardise by the rows that still carry information at a point, and restate the point."""
+        moments = at.hessian / at.hessian[0, 0]
+        shift = np.append(0, moments[0, 1:])
+        stretch = np.sqrt(np.maximum(np.diag(moments) - shift**2, FLATNESS))
+        design = replace(self, centre=self.centre + shift * self.spread, spread=self.spread * stretch)
+        return design, np.append(moments[0] @ at.point, (at.point * stretch)[1:])
+
 
 @dataclass(frozen=True)
 class Likelihood:
@@ -144,11 +155,11 @@ def describe_designs(plain: Likelihood, models: Sequence[Model]) -> list[Design]
 def maximize(
     objective: Callable[[Mapping[Hashable, np.ndarray]], Sequence[Expansion]],
     starts: Mapping[Hashable, np.ndarray],
-) -> dict[Hashable, Expansion]:
+) -> tuple[dict[Hashable, Expansion], dict[Hashable, Expansion]]:
     """Climb several functions in step, with one call of ``objective`` for all that still move.
 
-    A function is missing from the result if it has no finite maximum. That shows as curvature
-    dying away in some direction while the steps do not, as when predictors separate the outcomes.
+    Returns the maxima, and where each of the other functions was given up. That happens when its
+    curvature dies away in some direction while the steps do not, as when outcomes are separated.
     """
     trials, accepted, flat, peaks = dict(starts), {}, {}, {}
     for _ in range(MAX_NEWTON_STEPS):
@@ -162,21 +173,21 @@ def maximize(
                 continue
             accepted[key] = here
             curvature, axes = np.linalg.eigh(-here.hessian)
-            if np.abs(curvature).min() <= flat.setdefault(key, 1e-13 * np.abs(curvature).max()):
+            if np.abs(curvature).min() <= flat.setdefault(key, FLATNESS * np.abs(curvature).max()):
                 continue
             step = axes @ (axes.T @ here.gradient / np.abs(curvature))
             length, scale = np.abs(step).max(), 1 + np.abs(here.point).max()
-            if length > STEP_TOLERANCE * scale:
-                trials[key] = here.point + step * min(1, 2 * scale / length)
+            if length > STEP_TOLERANCE * scale or not _same_curvature(here, last):
+                trials[key] = here.point + step / max(1, length / (2 * scale))
             elif curvature[0] > 0:
                 peaks[key] = here._replace(point=here.point + step)
-    return peaks
+    return peaks, {key: last for key, last in accepted.items() if key not in peaks}
 
 
 def maximize_likelihood(
     likelihood: Likelihood, designs: Sequence[Design], starts: Mapping[int, np.ndarray] | None = None
-) -> dict[int, Expansion]:
-    """The maxima by model position, from ``starts`` or else from zero for every full-rank model."""
+) -> tuple[dict[int, Expansion], dict[int, Expansion]]:
+    """:func:`maximize` by model position, from ``starts`` or else from zero for full-rank models."""
     if starts is None:
         starts = {d.position: np.zeros_like(d.centre) for d in designs if d.full_rank}
     return maximize(
@@ -185,6 +196,31 @@ def maximize_likelihood(
     )
 
 
+def plain_maxima(
+    plain: Likelihood, models: Sequence[Model]
+) -> tuple[list[Design], dict[int, Expansion]]:
+    """Each logit's design, and its maximum if it has a finite and unique one.
+
+    One wild value of a predictor squeezes all others together and so mimics separation. A model
+    that was given up therefore gets a second climb, standardised by the rows still in doubt.
+    """
+    designs = describe_designs(plain, models)
+    peaks, given_up = maximize_likelihood(plain, designs)
+    starts = {}
+    for position, last in given_up.items():
+        designs[position], starts[position] = designs[position].refocused(last)
+    late_peaks, _ = maximize_likelihood(plain, designs, starts)
+    return designs, peaks | late_peaks
+
+
+def _same_curvature(here: Expansion, last: Expansion | None) -> bool:
+    """A rare category that separates outcomes moves in tiny steps, but keeps losing curvature."""
+    if last is None:
+        return False
+    before, after = (np.linalg.slogdet(at.hessian).logabsdet for at in (last, here))
+    return bool(abs(after - before) < 0.1)
+
+
 def _cell(slots: Sequence[str]) -> str:
     return f"array({', '.join(['double(trials)', 'double(successes)', '1D', *slots])})"
 

@@ -17,10 +17,10 @@ from coplay.operators.relational import collect_bounded
 from coplay.operators.stats.likelihood import (
     Design,
     Expansion,
-    describe_designs,
     logit_likelihood,
     maximize_likelihood,
     mixed_likelihood,
+    plain_maxima,
 )
 from coplay.operators.stats.models import Fit, Model, design_rows, dummies, linear
 from coplay.operators.stats.sandwich import with_clustered_errors
@@ -33,9 +33,7 @@ _NEGLIGIBLE_SIGMA = 1e-6
 
 def fit_logits(rows: DataFrame, models: Sequence[Model], weight: str = "1") -> list[Fit]:
     """Maximum-likelihood logits of 0/1 outcomes. ``weight`` is SQL for how often a row counts."""
-    likelihood = logit_likelihood(rows, models, weight)
-    designs = describe_designs(likelihood, models)
-    peaks = maximize_likelihood(likelihood, designs)
+    designs, peaks = plain_maxima(logit_likelihood(rows, models, weight), models)
     fits = [_fit_at(models[d.position], d, peaks.get(d.position)) for d in designs]
     return with_clustered_errors(rows, fits, weight)
 
@@ -47,10 +45,9 @@ def fit_mixed_logits(rows: DataFrame, models: Sequence[Model], subject: str) ->
     the outcomes, gives the starting point, and is the answer if nothing is more likely.
     """
     mixed, plain = mixed_likelihood(rows, models, subject)
-    designs = describe_designs(plain, models)
-    pooled = maximize_likelihood(plain, designs)
+    designs, pooled = plain_maxima(plain, models)
     starts = {position: np.append(peak.point, 1.0) for position, peak in pooled.items()}
-    peaks = maximize_likelihood(mixed, designs, starts)
+    peaks, _ = maximize_likelihood(mixed, designs, starts)
     subjects = dict(mixed.histories.groupBy("model").sum("copies").collect())
 
     fits = []

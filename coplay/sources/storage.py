@@ -117,6 +117,15 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, _scratch_roots[key]) / f"{label}-{uuid.uuid4().hex[:12]}"
 
 
+def clear_scratch(spark: SparkSession) -> None:
+    """Free the scratch space that this application has made, which voids all earlier results."""
+    with _scratch_lock:
+        root = _scratch_roots.pop((spark.sparkContext.applicationId, _shared_path(spark)), None)
+    if root:
+        system, path = Folder(spark, root)._locate()
+        system.delete(path, True)
+
+
 def output_folder(spark: SparkSession, output: str | None) -> Folder:
     """Where a job writes: the caller's folder, or scratch space if none is named."""
     return Folder(spark, str(output)) if output else scratch_folder(spark, "output")

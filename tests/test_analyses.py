@@ -4,25 +4,53 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from coplay.cli import JOBS
 from coplay.operators.analysis.hypotheses import FLUID_OVER_ROUNDS, NETWORK_HYPOTHESES
 from coplay.operators.analysis.screens import IDENTITY_RATINGS, IDENTITY_VARIABLES
 from coplay.operators.people.questionnaire import CATEGORICAL_TRAITS, CONTINUOUS_TRAITS
-from coplay.plans.charts import queries as charts
-from coplay.plans.funnel import queries as funnel
 from coplay.plans.group import queries as group
-from coplay.plans.inference import queries as inference
-from coplay.plans.logs import queries as logs
 from coplay.plans.traits import queries as traits
 from tests import brute_force
 from tests.support import assert_same_rows, csv_rows, rows
 
 FLUID_TERMS = ["fluid_dummy", "round", "fluid_dummy:round"]
 
+CHECKED_JOBS = (
+    "network_hypothesis_tests",
+    "group_hypothesis_tests",
+    "degree_heterogeneity_test",
+    "hypothesis_scorecard",
+    "network_bayes_posteriors",
+    "group_bayes_posteriors",
+    "prior_posterior_overlap",
+    "trait_correlations",
+    "group_eigen_centrality",
+    "identity_feature_table",
+    "identity_correlations",
+    "cross_study_predictions",
+    "cross_study_auc",
+    "cross_study_roc_curves",
+    "auc_comparison_tests",
+    "analysis_row_sample",
+    "approx_daily_players",
+    "approx_latency_quantiles",
+)
+
+
+@pytest.fixture(scope="module")
+def result(spark, study):
+    """A job's result by name. The jobs run in the background while the dense versions are computed."""
+    pool = ThreadPoolExecutor(2)
+    running = {name: pool.submit(JOBS[name], spark, study) for name in CHECKED_JOBS}
+    yield lambda name: running[name].result()
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.fixture(scope="module")
 def network_models(sql):
@@ -116,13 +144,13 @@ def placements(scored_studies):
 
 
 @pytest.fixture(scope="module")
-def network_tests(spark, study):
-    return inference.network_hypothesis_tests(spark, study)
+def network_tests(result):
+    return result("network_hypothesis_tests")
 
 
 @pytest.fixture(scope="module")
-def group_tests(spark, study):
-    return inference.group_hypothesis_tests(spark, study)
+def group_tests(result):
+    return result("group_hypothesis_tests")
 
 
 def assert_summarises(summary: pd.DataFrame, draws: np.ndarray, weights: np.ndarray | None = None):
@@ -174,7 +202,7 @@ def test_group_tests(group_tests, group_models):
         assert fit.std_error.to_numpy() == pytest.approx(errors, rel=1e-3)
 
 
-def test_heterogeneity(spark, study, sql):
+def test_heterogeneity(result, sql):
     sessions = sql["network_cooperation_table"].to_pandas().groupby(["fluid_dummy", "session"])
     variances = sessions.num_neighbors.var()
     fluid, other = len(variances[1]), len(variances[0])
@@ -182,12 +210,12 @@ def test_heterogeneity(spark, study, sql):
     excess = w - fluid * other / 2
     spread = math.sqrt(fluid * other / (fluid + other) * variances.rank().var())
     method = "exact" if max(fluid, other) < 50 and variances.is_unique else "normal"
-    found = inference.degree_heterogeneity_test(spark, study).drop("p_value")
+    found = result("degree_heterogeneity_test").drop("p_value")
     assert_same_rows(found, [(fluid, other, w, (excess - np.sign(excess) / 2) / spread, method)])
 
 
-def test_scorecard(spark, study, network_tests, group_tests):
-    card = inference.hypothesis_scorecard(spark, study).collect()
+def test_scorecard(result, network_tests, group_tests):
+    card = result("hypothesis_scorecard").collect()
     tests = {
         (experiment, row.hypothesis, row.term): row
         for experiment, table in ((1, network_tests), (2, group_tests))
@@ -206,8 +234,8 @@ def test_scorecard(spark, study, network_tests, group_tests):
             assert row.p_text == ("<0.001" if row.p_value < 0.001 else f"{row.p_value:.3f}")
 
 
-def test_network_posteriors(spark, study, network_models):
-    found = inference.network_bayes_posteriors(spark, study).toPandas()
+def test_network_posteriors(result, network_models):
+    found = result("network_bayes_posteriors").toPandas()
     for hypothesis in NETWORK_HYPOTHESES:
         data, outcome, terms = network_models[hypothesis.model.name]
         x = brute_force.design(data, terms)
@@ -224,8 +252,8 @@ def test_network_posteriors(spark, study, network_models):
             assert_summarises(summary, brute_force.metropolis(log_posterior, np.zeros(len(x.T)), 2000))
 
 
-def test_group_posteriors(spark, study, group_models):
-    found = inference.group_bayes_posteriors(spark, study).toPandas()
+def test_group_posteriors(result, group_models):
+    found = result("group_bayes_posteriors").toPandas()
     assert len(found) == 42 and not found.isna().any(axis=None)
     for name, label, locations, df in [
         ("1.1", "informed", [0, math.log(1.5)], [np.inf, 7]),
@@ -238,12 +266,12 @@ def test_group_posteriors(spark, study, group_models):
         assert_summarises(summary, *mixed_posterior(height, x, locations, scales, df))
 
 
-def test_predicted_effect(spark, study, network_models):
+def test_predicted_effect(spark, study, result, network_models):
     data = network_models["1.4"][0]
     x = brute_force.design(data, FLUID_TERMS)
     height = brute_force.laplace_likelihood(x, data.action.to_numpy(), data.pid)
-    found = inference.prior_posterior_overlap(spark, study).collect()
-    assert found == inference.prior_posterior_overlap(spark, study).collect()
+    found = result("prior_posterior_overlap").collect()
+    assert found == JOBS["prior_posterior_overlap"](spark, study).collect()
     for row in found:
         prior = FLUID_OVER_ROUNDS.priors[row.prior]
         draws, weights = mixed_posterior(height, x, prior.locations, prior.scales, prior.df)
@@ -281,27 +309,27 @@ def test_trait_screens(spark, study, sql, responses, tmp_path, job, table, playe
     assert len(csv_rows(tmp_path)) == len(expected)
 
 
-def test_trait_correlations(spark, study, sql, responses):
+def test_trait_correlations(result, sql, responses):
     players = sql["person_cooperation_rates"].to_pandas()[["experiment", "response_id"]].merge(responses)
     expected = [
         (experiment, *pair)
         for experiment, own in players.groupby("experiment")
         for pair in brute_force.correlations(own[list(CONTINUOUS_TRAITS)])
     ]
-    assert_same_rows(traits.trait_correlations(spark, study), expected)
+    assert_same_rows(result("trait_correlations"), expected)
 
 
-def test_eigen_centrality(spark, study, centralities):
-    assert_same_rows(group.group_eigen_centrality(spark, study), centralities)
+def test_eigen_centrality(result, centralities):
+    assert_same_rows(result("group_eigen_centrality"), centralities)
 
 
-def test_identity_features(spark, study, features):
-    assert_same_rows(group.identity_feature_table(spark, study), features)
+def test_identity_features(result, features):
+    assert_same_rows(result("identity_feature_table"), features)
 
 
-def test_identity_correlations(spark, study, features):
+def test_identity_correlations(result, features):
     expected = brute_force.correlations(features.select(IDENTITY_VARIABLES).to_pandas())
-    assert_same_rows(group.identity_correlations(spark, study), expected)
+    assert_same_rows(result("identity_correlations"), expected)
 
 
 def test_identity_screen(spark, study, features, tmp_path):
@@ -319,35 +347,35 @@ def test_identity_screen(spark, study, features, tmp_path):
     assert len(csv_rows(tmp_path / "identity_screen", "for_outcome=overlap_scale")) == 10
 
 
-def test_cross_study_predictions(spark, study, scored_studies):
+def test_cross_study_predictions(result, scored_studies):
     expected = [
         (*key, fluid, number, len(cell), cell.action.sum(), float(score), brute_force.expit(score))
         for key, frame in scored_studies.items()
         if key[1] != "combined"
         for (fluid, number, score), cell in frame.groupby(["fluid_dummy", "round", "score"])
     ]
-    assert_same_rows(inference.cross_study_predictions(spark, study), expected)
+    assert_same_rows(result("cross_study_predictions"), expected)
 
 
-def test_cross_study_areas(spark, study, placements):
+def test_cross_study_areas(result, placements):
     expected = [
         (*key, len(pos), len(neg), direction, float(pos.mean()), brute_force.area_variance(pos, neg))
         for key, (direction, pos, neg) in placements.items()
     ]
-    assert_same_rows(inference.cross_study_auc(spark, study), expected)
+    assert_same_rows(result("cross_study_auc"), expected)
 
 
-def test_cross_study_curves(spark, study, scored_studies, placements):
+def test_cross_study_curves(result, scored_studies, placements):
     expected = []
     for key, frame in scored_studies.items():
         score = frame.score if placements[key][0] == "<" else -frame.score
         positive, negative = score[frame.action == 1], score[frame.action == 0]
         for step, cut in enumerate(sorted(set(score), reverse=True), start=1):
             expected.append((*key, step, cut, (positive >= cut).mean(), (negative < cut).mean()))
-    assert_same_rows(inference.cross_study_roc_curves(spark, study), expected)
+    assert_same_rows(result("cross_study_roc_curves"), expected)
 
 
-def test_area_comparisons(spark, study, placements):
+def test_area_comparisons(result, placements):
     a, b = (placements["earlier", name][1:] for name in ("earlier", "current"))
     variances = [brute_force.area_variance(*side) for side in (a, b)]
     sizes = [len(pos) + len(neg) for pos, neg in (a, b)]
@@ -356,7 +384,7 @@ def test_area_comparisons(spark, study, placements):
     c, d = (placements[name, "combined"][1:] for name in ("earlier", "current"))
     z = (c[0] - d[0]).mean() / math.sqrt(brute_force.area_variance(c[0] - d[0], c[1] - d[1]))
     assert_same_rows(
-        inference.auc_comparison_tests(spark, study),
+        result("auc_comparison_tests"),
         [
             ("unpaired", a[0].mean(), b[0].mean(), t, df, brute_force.student_p(t, df)),
             ("paired", c[0].mean(), d[0].mean(), z, None, math.erfc(abs(z) / math.sqrt(2))),
@@ -365,8 +393,8 @@ def test_area_comparisons(spark, study, placements):
     )
 
 
-def test_sampled_rows_come_from_their_tables(spark, study, sql):
-    drawn = rows(charts.analysis_row_sample(spark, study))
+def test_sampled_rows_come_from_their_tables(result, sql):
+    drawn = rows(result("analysis_row_sample"))
     for name, *columns in [
         ("network_cooperation_table", "round", "pid", "action"),
         ("network_rewire_table", "round", "playerid", "break_tie"),
@@ -378,16 +406,16 @@ def test_sampled_rows_come_from_their_tables(spark, study, sql):
         assert own.total() == 5 and own <= Counter((name, len(whole), *row) for row in whole)
 
 
-def test_sketched_daily_players(spark, study, sql):
+def test_sketched_daily_players(result, sql):
     exact = sql["exact_daily_players"]
-    for found, wanted in zip(rows(logs.approx_daily_players(spark, study)), rows(exact), strict=True):
+    for found, wanted in zip(rows(result("approx_daily_players")), rows(exact), strict=True):
         assert found[:3] == wanted[:3]
         assert found[3:] == pytest.approx(wanted[3:], rel=0.05, abs=2)
 
 
-def test_sketched_latency(spark, study, sql):
+def test_sketched_latency(result, sql):
     values = sql["latencies_by_device"]
-    found = rows(funnel.approx_latency_quantiles(spark, study))
+    found = rows(result("approx_latency_quantiles"))
     for row, (*key, seconds) in zip(found, rows(values), strict=True):
         assert row[:3] == (*key, len(seconds))
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:], strict=True):

@@ -187,9 +187,14 @@ def test_a_keyed_table_takes_upserts_and_deletions_once(spark, tmp_path, unique)
     assert not any("change-00000000" in name for name in table.read().inputFiles())
 
 
-def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
-    stored = storage.materialize(spark.range(3))
-    assert all(spark.conf.get("spark.checkpoint.dir") in name for name in stored.inputFiles())
+def test_scratch_tables_go_to_the_checkpoint_folder_and_only_they_are_cleared(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    (tmp_path / "someone-elses").mkdir()
+    assert all(str(tmp_path) in name for name in storage.materialize(session.range(3)).inputFiles())
+    storage.clear_scratch(session)
+    assert [path.name for path in tmp_path.iterdir()] == ["someone-elses"]
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():

@@ -148,6 +148,22 @@ def test_logits_that_cannot_be_fitted_leave_the_others_alone(spark):
     assert [(fit.n, fit.estimate) for fit in failed] == [(13, None), (9, None), (4, None), (0, None)]
 
 
+def test_one_wild_value_is_not_mistaken_for_separation(spark):
+    cells = [(0, 1, 1), (0, 0, 3), (1, 1, 3), (1, 0, 1), (999_999_999, 1, 1)]
+    frame = small_table(spark, cells, "x int, y int, times int")
+    (fit,) = regression.fit_logits(frame, [SLOPE], weight="times")
+    assert fit.estimate == pytest.approx([-math.log(3), 2 * math.log(3)])
+    assert fit.variances == pytest.approx([4 / 3, 8 / 3])
+
+
+@pytest.mark.parametrize("common", [10**3, 10**9])
+def test_separation_is_found_even_in_a_very_rare_category(spark, common):
+    cells = [*[(x, y, common + x + y) for x in (0, 1) for y in (0, 1)], (2, 0, 2)]
+    frame = small_table(spark, cells, "x int, y int, times bigint")
+    (fit,) = regression.fit_logits(frame, [Model("m", "y", dummies("x", [0, 1, 2]))], weight="times")
+    assert fit.estimate is None
+
+
 @pytest.mark.parametrize("fetched_cells", [likelihood.MAX_FETCHED_CELLS, 2])
 def test_clustered_logit_whether_or_not_its_cells_are_fetched(spark, monkeypatch, fetched_cells):
     monkeypatch.setattr(likelihood, "MAX_FETCHED_CELLS", fetched_cells)

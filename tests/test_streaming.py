@@ -13,6 +13,7 @@ from coplay.plans import live
 from coplay.plans.study import Study
 from coplay.sources import keyed_table
 from coplay.sources.storage import Folder
+from coplay.streaming.participation import PlayerParticipation
 from coplay.streaming.refresh import CooperationRefresh
 from coplay.streaming.ties import GroupTies
 from tests.support import Log, assert_same_rows, log_frame, rows, stopped_before_finishing
@@ -35,6 +36,21 @@ def test_player_participation(spark, sql, arrivals, tmp_path):
     assert_same_rows(live.stream_player_participation(spark, arrivals, tmp_path), expected)
 
 
+def test_a_running_stream_picks_up_new_files_and_counts_a_session_once(spark, tmp_path):
+    arrivals = tmp_path / "in"
+    arrivals.mkdir()
+    job = PlayerParticipation(Folder(spark, str(tmp_path)))
+    stream = job.start(Folder(spark, str(arrivals)), every="200 milliseconds")
+    try:
+        for session in ("e1_mon", "e1_tue", "e1_mon"):
+            login = Log(session=session).add("clientLogIn", clientId="a")
+            login.frame(spark).write.parquet(str(arrivals), "append")
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows(job.result(), "pid", "sessions_exp1", "sessions_exp2") == [("a", 2, 0)]
+
+
 def test_cooperation_rates(spark, sql, arrivals, tmp_path):
     with stopped_before_finishing("/rates/change-00000001"):
         live.stream_cooperation_rates(spark, arrivals, tmp_path, files_per_trigger=1)
