@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -49,7 +50,8 @@ def build_session(
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that one's short stages fill the other's idle cores."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]
 
 

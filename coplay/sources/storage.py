@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -21,6 +21,7 @@ SETTINGS_FILE = "_settings.json"
 
 _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
+_scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,7 @@ class Versions:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new folder on shared storage that lasts as long as its scope, or else the application."""
     with _scratch_lock:
         shared = _shared_path(spark)
         key = (spark.sparkContext.applicationId, shared)
@@ -114,16 +115,23 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
             system.mkdirs(path)
             system.deleteOnExit(path)
             _scratch_roots[key] = root.path
-    return Folder(spark, _scratch_roots[key]) / f"{label}-{uuid.uuid4().hex[:12]}"
+    folder = Folder(spark, _scratch_roots[key]) / f"{label}-{uuid.uuid4().hex[:12]}"
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Free the scratch space that this application has made, which voids all earlier results."""
-    with _scratch_lock:
-        root = _scratch_roots.pop((spark.sparkContext.applicationId, _shared_path(spark)), None)
-    if root:
-        system, path = Folder(spark, root)._locate()
-        system.delete(path, True)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space that the block makes when it ends, which voids its DataFrames."""
+    made: list[Folder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            _release(folder)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> Folder:
@@ -140,6 +148,13 @@ def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
     return _write_and_read(frame, scratch_folder(frame.sparkSession, label))
 
 
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and free the tables that it made on the way."""
+    folder = scratch_folder(spark, label)
+    with scratch_scope():
+        return _write_and_read(build(), folder)
+
+
 def materialize_all(**frames: DataFrame) -> list[DataFrame]:
     """:func:`materialize` several independent tables side by side."""
     spark = next(iter(frames.values())).sparkSession
@@ -159,8 +174,7 @@ class LoopState:
         self._written.append(scratch_folder(frame.sparkSession, self._label))
         saved = _write_and_read(frame, self._written[-1])
         if len(self._written) > self.KEPT:
-            system, superseded = self._written.pop(0)._locate()
-            system.delete(superseded, True)
+            _release(self._written.pop(0))
         return saved
 
 
@@ -169,12 +183,18 @@ def _write_and_read(frame: DataFrame, folder: Folder) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
 
 
+def _release(scratch: Folder) -> None:
+    system, path = scratch._locate()
+    system.delete(path, True)
+
+
 def _shared_path(spark: SparkSession) -> str:
+    """The checkpoint folder, or the warehouse where none is set."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
         return shared
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "file:spark-warehouse")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="coplay-"))
-    return context.getCheckpointDir()
+    return warehouse
