@@ -27,7 +27,7 @@ from coplay.llm.ngrams import Chunk, Smoothing, chunks_of
 from coplay.operators.relational import append
 from coplay.sources.storage import materialize
 
-MAX_BROADCAST_BYTES = 128 << 20
+MAX_BROADCAST_BYTES = 256 << 20
 TEXT_BYTES_PER_SHARD = 8 << 20
 MIN_SHARDS = 32
 MAX_UNMERGED_KEYS = 1 << 21

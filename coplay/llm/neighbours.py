@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from coplay.functions.expressions import named
 from coplay.llm.columns import broadcast_if_small
 from coplay.llm.partitioning import Router, balanced_partition, train_router
 from coplay.llm.vectors import MATCHES, as_matrix, best_matches
-from coplay.operators.relational import keep_first, lookup_join
+from coplay.operators.relational import append, keep_first, lookup_join
 from coplay.sources.storage import materialize, scratch_scope
 
 BLOCK_ROWS = 8192
@@ -159,17 +160,21 @@ def _nearest_in_parts(queries: DataFrame, rows: DataFrame, k: int, dimension: in
     layout = blocks(queries, "query_blocks").join(blocks(rows, "row_blocks"), "part")
     layout = broadcast_if_small(materialize(layout, "blocks"))
 
-    def dealt(side: DataFrame, own: str, other: str):
-        placed = lookup_join(side, layout, ["part"]).selectExpr(
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return lookup_join(side, layout, ["part"]).selectExpr(
             "vec_id",
             "vector",
             "part",
+            f"'{own}' AS side",
             f"pmod(hash(vec_id), {own}_blocks) AS {own}_block",
             f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
         )
-        return placed.groupBy("part", "query_block", "row_block")
 
-    tiles = dealt(queries, "query", "row").cogroup(dealt(rows, "row", "query"))
-    matches = tiles.applyInArrow(lambda asked, held: best_matches(asked, held, k, dimension), MATCHES)
+    def search_tile(tile: pa.Table) -> pa.Table:
+        asked, held = (tile.filter(pc.equal(tile["side"], side)) for side in ("query", "row"))
+        return best_matches(asked, held, k, dimension)
+
+    tiles = append(dealt(queries, "query", "row"), dealt(rows, "row", "query"))
+    matches = tiles.groupBy("part", "query_block", "row_block").applyInArrow(search_tile, MATCHES)
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
     return matches.selectExpr("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)

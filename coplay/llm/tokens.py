@@ -5,54 +5,84 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from coplay.llm.words import utf8_texts
-
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 ID_BYTES = 4
-PIECES_PER_BATCH = 1024
-MAX_CACHED_WORDS, MAX_CACHED_WORD_BYTES = 600_000, 48
+TEXT_BYTES_AT_ONCE = 8 << 20
+MAX_CACHE_BYTES = 64 << 20
+
+LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+CLOSING_MARKS = ".,;:!?"
 
 
-class Encoder(dict):
-    """Encodes UTF-8 text as little-endian unsigned 32-bit token ids.
+class Encoder:
+    """Encodes texts as little-endian unsigned 32-bit token ids, the same as the tokenizer gives.
 
     A vocabulary that marks the ends of words has no token for the space between them, so a text's
-    ids are those of its words in turn. Each word is then encoded once and remembered, which is
-    many times quicker than running the tokenizer over every text.
+    ids are those of its words in turn. Each word is then encoded once and remembered, which is many
+    times quicker than running the tokenizer over every text. A new word of plain letters goes
+    straight to the tokenizer's model. A trial text decides whether a tokenizer allows all this.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        self._by_word = marks_word_ends and not self._tokenize(b" \t\n\v\f\r")
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split())) if self._by_word else self._tokenize(text)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._tokenize(word)
-        if len(word) <= MAX_CACHED_WORD_BYTES:
-            if len(self) >= MAX_CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def _tokenize(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        self._model = self._tokenizer.model
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._marks = {mark: self._tokenize(mark) for mark in ("", *CLOSING_MARKS)}
+        self._spelling = {}
+        if word_end := getattr(self._model, "end_of_word_suffix", None):
+            for letter in LATIN_LETTERS:
+                tokens = self._tokenizer.encode(letter, add_special_tokens=False).tokens
+                spelled, *rest = "".join(tokens).split(word_end)
+                if rest == [""]:
+                    self._spelling[ord(letter)] = spelled
+        self._letters = frozenset(map(chr, self._spelling))
+        trial = " \t\n\v\f\r".join(f"A{letter}b{letter}{mark}" for letter in LATIN_LETTERS for mark in self._marks)
+        self._by_word = bool(word_end) and self._encode_words(pa.array([trial])) == [self._tokenize(trial)]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; a null text has none."""
+        texts = texts.cast(pa.string()).fill_null("")
+        return self._encode_words(texts) if self._by_word else list(map(self._tokenize, _decoded(texts)))
+
+    def _encode_words(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        # Probing the few words at hand with the many known ones keeps the hash table small.
+        of_known = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(words.dictionary), -1)
+        places[of_known[of_known >= 0]] = np.flatnonzero(of_known >= 0)
+        new = words.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, pa.array(map(self._encode_word, _decoded(new)), pa.binary())])
+        # The commonest words are the first to be seen, so a full cache just stops growing.
+        if self._words.nbytes + ids.nbytes <= MAX_CACHE_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        per_word = pa.ListArray.from_arrays(split.offsets, ids.take(places).take(words.indices))
+        return pc.binary_join(per_word, b"").to_pylist()
+
+    def _encode_word(self, word: str) -> bytes:
+        letters = word.rstrip(CLOSING_MARKS)
+        mark = self._marks.get(word[len(letters) :])
+        if mark is None or not self._letters.issuperset(letters):
+            return self._tokenize(word)
+        return _as_bytes([token.id for token in self._model.tokenize(letters.translate(self._spelling))]) + mark
+
+    def _tokenize(self, text: str) -> bytes:
+        return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def cut_into_pieces(
@@ -73,20 +103,34 @@ def cut_into_pieces(
     schema = to_arrow_schema(StructType.fromDDL(PIECES))
     end = end_id.to_bytes(ID_BYTES, "little")
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def pieces(part: pa.RecordBatch) -> Iterator[tuple]:
         # A broadcast value lasts as long as its worker, so later tasks find the words encoded.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        encode = shared.value["encoder"].encode
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8_texts(batch), strict=True):
-                ids = encode(text) + end
-                for piece, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
-                    part = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
-                    yield doc_id, piece, start, len(part) // ID_BYTES, part
+        encoded = shared.value["encoder"].encode(part["text"])
+        for doc_id, ids in zip(part["doc_id"].to_pylist(), (ids + end for ids in encoded), strict=True):
+            for piece, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
+                own = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
+                yield doc_id, piece, start, len(own) // ID_BYTES, own
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(pieces(batches), PIECES_PER_BATCH):
-            yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
+        for batch in batches:
+            for part in _in_parts(batch):
+                yield pa.record_batch(list(zip(*pieces(part), strict=True)), schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
+
+
+def _in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows with about :data:`TEXT_BYTES_AT_ONCE` of text."""
+    ends = pc.binary_length(batch["text"]).fill_null(0).to_numpy().cumsum()
+    _, starts, lengths = np.unique(ends // TEXT_BYTES_AT_ONCE, return_index=True, return_counts=True)
+    return map(batch.slice, starts, lengths)
+
+
+def _decoded(texts: pa.Array) -> Iterator[str]:
+    return (text.decode(errors="replace") for text in texts.cast(pa.binary()).to_numpy(zero_copy_only=False))
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
