@@ -18,15 +18,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coplay import DEFAULT_SEED
-from coplay.functions.expressions import named
-from coplay.llm.columns import broadcast_if_small
+from coplay.functions.expressions import constant
 from coplay.llm.partitioning import Router, balanced_partition, train_router
 from coplay.llm.vectors import MATCHES, as_matrix, best_matches
-from coplay.operators.relational import append, keep_first, lookup_join
+from coplay.operators.relational import append, keep_first
 from coplay.sources.storage import materialize, scratch_scope
 
 BLOCK_ROWS = 8192
@@ -49,9 +48,8 @@ class PartitionIndex:
         ``n_probes`` parts, and further ones if those hold too few rows, so it comes back with fewer
         than ``k`` only if the index has no more.
         """
-        sizes = np.zeros(self.router.n_parts, np.int64)
-        for part, count in self.rows.groupBy("part").count().collect():
-            sizes[part] = count
+        filed = _part_sizes(self.rows)
+        sizes = np.array([filed.get(part, 0) for part in range(self.router.n_parts)])
         routed = materialize(_routed(queries, self.router, n_probes, sizes, k + 1), "routed-queries")
         visits = routed.select("vec_id", "vector", F.explode("parts").alias("part"))
         return _nearest_in_parts(visits, self.rows, k, self.router.dimension, self.block_rows)
@@ -128,6 +126,11 @@ def brute_force(queries: DataFrame, rows: DataFrame, k: int, dimension: int, blo
     return _nearest_in_parts(queries, rows, k, dimension, block_rows)
 
 
+def _part_sizes(frame: DataFrame) -> dict[int, int]:
+    """There are fewer parts than rows in the sample that they were learned from."""
+    return dict(frame.groupBy("part").count().collect())
+
+
 def _sample(vectors: DataFrame, size: int, seed: int) -> DataFrame:
     """The rows with the smallest hashes. A first cut keeps tasks from each sending that many."""
     draw = F.xxhash64(F.lit(seed), "vec_id") / 2.0**64 + 0.5
@@ -154,26 +157,26 @@ def _routed(
 
 
 def _nearest_in_parts(queries: DataFrame, rows: DataFrame, k: int, dimension: int, block_rows: int) -> DataFrame:
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("part").agg(*named(**{name: f"int(ceil(count(*) / {block_rows}))"}))
-
-    layout = blocks(queries, "query_blocks").join(blocks(rows, "row_blocks"), "part")
-    layout = broadcast_if_small(materialize(layout, "blocks"))
+    def blocks_of_part(side: DataFrame) -> Column:
+        blocks = {part: math.ceil(count / block_rows) for part, count in _part_sizes(side).items()}
+        listed = [blocks.get(part, 0) for part in range(max(blocks, default=0) + 1)]
+        return F.get(constant(listed, "array<int>"), "part")
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup_join(side, layout, ["part"]).selectExpr(
+        return side.where(n_blocks[other] > 0).select(
             "vec_id",
             "vector",
             "part",
-            f"'{own}' AS side",
-            f"pmod(hash(vec_id), {own}_blocks) AS {own}_block",
-            f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
+            F.lit(own).alias("side"),
+            F.pmod(F.hash("vec_id"), n_blocks[own]).alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), n_blocks[other] - 1)).alias(f"{other}_block"),
         )
 
     def search_tile(tile: pa.Table) -> pa.Table:
         asked, held = (tile.filter(pc.equal(tile["side"], side)) for side in ("query", "row"))
         return best_matches(asked, held, k, dimension)
 
+    n_blocks = {"query": blocks_of_part(queries), "row": blocks_of_part(rows)}
     tiles = append(dealt(queries, "query", "row"), dealt(rows, "row", "query"))
     matches = tiles.groupBy("part", "query_block", "row_block").applyInArrow(search_tile, MATCHES)
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
