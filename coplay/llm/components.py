@@ -19,22 +19,21 @@ MAX_LINKS_AT_ONCE = 1 << 20
 def connected_components(links: DataFrame) -> DataFrame:
     """Give ``(doc_id, root)`` for every vertex but the root, the smallest id, of its component.
 
-    ``links`` has the same two columns, in either direction. In each round a task merges the links
-    of its share of the vertices, and then every link jumps ahead to its root's root. Links are
-    dealt out by their larger end, so the centre of a huge star is never a hot key.
+    ``links`` has the same two columns, in either direction. First each task merges a bounded number
+    of links as they lie, which settles the components that were found together. Then, in each round,
+    every link jumps ahead to its root's root, and a task merges the links of its share of the
+    vertices. Links are dealt out by their larger end, so the centre of a star is never a hot key.
     """
     state = LoopState("components")
-    forest = links.where("doc_id != root").select(
-        F.greatest("doc_id", "root").alias("doc_id"), F.least("doc_id", "root").alias("root")
-    )
-    while True:
-        dealt = forest.repartition("doc_id").sortWithinPartitions("doc_id")
-        forest = state.save(dealt.mapInArrow(_merge_sorted_links, LINKS))
-        if _is_flat(forest):
-            return forest
+    ends = F.greatest("doc_id", "root").alias("doc_id"), F.least("doc_id", "root").alias("root")
+    stored = state.save(links.where("doc_id != root").select(*ends))
+    forest = state.save(stored.coalesce(stored.count() // MAX_LINKS_AT_ONCE + 1).mapInArrow(_merge_links, LINKS))
+    while not _is_flat(forest):
         above = forest.groupBy(F.col("doc_id").alias("root")).agg(F.min("root").alias("above"))
-        jumped = lookup_join(forest, above, ["root"], "left")
-        forest = jumped.select("doc_id", F.coalesce("above", "root").alias("root"))
+        jumped = lookup_join(forest, above, ["root"], "left").selectExpr("doc_id", "nvl(above, root) AS root")
+        dealt = jumped.repartition("doc_id").sortWithinPartitions("doc_id")
+        forest = state.save(dealt.mapInArrow(_merge_links, LINKS))
+    return forest
 
 
 def star_links(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
@@ -52,7 +51,7 @@ def star_links(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": ids[below], "root": ids[roots][below]})
 
 
-def _merge_sorted_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def merged(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         return star_links(*(column.to_numpy() for column in pa.Table.from_batches(parts).columns))
 
@@ -60,7 +59,7 @@ def _merge_sorted_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         held.append(pa.record_batch(batch.columns, names=batch.schema.names))
         if sum(map(len, held)) >= MAX_LINKS_AT_ONCE:
-            # The last vertex may have more links in the next batch.
+            # In sorted links, the last vertex may have more in the next batch.
             stars = merged(held)
             yield stars.slice(0, len(stars) - 1)
             held = [stars.slice(len(stars) - 1)]

@@ -13,7 +13,9 @@ No step lists the pairs of a bucket:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named
@@ -23,6 +25,7 @@ from coplay.llm.shingles import SKETCHES, Likeness
 from coplay.operators.relational import append, keep_first, lookup_join
 from coplay.sources.storage import materialize, materialize_result
 
+DOCUMENTS_PER_FILE = 100_000
 BLOCK_DOCUMENTS = 512
 # A set larger than this takes the room of several documents in a block.
 SHINGLES_PER_DOCUMENT = 1024
@@ -44,13 +47,9 @@ def near_duplicate_components(
 
     def label() -> DataFrame:
         sketches = materialize(texts.mapInArrow(likeness.sketch, SKETCHES), "sketches")
-        originals, copies = _collapse_copies(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"))
-        banded = originals.select("doc_id", F.explode("buckets").alias("key"))
-        candidates = lookup_join(texts, broadcast_if_small(_groups_sharing_keys(banded)), ["doc_id"])
-        sets = candidates.mapInArrow(likeness.full_sets, "doc_id long, group long, shingles array<long>")
-        sets = materialize(sets.withColumn("n_shingles", F.size("shingles")).where("n_shingles > 0"), "sets")
-        roots = connected_components(append(copies, _confirmed_links(sets, likeness, block_documents)))
-        labelled = _with_component(sketches.select("doc_id", "n_shingles"), roots)
+        search = _LinkSearch(likeness, block_documents, n_files=sketches.count() // DOCUMENTS_PER_FILE + 1)
+        links = search.links(texts, sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"))
+        labelled = _with_component(sketches.select("doc_id", "n_shingles"), connected_components(links))
         return labelled.withColumn("kept", F.expr("doc_id <=> component_id"))
 
     return materialize_result(docs.sparkSession, label, "near-duplicates")
@@ -73,112 +72,116 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return unpack_rows(survivors)
 
 
-def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sketch with the smallest id for each distinct set, and links from the others to it."""
-    firsts = sketches.groupBy("fingerprint").agg(*named(root="min(doc_id)", last="max(doc_id)"))
-    repeated = materialize(firsts.where("root < last").drop("last"), "repeated-sets")
-    marked = lookup_join(sketches, broadcast_if_small(repeated), ["fingerprint"], "left")
-    is_copy = F.expr("coalesce(root, doc_id) < doc_id")
-    return marked.where(~is_copy), marked.where(is_copy).select("doc_id", "root")
-
-
-def _groups_sharing_keys(keyed: DataFrame) -> DataFrame:
-    """``(doc_id, group)`` for the documents that share a ``key`` with another."""
-
-    def groups() -> DataFrame:
-        ends = keyed.groupBy("key").agg(*named(root="min(doc_id)", last="max(doc_id)"))
-        shared = materialize(ends.where("root < last").drop("last"), "shared-keys")
-        stars = lookup_join(keyed, broadcast_if_small(shared), ["key"])
-        roots = connected_components(stars.select("doc_id", "root"))
-        return roots.selectExpr("explode(array(doc_id, root)) AS doc_id", "root AS group").distinct()
-
-    return materialize_result(keyed.sparkSession, groups, "groups")
-
-
-def _confirmed_links(sets: DataFrame, likeness: Likeness, block_documents: int) -> DataFrame:
-    crowded = _crowded_groups(sets, block_documents)
-    if crowded.isEmpty():
-        return _compare(sets, F.array(F.lit(0)), likeness)
+@dataclass(frozen=True)
+class _LinkSearch:
+    """The steps from sketches to confirmed links. Their narrow tables are kept in ``n_files`` files."""
 
-    in_crowd = lookup_join(sets, crowded, ["group"], "left_semi")
-    regrouped = materialize_result(sets.sparkSession, lambda: _regroup(in_crowd, likeness), "regrouped")
-    still_crowded = _crowded_groups(regrouped, block_documents)
-    regrouped = lookup_join(regrouped, still_crowded, ["group"], "left").fillna({"n_blocks": 1})
-    ring = F.expr("array_distinct(transform(array(0L, 1L), next -> pmod(hash(doc_id) + next, n_blocks)))")
-    links = append(
-        _compare(lookup_join(sets, crowded, ["group"], "left_anti"), F.array(F.lit(0)), likeness),
-        _compare(regrouped, ring, likeness),
-    )
-    # In a ring of up to three blocks, every two are adjacent.
-    if still_crowded.where("n_blocks > 3").isEmpty():
-        return links
-    roots = connected_components(links)
-    unfinished = _with_component(regrouped.where("n_blocks > 3"), roots)
-    return append(roots, _remaining_links(unfinished, likeness, block_documents))
+    likeness: Likeness
+    block_documents: int
+    n_files: int
 
-
-def _crowded_groups(sets: DataFrame, block_documents: int) -> DataFrame:
-    blocks = sets.groupBy("group").agg(*named(n_blocks=f"ceil(sum({LOAD}) / {block_documents})"))
-    return broadcast_if_small(materialize(blocks.where("n_blocks > 1"), "crowded-groups"))
-
-
-def _regroup(sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Group sets by their rarest shingles, leaving out those that can match nothing.
-
-    With shingles ranked by rarity, two sets of similarity t meet within the first
-    n - ceil(t n) + 1 of each (Chaudhuri et al., 2006). The smaller of the two shares at least
-    2t / (1 + t) of its shingles; a set that cannot is marked ``needs_smaller``.
-    """
-    percent = likeness.percent
-    version = ["doc_id", "n_shingles", "version"]
-    sets = sets.drop("group").withColumn("version", F.hash("shingles"))
-    entries = sets.select(*version, F.explode("shingles").alias("key"))
-    shared = materialize(entries.groupBy("key").count().where("count > 1"), "shared-shingles")
-    ranked = (
-        lookup_join(entries, broadcast_if_small(shared), ["key"])
-        .groupBy(*version)
-        .agg(*named(keys="sort_array(collect_list(struct(count, key))).key", n_shared="count(*)"))
-        .where(f"100 * n_shared >= {percent}L * n_shingles")
-    )
-    rarest = ranked.selectExpr(
-        *version,
-        f"slice(keys, 1, n_shared - ({percent}L * n_shingles + 99) DIV 100 + 1) AS keys",
-        f"{100 + percent} * n_shared < {2 * percent}L * n_shingles AS needs_smaller",
-    )
-    rarest = materialize(rarest, "rarest-shingles")
-    groups = _groups_sharing_keys(rarest.select("doc_id", F.explode("keys").alias("key")))
-    members = materialize(rarest.drop("keys").join(groups, "doc_id").distinct(), "members")
-    return lookup_join(sets, broadcast_if_small(members), version).drop("version")
-
-
-def _remaining_links(sets: DataFrame, likeness: Likeness, block_documents: int) -> DataFrame:
-    """Compare all blocks that could still hold a new link between them.
-
-    A group's blocks are laid out by party: its largest component, the sets that need a smaller
-    partner, and the open rest. Within each of the first two there is nothing left to find.
-    """
-    sizes = sets.groupBy("group", "component_id").count()
-    largest = sizes.groupBy("group").agg(*named(largest="max(struct(count, component_id)).component_id"))
-    party = F.expr("CASE WHEN component_id = largest THEN 0 WHEN needs_smaller THEN 1 ELSE 2 END")
-    largest = broadcast_if_small(materialize(largest, "largest-components"))
-    sets = lookup_join(sets, largest, ["group"]).withColumn("party", party)
-
-    counts = [f"ceil(sum(if(party = {party}, {LOAD}, 0)) / {block_documents})" for party in range(3)]
-    starts = ", ".join(" + ".join(["0L", *counts[:party]]) for party in range(4))
-    layout = materialize(sets.groupBy("group").agg(*named(starts=f"array({starts})")), "block-layout")
-    block = F.expr("starts[party] + pmod(hash(doc_id), starts[party + 1] - starts[party])")
-    tiles = """transform(
-        filter(
-            sequence(0L, starts[3] - 1),
-            other -> party = 2 OR other < starts[party] OR other >= starts[party + 1]),
-        other -> least(block, other) * starts[3] + greatest(block, other))"""
-    placed = lookup_join(sets, broadcast_if_small(layout), ["group"]).withColumn("block", block)
-    return _compare(placed, F.expr(tiles), likeness)
-
-
-def _compare(sets: DataFrame, tiles: Column, likeness: Likeness) -> DataFrame:
-    dealt = sets.select("group", F.explode(tiles).alias("tile"), "doc_id", "shingles")
-    return dealt.groupBy("group", "tile").applyInArrow(lambda tile: likeness.confirm(tile), LINKS)
+    def links(self, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+        """Enough links to connect every two documents that are alike."""
+        marked = lookup_join(sketches, self._shared(sketches, "fingerprint"), ["fingerprint"], "left")
+        is_copy = F.expr("coalesce(root, doc_id) < doc_id")
+        candidates = lookup_join(texts, self._groups(marked.where(~is_copy), "buckets"), ["doc_id"])
+        sets = candidates.mapInArrow(self.likeness.full_sets, "doc_id long, group long, shingles array<long>")
+        sets = materialize(sets.withColumn("n_shingles", F.size("shingles")).where("n_shingles > 0"), "sets")
+        return append(marked.where(is_copy).select("doc_id", "root"), self._confirmed(sets))
+
+    def _confirmed(self, sets: DataFrame) -> DataFrame:
+        crowded = self._crowded(sets)
+        if crowded.isEmpty():
+            return self._compare(sets, "array(0)")
+        regrouped = self._regrouped(lookup_join(sets, crowded, ["group"], "left_semi"))
+        still_crowded = self._crowded(regrouped)
+        regrouped = lookup_join(regrouped, still_crowded, ["group"], "left")
+        grouped = append(lookup_join(sets, crowded, ["group"], "left_anti"), regrouped)
+        ring = "array_distinct(transform(array(0L, 1L), next -> pmod(hash(doc_id) + next, n_blocks)))"
+        links = self._compare(grouped.fillna({"n_blocks": 1}), ring)
+        # In a ring of up to three blocks, every two are adjacent.
+        if still_crowded.where("n_blocks > 3").isEmpty():
+            return links
+        roots = connected_components(links)
+        return append(roots, self._remaining(_with_component(regrouped.where("n_blocks > 3"), roots)))
+
+    def _regrouped(self, sets: DataFrame) -> DataFrame:
+        """Group sets by their rarest shingles, leaving out those that can match nothing.
+
+        With shingles ranked by rarity, two sets of similarity t meet within the first
+        n - ceil(t n) + 1 of each (Chaudhuri et al., 2006). The smaller of the two shares at least
+        2t / (1 + t) of its shingles; a set that cannot is marked ``needs_smaller``.
+        """
+        percent = self.likeness.percent
+        version = ["doc_id", "n_shingles", "version"]
+        sets = sets.drop("group").withColumn("version", F.hash("shingles"))
+        entries = sets.select(*version, F.explode("shingles").alias("key"))
+        shared = self._lookup(entries.groupBy("key").count().where("count > 1"), "shared-shingles")
+        rarest = (
+            lookup_join(entries, shared, ["key"])
+            .groupBy(*version)
+            .agg(*named(keys="array_distinct(sort_array(collect_list(struct(count, key))).key)"))
+            .where(f"100L * size(keys) >= {percent}L * n_shingles")
+            .selectExpr(
+                *version,
+                f"slice(keys, 1, size(keys) - ({percent}L * n_shingles + 99) DIV 100 + 1) AS rarest",
+                f"{100 + percent}L * size(keys) < {2 * percent}L * n_shingles AS needs_smaller",
+            )
+        )
+        rarest = materialize(rarest.repartition(self.n_files), "rarest-shingles")
+        marked = lookup_join(sets, broadcast_if_small(rarest.drop("rarest")), version).drop("version")
+        return materialize(lookup_join(marked, self._groups(rarest, "rarest"), ["doc_id"]), "regrouped")
+
+    def _remaining(self, sets: DataFrame) -> DataFrame:
+        """Compare all blocks that could still hold a new link between them.
+
+        A group's blocks are laid out by party: its largest component, the sets that need a smaller
+        partner, and the open rest. Within each of the first two there is nothing left to find.
+        """
+        sizes = sets.groupBy("group", "component_id").count()
+        largest = sizes.groupBy("group").agg(*named(largest="max(struct(count, component_id)).component_id"))
+        party = F.expr("CASE WHEN component_id = largest THEN 0 WHEN needs_smaller THEN 1 ELSE 2 END")
+        sets = lookup_join(sets, self._lookup(largest, "largest-components"), ["group"]).withColumn("party", party)
+
+        counts = [f"ceil(sum(if(party = {party}, {LOAD}, 0)) / {self.block_documents})" for party in range(3)]
+        starts = ", ".join(" + ".join(["0L", *counts[:party]]) for party in range(4))
+        layout = self._lookup(sets.groupBy("group").agg(*named(starts=f"array({starts})")), "block-layout")
+        block = F.expr("starts[party] + pmod(hash(doc_id), starts[party + 1] - starts[party])")
+        tiles = """transform(
+            filter(
+                sequence(0L, starts[3] - 1),
+                other -> party = 2 OR other < starts[party] OR other >= starts[party + 1]),
+            other -> least(block, other) * starts[3] + greatest(block, other))"""
+        return self._compare(lookup_join(sets, layout, ["group"]).withColumn("block", block), tiles)
+
+    def _compare(self, sets: DataFrame, tiles: str) -> DataFrame:
+        confirm = self.likeness.confirm
+        dealt = sets.selectExpr("group", f"explode({tiles}) AS tile", "doc_id", "shingles")
+        return dealt.groupBy("group", "tile").applyInArrow(lambda tile: confirm(tile), LINKS)
+
+    def _crowded(self, sets: DataFrame) -> DataFrame:
+        blocks = sets.groupBy("group").agg(*named(n_blocks=f"ceil(sum({LOAD}) / {self.block_documents})"))
+        return self._lookup(blocks.where("n_blocks > 1"), "crowded-groups")
+
+    def _groups(self, frame: DataFrame, keys: str) -> DataFrame:
+        """``(doc_id, group)`` for the documents that share one of their ``keys`` with another."""
+
+        def groups() -> DataFrame:
+            keyed = frame.select("doc_id", F.explode(keys).alias("key"))
+            roots = connected_components(lookup_join(keyed, self._shared(keyed, "key"), ["key"]))
+            members = roots.selectExpr("explode(array(doc_id, root)) AS doc_id", "root AS group")
+            return members.distinct().repartition(self.n_files)
+
+        return broadcast_if_small(materialize_result(frame.sparkSession, groups, "groups"))
+
+    def _shared(self, frame: DataFrame, key: str) -> DataFrame:
+        """The values of ``key`` that several documents have, with the smallest id as ``root``."""
+        ends = frame.groupBy(key).agg(*named(root="min(doc_id)", last="max(doc_id)"))
+        return self._lookup(ends.where("root < last").drop("last"), "shared-keys")
+
+    def _lookup(self, frame: DataFrame, label: str) -> DataFrame:
+        """Few rows pass these steps' filters, so a file for each task would be nearly empty."""
+        return broadcast_if_small(materialize(frame.repartition(self.n_files), label))
 
 
 def _with_component(frame: DataFrame, roots: DataFrame) -> DataFrame:

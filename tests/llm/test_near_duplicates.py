@@ -83,7 +83,8 @@ def test_signatures_agree_as_often_as_sets_are_similar():
     assert agreed.reshape(400, -1, 4).all(axis=2).mean() == pytest.approx(0.75**4, abs=0.015)
 
 
-def test_a_shuffled_path_over_many_tasks_is_one_component(spark):
+def test_a_shuffled_path_over_many_tasks_is_one_component(spark, monkeypatch):
+    monkeypatch.setattr(components, "MAX_LINKS_AT_ONCE", 10)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     ids = random.Random(3).sample(range(100), 100)
@@ -94,5 +95,5 @@ def test_a_shuffled_path_over_many_tasks_is_one_component(spark):
 def test_a_vertex_whose_links_span_two_merges_still_gets_one_root(monkeypatch):
     monkeypatch.setattr(components, "MAX_LINKS_AT_ONCE", 2)
     batches = [pa.record_batch({"doc_id": ids, "root": roots}) for ids, roots in [([5, 9], [4, 3]), ([9], [1])]]
-    merged = pa.Table.from_batches(components._merge_sorted_links(iter(batches)))
+    merged = pa.Table.from_batches(components._merge_links(iter(batches)))
     assert rows(merged) == [(3, 1), (5, 4), (9, 1)]
