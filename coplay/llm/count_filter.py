@@ -15,46 +15,51 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 
 from coplay.llm.words import scrambled
 
+# Every way to pick two bits of a word, indexed by twelve bits of a hash.
+_BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
+_BIT_PAIRS = (_BITS[:, None] | _BITS).ravel()
+
 
 @dataclass(frozen=True)
 class CountFilter:
-    """How shards are written and read. Levels are ``growth`` apart; 12 bits give 0.3% false positives."""
+    """How shards are written and read. Levels are ``growth`` apart; 13 bits give 0.4% false positives.
+
+    An entry sets four bits in each of two 64-bit words, so a probe costs two memory accesses
+    instead of eight (Putze et al., 2007).
+    """
 
     growth: float = 1.25
-    bits_per_entry: int = 12
+    bits_per_entry: int = 13
 
-    def build(self, keys: np.ndarray, counts: np.ndarray) -> bytes:
-        """A shard that holds the given distinct 64-bit keys."""
+    def build(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The words of a shard that holds the given distinct 64-bit keys."""
         levels = self.levels(counts)
-        bits = np.zeros(8 * (int(levels.sum()) * self.bits_per_entry // 8 + 8), bool)
+        words = np.zeros(int(levels.sum()) * self.bits_per_entry // 64 + 1, np.uint64)
         for level in range(1, levels.max(initial=0) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            probe, stride = _probe_sequence(keys, level)
-            for _ in range(self._n_probes):
-                bits[_scaled(probe, len(bits))] = True
-                probe += stride
-        return np.packbits(bits, bitorder="little").tobytes()
-
-    def read(self, shard: bytes, keys: np.ndarray) -> np.ndarray:
-        """The level of each key in a shard, or 0 for one that it does not hold."""
-        octets = np.frombuffer(shard, np.uint8)
+            for half in range(2):
+                place, mask = _probe(keys, level, half, len(words))
+                np.bitwise_or.at(words, place, mask)
+        return words
+
+    def read(self, words: np.ndarray, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The level of each key, or 0 if it is absent, given where its shard lies among the words."""
         levels = np.zeros(len(keys), np.int64)
-        present = np.arange(len(keys) if shard else 0)
-        for level in count(1):
-            probe, stride = _probe_sequence(keys[present], level)
-            for _ in range(self._n_probes):
-                place = _scaled(probe, 8 * len(octets))
-                hits = np.flatnonzero((octets[place >> 3] >> (place & 7).astype(np.uint8)) & 1)
-                present, probe, stride = present[hits], (probe + stride)[hits], stride[hits]
-            if not len(present) or level == len(self._floors):
-                return levels
+        present = np.flatnonzero(sizes)
+        for level in range(1, len(self._floors)):
+            for half in range(2):
+                place, mask = _probe(keys[present], level, half, sizes[present])
+                present = present[words[starts[present] + place] & mask == mask]
+            if not len(present):
+                break
             levels[present] = level
+        return levels
 
     def levels(self, counts: np.ndarray) -> np.ndarray:
         """Quantise counts. The smallest each have a level of their own."""
@@ -71,25 +76,22 @@ class CountFilter:
             floors.append(max(floors[-1] + 1, math.ceil(floors[-1] * self.growth)))
         return np.array(floors)
 
-    @property
-    def _n_probes(self) -> int:
-        return max(1, round(self.bits_per_entry * math.log(2)))
-
 
 def shard_slices(sorted_keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
     """Each shard that some of the keys belong to, and where those keys are."""
-    shards = _scaled(sorted_keys, n_shards)
+    shards = shard_of(sorted_keys, n_shards)
     starts = np.flatnonzero(np.diff(shards, prepend=-1))
     for start, end in pairwise([*starts.tolist(), len(shards)]):
         yield int(shards[start]), slice(start, end)
 
 
-def _probe_sequence(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """A first probe and a stride stand in for independent hashes (Kirsch and Mitzenmacher, 2006)."""
-    first = scrambled(keys + np.uint64(level))
-    return first, first << np.uint64(32)
+def shard_of(hashes: np.ndarray, size: int | np.ndarray) -> np.ndarray:
+    """Map hashes to ``range(size)`` in order, by their upper 32 bits."""
+    return (((hashes >> np.uint64(32)) * np.asarray(size).astype(np.uint64)) >> np.uint64(32)).view(np.int64)
 
 
-def _scaled(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Map hashes to ``range(size)`` in order, by their upper 32 bits."""
-    return (((hashes >> np.uint64(32)) * np.uint64(size)) >> np.uint64(32)).view(np.int64)
+def _probe(keys: np.ndarray, level: int, half: int, n_words: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word, and the bits in it, that stand for one half of each key's entry at a level."""
+    hashes = scrambled(keys + np.uint64(2 * level + half))
+    picks = hashes.view(np.int64)
+    return shard_of(hashes, n_words), _BIT_PAIRS[picks & 4095] | _BIT_PAIRS[(picks >> 12) & 4095]

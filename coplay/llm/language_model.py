@@ -12,8 +12,9 @@ stays in its shards and each chunk's distinct n-grams go to them, with the same
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coplay.llm.count_filter import CountFilter, shard_slices
+from coplay.llm.count_filter import CountFilter, shard_of, shard_slices
 from coplay.llm.ngrams import Chunk, Smoothing, chunks_of
 from coplay.operators.relational import append
 from coplay.sources.storage import materialize
@@ -37,7 +38,9 @@ SHARDS = "shard long, bits binary, words binary, word_counts binary, n_words lon
 REQUESTS = "shard long, chunk long, order long, keys binary"
 ANSWERS = "shard long, chunk long, order long, found binary"
 SCORES = "n_tokens long, n_known long, base_score double, score double"
-EMPTY_SHARD = {"bits": b"", "words": b"", "word_counts": b""}
+
+# Some shards end to end, as plain arrays that any worker can unpickle; see :func:`_assembled`.
+Shards = Mapping[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -49,23 +52,24 @@ class Scorer:
     count_filter: CountFilter
     smoothing: Smoothing
 
-    def look_up(self, shard: Mapping[str, bytes], order: int, keys: np.ndarray) -> np.ndarray:
+    def look_up(self, shards: Shards, order: int, keys: np.ndarray) -> np.ndarray:
         """A row of the keys' levels in the filter and, for single words, a row of their exact counts."""
-        levels = self.count_filter.read(shard["bits"], keys)
+        own = np.clip(shard_of(keys, self.n_shards) - shards["first"], -1, len(shards["sizes"]) - 1)
+        levels = self.count_filter.read(shards["bits"], keys, shards["starts"][own], shards["sizes"][own])
         if order > 1:
             return levels[None]
-        words, counts = np.frombuffer(shard["words"], np.uint64), np.frombuffer(shard["word_counts"], np.int64)
+        words, counts = shards["words"], shards["word_counts"].view(np.int64)
         if not len(words):
             return np.stack([levels, np.zeros_like(levels)])
         places = np.minimum(np.searchsorted(words, keys), len(words) - 1)
         return np.stack([levels, np.where(words[places] == keys, counts[places], 0)])
 
-    def score(self, chunk: Chunk, answer) -> pa.RecordBatch:
-        """Score a chunk, where ``answer(shard, order, keys)`` gives what :meth:`look_up` finds."""
+    def score(self, chunk: Chunk, look_up: Callable[[int, np.ndarray], np.ndarray]) -> pa.RecordBatch:
+        """Score a chunk, where ``look_up(order, keys)`` answers for its sorted distinct n-grams."""
         approximate = []
         for order in range(1, self.order + 1):
             keys, of_token = np.unique(chunk.ngrams(order), return_inverse=True)
-            found = np.hstack([answer(shard, order, keys[part]) for shard, part in shard_slices(keys, self.n_shards)])
+            found = look_up(order, keys)
             if order == 1:
                 exact = found[1][of_token]
             approximate.append(self.count_filter.counts(found[0])[of_token])
@@ -127,7 +131,7 @@ def score_documents(
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     route = _score_by_broadcast if model.n_bytes <= max_broadcast_bytes else _score_by_shuffle
-    return route(texts, model.shards.select("shard", *EMPTY_SHARD), model.scorer)
+    return route(texts, model.shards.select("shard", "bits", "words", "word_counts"), model.scorer)
 
 
 def _partial_counts(chunk: Chunk, max_order: int, n_shards: int) -> Iterator[dict]:
@@ -142,7 +146,7 @@ def _build_shard(partials: Iterable[dict], count_filter: CountFilter) -> dict:
     by_order = {order: _added_up(rows) for order, rows in groupby(partials, itemgetter("order"))}
     words, word_counts = by_order.get(1) or _added_up([])
     bits = count_filter.build(*map(np.concatenate, zip(*by_order.values(), strict=True)))
-    stored = {"bits": bits, "words": words.tobytes(), "word_counts": word_counts.tobytes()}
+    stored = {"bits": bits.tobytes(), "words": words.tobytes(), "word_counts": word_counts.tobytes()}
     n_bytes = sum(map(len, stored.values()))
     return {**stored, "n_words": len(words), "n_tokens": int(word_counts.sum()), "n_bytes": n_bytes}
 
@@ -164,14 +168,24 @@ def _added_up(partials: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
     return merged(parts)
 
 
-def _score_by_broadcast(texts: DataFrame, shards: DataFrame, scorer: Scorer) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast({row.shard: row.asDict() for row in shards.toLocalIterator()})
+def _assembled(rows: Iterable[Mapping]) -> Shards:
+    """Lay shards, given in order, end to end. Missing ones are empty, as is one added after the last."""
+    joined, sizes = {name: bytearray() for name in ("bits", "words", "word_counts")}, {}
+    for row in rows:
+        sizes[row["shard"]] = len(row["bits"]) // 8
+        for name, buffer in joined.items():
+            buffer += row[name]
+    first = min(sizes, default=0)
+    sizes = np.array([sizes.get(shard, 0) for shard in range(first, max(sizes, default=0) + 2)])
+    arrays = {name: np.frombuffer(buffer, np.uint64) for name, buffer in joined.items()}
+    return {**arrays, "first": np.int64(first), "sizes": sizes, "starts": sizes.cumsum() - sizes}
 
-    def answer(shard: int, order: int, keys: np.ndarray) -> np.ndarray:
-        return scorer.look_up(shared.value.get(shard, EMPTY_SHARD), order, keys)
+
+def _score_by_broadcast(texts: DataFrame, shards: DataFrame, scorer: Scorer) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(_assembled(shards.orderBy("shard").toLocalIterator()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (scorer.score(chunk, answer) for chunk in chunks_of(batches))
+        return (scorer.score(chunk, partial(scorer.look_up, shared.value)) for chunk in chunks_of(batches))
 
     return texts.mapInArrow(score, f"doc_id long, {SCORES}")
 
@@ -189,18 +203,20 @@ def _score_by_shuffle(texts: DataFrame, shards: DataFrame, scorer: Scorer) -> Da
 
     def answer(rows: Iterator[dict]) -> Iterator[dict]:
         for number, requests in groupby(rows, itemgetter("shard")):
-            shard = EMPTY_SHARD
+            shard = _assembled([])
             for row in requests:
                 if row["order"] is None:
-                    shard = row
+                    shard = _assembled([row])
                 else:
                     found = scorer.look_up(shard, row["order"], np.frombuffer(row["keys"], np.uint64))
-                    yield {"shard": number, "chunk": row["chunk"], "order": row["order"], "found": found.tobytes()}
+                    yield {"shard": number, "chunk": row["chunk"], "order": row["order"], "found": found.T.tobytes()}
 
     def score_chunk(first: dict, *answers: dict) -> pa.RecordBatch:
-        found = {(row["shard"], row["order"]): np.frombuffer(row["found"], np.int64) for row in answers}
-        chunk = Chunk.unpack(first["packed"])
-        return scorer.score(chunk, lambda shard, order, keys: found[shard, order].reshape(-1, len(keys)))
+        def look_up(order: int, keys: np.ndarray) -> np.ndarray:
+            own = sorted((row for row in answers if row["order"] == order), key=itemgetter("shard"))
+            return np.frombuffer(b"".join(row["found"] for row in own), np.int64).reshape(len(keys), -1).T
+
+        return scorer.score(Chunk.unpack(first["packed"]), look_up)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (score_chunk(*rows) for _, rows in groupby(_rows(batches), itemgetter("chunk")))

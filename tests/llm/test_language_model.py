@@ -34,9 +34,10 @@ def test_the_filter_never_undercounts_and_rarely_errs():
     keys, absent = draw.integers(1 << 64, size=(2, 50_000), dtype=np.uint64)
     counts = draw.zipf(1.8, len(keys))
     shard, levels = count_filter.build(keys, counts), count_filter.levels(counts)
-    found = count_filter.read(shard, keys)
+    place = np.zeros(len(keys), int), np.full(len(keys), len(shard))
+    found = count_filter.read(shard, keys, *place)
     assert (found >= levels).all() and (found > levels).mean() < 0.005
-    assert (count_filter.read(shard, absent) > 0).mean() < 0.005
+    assert (count_filter.read(shard, absent, *place) > 0).mean() < 0.005
     assert np.abs(count_filter.counts(levels) / counts - 1).max() <= 0.125
 
 
