@@ -39,7 +39,12 @@ def named(**expressions: str | Column) -> list[Column]:
     ]
 
 
+def text_literal(text: str) -> str:
+    """SQL text for a string, whatever it holds."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def one_of(name: str, texts: Iterable[str]) -> Column:
     """Whether a column is one of many texts; far quicker to build than ``isin`` for long lists."""
-    escaped = [text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") for text in texts]
-    return F.expr(f"{name} IN ('" + "', '".join(escaped) + "')") if escaped else F.lit(False)
+    listed = ", ".join(map(text_literal, texts))
+    return F.expr(f"{name} IN ({listed})") if listed else F.lit(False)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coplay.functions.expressions import quoted
 from coplay.sources.storage import SETTINGS_FILE, Folder, Versions, materialize
 
 DIALECT = {
@@ -32,12 +33,13 @@ def write_csv(
 ) -> Folder:
     """Write the next version of the report ``name``, which replaces the last once it is complete.
 
-    With ``order``, the part files are sorted and follow each other in that order. With
-    ``split_by``, each value of that column gets a subfolder ``for_<column>=<value>`` whose
-    files still hold every column. ``settings``, such as a seed, are recorded beside the files.
+    With ``order``, the part files are sorted and follow each other in that order. The other columns
+    break ties, so a key that many rows share is still spread over several files. With ``split_by``,
+    each value of that column gets a subfolder ``for_<column>=<value>`` whose files still hold every
+    column. ``settings``, such as a seed, are recorded beside the files.
     """
     if order:
-        frame = frame.orderBy(*[F.asc_nulls_last(key) for key in order])
+        frame = frame.orderBy(*[F.asc_nulls_last(quoted(key)) for key in dict.fromkeys([*order, *frame.columns])])
     if split_by:
         writer = frame.withColumn(f"for_{split_by}", F.col(split_by)).write
         writer = writer.partitionBy(f"for_{split_by}")

@@ -1,144 +1,198 @@
-"""Folders of CSV files that differ in delimiter and column order."""
+"""Folders of CSV files that differ in delimiter and column order.
+
+One grammar holds at every size. A file's first line is its header. A quote opens a cell only at the
+cell's start, and is plain text anywhere else in an unwrapped cell. A wrapped cell doubles its own
+quotes and may hold delimiters and line breaks. A record whose quote is not closed, or is followed by
+more text, is handed back line by line as malformed, so no line is ever lost.
+
+A file of ordinary size is read once, by one task, header and all. A larger one is read in blocks by
+many tasks, which then work out together where its records begin.
+"""
 
 from __future__ import annotations
 
-import csv
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
-from itertools import islice
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from coplay.functions.expressions import named, one_of, quoted
-from coplay.operators.ordering import running_totals
-from coplay.operators.relational import append
-from coplay.sources.exports import DELIMITERS
-from coplay.sources.storage import Folder
+from coplay.functions.expressions import named
+from coplay.operators.relational import append, lookup_join
+from coplay.sources.exports import DELIMITERS, cell_value, likely_delimiter, with_cells
+from coplay.sources.storage import Folder, materialize
 
 FILES_PER_BATCH = 20_000
+MAX_TASK_BYTES = 16 * 1024**2
+# A quote that stays open for more text than this was never meant to open a cell.
+MAX_RECORD_CHARS = 4 * 1024**2
 
-# Values may hold line breaks, so Spark's CSV reader gives a whole file to one task.
-# A file larger than this is read in blocks instead.
-MAX_TASK_BYTES = 128 * 1024**2
+_COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)\z"
+_OPEN_CELL = '"[^"]*+(?:""[^"]*+)*+'
 
-_PATH = "_metadata.file_path"
 
+class DelimitedFiles:
+    """All files under a folder, or one file."""
 
-@dataclass(frozen=True)
-class Layout:
-    """What a file's first line reveals, and whether the file is too large for one task."""
+    def __init__(self, location: Folder, max_task_bytes: int = MAX_TASK_BYTES) -> None:
+        self._location = location
+        self._in_blocks = (F.col("_metadata.file_size") > max_task_bytes) | F.col("_metadata.file_name").rlike(
+            _COMPRESSED
+        )
 
-    delimiter: str
-    columns: tuple[str, ...]
-    oversized: bool = False
+    @cached_property
+    def listing(self) -> DataFrame:
+        """Each file's URI as ``file_path``, its plain ``path``, and whether it is read ``in_blocks``."""
+        files = self._reader().format("binaryFile").load(self._location.path)
+        return files.select("_metadata.file_path", "path", self._in_blocks.alias("in_blocks"))
+
+    @staticmethod
+    def in_batches(files: DataFrame, size: int = FILES_PER_BATCH) -> Iterator[Sequence[Row]]:
+        """Work through some rows of the :attr:`listing`, a bounded number at a time."""
+        return batched(files.hint("rebalance").toLocalIterator(), size)
+
+    def records(self, batch: Sequence[Row] | None = None) -> DataFrame:
+        """The records of a batch of files, or of all, with ``file_path``, ``header`` and ``is_header``.
+
+        ``header`` holds the names, lower-cased and with underscores for spaces and dots. ``text`` is
+        the record as delivered and :func:`cell_under` reads its ``cells``, unless it has a ``flaw``.
+        """
+        if batch is None:
+            whole = [self._location.path]
+            large = [] if self.listing.where("in_blocks").isEmpty() else whole
+        else:
+            whole, large = ([_literal(file.path) for file in batch if file.in_blocks == kind] for kind in (0, 1))
+        parts = []
+        if whole:
+            parts.append(_records_of_texts(self._reader().text(whole, wholetext=True).where(~self._in_blocks)))
+        if large:
+            parts.append(_records_of_lines(self._reader().text(large, lineSep="\n").where(self._in_blocks)))
+        return _split(append(*parts))
 
-    @classmethod
-    def of(cls, header: str, oversized: bool = False) -> Layout:
-        """Names are lower-cased, with underscores for spaces and dots."""
-        delimiter = max(DELIMITERS, key=header.count)
-        cells = next(csv.reader(header.splitlines()[:1], delimiter=delimiter), [])
-        names = (cell.strip().lower().replace(" ", "_").replace(".", "_") for cell in cells)
-        return cls(delimiter, tuple(names), oversized)
+    def _reader(self):
+        return self._location.spark.read.option("recursiveFileLookup", True)
 
-    @property
-    def schema(self) -> str:
-        """Text columns by position, which also serves headers that repeat a name."""
-        return ", ".join(f"_c{position} string" for position in range(len(self.columns)))
 
+def cell_under(name: str) -> Column:
+    """A record's value under a heading, the leftmost if it is repeated; null if empty or absent."""
+    place = F.array_position("header", name).cast("int")
+    return F.get("cells", place - 1)
 
-class DelimitedFiles:
-    """All files under a folder. The folder is listed once per layout, and rows are never collected."""
-
-    def __init__(self, folder: Folder, max_task_bytes: int = MAX_TASK_BYTES) -> None:
-        self._folder = folder
-        self._max_task_bytes = max_task_bytes
-        self._scans: dict[Layout, DataFrame] = {}
-
-    def paths(self) -> DataFrame:
-        """The URI of each file, as ``file_path``."""
-        listing = self._reader().format("binaryFile").load(self._folder.path)
-        return listing.select(F.col(_PATH).alias("file_path"))
-
-    def in_batches(
-        self, paths: DataFrame, size: int = FILES_PER_BATCH
-    ) -> Iterator[dict[Layout, list[str]]]:
-        """Work through some of :meth:`paths` a bounded number at a time, grouped by layout."""
-        pending = (row.file_path for row in paths.hint("rebalance").toLocalIterator())
-        while batch := list(islice(pending, size)):
-            layouts = defaultdict(list)
-            for path, length, header in self._headers(batch).collect():
-                layouts[Layout.of(header, length > self._max_task_bytes)].append(path)
-            yield layouts
-
-    def read(self, layout: Layout, paths: Sequence[str]) -> DataFrame:
-        """The records of files with one layout, as text columns beside their ``file_path``."""
-        options = {"sep": layout.delimiter, "escape": '"'}
-        if layout.oversized:
-            cells = F.from_csv("record", layout.schema, options).alias("cells")
-            rows = _records(self._lines(paths)).select("file_path", cells).select("file_path", "cells.*")
-        else:
-            if layout not in self._scans:
-                reader = self._reader().options(**options, header=True, multiLine=True)
-                self._scans[layout] = reader.schema(layout.schema).csv(self._folder.path)
-            rows = self._scans[layout].where(one_of(_PATH, paths)).withColumn("file_path", F.col(_PATH))
-        names = dict.fromkeys(name for name in layout.columns if name)
-        return rows.selectExpr(
-            "file_path", *[f"_c{layout.columns.index(name)} AS {quoted(name)}" for name in names]
-        )
 
-    def raw_lines(self, paths: Sequence[str]) -> DataFrame:
-        """The files' lines, unparsed."""
-        return self._lines(paths).select("file_path", "line")
+def _literal(path: str) -> str:
+    """Spark reads a path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
-    @cached_property
-    def _text(self) -> DataFrame:
-        return self._reader().text(self._folder.path, lineSep="\n")
 
-    def _reader(self):
-        return self._folder.spark.read.option("recursiveFileLookup", True)
-
-    def _lines(self, paths: Sequence[str]) -> DataFrame:
-        """Lines in file order: by ``block``, and by ``place`` within it."""
-        return self._text.where(one_of(_PATH, paths)).selectExpr(
-            f"{_PATH} AS file_path",
-            "_metadata.file_size AS file_size",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS place",
-            "value AS line",
-        )
+def _by_delimiter(expression: Callable[[str], Column]) -> Column:
+    return F.coalesce(*[F.when(F.col("delimiter") == mark, expression(mark)) for mark in DELIMITERS])
+
 
-    def _headers(self, paths: Sequence[str]) -> DataFrame:
-        opening = self._lines(paths).where("block = 0")
-        return opening.groupBy("file_path", "file_size").agg(F.min_by("line", "place"))
+def _with_header(files: DataFrame) -> DataFrame:
+    """Turn ``first_line`` into the ``delimiter`` and the ``header``, which is empty if malformed."""
+    trimmed = files.withColumn("first_line", F.regexp_replace("first_line", r"\A\uFEFF|\r\z", ""))
+    split = with_cells(trimmed.withColumn("delimiter", likely_delimiter("first_line")), "first_line", "header")
+    names = f"transform(header, cell -> translate(lower(trim({cell_value('cell')})), ' .', '__'))"
+    return split.withColumn("header", F.expr(f"coalesce({names}, array())")).drop("first_line")
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Put lines back together into the CSV records below the header, in parallel within a file.
+def _records_of_texts(files: DataFrame) -> DataFrame:
+    def records(mark: str) -> Column:
+        cell = rf'(?:{_OPEN_CELL}"?+)?+[^{mark}\n]*+'
+        return F.regexp_extract_all("value", F.lit(rf"(\A[^\n]*+|{cell}(?:{mark}{cell})*+)(?:\n|\z)"))
 
-    A line begins a record exactly if an even number of quotes comes before it in its file.
+    headed = files.select("_metadata.file_path", "value", F.substring_index("value", "\n", 1).alias("first_line"))
+    split = _with_header(headed).select(
+        "file_path", "delimiter", "header", F.posexplode(_by_delimiter(records)).alias("record", "text")
+    )
+    return split.withColumn("too_long", F.length("text") > MAX_RECORD_CHARS)
+
+
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    """Number each line's record within its block, and then shift by what the earlier blocks hold.
+
+    A block is traced twice, as if it began outside a wrapped cell and as if it began inside one.
+    The blocks' last lines then tell which of the two holds for each.
     """
-    order = ["block", "place"]
-    counted = lines.withColumn("quotes", F.expr("""regexp_count(line, '"')"""))
-    placed = (
-        running_totals(counted, ["file_path"], order, {"quotes": "quotes", "lines": "1"})
-        .where("lines_before > 0")
-        .selectExpr(
-            "file_path", *order, "line", "1 - quotes_before % 2 AS opens", "quotes % 2 AS unbalanced"
-        )
+
+    def ends_open(text: Column) -> Column:
+        closed_cells = '(?:(?:{cell}"|(?!"))[^{mark}]*+{mark})*+'.format
+        return _by_delimiter(lambda mark: text.rlike(rf"\A{closed_cells(cell=_OPEN_CELL, mark=mark)}{_OPEN_CELL}\z"))
+
+    placed = lines.selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place", "value"
     )
-    whole = "opens = 1 AND unbalanced = 0"
-    pieces = "transform(array_sort(collect_list(struct(block, place, line))), piece -> piece.line)"
-    joined = (
-        running_totals(placed.where(f"NOT ({whole})"), ["file_path"], order, {"opens": "opens"})
-        .groupBy("file_path", F.expr("opens_before + opens"))
-        .agg(*named(line=f"array_join({pieces}, '\\n')"))
+    firsts = placed.where("block = 0").groupBy("file_path").agg(*named(first_line="min_by(value, place)"))
+    headed = lookup_join(placed, _with_header(firsts), ["file_path"], salt_by=["block"])
+    within = "OVER (PARTITION BY file_path, block ORDER BY place)"
+    below_header = F.expr(f"block > 0 OR row_number() {within} > 1")
+    steps = headed.withColumns(
+        {
+            "if_closed": below_header & ends_open(F.col("value")),
+            "if_open": below_header & ends_open(F.concat(F.lit('"'), "value")),
+        }
     )
-    records = append(placed.where(whole), joined.select("file_path", "line"))
-    return records.select("file_path", _without_return("line").alias("record")).where("record <> ''")
+    traced = _chained(steps, within).selectExpr(
+        "*", *[f"count_if(NOT if_{start}) {within} AS ended_if_{start}" for start in ("closed", "open")]
+    )
+    traced = materialize(traced, "traced-lines")
+
+    across = "OVER (PARTITION BY file_path ORDER BY block)"
+    ended = "if(starts_open, ended_if_open, ended_if_closed)"
+    last = (F.max_by(name, "place").alias(name) for name in traced.columns if "if_" in name)
+    starts = (
+        _chained(traced.groupBy("file_path", "block").agg(*last), across)
+        .withColumn("starts_open", F.expr(f"lag(if_closed, 1, false) {across}"))
+        .selectExpr("file_path", "block", "starts_open", f"sum({ended}) {across} - {ended} AS ended_before")
+    )
+    record = F.expr(f"ended_before + {ended} - int(NOT if(starts_open, if_open, if_closed))")
+    return _joined(lookup_join(traced, starts, ["file_path", "block"]).withColumn("record", record))
 
 
-def _without_return(line: str) -> Column:
-    return F.regexp_replace(line, r"\r\z", "")
+def _chained(steps: DataFrame, window: str) -> DataFrame:
+    """Turn each step's outcomes, by the state before it, into those by the state before the first.
+
+    A step keeps the state, flips it or sets it, so only the flips since the last setting matter.
+    """
+    flipped = steps.withColumn("flipped", F.expr(f"count_if(if_closed AND NOT if_open) {window} % 2 = 1"))
+    setting = F.expr(f"last(if(if_closed = if_open, if_closed <> flipped, NULL), true) {window}")
+    outcomes = {
+        "if_closed": F.expr("coalesce(setting, false) <> flipped"),
+        "if_open": F.expr("coalesce(setting, true) <> flipped"),
+    }
+    return flipped.withColumn("setting", setting).withColumns(outcomes).drop("flipped", "setting")
+
+
+def _joined(lines: DataFrame) -> DataFrame:
+    """Put lines together into records. Those of one that is too long are never gathered."""
+    record = ["file_path", "record"]
+    lengths = lines.groupBy(*record).agg(*named(too_long=f"sum(length(value) + 1) - 1 > {MAX_RECORD_CHARS}"))
+    marked = lookup_join(lines, lengths.where("too_long"), record, "left").fillna({"too_long": False})
+    text = "array_join(sort_array(collect_list(struct(block, place, value))).value, '\\n')"
+    apart = named(apart="if(too_long, place, NULL)")
+    return marked.groupBy(*record, "delimiter", "header", "too_long", *apart).agg(*named(text=text)).drop("apart")
+
+
+def _split(records: DataFrame) -> DataFrame:
+    def trimmed(text: str) -> str:
+        return f"if(endswith({text}, '\\r'), left({text}, length({text}) - 1), {text})"
+
+    unmarked = "if(record = 0, trim(LEADING '\\uFEFF' FROM text), text)"
+    split = with_cells(records.withColumn("text", F.expr(trimmed(unmarked))), "text", "cells")
+    flaw = """CASE WHEN too_long OR cells IS NULL THEN 'bad_quoting'
+        WHEN size(cells) > size(header) THEN 'extra_cells' END"""
+    lines = f"if(flaw IS NULL, array(text), transform(split(text, '\\n'), line -> {trimmed('line')}))"
+    return (
+        split.withColumn("flaw", F.expr(flaw))
+        .selectExpr(
+            "file_path",
+            "header",
+            "record = 0 AS is_header",
+            "flaw",
+            f"if(flaw IS NULL, transform(cells, cell -> {cell_value('cell')}), NULL) AS cells",
+            f"explode({lines}) AS text",
+        )
+        .where("text <> ''")
+    )

@@ -94,7 +94,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
         "file_name",
         "kind",
         "delimiter",
-        f"transform(header, cell -> {_value_of('cell')}) AS header",
+        f"transform(header, cell -> {cell_value('cell')}) AS header",
         "data_after",
     )
 
@@ -130,7 +130,7 @@ def long_cells(split: DataFrame) -> DataFrame:
             "index + 1 AS position",
             "kind",
             "header[index] AS column_name",
-            f"{_value_of('cell')} AS value",
+            f"{cell_value('cell')} AS value",
         )
     )
 
@@ -155,7 +155,7 @@ def read_records(
     )
     filled_header = f"zip_with(header, cells, (name, cell) -> if({_is_filled('cell')}, name, NULL))"
     values = f"""transform(coalesce(places, {places.format(header=filled_header)}),
-        place -> {_value_of("get(cells, place)")})"""
+        place -> {cell_value("get(cells, place)")})"""
     # Splitting costs far more than shuffling, so lines are first spread evenly.
     return (
         split_lines(chosen.repartition(*LINE_KEY), layouts)
@@ -174,7 +174,7 @@ def _is_filled(cell: str) -> str:
     return f"""({cell} <> '' AND {cell} <> '""')"""
 
 
-def _value_of(cell: str) -> str:
+def cell_value(cell: str) -> str:
     """SQL for a cell's text without its quotes, or null if it is empty."""
     return f"""CASE WHEN NOT startswith({cell}, '"') THEN if({cell} = '', NULL, {cell})
         WHEN {cell} <> '""' THEN replace(substr({cell}, 2, length({cell}) - 2), '""', '"') END"""

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named
 from coplay.functions.times import log_timestamp
 from coplay.operators.games.events import EXPERIMENT_OF_FOLDER, IS_LOG_FILE, SESSION_OF_FILE
 from coplay.operators.relational import append, small_table
-from coplay.sources.delimited import FILES_PER_BATCH, MAX_TASK_BYTES, DelimitedFiles, Layout
-from coplay.sources.storage import Folder, Versions
+from coplay.sources.delimited import FILES_PER_BATCH, MAX_TASK_BYTES, DelimitedFiles, cell_under
+from coplay.sources.storage import Folder, Versions, scratch_scope
 
 REQUIRED_COLUMNS = ("id", "event", "datetime", "data_name", "data_value")
+# Logs lie in their experiment's folder, or in this subfolder of it.
+DATA_FOLDER = "data"
 
-_FILE = ["folder", "file_name"]
+_FILE = ["folder", "in_data_folder", "file_name"]
 _LOADED_SCHEMA = (
     "file_name string, folder string, id bigint, event string, datetime string, "
     "data_name string, data_value string, ts timestamp_ntz, experiment int, session string"
 )
-_QUARANTINE_SCHEMA = f"{_LOADED_SCHEMA}, reason string, raw_text string"
+_QUARANTINE_SCHEMA = f"{_LOADED_SCHEMA}, reason string, raw_text string, in_data_folder boolean"
 _MANIFEST_SCHEMA = (
     "folder string, file_name string, experiment int, session string, status string, "
     "n_rows bigint, n_ids bigint, n_bad_times bigint, value_chars bigint"
@@ -40,7 +42,7 @@ class LogStore:
         self._batches = Versions(output / "game_log", "batch")
 
     def exists(self) -> bool:
-        return bool(self._batches.finished())
+        return self._batches.last() is not None
 
     def manifest(self) -> DataFrame:
         """One row per file seen, with its status and what it held."""
@@ -51,7 +53,7 @@ class LogStore:
         return self._read("rows/kept=true", _LOADED_SCHEMA)
 
     def quarantine(self) -> DataFrame:
-        """The rows of refused files, and rows without a readable id or type, with the reason."""
+        """The rows of refused files, malformed lines and rows without id or type, with the reason."""
         return self._read("rows/kept=false", _QUARANTINE_SCHEMA)
 
     def load(
@@ -60,36 +62,33 @@ class LogStore:
         files_per_batch: int = FILES_PER_BATCH,
         max_task_bytes: int = MAX_TASK_BYTES,
     ) -> None:
-        """Take in every file in the subfolders of ``source`` that the manifest does not list."""
-        files = DelimitedFiles(source, max_task_bytes)
-        pending = _with_names(files.paths()).join(self.manifest(), _FILE, "left_anti")
-        for layouts in files.in_batches(pending, files_per_batch):
-            self._load_batch(files, layouts)
-
-    def _load_batch(self, files: DelimitedFiles, layouts: Mapping[Layout, Sequence[str]]) -> None:
-        readable = {layout: set(REQUIRED_COLUMNS) <= set(layout.columns) for layout in layouts}
-        listed = small_table(
-            self._spark,
-            [(path, readable[layout]) for layout, paths in layouts.items() for path in paths],
-            "file_path string, readable boolean",
-        )
-        judged = _with_status(_with_names(listed))
-        text = append(
-            small_table(self._spark, [], ", ".join(f"{c} string" for c in (*REQUIRED_COLUMNS, "line"))),
-            *[
-                files.read(layout, paths).select("file_path", *REQUIRED_COLUMNS)
-                if readable[layout]
-                else files.raw_lines(paths)
-                for layout, paths in layouts.items()
-            ],
-        )
+        """Take in every file under ``source`` that the manifest does not list.
 
-        # The file list is bounded by the batch size.
-        rows = _typed(text.join(F.broadcast(judged), "file_path"))
-        with self._batches.adding() as batch:
-            rows.write.partitionBy("kept").parquet((batch / "rows").path)
-            stored = self._spark.read.schema(_QUARANTINE_SCHEMA).parquet((batch / "rows").path)
-            _manifest(judged, stored).write.parquet((batch / "manifest").path)
+        Spark cannot open a file whose name starts with ``_`` or ``.``. Unless it is empty, such a
+        file is listed as ``hidden``; it loads once it has been given another name.
+        """
+        files = DelimitedFiles(source, max_task_bytes)
+        hidden = small_table(self._spark, [[uri] for uri in source.hidden_files(depth=3)], "file_path string")
+        known = self._read("manifest", f"{_MANIFEST_SCHEMA}, in_data_folder boolean")
+        pending = _with_names(append(files.listing, hidden)).join(known, _FILE, "left_anti")
+        for batch in files.in_batches(pending, files_per_batch):
+            readable = [file for file in batch if file.path]
+            # Listing the folder is quicker than naming every file in it.
+            is_everything = len(batch) < files_per_batch and not self.exists()
+            with scratch_scope(), self._batches.adding() as folder:
+                records = files.records(None if is_everything else readable) if readable else None
+                self._store(batch, records, folder)
+
+    def _store(self, batch: Sequence[Row], records: DataFrame | None, folder: Folder) -> None:
+        listed = [(file.file_path, file.path is None) for file in batch]
+        files = _with_refusal(_with_names(small_table(self._spark, listed, "file_path string, hidden boolean")))
+        stored = small_table(self._spark, [], _QUARANTINE_SCHEMA)
+        if records is not None:
+            # The file list is bounded by the batch size.
+            rows = _typed(records.join(F.broadcast(files), "file_path"))
+            rows.write.partitionBy("kept").parquet((folder / "rows").path)
+            stored = self._spark.read.schema(_QUARANTINE_SCHEMA).parquet((folder / "rows").path)
+        _manifest(files, stored).write.parquet((folder / "manifest").path)
 
     def _read(self, part: str, schema: str) -> DataFrame:
         folders = (batch / part for batch in self._batches.finished().values())
@@ -100,40 +99,46 @@ class LogStore:
 
 
 def _with_names(files: DataFrame) -> DataFrame:
-    def segment(position: int) -> str:
-        return f"url_decode(replace(split_part(file_path, '/', {position}), '+', '%2B'))"
-
-    return files.selectExpr("*", f"{segment(-2)} AS folder", f"{segment(-1)} AS file_name")
+    name, parent, above = (
+        f"url_decode(replace(split_part(file_path, '/', {-position}), '+', '%2B'))" for position in (1, 2, 3)
+    )
+    nested = f"{parent} = '{DATA_FOLDER}'"
+    return files.select("*", *named(folder=f"if({nested}, {above}, {parent})", in_data_folder=nested, file_name=name))
 
 
-def _with_status(files: DataFrame) -> DataFrame:
+def _with_refusal(files: DataFrame) -> DataFrame:
+    """What a file's place and name already tell."""
     return files.selectExpr(
         "*",
         f"{EXPERIMENT_OF_FOLDER} AS experiment",
         f"CASE WHEN {IS_LOG_FILE} THEN {SESSION_OF_FILE} END AS session",
     ).selectExpr(
         "*",
-        """CASE WHEN experiment IS NULL THEN 'bad_folder' WHEN session IS NULL THEN 'bad_name'
-            WHEN NOT readable THEN 'bad_header' ELSE 'loaded' END AS status""",
+        """CASE WHEN hidden THEN 'hidden' WHEN experiment IS NULL THEN 'bad_folder'
+            WHEN session IS NULL THEN 'bad_name' END AS refusal""",
     )
 
 
-def _typed(rows: DataFrame) -> DataFrame:
-    reason = """CASE WHEN status <> 'loaded' THEN status
-        WHEN event_id IS NULL OR event IS NULL THEN 'bad_row' END"""
+def _typed(records: DataFrame) -> DataFrame:
+    """A file that lacks a required column is kept as raw text, its header included."""
+    readable = " AND ".join(f"array_position(header, '{name}') > 0" for name in REQUIRED_COLUMNS)
+    reason = """coalesce(refusal, if(readable, flaw, 'bad_header'),
+        CASE WHEN event_id IS NULL OR event IS NULL THEN 'bad_row' END)"""
     return (
-        rows.withColumns({"event_id": F.expr("try_cast(id AS bigint)"), "ts": log_timestamp("datetime")})
+        records.withColumn("readable", F.expr(readable))
+        .where("NOT (is_header AND readable)")
+        .withColumns({name: F.when(F.col("readable"), cell_under(name)) for name in REQUIRED_COLUMNS})
+        .withColumns({"event_id": F.expr("try_cast(id AS bigint)"), "ts": log_timestamp("datetime")})
         .withColumn("reason", F.expr(reason))
         .selectExpr(
-            "file_name",
-            "folder",
+            *_FILE,
             "event_id AS id",
             *REQUIRED_COLUMNS[1:],
             "ts",
             "experiment",
             "session",
             "reason",
-            "if(event_id IS NULL, coalesce(line, id), NULL) AS raw_text",
+            "if(event_id IS NULL, text, NULL) AS raw_text",
             "reason IS NULL AS kept",
         )
     )
@@ -146,6 +151,7 @@ def _manifest(files: DataFrame, rows: DataFrame) -> DataFrame:
         "n_bad_times": "count_if(ts IS NULL)",
         "value_chars": "sum(length(data_value))",
     }
-    contents = rows.groupBy(*_FILE).agg(*named(**measures))
-    described = files.select(*_FILE, "experiment", "session", "status")
-    return described.join(contents, _FILE, "left").fillna(0, list(measures))
+    contents = rows.groupBy(*_FILE).agg(*named(bad_header="max(reason = 'bad_header')", **measures))
+    status = "coalesce(refusal, if(bad_header, 'bad_header', 'loaded')) AS status"
+    described = files.join(contents, _FILE, "left").selectExpr(*_FILE, "experiment", "session", status, *measures)
+    return described.fillna(0, list(measures))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import threading
 import uuid
@@ -45,6 +46,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def hidden_files(self, depth: int) -> list[str]:
+        """The URIs of the non-empty files that Spark's readers pass over, down to some depth."""
+        system, _ = self._locate()
+        patterns = ((self / f"{'*/' * level}[_.]*")._locate()[1] for level in range(depth))
+        entries = (entry for pattern in patterns for entry in system.globStatus(pattern) or ())
+        return [entry.getPath().toUri().toString() for entry in entries if entry.isFile() and entry.getLen()]
+
     def write_text(self, text: str) -> None:
         """Treat the path as a new, small file and store ``text`` in it."""
         system, path = self._locate()
@@ -79,30 +87,36 @@ class Versions:
     root: Folder
     label: str = "version"
 
-    def finished(self, since: int = 0) -> dict[int, Folder]:
-        """The finished versions from number ``since`` on, in order."""
-        matches = (re.fullmatch(rf"{self.label}-(\d+)(\.\d+)?", name) for name in self.root.names())
-        attempts = [(int(match[1]), self.root / match[0]) for match in matches if match]
-        return {number: folder for number, folder in attempts if number >= since and folder.is_done()}
+    def finished(self) -> dict[int, Folder]:
+        """The finished versions, in order."""
+        return {number: folder for number, folder in self._attempts() if folder.is_done()}
+
+    def last(self, before: float = math.inf) -> tuple[int, Folder] | None:
+        """The number and folder of the last finished version, without looking into older ones."""
+        earlier = (attempt for attempt in reversed(self._attempts()) if attempt[0] < before)
+        return next((attempt for attempt in earlier if attempt[1].is_done()), None)
 
     def latest(self) -> Folder:
         """The current version."""
-        finished = self.finished()
-        if not finished:
-            raise FileNotFoundError(f"no finished {self.label} under {self.root.path}")
-        return finished[max(finished)]
+        if last := self.last():
+            return last[1]
+        raise FileNotFoundError(f"no finished {self.label} under {self.root.path}")
 
     @contextmanager
     def adding(self, number: int | None = None) -> Iterator[Folder]:
         """A new folder for the given or else the next version, which counts once the block succeeds."""
         if number is None:
-            number = max(self.finished(), default=0) + 1
+            number = last[0] + 1 if (last := self.last()) else 1
         name = f"{self.label}-{number:08d}"
         attempts = (self.root / (f"{name}.{retry}" if retry else name) for retry in count())
         folder = next(attempt for attempt in attempts if not attempt.exists())
         yield folder
         folder.mark_done()
 
+    def _attempts(self) -> list[tuple[int, Folder]]:
+        matches = (re.fullmatch(rf"{self.label}-(\d+)(\.\d+)?", name) for name in self.root.names())
+        return [(int(match[1]), self.root / match[0]) for match in matches if match]
+
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new folder on shared storage that lasts as long as its scope, or else the application."""

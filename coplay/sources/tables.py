@@ -10,10 +10,10 @@ from pyspark.sql.types import ArrayType, IntegralType, StructField, StructType
 
 from coplay.functions.expressions import quoted
 from coplay.operators.people.questionnaire import QUESTIONS
-from coplay.operators.relational import append, blanks_to_null, require_columns
-from coplay.sources.delimited import DelimitedFiles
+from coplay.operators.relational import blanks_to_null, require_columns
+from coplay.sources.delimited import DelimitedFiles, cell_under
 from coplay.sources.log_files import LogStore
-from coplay.sources.storage import Folder
+from coplay.sources.storage import Folder, materialize
 
 
 @dataclass(frozen=True)
@@ -86,15 +86,15 @@ def read_table(source: Folder, name: str) -> DataFrame:
 
 
 def _read_text(location: Folder, schema: StructType) -> DataFrame:
-    files = DelimitedFiles(location)
-    parts = [
-        files.read(layout, paths)
-        for layouts in files.in_batches(files.paths())
-        for layout, paths in layouts.items()
-    ]
-    if not parts:
+    """A raw table has no quarantine, so a malformed line stops the job rather than go missing."""
+    records = materialize(DelimitedFiles(location).records(), "records")
+    if flawed := records.where("flaw IS NOT NULL").first():
+        raise ValueError(f"{flawed.file_path} has a line with {flawed.flaw}: {flawed.text[:200]!r}")
+    headings = records.where("is_header").selectExpr("posexplode(header) AS (place, name)").dropna()
+    found = headings.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").collect()
+    if not found:
         raise FileNotFoundError(f"{location.path} holds no file with a header")
-    frame = append(*parts).drop("file_path")
+    frame = records.where("NOT is_header").select(*[cell_under(row.name).alias(row.name) for row in found])
     return frame.withColumns({f.name: _parsed(f) for f in schema if f.name in frame.columns})
 
 
