@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from coplay.functions.expressions import named
 from coplay.operators.games import groups
 from coplay.operators.games.conditions import (
     GROUP_SETTING_NEEDS,
@@ -43,10 +45,12 @@ class GroupGame:
         also: Sequence[Needs] = (REWIRING_NEEDS, GRAPH_NEEDS),
         folder: str = GROUP_FOLDER,
         min_players: int = MIN_PLAYERS,
+        common_final_round: bool = False,
     ) -> None:
         self._log = in_folders(log, folder)
         self._also = also
         self._min_players = min_players
+        self._common_final_round = common_final_round
 
     @cached_property
     def events(self) -> DataFrame:
@@ -86,12 +90,21 @@ class GroupGame:
 
     @cached_property
     def diameters(self) -> DataFrame:
-        return connectivity.session_diameters(self._profiles)
+        return connectivity.session_diameters(self.edges)
 
     @cached_property
     def centralities(self) -> DataFrame:
         players = self._finishers.select(*structure.VERTEX)
-        return connectivity.with_eigen_centrality(players, self._profiles)
+        return connectivity.with_eigen_centrality(players, self._loadings)
+
+    @cached_property
+    def pooled_centralities(self) -> DataFrame:
+        """Each player's degree and centrality in the one network of all sessions, merged by player id."""
+        players = self.vertices.groupBy("pid").agg(
+            *named(session=F.lit(structure.POOL), n_sessions="count(*)", degree="sum(degree)")
+        )
+        loadings = connectivity.eigenvector_loadings(materialize(structure.pooled(self.edges), "pooled-edges"))
+        return connectivity.with_eigen_centrality(players, loadings).drop("session")
 
     @cached_property
     def ratings(self) -> DataFrame:
@@ -104,15 +117,19 @@ class GroupGame:
     @cached_property
     def identity_features(self) -> DataFrame:
         """Each identity rating with the rater's behaviour, score and place in the network."""
-        metrics, profiles = concurrently(
+        metrics, diameters, _ = concurrently(
             self.edges.sparkSession,
             lambda: materialize(self.graph_metrics, "graph-metrics"),
-            lambda: self._profiles,
+            lambda: materialize(self.diameters, "diameters"),
+            lambda: self._loadings,
         )
-        stayed = self.vertices.dropna(subset="final_group")
-        players = connectivity.with_eigen_centrality(stayed, profiles)
+        return self.features_from(metrics, diameters)
+
+    def features_from(self, metrics: DataFrame, diameters: DataFrame) -> DataFrame:
+        """:attr:`identity_features`, given stored copies of the two tables with a row per session."""
+        players = connectivity.with_eigen_centrality(self.vertices.dropna(subset="final_group"), self._loadings)
         rated = lookup_join(groups.identity_ratings(self.events), players, structure.VERTEX)
-        sessions = metrics.join(self.diameters, "session")
+        sessions = metrics.join(diameters, "session")
         return lookup_join(rated, sessions, ["session"], salt_by=["id"]).select(*FEATURE_COLUMNS)
 
     @cached_property
@@ -124,6 +141,10 @@ class GroupGame:
     def _large_sessions(self) -> DataFrame:
         return groups.session_extents(self._decisions).where(f"size >= {self._min_players}")
 
+    @cached_property
+    def _fit_decisions(self) -> DataFrame:
+        return lookup_join(self._decisions, self._large_sessions, ["session"], "left_semi", salt_by=["playerid"])
+
     @cached_property
     def _fit_sessions(self) -> DataFrame:
         return session_conditions(self.events).join(self._large_sessions, "session", "left_semi")
@@ -131,15 +152,27 @@ class GroupGame:
     @cached_property
     def _finishers(self) -> DataFrame:
         scores = logged_scores(self._events_for(GRAPH_NEEDS))
-        scored = groups.scored_players(self._decisions, scores)
-        fit = lookup_join(scored, self._large_sessions, ["session"], "left_semi", salt_by=["pid"])
-        return materialize(fit, "finishers")
+        scored = groups.scored_players(self._fit_decisions, scores, self._common_final_round)
+        return materialize(scored, "finishers")
 
     @cached_property
-    def _profiles(self) -> DataFrame:
-        return materialize(connectivity.vertex_profiles(self.edges), "vertex-profiles")
+    def _loadings(self) -> DataFrame:
+        return connectivity.eigenvector_loadings(self.edges)
 
     def _events_for(self, needs: Needs) -> DataFrame:
         if needs not in self._also:
             raise ValueError(f"this table also needs the event type(s) {', '.join(needs)}")
         return self.events
+
+
+def study_wide_features(features: DataFrame, cooperation: DataFrame, pooled: DataFrame) -> DataFrame:
+    """Identity features for the sessions that ran as long as any, with each rater's measures pooled.
+
+    Cooperation rate, degree and centrality are then the player's over all their sessions.
+    """
+    last_round = cooperation.agg(F.max("round_num")).scalar()
+    longest = cooperation.where(F.col("round_num") == last_round).select("session").distinct()
+    rates = cooperation.groupBy(F.col("playerid").alias("pid")).agg(*named(prob_cooperate="avg(decision0d1c)"))
+    measures = rates.join(pooled.select("pid", "degree", "eigen_centrality"), "pid")
+    rated = lookup_join(features.drop(*measures.columns[1:]), longest, ["session"], "left_semi", salt_by=["id"])
+    return lookup_join(rated, measures, ["pid"]).select(*FEATURE_COLUMNS)

@@ -1,96 +1,103 @@
 """Graph measures that depend on whole components: diameter and eigenvector centrality.
 
-Almost every session is a few dozen players, and Spark hands each of those to a task. A session
-over the size limit is split into its components; those still over the limit are solved by
-iterative joins. The results are the same either way.
+Almost every session is a few dozen players, and Spark hands each of those to a task. The searches of
+a larger one are shared among several tasks. A session that would not fit a task's memory is split
+into its components, and those that still do not fit are solved by iterative joins. The results are
+the same on every route.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named
-from coplay.operators.graph import large_graphs
+from coplay.operators.graph import large_graphs, small_graphs
 from coplay.operators.graph.large_graphs import COMPONENT
-from coplay.operators.graph.small_graphs import PROFILE_SCHEMA, profile_graph
 from coplay.operators.graph.structure import VERTEX
 from coplay.operators.relational import append, lookup_join
 from coplay.session import shipped
 from coplay.sources.storage import materialize
 
-# A task gets at most this many edges, and so a matrix of at most twice as many rows.
-MAX_TASK_EDGES = 2_000
+# A task needs about 300 bytes for each edge.
+MAX_TASK_EDGES = 1_000_000
+# A graph's searches get one more task for every so many edges.
+EDGES_PER_SEARCH_TASK = 25_000
 
-# Eigenvalues that agree to this many decimals are taken as equal.
-EIGENVALUE_DECIMALS = 8
+# Eigenvalues this close, relative to their size, are taken as equal.
+EIGENVALUE_TOLERANCE = 1e-10
 
 
-def vertex_profiles(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """For each vertex with an edge, what the measures below need to know about its component.
-
-    ``reachable`` counts the component's other vertices, ``eigenvalue`` is its largest, and
-    ``loading`` is the vertex's entry in the projection of the all-ones vector on that eigenvector.
-    The greatest ``diameter`` among a session's rows is the session's.
-    """
-    small, large = _split_by_size(edges, ["session"], max_task_edges)
-    parts = [_profile_in_tasks(small, ["session"])]
-    if large is not None:
-        labelled = materialize(large_graphs.label_components(large), "components")
-        modest, giant = _split_by_size(labelled, COMPONENT, max_task_edges)
-        parts.append(_profile_in_tasks(modest, COMPONENT))
-        if giant is not None:
-            parts.append(_profile_by_joins(giant))
-    return append(*parts)
-
-
-def session_diameters(profiles: DataFrame) -> DataFrame:
+def session_diameters(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """Each graph's longest finite shortest path, and how many pairs some path connects."""
-    return profiles.groupBy("session").agg(
-        *named(diameter="int(max(diameter))", connected_pairs="sum(reachable) DIV 2")
+
+    def in_tasks(sized: DataFrame, unit: Sequence[str]) -> DataFrame:
+        shares = sized.withColumn("n_shares", F.ceil(F.col("n_edges") / EDGES_PER_SEARCH_TASK))
+        copied = shares.withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
+        extent = shipped(small_graphs.shared_graph_extent)
+        return copied.groupBy(*unit, "share").applyInArrow(extent, small_graphs.EXTENT_SCHEMA)
+
+    def by_joins(giant: DataFrame) -> DataFrame:
+        found = large_graphs.diameters(giant)
+        return found.selectExpr("session", "diameter", "size * (size - 1) DIV 2 AS connected_pairs")
+
+    extents = _solve(edges, max_task_edges, in_tasks, by_joins)
+    return extents.groupBy("session").agg(
+        *named(diameter="int(max(diameter))", connected_pairs="sum(connected_pairs)")
     )
 
 
-def with_eigen_centrality(vertices: DataFrame, profiles: DataFrame) -> DataFrame:
+def eigenvector_loadings(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+    """For each vertex with an edge, its component's largest ``eigenvalue`` and its own ``loading``.
+
+    That is its entry in the projection of the all-ones vector on the component's eigenvector.
+    """
+
+    def in_tasks(sized: DataFrame, unit: Sequence[str]) -> DataFrame:
+        return sized.groupBy(*unit).applyInArrow(shipped(small_graphs.graph_loadings), small_graphs.LOADING_SCHEMA)
+
+    loadings = _solve(edges, max_task_edges, in_tasks, large_graphs.leading_eigenvectors)
+    return materialize(loadings.select(*VERTEX, "eigenvalue", "loading"), "loadings")
+
+
+def with_eigen_centrality(vertices: DataFrame, loadings: DataFrame) -> DataFrame:
     """Add each vertex's centrality, from 0 to 1, keeping only graphs that have an edge.
 
     Only the components that share their graph's largest eigenvalue get more than 0.
     """
-    ranked = profiles.select(
-        *VERTEX, F.round("eigenvalue", EIGENVALUE_DECIMALS).alias("eigenvalue"), "loading"
-    )
-    peaks = ranked.groupBy("session").agg(*named(peak="max(struct(eigenvalue, loading))"))
-    scored = vertices.join(ranked, VERTEX, "left")
-    return lookup_join(scored, peaks, ["session"], salt_by=["pid"]).selectExpr(
+    tops = loadings.groupBy("session").agg(*named(top=f"max(eigenvalue) * (1 - {EIGENVALUE_TOLERANCE}D)"))
+    leading = lookup_join(loadings, tops, ["session"], salt_by=["pid"]).where("eigenvalue >= top")
+    peaks = leading.groupBy("session", "top").agg(*named(peak="max(loading)"))
+    return lookup_join(vertices.join(loadings, VERTEX, "left"), peaks, ["session"], salt_by=["pid"]).selectExpr(
         *vertices.columns,
         # Rounding makes vertices in symmetric positions exactly equal.
-        "if(eigenvalue = peak.eigenvalue, round(loading / peak.loading, 12), 0) AS eigen_centrality",
+        "if(eigenvalue >= top, round(loading / peak, 12), 0) AS eigen_centrality",
     )
 
 
-def _split_by_size(
-    edges: DataFrame, unit: Sequence[str], limit: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The edges of units within the limit, and those of the others if there are any."""
-    oversized = edges.groupBy(*unit).count().where(F.col("count") > limit).select(*unit)
-    if oversized.isEmpty():
-        return edges, None
-    within, beyond = (
-        lookup_join(edges, oversized, unit, how, salt_by=["u", "v"])
-        for how in ("left_anti", "left_semi")
-    )
-    return within, materialize(beyond, "large-graphs")
-
-
-def _profile_in_tasks(edges: DataFrame, unit: Sequence[str]) -> DataFrame:
-    return edges.groupBy(*unit).applyInArrow(shipped(profile_graph), PROFILE_SCHEMA)
-
-
-def _profile_by_joins(edges: DataFrame) -> DataFrame:
-    loadings = large_graphs.leading_eigenvectors(edges)
-    extents = large_graphs.diameters(edges)
-    return lookup_join(loadings, extents, COMPONENT, salt_by=["pid"]).selectExpr(
-        *VERTEX, "size - 1 AS reachable", "diameter", "eigenvalue", "loading"
-    )
+def _solve(
+    edges: DataFrame,
+    limit: int,
+    in_tasks: Callable[[DataFrame, Sequence[str]], DataFrame],
+    by_joins: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    small, large = _split_by_size(edges, ["session"], limit)
+    if large is None:
+        return in_tasks(small, ["session"])
+    labelled = materialize(large_graphs.label_components(large), "components")
+    modest, giant = _split_by_size(labelled, COMPONENT, limit)
+    parts = [in_tasks(small, ["session"]), in_tasks(modest, COMPONENT)]
+    return append(*parts) if giant is None else append(*parts, by_joins(giant))
+
+
+def _split_by_size(edges: DataFrame, unit: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The edges of units within the limit, with their ``n_edges``, and those of the others if any."""
+    sizes = edges.groupBy(*unit).agg(*named(n_edges="count(*)"))
+    largest = sizes.agg(F.max("n_edges")).first()[0] or 0
+    if largest <= min(limit, EDGES_PER_SEARCH_TASK):
+        return edges.withColumn("n_edges", F.lit(largest)), None
+    sized = lookup_join(edges, sizes, unit, salt_by=["u", "v"])
+    beyond = sized.where(F.col("n_edges") > limit).drop("n_edges")
+    return sized.where(F.col("n_edges") <= limit), materialize(beyond, "large-graphs") if largest > limit else None

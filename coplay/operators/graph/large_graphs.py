@@ -6,6 +6,7 @@ step, so a lost executor costs one step at most. All components advance together
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import count, product
 
 from pyspark.sql import DataFrame
@@ -17,14 +18,13 @@ from coplay.operators.graph.structure import arcs
 from coplay.operators.ordering import number_rows
 from coplay.operators.relational import append, lookup_join
 from coplay.session import shipped
-from coplay.sources.storage import LoopState, materialize
+from coplay.sources.storage import LoopState, materialize, materialize_result, scratch_folder
 
 COMPONENT = ["session", "component"]
 MEMBER = [*COMPONENT, "pid"]
 
 SOURCES_PER_SWEEP = 1024
 EIGEN_TOLERANCE = 1e-11
-MAX_EIGEN_STEPS = 10_000
 
 
 def label_components(edges: DataFrame) -> DataFrame:
@@ -63,16 +63,17 @@ def diameters(edges: DataFrame, sources_per_sweep: int = SOURCES_PER_SWEEP) -> D
     levels = _search(directed, centres).selectExpr(*MEMBER, "distance", "-distance AS closeness")
     queue = materialize(number_rows(levels, ["closeness", "pid"], by=COMPONENT), "sources")
 
-    state = LoopState("diameters")
+    def swept(found: DataFrame, sources: DataFrame) -> DataFrame:
+        farthest = _search(directed, sources).selectExpr(*COMPONENT, "distance AS diameter")
+        return append(found, farthest).groupBy(*COMPONENT).agg(*named(diameter="max(diameter)", size="max(size)"))
+
     found = queue.groupBy(*COMPONENT).agg(*named(diameter="max(distance)", size="count(*)"))
     for first in count(0, sources_per_sweep):
         due = queue.where(F.col("position").between(first, first + sources_per_sweep - 1))
         sources = due.join(found, COMPONENT).where("2 * distance > diameter")
         if sources.isEmpty():
             return found
-        farthest = _search(directed, sources).selectExpr(*COMPONENT, "distance AS diameter")
-        longest = append(found, farthest).groupBy(*COMPONENT)
-        found = state.save(longest.agg(*named(diameter="max(diameter)", size="max(size)")))
+        found = materialize_result(edges.sparkSession, partial(swept, found, sources), "diameters")
 
 
 def leading_eigenvectors(edges: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def leading_eigenvectors(edges: DataFrame) -> DataFrame:
         .agg(*named(ax="double(sum(copies))"))
         .selectExpr(*MEMBER, "1D AS x", "ax", "ax AS r", "0D AS p", "0D AS ap", "0D AS eigenvalue")
     )
-    for _ in range(MAX_EIGEN_STEPS):
+    while True:
         image = (
             lookup_join(directed, vectors.select(*MEMBER, "r"), MEMBER)
             .groupBy(*COMPONENT, F.col("other").alias("pid"))
@@ -112,7 +113,6 @@ def leading_eigenvectors(edges: DataFrame) -> DataFrame:
         if weights.where("NOT settled").isEmpty():
             return weighted.selectExpr(*MEMBER, "eigenvalue", "abs(x * mass) AS loading")
         vectors = _advance(weighted)
-    raise RuntimeError(f"eigenvector centrality did not settle in {MAX_EIGEN_STEPS} steps")
 
 
 def _advance(weighted: DataFrame) -> DataFrame:
@@ -134,39 +134,26 @@ def _advance(weighted: DataFrame) -> DataFrame:
 def _search(directed: DataFrame, sources: DataFrame) -> DataFrame:
     """Search breadth-first from many sources at once, 64 of them to a word of bits.
 
-    A row's ``distance`` ends up as that from the farthest of its word's sources.
+    There is a row for each ``distance`` at which some of a word's sources first reach a vertex.
+    Edges lead back at most one level, so each step reads only the last two frontiers and writes
+    only the next.
     """
-    state = LoopState("search")
-    bit = "shiftleft(1L, int(position % 64))"
-    reached = sources.selectExpr(
-        *MEMBER, "position DIV 64 AS word", f"{bit} AS seen", f"{bit} AS fresh", "0L AS distance"
+    levels = scratch_folder(directed.sparkSession, "frontiers")
+    frontier = sources.selectExpr(
+        *MEMBER, "position DIV 64 AS word", "shiftleft(1L, int(position % 64)) AS fresh", "0L AS distance"
     )
-    for step in count(1):
-        arriving = lookup_join(directed, reached.where("fresh <> 0"), MEMBER).selectExpr(
-            *COMPONENT, "other AS pid", "word", "0L AS seen", "fresh AS arriving"
-        )
-        merged = (
-            append(reached.drop("fresh"), arriving)
-            .groupBy(*MEMBER, "word")
-            .agg(
-                *named(
-                    seen="bit_or(seen)",
-                    fresh="coalesce(bit_or(arriving), 0) & ~bit_or(seen)",
-                    distance="max(distance)",
-                )
-            )
-        )
-        reached = state.save(
-            merged.selectExpr(
-                *MEMBER,
-                "word",
-                "seen | fresh AS seen",
-                "fresh",
-                f"if(fresh = 0, distance, {step}) AS distance",
-            )
+    reader, recent = directed.sparkSession.read.schema(frontier.schema), []
+    for distance in count(1):
+        level = (levels / f"level-{distance}").path
+        frontier.write.parquet(level)
+        recent = [*recent[-1:], reader.parquet(level)]
+        if recent[-1].isEmpty():
+            return reader.parquet(levels.path, recursiveFileLookup=True)
+        arriving = lookup_join(directed, recent[-1], MEMBER).selectExpr(
+            *COMPONENT, "other AS pid", "word", "fresh AS arriving"
         )
-        if reached.where("fresh <> 0").isEmpty():
-            return reached
+        news = named(fresh="bit_or(arriving) & ~coalesce(bit_or(fresh), 0)", distance=f"{distance}L")
+        frontier = append(*recent, arriving).groupBy(*MEMBER, "word").agg(*news).where("fresh <> 0")
 
 
 def _with_smallest_neighbour(directed: DataFrame) -> DataFrame:

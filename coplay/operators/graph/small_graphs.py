@@ -1,75 +1,163 @@
-"""Distances and the leading eigenvector of one graph that is small enough for a task."""
+"""Distances and the leading eigenvector of one graph, in memory that grows only with its edges."""
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-PROFILE_SCHEMA = (
-    "session string, pid string, reachable bigint, diameter bigint, eigenvalue double, "
-    "loading double"
-)
-
-
-def profile_graph(edges: pa.Table) -> pa.Table:
-    """The rows of :func:`coplay.operators.graph.connectivity.vertex_profiles` for these edges."""
-    names = sorted({*edges["u"].to_pylist(), *edges["v"].to_pylist()})
-    index = {name: position for position, name in enumerate(names)}
-    left, right = ([index[name] for name in edges[end].to_pylist()] for end in ("u", "v"))
-    reach, diameter = _spread(len(names), list(zip(left, right, strict=True)))
-
-    components = defaultdict(list)
-    for vertex, members in enumerate(reach):
-        components[members].append(vertex)
-    adjacency = np.zeros((len(names), len(names)))
-    adjacency[left, right] = adjacency[right, left] = edges["copies"].to_numpy()
-    eigenvalue, loading = np.empty(len(names)), np.empty(len(names))
-    for members in components.values():
-        values, vectors = np.linalg.eigh(adjacency[np.ix_(members, members)])
-        leading = np.abs(vectors[:, -1])
-        eigenvalue[members], loading[members] = values[-1], leading * leading.sum()
-
-    return pa.table(
-        {
-            "session": pa.repeat(edges["session"][0], len(names)),
-            "pid": names,
-            "reachable": [members.bit_count() - 1 for members in reach],
-            "diameter": [diameter] * len(names),
-            "eigenvalue": eigenvalue,
-            "loading": loading,
-        }
-    )
-
-
-def _spread(size: int, pairs: list[tuple[int, int]]) -> tuple[list[int], int]:
-    """Grow each vertex's set of reached vertices, held as bits, and count the steps it takes."""
-    reach = [1 << vertex for vertex in range(size)]
-    for steps in range(size):
-        grown = list(reach)
-        for one, other in pairs:
-            grown[one] |= reach[other]
-            grown[other] |= reach[one]
-        if grown == reach:
-            break
-        reach = grown
-    return reach, steps
+EXTENT_SCHEMA = "session string, diameter bigint, connected_pairs bigint"
+LOADING_SCHEMA = "session string, pid string, eigenvalue double, loading double"
+
+SOURCES_AT_ONCE = 256
+MAX_DENSE_VERTICES = 200
+RESIDUAL_TOLERANCE = 1e-13
+
+
+class Graph:
+    """Adjacency lists: the arcs of vertex v are those from ``starts[v]`` up to ``starts[v + 1]``."""
+
+    def __init__(self, edges: pa.Table) -> None:
+        coded = pa.concat_arrays([*edges["u"].chunks, *edges["v"].chunks]).dictionary_encode()
+        self.names, self.size = coded.dictionary, len(coded.dictionary)
+        tails = coded.indices.to_numpy()
+        order = np.argsort(tails)
+        self.tails, self.heads = tails[order], np.roll(tails, len(edges))[order]
+        self.copies = np.tile(edges["copies"].to_numpy(), 2)[order].astype(float)
+        self.starts = np.searchsorted(self.tails, np.arange(self.size + 1))
+
+    def arcs_of(self, vertices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The arcs that leave some vertices, in their order, and how many each has."""
+        degrees = self.starts[vertices + 1] - self.starts[vertices]
+        return np.arange(degrees.sum()) + np.repeat(self.starts[vertices + 1] - degrees.cumsum(), degrees), degrees
+
+    def components(self) -> np.ndarray:
+        """For each vertex, the first vertex of its component."""
+        roots = np.arange(self.size)
+        while (roots[self.tails] != roots[self.heads]).any():
+            np.minimum.at(roots, roots[self.tails], roots[self.heads])
+            while not np.array_equal(above := roots[roots], roots):
+                roots = above
+        return roots
+
+    def levels(self, sources: np.ndarray, searches: np.ndarray) -> Iterator[np.ndarray]:
+        """Run numbered breadth-first searches as bits, and yield the vertices that any reaches next."""
+        seen = np.zeros((self.size, searches.max() // 64 + 1), np.int64)
+        seen[sources, searches // 64] = 1 << (searches % 64)
+        frontier, fresh = sources, seen[sources]
+        while len(frontier):
+            yield frontier
+            arcs, degrees = self.arcs_of(frontier)
+            order = np.argsort(self.heads[arcs])
+            reached = self.heads[arcs[order]]
+            firsts = np.flatnonzero(np.append(True, reached[1:] != reached[:-1]))
+            senders = np.repeat(np.arange(len(frontier)), degrees)[order]
+            fresh = np.bitwise_or.reduceat(fresh[senders], firsts) & ~seen[reached[firsts]]
+            is_news = fresh.any(axis=1)
+            frontier, fresh = reached[firsts][is_news], fresh[is_news]
+            seen[frontier] |= fresh
+
+    def distances(self, sources: np.ndarray) -> np.ndarray:
+        """Each vertex's distance from the nearest source."""
+        distances = np.zeros(self.size, np.int64)
+        for distance, reached in enumerate(self.levels(sources, np.zeros_like(sources))):
+            distances[reached] = distance
+        return distances
+
+
+def graph_extent(edges: pa.Table) -> pa.Table:
+    """The longest shortest path from this task's ``share`` of the sources, out of ``n_shares``.
+
+    Sources are taken from the rim inwards. Two vertices within distance d of their component's
+    centre are at most 2d apart, so the search ends once it knows a path that long.
+    """
+    graph, share, n_shares = Graph(edges), edges["share"][0].as_py(), edges["n_shares"][0].as_py()
+    components = graph.components()
+    diameter, sources, depths = 0, np.arange(graph.size), np.full(graph.size, graph.size)
+    if graph.size > SOURCES_AT_ONCE:
+        from_one_end = graph.distances(_greatest(graph.distances(np.unique(components)), components))
+        from_other_end = graph.distances(_greatest(from_one_end, components))
+        depths = graph.distances(_greatest(-np.maximum(from_one_end, from_other_end), components))
+        diameter, sources = from_other_end.max(), np.argsort(-depths, kind="stable")
+    sources = sources[share::n_shares]
+    while len(sources) and 2 * depths[sources[0]] > diameter:
+        sweep, sources = sources[:SOURCES_AT_ONCE], sources[SOURCES_AT_ONCE:]
+        diameter = max(diameter, sum(1 for _ in graph.levels(sweep, np.arange(len(sweep)))) - 1)
+    sizes = np.bincount(components)
+    pairs = sizes @ (sizes - 1) // 2 if share == 0 else 0
+    return pa.table({"session": edges["session"][:1], "diameter": [int(diameter)], "connected_pairs": [int(pairs)]})
+
+
+def shared_graph_extent(edges: pa.Table) -> pa.Table:
+    """Tasks that share a graph must number its vertices alike, whatever order its edges came in."""
+    is_shared = edges["n_shares"][0].as_py() > 1
+    return graph_extent(edges.sort_by([("u", "ascending"), ("v", "ascending")]) if is_shared else edges)
+
+
+def graph_loadings(edges: pa.Table) -> pa.Table:
+    """The rows of :func:`coplay.operators.graph.connectivity.eigenvector_loadings` for these edges."""
+    graph = Graph(edges)
+    components = graph.components()
+    in_order = np.argsort(components, kind="stable")
+    eigenvalue, loading = np.empty(graph.size), np.empty(graph.size)
+    for members in np.split(in_order, np.flatnonzero(np.diff(components[in_order])) + 1):
+        arcs, degrees = graph.arcs_of(members)
+        value, vector = _leading_pair(degrees, np.searchsorted(members, graph.heads[arcs]), graph.copies[arcs])
+        eigenvalue[members], loading[members] = value, np.abs(vector * vector.sum())
+    session = pa.repeat(edges["session"][0], graph.size)
+    return pa.table({"session": session, "pid": graph.names, "eigenvalue": eigenvalue, "loading": loading})
 
 
 def best_combination(sums: pa.Array) -> pa.Array:
-    """Of three directions, the unit-length mix with the highest Rayleigh quotient.
+    """:func:`_best_mix` for each row of two 3x3 matrices, as the three weights and then the quotient."""
+    mixes = (_best_mix(*np.reshape(row, (2, 3, 3))) for row in sums.to_pylist())
+    return pa.array([[*weights, quotient] for weights, quotient in mixes], pa.list_(pa.float64()))
+
+
+def _greatest(values: np.ndarray, components: np.ndarray) -> np.ndarray:
+    """The vertex with the greatest value in each component."""
+    order = np.lexsort((-values, components))
+    return order[np.unique(components[order], return_index=True)[1]]
+
+
+def _leading_pair(degrees: np.ndarray, heads: np.ndarray, copies: np.ndarray) -> tuple[float, np.ndarray]:
+    """A component's largest eigenvalue and its unit eigenvector: directly if small, else by LOBPCG."""
+    size = len(degrees)
+    if size <= MAX_DENSE_VERTICES:
+        adjacency = np.zeros((size, size))
+        adjacency[np.repeat(np.arange(size), degrees), heads] = copies
+        values, vectors = np.linalg.eigh(adjacency)
+        return values[-1], vectors[:, -1]
+
+    starts = degrees.cumsum() - degrees
+
+    def image(vectors: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(vectors[..., heads] * copies, starts, axis=-1)
+
+    vector, move = np.ones(size), np.zeros(size)
+    while True:
+        vector /= np.linalg.norm(vector)
+        stretched = image(vector)
+        value = vector @ stretched
+        residual = stretched - value * vector
+        if np.linalg.norm(residual - (residual @ vector) * vector) <= RESIDUAL_TOLERANCE * value:
+            return value, vector
+        directions = np.stack([vector, residual, move])
+        # Shifting by the current estimate keeps the tiny improvements from being rounded away.
+        shifted = np.vstack([residual, image(directions[1:]) - value * directions[1:]])
+        weights, _ = _best_mix(directions @ directions.T, directions @ shifted.T)
+        vector, move = weights @ directions, weights[1:] @ directions[1:]
+
+
+def _best_mix(gram: np.ndarray, image: np.ndarray) -> tuple[np.ndarray, float]:
+    """Of some directions, the unit-length mix with the highest Rayleigh quotient, and that quotient.
 
-    Each row holds the directions' 3x3 Gram matrix and then their 3x3 matrix under the adjacency
-    operator. Each result holds the three weights and then the quotient.
+    ``gram`` holds the directions' inner products, and ``image`` those under the adjacency operator.
     """
-    results = []
-    for row in sums.to_pylist():
-        gram, image = np.reshape(row, (2, 3, 3))
-        length = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1))
-        spread, axes = np.linalg.eigh(gram / np.outer(length, length))
-        independent = spread > 1e-10
-        basis = axes[:, independent] / np.sqrt(spread[independent]) / length[:, None]
-        values, vectors = np.linalg.eigh(basis.T @ (image + image.T) @ basis / 2)
-        results.append([*(basis @ vectors[:, -1]), values[-1]])
-    return pa.array(results, pa.list_(pa.float64()))
+    length = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1))
+    spread, axes = np.linalg.eigh(gram / np.outer(length, length))
+    independent = spread > 1e-10
+    basis = axes[:, independent] / np.sqrt(spread[independent]) / length[:, None]
+    values, vectors = np.linalg.eigh(basis.T @ (image + image.T) @ basis / 2)
+    return basis @ vectors[:, -1], values[-1]

@@ -10,6 +10,7 @@ from coplay.operators.relational import append, lookup_join
 from coplay.sources.storage import materialize
 
 VERTEX = ["session", "pid"]
+POOL = "All"
 
 
 def edges_among(edges: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def edges_among(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     return edges.select("session", "u", "v", "copies")
 
 
-def pooled(edges: DataFrame, name: str = "All") -> DataFrame:
+def pooled(edges: DataFrame, name: str = POOL) -> DataFrame:
     """Merge all sessions' graphs into one, in which a player of several sessions links them."""
     merged = edges.groupBy("u", "v").agg(*named(copies="sum(copies)"))
     return merged.select(F.lit(name).alias("session"), "u", "v", "copies")
