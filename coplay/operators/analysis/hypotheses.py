@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from coplay import DEFAULT_SEED
 from coplay.operators.relational import append, require_columns, small_table
 from coplay.operators.stats.bayes import Posterior, Prior, sample_posteriors
-from coplay.operators.stats.models import COEFFICIENT_COLUMNS, Model, Term, crossed, linear
+from coplay.operators.stats.models import COEFFICIENT_COLUMNS, Fit, Model, Term, crossed, linear
+from coplay.operators.stats.random_effects import fit_statistics, subject_effects
 from coplay.operators.stats.ranks import rank_sum_test, whole_number_variances
 from coplay.operators.stats.regression import fit_logits, fit_mixed_logits
+from coplay.sources.storage import materialize
 
 # The error rate that each experiment's hypotheses share equally.
 FAMILY_ALPHA = 0.05
@@ -145,12 +147,11 @@ def heterogeneity_test(cooperation: DataFrame) -> DataFrame:
 
 def group_tests(cooperation: DataFrame, rewiring: DataFrame) -> DataFrame:
     """The group game's logits, with a random intercept per player."""
-    models = [hypothesis.model for hypothesis in GROUP_HYPOTHESES]
     return small_table(
         cooperation.sparkSession,
         [
             (fit.model.name, term, fit.n, fit.n_groups, fit.sigma, *test)
-            for fit in fit_mixed_logits(append(cooperation, rewiring), models, "playerid")
+            for fit in _group_fits(append(cooperation, rewiring))
             for term, *test in fit.coefficients()
         ],
         "hypothesis string, term string, n bigint, n_players bigint, sigma double, "
@@ -158,6 +159,20 @@ def group_tests(cooperation: DataFrame, rewiring: DataFrame) -> DataFrame:
     )
 
 
+def group_fit_statistics(cooperation: DataFrame, rewiring: DataFrame) -> DataFrame:
+    """How well each of the group game's mixed logits fits."""
+    rows = materialize(append(cooperation, rewiring), "model-rows")
+    statistics = fit_statistics(rows, _group_fits(rows), "playerid")
+    return statistics.withColumnsRenamed({"model": "hypothesis", "n_subjects": "n_players"})
+
+
+def player_effects(cooperation: DataFrame, rewiring: DataFrame) -> DataFrame:
+    """Each player's random intercept in each of the group game's mixed logits."""
+    rows = materialize(append(cooperation, rewiring), "model-rows")
+    effects = subject_effects(rows, _group_fits(rows), "playerid")
+    return effects.withColumnsRenamed({"model": "hypothesis", "subject": "playerid"})
+
+
 def network_posteriors(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """The posteriors of the network game's logits on :func:`network_rows`."""
     priors = {hypothesis.model: hypothesis.priors for hypothesis in NETWORK_HYPOTHESES}
@@ -209,6 +224,10 @@ def scorecard(network: DataFrame, heterogeneity: DataFrame, group: DataFrame) ->
     )
 
 
+def _group_fits(rows: DataFrame) -> list[Fit]:
+    return fit_mixed_logits(rows, [hypothesis.model for hypothesis in GROUP_HYPOTHESES], "playerid")
+
+
 def _posterior_table(rows: DataFrame, posteriors: Sequence[Posterior]) -> DataFrame:
     return small_table(
         rows.sparkSession,

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import cached_property
+from statistics import NormalDist
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from coplay.functions.expressions import named
 from coplay.operators.analysis.hypotheses import FLUID_OVER_ROUNDS
 from coplay.operators.relational import append, small_table
 from coplay.operators.stats import roc
-from coplay.operators.stats.bayes import sample_posteriors
+from coplay.operators.stats.bayes import Posterior, sample_posteriors
 from coplay.operators.stats.regression import fit_logits
 from coplay.sources.storage import materialize
 
@@ -23,6 +25,10 @@ STUDIES = ("earlier", "current")
 PREDICTED_EFFECT = 0.135445
 PREDICTED_EFFECT_SD = 0.049747
 
+# Density curves have this many points, and reach this many standard deviations from each mean.
+CURVE_POINTS, CURVE_REACH = 512, 5
+
+_EFFECT = FLUID_OVER_ROUNDS.model.slopes[-1].name
 _CURVE = ["model", "dataset"]
 
 
@@ -104,16 +110,31 @@ class CrossStudy:
 
 def predicted_effect_overlap(cooperation: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """The earlier study's prediction against the current posterior, under each prior."""
-    model = FLUID_OVER_ROUNDS.model
-    effect = model.slopes[-1].name
     rows = []
-    for posterior in sample_posteriors(cooperation, {model: FLUID_OVER_ROUNDS.priors}, "pid", seed):
-        marginal = posterior.marginal(effect)
-        agreement = posterior.agreement(effect, PREDICTED_EFFECT, PREDICTED_EFFECT_SD)
+    for posterior in _effect_posteriors(cooperation, seed):
+        marginal = posterior.marginal(_EFFECT)
+        agreement = posterior.agreement(_EFFECT, PREDICTED_EFFECT, PREDICTED_EFFECT_SD)
         rows.append((posterior.prior, posterior.n, marginal.mean, marginal.sd, *agreement))
     schema = "prior string, n bigint, mean double, sd double, overlap double, within_pct double"
     return small_table(cooperation.sparkSession, rows, schema)
 
 
+def predicted_effect_curves(cooperation: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The densities of the prediction and of each posterior, on a grid that holds both."""
+    prediction, rows = NormalDist(PREDICTED_EFFECT, PREDICTED_EFFECT_SD), []
+    for posterior in filter(lambda found: found.n, _effect_posteriors(cooperation, seed)):
+        marginal = posterior.marginal(_EFFECT)
+        means, sds = np.array([[marginal.mean, prediction.mean], [marginal.sd, prediction.stdev]])
+        grid = np.linspace(min(means - CURVE_REACH * sds), max(means + CURVE_REACH * sds), CURVE_POINTS)
+        curves = zip(grid, map(prediction.pdf, grid), posterior.density(_EFFECT, grid), strict=True)
+        rows += [(posterior.prior, point, x, *both, min(both)) for point, (x, *both) in enumerate(curves)]
+    densities = ", ".join(f"{name}_density double" for name in ("prediction", "posterior", "shared"))
+    return small_table(cooperation.sparkSession, rows, f"prior string, point int, x double, {densities}")
+
+
+def _effect_posteriors(cooperation: DataFrame, seed: int) -> list[Posterior]:
+    return sample_posteriors(cooperation, {FLUID_OVER_ROUNDS.model: FLUID_OVER_ROUNDS.priors}, "pid", seed)
+
+
 def _with_outcome_counts(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "n * action AS positives", "n * (1 - action) AS negatives")

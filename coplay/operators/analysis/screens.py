@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from coplay.functions.expressions import named
 from coplay.operators.people.questionnaire import CATEGORICAL_TRAITS, CONTINUOUS_TRAITS, PERSON
 from coplay.operators.people.respondents import with_responses
-from coplay.operators.relational import small_table
+from coplay.operators.relational import append, small_table
+from coplay.operators.stats.categorical import categorical_logits
 from coplay.operators.stats.models import COEFFICIENT_COLUMNS
 from coplay.operators.stats.regression import fit_least_squares, fit_logits, screening_models
+from coplay.session import concurrently
 from coplay.sources.storage import materialize
 
 IDENTITY_RATINGS = ("distance_scale", "overlap_scale")
@@ -44,16 +46,20 @@ def trait_screen(
     )
     traits = scored_responses.select(PERSON, *CONTINUOUS_TRAITS, *CATEGORICAL_TRAITS)
     rows = materialize(with_responses(counted, traits), "trait-rows")
-    models = screening_models(rows, "decision", CONTINUOUS_TRAITS, CATEGORICAL_TRAITS, _CLUSTERS)
-    return small_table(
-        rows.sparkSession,
-        [
-            (fit.model.name, term, fit.n, *test)
-            for fit in fit_logits(rows, models, weight="times")
-            for term, *test in list(fit.coefficients())[1:]
-        ],
-        f"predictor string, term string, n bigint, {COEFFICIENT_COLUMNS}",
-    )
+
+    def continuous() -> DataFrame:
+        fits = fit_logits(rows, screening_models("decision", CONTINUOUS_TRAITS, _CLUSTERS), weight="times")
+        return small_table(
+            rows.sparkSession,
+            [(fit.model.name, term, fit.n, *test) for fit in fits for term, *test in list(fit.coefficients())[1:]],
+            f"predictor string, term string, n bigint, {COEFFICIENT_COLUMNS}",
+        )
+
+    def categorical() -> DataFrame:
+        tests = categorical_logits(rows, "decision", CATEGORICAL_TRAITS, _CLUSTERS, weight="times")
+        return materialize(tests.selectExpr("*", "concat(predictor, '=', code) AS term").drop("code"), "tests")
+
+    return append(*concurrently(rows.sparkSession, continuous, categorical))
 
 
 def identity_screen(features: DataFrame) -> DataFrame:
@@ -62,7 +68,7 @@ def identity_screen(features: DataFrame) -> DataFrame:
     models = [
         model
         for rating in IDENTITY_RATINGS
-        for model in screening_models(rows, rating, IDENTITY_VARIABLES, clusters=_CLUSTERS)
+        for model in screening_models(rating, IDENTITY_VARIABLES, _CLUSTERS)
     ]
     return small_table(
         rows.sparkSession,

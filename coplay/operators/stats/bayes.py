@@ -3,15 +3,16 @@
 A Markov chain needs thousands of passes over the data, one after the other. Here a few Newton
 passes find each posterior's mode, and one more probes its shape. With much data the posterior is
 a normal with a slight skew, which the probes pin down. Otherwise it is importance-sampled, with
-thousands of points per pass, until the weights are even enough.
+thousands of points per pass, until the weights are even enough. A posterior that does not get
+there is an error, never a result.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from coplay import DEFAULT_SEED
 from coplay.operators.stats.distributions import normal_cdf
 from coplay.operators.stats.likelihood import (
+    ConvergenceError,
     Design,
     Expansion,
     Likelihood,
@@ -36,7 +38,7 @@ PROBES = 128
 NORMAL_DRAWS = 32_768
 DRAWS_PER_PASS = 4_096
 MIN_EFFECTIVE_DRAWS = 4_000
-MAX_SAMPLING_PASSES = 12
+MAX_SAMPLING_PASSES = 100
 
 # Without a random intercept a point is so cheap to evaluate that many more are drawn.
 PLAIN_DRAWS_FACTOR = 6
@@ -47,8 +49,6 @@ _PROPOSAL_DF = 3
 _TAIL_DISTANCE = 5
 _MIN_TAIL_DROP = 8.5
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Prior:
@@ -121,6 +121,14 @@ class Posterior:
         inside = self.weights @ (np.abs(values - mean) < 1.96 * sd)
         return round(float(np.minimum(own, predicted).sum()), 4), round(float(100 * inside), 2)
 
+    def density(self, term: str, grid: np.ndarray) -> np.ndarray:
+        """The term's density on an even grid, smoothed over a tenth of its sd to even out the draws."""
+        step = grid[1] - grid[0]
+        edges = np.append(grid, grid[-1] + step) - step / 2
+        shares, _ = np.histogram(self.draws[:, self.terms.index(term)], edges, weights=self.weights)
+        kernel = np.exp(-np.square((grid[:, None] - grid) / (self.marginal(term).sd / 10)) / 2)
+        return kernel / kernel.sum(axis=0) @ shares / step
+
     def _quantiles(self, values: np.ndarray, shares: Sequence[float]) -> np.ndarray:
         order = np.argsort(values)
         return np.interp(shares, np.cumsum(self.weights[order]) - self.weights[order] / 2, values[order])
@@ -152,6 +160,10 @@ class _Target:
     prior: Prior
     mixed: bool
 
+    @property
+    def name(self) -> str:
+        return f"{self.model.name} under the {self.label} prior"
+
     def request(self, points: np.ndarray) -> tuple[Design, np.ndarray]:
         """What to ask of the likelihood, which takes sigma itself."""
         size = len(self.model.terms)
@@ -248,12 +260,15 @@ def _find_modes(
         for target in targets
         for attempt, start in enumerate(target.starts(pooled.get(target.design.position)))
     }
-    peaks, _ = maximize(objective, starts)
+    peaks, _ = maximize(objective, starts, lambda key: key[0].name)
     modes: dict[_Target, list[_Ellipse]] = {}
     for key in filter(peaks.__contains__, starts):
         known = modes.setdefault(key[0], [])
         if not any(np.allclose(peaks[key].point, mode.centre, atol=1e-5) for mode in known):
             known.append(_Ellipse.at_mode(peaks[key]))
+    for target in targets:
+        if target not in modes:
+            raise ConvergenceError(f"found no posterior mode for model {target.name}")
     return modes
 
 
@@ -298,12 +313,8 @@ def _by_importance(
             if active[target].absorb(proposed[target], heights):
                 del active[target]
     for target, sampler in active.items():
-        logger.warning(
-            "model %s under the %s prior has only %.0f effective draws",
-            target.model.name,
-            target.label,
-            _effective_size(sampler.weights),
-        )
+        worth = _effective_size(sampler.weights)
+        raise ConvergenceError(f"model {target.name} has only {worth:.0f} effective draws")
     return {target: (sampler.points, sampler.weights) for target, sampler in samplers.items()}
 
 
@@ -327,7 +338,7 @@ class _ImportanceSampler:
         self._used += self._upcoming
         self.points = np.vstack([self.points, points])
         self._heights = np.append(self._heights, heights)
-        proposal = np.logaddexp.reduce([used.student_log_density(self.points) for used in self._used])
+        proposal = reduce(np.logaddexp, (used.student_log_density(self.points) for used in self._used))
         self.weights = _normalised(self._heights - proposal)
         centre = self.weights @ self.points
         offsets = self.points - centre

@@ -91,6 +91,16 @@ def emit_parts(
     yield pa.record_batch({"slot": np.arange(len(parts)), "part": parts})
 
 
+def append_modes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each history's most likely ``u``, given its ``sigma`` and cells that end in the fixed part."""
+    for batch in batches:
+        sigmas, modes = batch["sigma"].fill_null(0).to_numpy(), np.zeros(len(batch))
+        for sigma in np.unique(sigmas):
+            block = Block(batch.filter(pa.array(sigmas == sigma)), np.eye(1))
+            modes[sigmas == sigma] = _conditional_modes(block, block.x[:, 0], np.array([sigma]))
+        yield batch.append_column("mode", pa.array(modes))
+
+
 def plain_logit(block: Block, points: np.ndarray) -> np.ndarray:
     """The likelihood of ordinary logistic regression."""
     copies = block.copies[block.owner]
@@ -122,16 +132,15 @@ def _conditional_modes(block: Block, fixed: np.ndarray, sigma: np.ndarray) -> np
     """Each subject's most likely ``u``, by Newton steps damped so that they cannot overshoot."""
     successes = block.per_subject(block.successes)
     u = np.zeros((*fixed.shape[:-1], len(successes)))
-    for _ in range(200):
+    while True:
         p = (1 + np.tanh((fixed + (sigma * u)[..., block.owner]) / 2)) / 2
         expected = block.trials * p
         slope = sigma * (successes - block.per_subject(expected)) - u
         step = slope / (1 + sigma**2 * block.per_subject(expected * (1 - p)))
         shift = np.maximum(np.abs(sigma * step), 1e-300)
         u += step * (np.log1p(shift) / shift)
-        if shift.max() < 1e-6:
-            break
-    return u
+        if not (shift >= 1e-6).any():
+            return u
 
 
 def _mixed_derivatives(

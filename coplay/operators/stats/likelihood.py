@@ -22,13 +22,18 @@ from coplay.sources.storage import materialize
 # A contingency table of at most this many cells is fetched once and not rescanned for every step.
 MAX_FETCHED_CELLS = 10_000
 
-MAX_NEWTON_STEPS = 100
+# Even a model without a maximum shows that within a few dozen steps.
+MAX_NEWTON_STEPS = 1_000
 STEP_TOLERANCE = 1e-8
 
 # Curvature below this share of the curvature at the start is lost in rounding.
 FLATNESS = 1e-13
 
 
+class ConvergenceError(RuntimeError):
+    """A fit ran out of steps before it reached its accuracy, so there is no result to trust."""
+
+
 class Expansion(NamedTuple):
     """A function's value and first two derivatives at a point."""
 
@@ -42,6 +47,7 @@ class Expansion(NamedTuple):
 class Design:
     """The size, centre and spread of a model's design matrix; fits use it standardised."""
 
+    name: str
     position: int
     n: int
     centre: np.ndarray
@@ -135,7 +141,7 @@ def describe_designs(plain: Likelihood, models: Sequence[Model]) -> list[Design]
 
     def gram_matrices(centres: Sequence[np.ndarray]) -> list[np.ndarray]:
         asked = [
-            (Design(position, 0, centre, np.ones_like(centre)), np.zeros_like(centre))
+            (Design("", position, 0, centre, np.ones_like(centre)), np.zeros_like(centre))
             for position, centre in enumerate(centres)
         ]
         return [-4 * expansion.hessian for expansion in plain.expansions(asked)]
@@ -148,13 +154,14 @@ def describe_designs(plain: Likelihood, models: Sequence[Model]) -> list[Design]
         spread = np.sqrt(np.diag(gram) / max(n, 1))
         spread[spread <= 1e-12 * np.abs(centre)] = 1
         smallest = np.linalg.eigvalsh(gram / np.outer(spread, spread))[0]
-        designs.append(Design(position, n, centre, spread, bool(smallest > 1e-12 * n)))
+        designs.append(Design(models[position].name, position, n, centre, spread, bool(smallest > 1e-12 * n)))
     return designs
 
 
 def maximize(
     objective: Callable[[Mapping[Hashable, np.ndarray]], Sequence[Expansion]],
     starts: Mapping[Hashable, np.ndarray],
+    name_of: Callable[[Hashable], str],
 ) -> tuple[dict[Hashable, Expansion], dict[Hashable, Expansion]]:
     """Climb several functions in step, with one call of ``objective`` for all that still move.
 
@@ -181,6 +188,8 @@ def maximize(
                 trials[key] = here.point + step / max(1, length / (2 * scale))
             elif curvature[0] > 0:
                 peaks[key] = here._replace(point=here.point + step)
+    if trials:
+        raise ConvergenceError(f"model {name_of(next(iter(trials)))} still moves after {MAX_NEWTON_STEPS} steps")
     return peaks, {key: last for key, last in accepted.items() if key not in peaks}
 
 
@@ -193,6 +202,7 @@ def maximize_likelihood(
     return maximize(
         lambda points: likelihood.expansions([(designs[at], point) for at, point in points.items()]),
         starts,
+        lambda position: designs[position].name,
     )
 
 
@@ -231,10 +241,10 @@ def _pooled(cells: DataFrame, slots: Sequence[str]) -> Likelihood:
         .agg(*named(trials="sum(trials)", successes="sum(successes)"))
         .selectExpr("model", f"array({_cell(slots)}) AS cells", "1L AS copies")
     )
-    fetched = table.limit(MAX_FETCHED_CELLS + 1).toArrow()
-    if fetched.num_rows <= MAX_FETCHED_CELLS:
-        return Likelihood(fetched.combine_chunks(), kernels.plain_logit)
-    return Likelihood(_spread(table), kernels.plain_logit)
+    stored = materialize(table, "cells")
+    if stored.count() <= MAX_FETCHED_CELLS:
+        return Likelihood(stored.toArrow().combine_chunks(), kernels.plain_logit)
+    return Likelihood(_spread(stored), kernels.plain_logit)
 
 
 def _spread(histories: DataFrame) -> DataFrame:

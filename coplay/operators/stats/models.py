@@ -94,6 +94,7 @@ class Fit:
     dispersion: float = 1.0
     sigma: float | None = None
     n_groups: int | None = None
+    log_likelihood: float | None = None
 
     @property
     def linear_predictor(self) -> str:

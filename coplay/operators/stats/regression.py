@@ -13,7 +13,6 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from coplay.functions.expressions import named
-from coplay.operators.relational import collect_bounded
 from coplay.operators.stats.likelihood import (
     Design,
     Expansion,
@@ -22,12 +21,9 @@ from coplay.operators.stats.likelihood import (
     mixed_likelihood,
     plain_maxima,
 )
-from coplay.operators.stats.models import Fit, Model, design_rows, dummies, linear
+from coplay.operators.stats.models import Fit, Model, design_rows, linear
 from coplay.operators.stats.sandwich import with_clustered_errors
 
-# Every code of a categorical predictor is a parameter, so there cannot be arbitrarily many.
-MAX_CATEGORY_CODES = 2_000
-
 _NEGLIGIBLE_SIGMA = 1e-6
 
 
@@ -80,21 +76,9 @@ def fit_least_squares(rows: DataFrame, models: Sequence[Model]) -> list[Fit]:
     return with_clustered_errors(rows, fits)
 
 
-def screening_models(
-    rows: DataFrame,
-    outcome: str,
-    continuous: Sequence[str],
-    categorical: Sequence[str] = (),
-    clusters: tuple[str, ...] = (),
-) -> list[Model]:
-    """One model per predictor and named after it, with terms for the codes that occur in the rows."""
-    slopes = {name: linear(name) for name in continuous if name != outcome}
-    if categorical:
-        known = rows.dropna(subset=[outcome]).unpivot([], list(categorical), "predictor", "code")
-        found = collect_bounded(known.dropna().distinct(), MAX_CATEGORY_CODES, "category codes")
-        for name in categorical:
-            slopes[name] = dummies(name, [row.code for row in found if row.predictor == name])
-    return [Model(name, outcome, terms, clusters=clusters) for name, terms in slopes.items() if terms]
+def screening_models(outcome: str, predictors: Sequence[str], clusters: tuple[str, ...] = ()) -> list[Model]:
+    """One model per numeric predictor, named after it."""
+    return [Model(name, outcome, linear(name), clusters=clusters) for name in predictors if name != outcome]
 
 
 def _fit_at(model: Model, design: Design, peak: Expansion | None) -> Fit:
@@ -103,7 +87,7 @@ def _fit_at(model: Model, design: Design, peak: Expansion | None) -> Fit:
     size, basis = len(model.terms), design.basis
     covariance = basis @ np.linalg.inv(-peak.hessian)[:size, :size] @ basis.T
     estimate = basis @ peak.point[:size]
-    return Fit(model, design.n, True, estimate, covariance, np.diag(covariance))
+    return Fit(model, design.n, True, estimate, covariance, np.diag(covariance), log_likelihood=float(peak.value))
 
 
 def _solve(model: Model, moments: Row | None) -> Fit:

@@ -28,7 +28,7 @@ def with_clustered_errors(rows: DataFrame, fits: Sequence[Fit], weight: str = "1
     if not clustered:
         return list(fits)
     columns = sorted({name for fit in clustered.values() for name in fit.model.clusters})
-    groupings = sorted({way for fit in clustered.values() for way in _ways(fit.model.clusters)})
+    groupings = sorted({way for fit in clustered.values() for way in cluster_ways(fit.model.clusters)})
 
     residuals, scores, totals = [], {}, {}
     for label, fit in clustered.items():
@@ -59,7 +59,8 @@ def with_clustered_errors(rows: DataFrame, fits: Sequence[Fit], weight: str = "1
     ]
 
 
-def _ways(clusters: Sequence[str]) -> Iterator[tuple[str, ...]]:
+def cluster_ways(clusters: Sequence[str]) -> Iterator[tuple[str, ...]]:
+    """Every non-empty combination of the cluster columns."""
     for size in range(1, len(clusters) + 1):
         yield from combinations(sorted(clusters), size)
 
@@ -73,7 +74,7 @@ def _combine(fit: Fit, label: str, by_way: dict[tuple[str, ...], Row]) -> np.nda
     """Add the one-way variances and take off their overlaps, each corrected for its sample size."""
     size = len(fit.model.terms)
     parts = []
-    for way in _ways(fit.model.clusters):
+    for way in cluster_ways(fit.model.clusters):
         clusters, *squares = by_way[way][label]
         if clusters < 2 or fit.n <= size:
             return np.full(size, np.nan)

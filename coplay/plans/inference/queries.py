@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coplay import DEFAULT_SEED
 from coplay.operators.analysis import hypotheses
-from coplay.operators.analysis.prediction import CrossStudy, predicted_effect_overlap
+from coplay.operators.analysis.prediction import CrossStudy, predicted_effect_curves, predicted_effect_overlap
 from coplay.operators.games.groups import REWIRING_NEEDS
 from coplay.operators.games.network_game import NetworkGame
 from coplay.plans.study import Study
@@ -30,6 +30,18 @@ def group_hypothesis_tests(spark: SparkSession, source: str) -> DataFrame:
     return hypotheses.group_tests(game.cooperation, game.rewiring)
 
 
+def group_model_fit_statistics(spark: SparkSession, source: str) -> DataFrame:
+    """Log-likelihood, deviance, AIC, BIC and scaled residuals of the group game's five mixed logits."""
+    game = Study(spark, source, REWIRING_NEEDS).group
+    return hypotheses.group_fit_statistics(game.cooperation, game.rewiring)
+
+
+def group_player_effects(spark: SparkSession, source: str) -> DataFrame:
+    """Each player's own leaning to cooperate or connect, with its uncertainty, in each mixed logit."""
+    game = Study(spark, source, REWIRING_NEEDS).group
+    return hypotheses.player_effects(game.cooperation, game.rewiring)
+
+
 def hypothesis_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """All thirteen hypotheses beside their expected effects and corrected significance levels."""
     study = Study(spark, source, REWIRING_NEEDS)
@@ -86,6 +98,11 @@ def prior_posterior_overlap(
     return predicted_effect_overlap(Study(spark, source).network.cooperation, seed)
 
 
+def prior_posterior_density_curves(spark: SparkSession, source: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The densities of the predicted effect and of the current posterior, on a common grid."""
+    return predicted_effect_curves(Study(spark, source).network.cooperation, seed)
+
+
 def _network_tests(game: NetworkGame) -> DataFrame:
     rows = hypotheses.network_rows(game.cooperation, game.rewiring)
     return hypotheses.network_tests(materialize(rows, "model-rows"))

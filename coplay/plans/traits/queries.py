@@ -19,6 +19,8 @@ from coplay.plans.study import Study
 from coplay.sources.csv_files import write_csv
 from coplay.sources.storage import Folder, output_folder
 
+SCREEN_ORDER = ("predictor", "term")
+
 
 def scale_scores(study: Study) -> DataFrame:
     """Just the scales of each response, beside its ids."""
@@ -80,7 +82,7 @@ def network_predictor_screen(
     """Each of 26 traits as a predictor of cooperation in the network game; also written as CSV."""
     study = Study(spark, source)
     table = trait_screen(network.linked_cooperation(study), study.scored_responses, "pid", "action")
-    write_csv(table.coalesce(1), output_folder(spark, output), "network_predictor_screen")
+    write_csv(table, output_folder(spark, output), "network_predictor_screen", SCREEN_ORDER)
     return table
 
 
@@ -91,7 +93,7 @@ def group_predictor_screen(
     study = Study(spark, source)
     decisions = group.linked_cooperation(study)
     table = trait_screen(decisions, study.scored_responses, "playerid", "decision0d1c")
-    write_csv(table.coalesce(1), output_folder(spark, output), "group_predictor_screen")
+    write_csv(table, output_folder(spark, output), "group_predictor_screen", SCREEN_ORDER)
     return table
 
 
