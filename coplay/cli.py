@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coplay.plans import live, runs
+from coplay.cycles import CYCLE1, cycle_named
+from coplay.plans import cycle_run, identity_run, live, runs
 from coplay.plans.charts import queries as charts
 from coplay.plans.funnel import queries as funnel
 from coplay.plans.group import queries as group
@@ -18,23 +19,35 @@ from coplay.plans.network import queries as network
 from coplay.plans.payouts import queries as payouts
 from coplay.plans.pilot import queries as pilot
 from coplay.plans.recruitment import queries as recruitment
+from coplay.plans.study import Source
 from coplay.plans.traits import queries as traits
 from coplay.session import build_session
 from coplay.sources.csv_files import publish
-from coplay.sources.storage import Folder
+from coplay.sources.storage import Folder, scratch_scope
 
 _AREAS = (logs, network, group, funnel, pilot, recruitment, payouts, charts, traits, inference)
 
 # A job is a public function of (spark, source); its keyword-only parameters become options.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (*_AREAS, runs, live)
+    for module in (*_AREAS, runs, cycle_run, identity_run, live)
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
 }
 
+# Options of every job: where the cycle differs from convention, and the switches of a source.
+_CYCLE_OPTIONS = {
+    "network_folder": (str, "the network game's log folder"),
+    "group_folder": (str, "the group game's log folder"),
+    "timed_folder": (str, "the timed game's log folder"),
+    "opens": (str, "the ISO date or time from which questionnaires earn a payment"),
+    "closes": (str, "the ISO date or time up to which they do"),
+    "number": (int, "the cycle's own number, if its name is not Cycle<number>"),
+}
+_SOURCE_SWITCHES = ("count_redundant", "common_final_round", "dedup_across_sessions")
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand per job, described by the job's own docstring."""
@@ -53,23 +66,32 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter.name, parameter.default)
+        study = command.add_argument_group("the study")
+        _add_option(study, "cycle", CYCLE1.name)
+        for option, (kind, meaning) in _CYCLE_OPTIONS.items():
+            study.add_argument(f"--{option.replace('_', '-')}", type=kind, help=meaning)
+        for switch in _SOURCE_SWITCHES:
+            _add_option(study, switch, getattr(Source, switch))
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job and print its first rows. One without files of its own is written as CSV."""
     options = vars(build_parser().parse_args(arguments))
-    name, source, output, show = (options.pop(key) for key in ("job", "source", "output", "show"))
+    name, path, output, show = (options.pop(key) for key in ("job", "source", "output", "show"))
+    cycle = cycle_named(options.pop("cycle"), **{option: options.pop(option) for option in _CYCLE_OPTIONS})
+    source = Source(path, cycle, **{switch: options.pop(switch) for switch in _SOURCE_SWITCHES})
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     spark = SparkSession.getActiveSession() or build_session(settings=settings)
-    if "output" in inspect.signature(JOBS[name]).parameters:
-        result = JOBS[name](spark, source, output, **options)
-    else:
-        result = JOBS[name](spark, source, **options)
-        if output:
-            result = publish(result, Folder(spark, output), name)
-    if show:
-        result.show(show, truncate=40)
+    with scratch_scope():
+        if "output" in inspect.signature(JOBS[name]).parameters:
+            result = JOBS[name](spark, source, output, **options)
+        else:
+            result = JOBS[name](spark, source, **options)
+            if output:
+                result = publish(result, Folder(spark, output), name)
+        if show:
+            result.show(show, truncate=40)
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:

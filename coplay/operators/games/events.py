@@ -13,14 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coplay.cycles import CYCLE1, PILOT, Cycle
 from coplay.functions.casts import number, round_number, whole_number, zero_or_one
-from coplay.functions.expressions import named
+from coplay.functions.expressions import named, text_literal
 from coplay.functions.text import device_class
 from coplay.functions.times import log_timestamp
 
-NETWORK_FOLDER = "Cycle1-Experiment1"
-GROUP_FOLDER = "Cycle1-Experiment2"
-TIMED_FOLDER = "Cycle1-Experiment3"
+NETWORK_FOLDER, GROUP_FOLDER, TIMED_FOLDER = CYCLE1.network_folder, CYCLE1.group_folder, CYCLE1.timed_folder
 
 SESSION_KEY = ["session", "folder"]
 EVENT_KEY = ["session", "id", "event", "folder"]
@@ -46,8 +45,6 @@ EXPERIMENT_OF_FOLDER = """CASE
     WHEN contains(folder, 'Experiment1') OR contains(folder, 'Overflow1') THEN 1
     WHEN contains(folder, 'Experiment2') OR contains(folder, 'Overflow2') THEN 2
     WHEN contains(folder, 'Experiment3') THEN 3 END"""
-CYCLE_OF_FOLDER = """CASE
-    WHEN contains(folder, 'Cycle1') THEN 'Cycle1' WHEN contains(folder, 'Pilot') THEN 'Pilot' END"""
 
 
 @dataclass(frozen=True)
@@ -89,6 +86,23 @@ FIELDS = {
 _NEED_ALL_ROWS = {"ts", "roll"}
 
 
+def folder_among(*folders: str) -> str:
+    """SQL for whether a row's folder is one of these."""
+    return f"folder IN ({', '.join(map(text_literal, folders))})"
+
+
+def in_cycle(cycle: Cycle) -> str:
+    """SQL for whether a folder is one of a cycle's own or, like its overflows, bears its name."""
+    own = folder_among(cycle.network_folder, cycle.group_folder, cycle.timed_folder)
+    return f"(contains(folder, {text_literal(cycle.name)}) OR {own})"
+
+
+def cycle_of_folder(main: Cycle = CYCLE1) -> str:
+    """SQL for the name of a folder's cycle: the main one, or else the pilot."""
+    cases = (f"WHEN {in_cycle(cycle)} THEN {text_literal(cycle.name)}" for cycle in (main, PILOT))
+    return f"CASE {' '.join(cases)} END"
+
+
 def in_folders(log: DataFrame, *folders: str) -> DataFrame:
     """The rows of the named folders."""
     rows = log.where(F.col("folder").isin(*folders))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coplay.cycles import CYCLE1, Cycle
 from coplay.functions.expressions import named
 from coplay.functions.times import SECONDS_PER, elapsed
-from coplay.operators.games.events import CYCLE_OF_FOLDER, SESSION_KEY
+from coplay.operators.games.events import SESSION_KEY, cycle_of_folder
 from coplay.operators.relational import append, lookup_join
 
 PLAYER_IN_SESSION = ["pid", "session", "folder", "experiment"]
@@ -65,7 +66,7 @@ def final_scores(events: DataFrame) -> DataFrame:
     return append(logged_scores(events), speed_scores(events)).distinct()
 
 
-def player_totals(events: DataFrame, dedup_across_sessions: bool = False) -> DataFrame:
+def player_totals(events: DataFrame, dedup_across_sessions: bool = False, main: Cycle = CYCLE1) -> DataFrame:
     """Each player's paid plays and points per game and study cycle. Scores need a login to count.
 
     With ``dedup_across_sessions``, plays of one game that ended with equal points count once.
@@ -74,7 +75,7 @@ def player_totals(events: DataFrame, dedup_across_sessions: bool = False) -> Dat
         append(_logins(events).withColumn("started", F.lit(True)), final_scores(events))
         .groupBy(*PLAYER_IN_SESSION)
         .agg(*named(started="max(started)", points="sum(score)"))
-        .selectExpr(f"{CYCLE_OF_FOLDER} AS cycle", "pid", "experiment", "points", "started")
+        .selectExpr(f"{cycle_of_folder(main)} AS cycle", "pid", "experiment", "points", "started")
         .where("started AND cycle IS NOT NULL AND experiment IS NOT NULL")
     )
     if dedup_across_sessions:

@@ -71,6 +71,13 @@ def number_rows_at_random(
     return number_rows(drawn, ["_draw", *key], by).drop("_draw")
 
 
+def dense_codes(frame: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's distinct non-null values, with a ``code`` that numbers them from 1 in sort order."""
+    values = frame.select(*by, column).dropna(subset=column).distinct()
+    numbered = number_rows(materialize(values, "values"), [column], by)
+    return numbered.select(*by, column, (F.col("position") + 1).alias("code"))
+
+
 def sample_rows(frame: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows without replacement and add the table's row count as ``source_rows``.
 

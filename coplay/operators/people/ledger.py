@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coplay.cycles import CYCLE1, Cycle
 from coplay.functions.expressions import named
 from coplay.functions.text import country_of, currency_of, title_case
 from coplay.functions.times import wall_clock
@@ -30,6 +30,9 @@ TRANSFER_COLUMNS = ("batch_id", "currency", "item_id", "processed_code")
 # Batch ids are six base-36 digits. A stride that shares no factor with 36 visits each just once.
 _BATCH_IDS = 36**6
 _BATCH_STRIDE = 1_345_325_471
+# Each cycle has a series of ids for each country, and one for a ledger of all countries.
+MAX_CYCLES = 64
+_SERIES_PER_CYCLE = len(COUNTRIES) + 1
 
 
 @dataclass(frozen=True)
@@ -43,35 +46,18 @@ class Rates:
     extra_play: Decimal = Decimal("2.33")
 
 
-@dataclass(frozen=True)
-class Cycle:
-    """A period of fieldwork: when questionnaires earn a payment, and which earnings are paid."""
-
-    name: str
-    opens: datetime
-    closes: datetime
-    components: tuple[str, ...]
-
-    @property
-    def columns(self) -> list[str]:
-        """The layout of this cycle's payout file."""
-        return [*PAYEE_COLUMNS, *self.components, "value", *TRANSFER_COLUMNS]
+STANDARD_RATES = Rates()
 
 
-STANDARD_RATES = Rates()
-PILOT = Cycle(
-    "Pilot",
-    datetime(2017, 6, 21),
-    datetime(2017, 7, 12),
-    ("empanelment", "partic_exp1", "score_exp1", "partic_exp2", "score_exp2"),
-)
-CYCLE1 = Cycle(
-    "Cycle1", datetime(2017, 7, 17), datetime(2017, 9, 15), (*PILOT.components, "score_exp3")
-)
+def payout_columns(cycle: Cycle) -> list[str]:
+    """The layout of a cycle's payout file."""
+    return [*PAYEE_COLUMNS, *cycle.components, "value", *TRANSFER_COLUMNS]
 
 
 def earns_payment(cycle: Cycle) -> Column:
     """Whether a response is real, finished and handed in within the cycle, both ends included."""
+    if not cycle.pays:
+        raise ValueError(f"unknown cycle {cycle.name!r}; say when its payment window opens and closes")
     in_time = F.col("end_date").between(wall_clock(cycle.opens), wall_clock(cycle.closes))
     return F.expr("finished = 1 AND status = 0") & in_time
 
@@ -136,20 +122,24 @@ def assign_batches(
     ledger: DataFrame,
     key: Sequence[str],
     seed: int,
+    cycle: Cycle = CYCLE1,
     per_country: bool = True,
     size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Cut the ledger, in the order of its unique ``key``, into batches for the payment provider.
 
-    A batch's id is a seeded one-to-one scramble of its number, so ids never collide and a rerun
-    hands out the same ones.
+    A batch's id is a one-to-one scramble of its series and its seeded number in that series. No two
+    batches share one, whatever their cycles, countries and seeds, and a rerun hands out the same.
     """
+    if cycle.number not in range(MAX_CYCLES):
+        raise ValueError(f"cycle {cycle.name!r} needs a number of its own, below {MAX_CYCLES}")
     numbered = number_rows(ledger, key, by=["country"] if per_country else [])
-    serial = F.expr(f"position DIV {int(size)}")
-    if per_country:
-        serial = serial * len(COUNTRIES) + F.array_position(F.lit(list(COUNTRIES)), F.col("country"))
-    offset = F.pmod(F.xxhash64(F.lit(seed)), _BATCH_IDS)
-    scrambled = F.when(serial < _BATCH_IDS, (serial * _BATCH_STRIDE + offset) % _BATCH_IDS).otherwise(
+    country = F.array_position(F.lit(list(COUNTRIES)), F.col("country")) if per_country else 0
+    n_series = MAX_CYCLES * _SERIES_PER_CYCLE
+    batch, n_batches = F.expr(f"position DIV {int(size)}"), _BATCH_IDS // n_series
+    in_series = (batch + F.pmod(F.xxhash64(F.lit(seed)), n_batches)) % n_batches
+    serial = in_series * n_series + cycle.number * _SERIES_PER_CYCLE + country
+    scrambled = F.when(batch < n_batches, serial * _BATCH_STRIDE % _BATCH_IDS).otherwise(
         F.raise_error("the ledger has more batches than six-character ids can tell apart")
     )
     return (

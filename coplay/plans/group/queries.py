@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coplay.operators.analysis.screens import IDENTITY_RATINGS, IDENTITY_VARIABLES, identity_screen
 from coplay.operators.games import groups
-from coplay.operators.games.events import GROUP_FOLDER
+from coplay.operators.games.events import Needs
 from coplay.operators.games.group_game import GRAPH_NEEDS, GroupGame
+from coplay.operators.ordering import dense_codes
 from coplay.operators.people.crosswalk import with_panel_id
 from coplay.operators.stats.correlation import correlations
 from coplay.operators.stats.descriptive import histogram, long_values, summarize
@@ -17,8 +18,6 @@ from coplay.sources.storage import output_folder
 
 TABLE_ORDER = ("round_num", "playerid")
 
-_GROUP = f"folder = '{GROUP_FOLDER}'"
-
 
 def linked_cooperation(study: Study) -> DataFrame:
     """The cooperation table with each player's panel id."""
@@ -32,12 +31,12 @@ def linked_rewiring(study: Study) -> DataFrame:
 
 def group_membership_history(spark: SparkSession, source: str) -> DataFrame:
     """Each active player's choices of a group, with the round from which each holds."""
-    return groups.membership_history(Study(spark, source).events(_GROUP, groups.MEMBERSHIP_NEEDS))
+    return groups.membership_history(_events(spark, source, groups.MEMBERSHIP_NEEDS))
 
 
 def group_round_epochs(spark: SparkSession, source: str) -> DataFrame:
     """The period of group membership that each played round belongs to."""
-    return groups.round_epochs(Study(spark, source).events(_GROUP, groups.EPOCH_NEEDS))
+    return groups.round_epochs(_events(spark, source, groups.EPOCH_NEEDS))
 
 
 def group_cooperation_table(
@@ -54,9 +53,14 @@ def group_rewire_table(spark: SparkSession, source: str, output: str | None = No
     return publish(table, output_folder(spark, output), "group_rewire", TABLE_ORDER)
 
 
+def group_player_codes(spark: SparkSession, source: str) -> DataFrame:
+    """A number from 1 for each player of the cooperation table, for tools that need integer ids."""
+    return dense_codes(Study(spark, source).group.cooperation, "playerid")
+
+
 def group_final_edges(spark: SparkSession, source: str) -> DataFrame:
     """The ties that stand at the end of each session."""
-    events = Study(spark, source).events(_GROUP, groups.TIE_NEEDS)
+    events = _events(spark, source, groups.TIE_NEEDS)
     return groups.final_edges(groups.tie_events(events))
 
 
@@ -80,6 +84,11 @@ def group_eigen_centrality(spark: SparkSession, source: str) -> DataFrame:
     return _graphs(spark, source).centralities
 
 
+def pooled_eigen_centrality(spark: SparkSession, source: str) -> DataFrame:
+    """Each player's degree and centrality in all sessions' final networks, merged by player id."""
+    return _graphs(spark, source).pooled_centralities
+
+
 def identity_feature_table(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -113,5 +122,10 @@ def identity_regression_screen(
     return slopes
 
 
+def _events(spark: SparkSession, source: str, *needs: Needs) -> DataFrame:
+    study = Study(spark, source)
+    return study.events(study.group_logs, *needs)
+
+
 def _graphs(spark: SparkSession, source: str) -> GroupGame:
     return Study(spark, source, GRAPH_NEEDS).group

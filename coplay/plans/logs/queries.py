@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coplay.operators.games import conditions, events, participation
 from coplay.operators.games.validation import validate_log
 from coplay.operators.relational import append
-from coplay.plans.study import ANALYSED_GAMES, Study
+from coplay.plans.study import Study
 from coplay.session import concurrently
 from coplay.sources.log_files import LogStore
 from coplay.sources.storage import Folder, output_folder
@@ -16,8 +16,9 @@ from coplay.sources.storage import Folder, output_folder
 def game_log_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load folders of per-session CSV logs into one typed table and return the manifest.
 
-    Here ``source`` holds the platform's downloads, one subfolder per experiment. Files that are no
-    logs or lack a column are quarantined. Run it again to resume, or to take in new files.
+    Here ``source`` holds the platform's downloads, in a subfolder per experiment or in its ``data``
+    folder. Malformed lines, and files that are no logs or lack a column, are quarantined. Run it
+    again to resume, or to take in new files.
     """
     store = LogStore(output_folder(spark, output))
     store.load(Folder(spark, str(source)))
@@ -36,10 +37,11 @@ def log_validation_report(spark: SparkSession, source: str) -> DataFrame:
 
 def session_conditions(spark: SparkSession, source: str) -> DataFrame:
     """The settings of each session of the three games, and the condition that they amount to."""
-    log = Study(spark, source)["game_log"]
-    games = events.in_folders(log, events.NETWORK_FOLDER, events.GROUP_FOLDER, events.TIMED_FOLDER)
+    study = Study(spark, source)
+    log, cycle = study["game_log"], study.cycle
+    games = events.in_folders(log, cycle.network_folder, cycle.group_folder, cycle.timed_folder)
     settings = events.decode_events(
-        log.where(ANALYSED_GAMES), conditions.NETWORK_SETTING_NEEDS, conditions.GROUP_SETTING_NEEDS
+        log.where(study.analysed_games), conditions.NETWORK_SETTING_NEEDS, conditions.GROUP_SETTING_NEEDS
     )
     return conditions.session_conditions(settings, conditions.logged_sessions(games)).select(
         "experiment",

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coplay.functions.expressions import named
 from coplay.operators.games import network_players, network_ties
-from coplay.operators.games.events import NETWORK_FOLDER, decode_events
+from coplay.operators.games.events import Needs, decode_events
 from coplay.operators.games.network_players import DECISION_NEEDS
 from coplay.operators.games.network_ties import REQUEST_NEEDS, START_TIE_NEEDS
+from coplay.operators.graph.structure import reciprocity
 from coplay.operators.people.crosswalk import with_panel_id
 from coplay.plans.study import Study
 from coplay.sources.csv_files import publish
@@ -17,8 +18,6 @@ from coplay.sources.storage import output_folder
 COOPERATION_ORDER = ("session", "round", "pid")
 REWIRE_ORDER = ("round", "playerid")
 
-_NETWORK = f"folder = '{NETWORK_FOLDER}'"
-
 
 def linked_cooperation(study: Study) -> DataFrame:
     """The cooperation table with each player's panel id."""
@@ -35,19 +34,24 @@ def linked_rewiring(study: Study) -> DataFrame:
 
 def network_decisions(spark: SparkSession, source: str) -> DataFrame:
     """Every scored decision, with the size of its round and the player's previous decision."""
-    events = Study(spark, source).events(_NETWORK, DECISION_NEEDS)
+    events = _events(spark, source, DECISION_NEEDS)
     return network_players.decision_panel(network_players.scored_decisions(events))
 
 
 def rewiring_resolution(spark: SparkSession, source: str) -> DataFrame:
     """Each request to make, keep or break a tie, matched with its mirror and decided."""
-    events = decode_events(Study(spark, source)["game_log"].where(_NETWORK), REQUEST_NEEDS)
-    return network_ties.resolve_requests(network_ties.tie_requests(events)).drop("either_makes")
+    return network_ties.resolve_requests(_requests(spark, source)).drop("either_makes")
+
+
+def request_reciprocity(spark: SparkSession, source: str) -> DataFrame:
+    """Per session, the share of players' wishes to connect that the other player ever returned."""
+    ends = "if(from_u, u, v) AS pid", "if(from_u, v, u) AS other"
+    return reciprocity(_requests(spark, source).where("move > 0").selectExpr("session", *ends))
 
 
 def network_dropouts(spark: SparkSession, source: str) -> DataFrame:
     """When each starting player first missed a round, and whether they came back."""
-    events = Study(spark, source).events(_NETWORK, DECISION_NEEDS)
+    events = _events(spark, source, DECISION_NEEDS)
     return network_players.dropouts(network_players.scored_decisions(events))
 
 
@@ -64,7 +68,7 @@ def network_degree_by_round(spark: SparkSession, source: str) -> DataFrame:
 
 def network_edge_snapshots(spark: SparkSession, source: str) -> DataFrame:
     """The evolving network of each rewiring session, as the runs of rounds that each tie lasts."""
-    events = Study(spark, source).events(_NETWORK, REQUEST_NEEDS, START_TIE_NEEDS)
+    events = _events(spark, source, REQUEST_NEEDS, START_TIE_NEEDS)
     return network_ties.edge_spans(
         network_ties.resolve_requests(network_ties.tie_requests(events)),
         network_ties.start_ties(events),
@@ -84,3 +88,13 @@ def network_rewire_table(spark: SparkSession, source: str, output: str | None =
     """The analysis table of decisions about ties, from fit sessions only; also written as CSV."""
     table = linked_rewiring(Study(spark, source))
     return publish(table, output_folder(spark, output), "network_rewire", REWIRE_ORDER)
+
+
+def _events(spark: SparkSession, source: str, *needs: Needs) -> DataFrame:
+    study = Study(spark, source)
+    return study.events(study.network_logs, *needs)
+
+
+def _requests(spark: SparkSession, source: str) -> DataFrame:
+    study = Study(spark, source)
+    return network_ties.tie_requests(decode_events(study["game_log"].where(study.network_logs), REQUEST_NEEDS))

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coplay import DEFAULT_SEED
+from coplay.cycles import CYCLE1, PILOT, Cycle
+from coplay.functions.expressions import text_literal
 from coplay.functions.text import country_of
 from coplay.operators.games import scores
-from coplay.operators.games.events import CYCLE_OF_FOLDER
+from coplay.operators.games.events import cycle_of_folder
 from coplay.operators.people import ledger, pilot
-from coplay.operators.people.ledger import CYCLE1, EXCHANGE_RATES, PILOT
+from coplay.operators.people.ledger import BATCH_SIZE, EXCHANGE_RATES, Rates
 from coplay.operators.people.questionnaire import PERSON
 from coplay.operators.relational import lookup_join
 from coplay.plans.study import ALL_FOLDERS, Study
@@ -31,13 +35,13 @@ def final_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def player_game_totals(spark: SparkSession, source: str) -> DataFrame:
     """Each player's paid plays and points per game, over all sessions of a study cycle."""
-    return _totals(Study(spark, source), ALL_FOLDERS)
+    return _totals(Study(spark, source))
 
 
 def valid_survey_completes(spark: SparkSession, source: str) -> DataFrame:
     """The questionnaires that earn a payment, with corrected panel ids and the country."""
     study = Study(spark, source)
-    return ledger.valid_completes(study["intake_survey"], study["staff_edits"])
+    return ledger.valid_completes(study["intake_survey"], study["staff_edits"], study.cycle)
 
 
 def payout_ledger(
@@ -46,32 +50,33 @@ def payout_ledger(
     output: str | None = None,
     *,
     action: str = "create",
-    cycle: str = CYCLE1.name,
     convert_currency: bool = True,
+    rates: str = "",
+    batch_size: int = BATCH_SIZE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Create a cycle's payout files in ``output``, or update those there with staff corrections."""
+    """Create the cycle's payout files in ``output``, or update those there with staff corrections.
+
+    ``rates`` overrides the dollars for ``questionnaire``, ``network_play``, ``group_play``, ``point``
+    or ``extra_play``, as in ``questionnaire=3,point=0.002``.
+    """
     if action not in ACTIONS:
         raise ValueError(f"unknown action {action!r}; choose one of {', '.join(ACTIONS)}")
-    if cycle not in (PILOT.name, CYCLE1.name):
-        raise ValueError(f"unknown cycle {cycle!r}; choose {PILOT.name} or {CYCLE1.name}")
-    if cycle == PILOT.name:
+    study = Study(spark, source)
+    cycle = study.cycle
+    if cycle.name == PILOT.name:
         if action == "update":
             raise ValueError("the pilot's ledger takes no corrections")
-        return pilot_payout_ledger(spark, source, output, seed=seed)
+        return pilot_payout_ledger(spark, source, output, rates=rates, batch_size=batch_size, seed=seed)
 
-    study = Study(spark, source)
-    files = LedgerFiles(output_folder(spark, output), CYCLE1)
+    completes = ledger.valid_completes(study["intake_survey"], study["staff_edits"], cycle)
+    files = LedgerFiles(output_folder(spark, output), cycle)
     if action == "update":
-        return files.save(ledger.with_extra_plays(files.load(), study["staff_edits"]))
-    people = ledger.payees(
-        ledger.valid_completes(study["intake_survey"], study["staff_edits"]),
-        study.crosswalk,
-        _totals(study, f"{CYCLE_OF_FOLDER} = '{CYCLE1.name}'"),
-    )
-    priced = ledger.price(people, CYCLE1, EXCHANGE_RATES if convert_currency else None)
-    batched = ledger.assign_batches(priced, [PERSON], seed)
-    return files.save(ledger.ready_for_payout(batched).select(*CYCLE1.columns))
+        return files.save(ledger.with_extra_plays(files.load(), study["staff_edits"], cycle, _rates(rates)))
+    people = ledger.payees(completes, study.crosswalk, _totals(study, cycle))
+    priced = ledger.price(people, cycle, EXCHANGE_RATES if convert_currency else None, _rates(rates))
+    batched = ledger.assign_batches(priced, [PERSON], seed, cycle, size=batch_size)
+    return files.save(ledger.ready_for_payout(batched).select(*ledger.payout_columns(cycle)))
 
 
 def payout_ledger_create(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -88,37 +93,51 @@ def payout_ledger_update(spark: SparkSession, source: str, output: str | None =
 
 
 def pilot_payout_ledger(
-    spark: SparkSession, source: str, output: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    rates: str = "",
+    batch_size: int = BATCH_SIZE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """What the pilot's respondents earned, linked to players by name; also written as CSV."""
     study = Study(spark, source)
+    cycle = study.cycle if study.cycle.name == PILOT.name else PILOT
     records, totals = concurrently(
         spark,
         lambda: pilot.pilot_records(study["pilot_files"], [*pilot.RESPONSE_KINDS, "roster"]),
-        lambda: _totals(study, f"{CYCLE_OF_FOLDER} = '{PILOT.name}'"),
+        lambda: _totals(study, cycle),
     )
     completes = (
         pilot.harmonize(records)
-        .where(ledger.earns_payment(PILOT) & F.col(pilot.PILOT_PERSON).isNotNull())
+        .where(ledger.earns_payment(cycle) & F.col(pilot.PILOT_PERSON).isNotNull())
         .withColumnsRenamed({pilot.PILOT_PERSON: PERSON, "email": "receiver_email"})
         .withColumn("country", country_of(PERSON))
     )
     linked = pilot.link_by_name(completes, records)
     people = lookup_join(linked, totals.withColumnRenamed("pid", "bb_id"), ["bb_id"], "left")
-    batched = ledger.assign_batches(
-        ledger.price(people, PILOT), [*LINE_KEY, "bb_id"], seed, per_country=False
-    )
-    payouts = ledger.ready_for_payout(batched).select(*PILOT.columns, "bb_id")
+    priced = ledger.price(people, cycle, rates=_rates(rates))
+    batched = ledger.assign_batches(priced, [*LINE_KEY, "bb_id"], seed, cycle, per_country=False, size=batch_size)
+    payouts = ledger.ready_for_payout(batched).select(*ledger.payout_columns(cycle), "bb_id")
     return publish(payouts, output_folder(spark, output), "ledger_pilot").select(
         F.col(PERSON).alias(pilot.PILOT_PERSON),
         "bb_id",
         "receiver_email",
-        *PILOT.components,
+        *cycle.components,
         "value",
         "batch_id",
         "item_id",
     )
 
 
-def _totals(study: Study, folders: str) -> DataFrame:
-    return scores.player_totals(study.events(folders, scores.STARTER_NEEDS, scores.SCORE_NEEDS))
+def _totals(study: Study, only: Cycle | None = None) -> DataFrame:
+    main = CYCLE1 if study.cycle == PILOT else study.cycle
+    folders = f"{cycle_of_folder(main)} = {text_literal(only.name)}" if only else ALL_FOLDERS
+    events = study.events(folders, scores.STARTER_NEEDS, scores.SCORE_NEEDS)
+    return scores.player_totals(events, study.source.dedup_across_sessions, main)
+
+
+def _rates(overrides: str) -> Rates:
+    pairs = (setting.split("=") for setting in overrides.split(",") if setting)
+    return Rates(**{name.strip(): Decimal(dollars) for name, dollars in pairs})

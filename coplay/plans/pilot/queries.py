@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coplay.cycles import PILOT
 from coplay.functions.rows import answered_count
+from coplay.operators.games.events import in_cycle
 from coplay.operators.games.participation import LATENCY_NEEDS, SUMMARY_NEEDS, session_summaries
 from coplay.operators.people import pilot
 from coplay.operators.people.questionnaire import FUNNEL_ITEMS, QUESTIONS, Codebook
-from coplay.plans.study import PILOT_CYCLE, Study
+from coplay.plans.study import Study
 from coplay.session import concurrently
 from coplay.sources import exports
 from coplay.sources.csv_files import publish, write_csv
@@ -88,5 +90,5 @@ def pilot_respondent_master(
 
 
 def _game_summaries(study: Study) -> DataFrame:
-    events = study.events(PILOT_CYCLE, *SUMMARY_NEEDS, LATENCY_NEEDS)
+    events = study.events(in_cycle(PILOT), *SUMMARY_NEEDS, LATENCY_NEEDS)
     return materialize(session_summaries(events), "pilot-games")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coplay import DEFAULT_SEED
 from coplay.functions.casts import blank_to_null
+from coplay.operators.games.events import in_cycle
 from coplay.operators.people import recruitment
 from coplay.operators.people.questionnaire import PERSON
 from coplay.operators.relational import lookup_join
-from coplay.plans.study import ANALYSED_GAMES, MAIN_CYCLE, Study
+from coplay.plans.study import Study
 from coplay.session import concurrently
 from coplay.sources.csv_files import publish, read_csv, write_csv
 from coplay.sources.stages import Stages
@@ -130,7 +131,7 @@ def not_yet_played_lists(spark: SparkSession, source: str, output: str | None =
     emails, phones = recruitment.without_past_players(
         study.contact_list(MASTER_LIST),
         study.contact_list(SMS_LIST).select(PERSON, "sms_consent", "sms_number"),
-        materialize(study.starters(MAIN_CYCLE).select("pid").distinct(), "past-players"),
+        materialize(study.starters(in_cycle(study.cycle)).select("pid").distinct(), "past-players"),
     )
     folder = output_folder(spark, output)
     by_email, by_sms = concurrently(
@@ -149,9 +150,13 @@ def recontact_phone_list(
     output: str | None = None,
     *,
     id_prefix: str = PLACEHOLDER_PREFIX,
+    blocked: str = "",
 ) -> DataFrame:
-    """Turn a poll's phones into a mobile contact list, and write it and the rejects as CSV."""
-    numbers = recruitment.mobile_numbers(Study(spark, source)["recontacts"])
+    """Turn a poll's phones into a mobile contact list, and write it and the rejects as CSV.
+
+    ``blocked`` lists numbers that must not be contacted, without country code and with commas between.
+    """
+    numbers = recruitment.mobile_numbers(Study(spark, source)["recontacts"], blocked=re.findall(r"[^,\s]+", blocked))
     contacts = recruitment.placeholder_contacts(numbers, id_prefix)
     folder = output_folder(spark, output)
     write_csv(numbers.where("NOT valid").drop("valid"), folder, "rejected_phones")
@@ -195,7 +200,7 @@ def incentive_uptake(spark: SparkSession, source: str, output: str | None = None
     folder = output_folder(spark, output)
     unassigned = invitations.where("treat_status IS NULL").groupBy("mailing").count()
     write_csv(unassigned, folder, "mailings_without_arm")
-    return publish(recruitment.uptake(invitations, study.starters(MAIN_CYCLE)), folder, "uptake")
+    return publish(recruitment.uptake(invitations, study.starters(in_cycle(study.cycle))), folder, "uptake")
 
 
 def _eligibility(study: Study, deduct_nonstarts: bool = True) -> DataFrame:
@@ -203,7 +208,7 @@ def _eligibility(study: Study, deduct_nonstarts: bool = True) -> DataFrame:
     if deduct_nonstarts:
         nonstarts = study["staff_edits"].where("edit_kind = 'nonstart'").selectExpr("bbid AS pid")
     return recruitment.eligibility(
-        study["signups"], study.crosswalk, study.starters(ANALYSED_GAMES), nonstarts
+        study["signups"], study.crosswalk, study.starters(study.analysed_games), nonstarts
     )
 
 

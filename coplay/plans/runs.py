@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from coplay import DEFAULT_SEED
 from coplay.operators.analysis import charts, hypotheses
-from coplay.operators.analysis.prediction import CrossStudy, predicted_effect_overlap
+from coplay.operators.analysis.prediction import CrossStudy, predicted_effect_curves, predicted_effect_overlap
 from coplay.operators.analysis.screens import trait_screen
 from coplay.operators.games.groups import REWIRING_NEEDS
-from coplay.operators.people.questionnaire import PERSON
+from coplay.operators.people.questionnaire import CATEGORICAL_TRAITS, CONTINUOUS_TRAITS, PERSON
 from coplay.operators.relational import append
 from coplay.plans.group import queries as group
 from coplay.plans.network import queries as network
@@ -22,7 +22,7 @@ from coplay.plans.traits.queries import scale_scores, write_scored_responses
 from coplay.session import concurrently
 from coplay.sources.csv_files import publish, write_csv
 from coplay.sources.stages import Stages
-from coplay.sources.storage import materialize, output_folder
+from coplay.sources.storage import materialize, output_folder, scratch_scope
 
 STAGES = (
     "survey_scale_scores",
@@ -50,7 +50,7 @@ def study_master_run(
     """
     study = Study(spark, source, REWIRING_NEEDS)
     folder = output_folder(spark, output)
-    stages = Stages(folder, source=str(source), seed=seed)
+    stages = Stages(folder, source=repr(study.source), seed=seed)
 
     def store(name: str, build: Callable[[], DataFrame], order: Sequence[str] = ()) -> None:
         stages.run(name, build, lambda stored: write_csv(stored, folder, name, order))
@@ -61,6 +61,7 @@ def study_master_run(
             lambda: scale_scores(study),
             lambda _: write_scored_responses(study, folder),
         )
+        stages.run("traits", lambda: study.scored_responses.select(PERSON, *CONTINUOUS_TRAITS, *CATEGORICAL_TRAITS))
 
     def prepare_network_game() -> None:
         cooperation = partial(network.linked_cooperation, study)
@@ -71,9 +72,10 @@ def study_master_run(
         store("group_cooperation_table", partial(group.linked_cooperation, study), group.TABLE_ORDER)
         store("group_rewire_table", partial(group.linked_rewiring, study), group.TABLE_ORDER)
 
-    concurrently(spark, prepare_responses, prepare_network_game, prepare_group_game)
-    analyses = _analyses(stages, study["intake_survey"], seed)
-    concurrently(spark, *[partial(store, name, build) for name, build in analyses.items()])
+    with scratch_scope():
+        concurrently(spark, prepare_responses, prepare_network_game, prepare_group_game)
+    with scratch_scope():
+        concurrently(spark, *[partial(store, name, build) for name, build in _analyses(stages, seed).items()])
     return stages.row_counts(STAGES)
 
 
@@ -82,8 +84,8 @@ def study_report_tables(
 ) -> DataFrame:
     """Write every table behind the study's reports as CSV, in a subfolder per report.
 
-    The analysis tables are built once for all of them. The result holds each row of each table as
-    JSON, under the name of its report and table.
+    Each table is named after the job that gives it alone, and the analysis tables are built once for
+    all of them. The result holds each row as JSON, under the name of its report and table.
     """
     folder = output_folder(spark, output)
 
@@ -103,12 +105,12 @@ def study_report_tables(
     return append(*concurrently(spark, *steps))
 
 
-def _analyses(stages: Stages, responses: DataFrame, seed: int) -> dict[str, Callable[[], DataFrame]]:
+def _analyses(stages: Stages, seed: int) -> dict[str, Callable[[], DataFrame]]:
     """Say how to build each analysis from the stored tables, the slowest first."""
     cooperation = hypotheses.check_cooperation_table(stages["network_cooperation_table"])
     model_rows = hypotheses.network_rows(cooperation, stages["network_rewire_table"])
     decisions, connections = stages["group_cooperation_table"], stages["group_rewire_table"]
-    traits = stages["survey_scale_scores"].join(responses.drop(PERSON), "response_id", "left")
+    traits = stages["traits"]
     return {
         "network_predictor_screen": lambda: trait_screen(cooperation, traits, "pid", "action"),
         "group_predictor_screen": lambda: trait_screen(decisions, traits, "playerid", "decision0d1c"),
@@ -139,32 +141,35 @@ def _reports(study: Study, seed: int) -> dict[str, dict[str, Callable[[], DataFr
     )
     return {
         "prediction_scoring": {
-            "predicted_effect": lambda: predicted_effect_overlap(cooperation, seed),
-            "predictions": lambda: scoring.predictions,
-            "areas": lambda: areas,
-            "roc_curves": lambda: scoring.curves,
-            "area_comparisons": lambda: scoring.comparisons,
+            "prior_posterior_overlap": lambda: predicted_effect_overlap(cooperation, seed),
+            "prior_posterior_density_curves": lambda: predicted_effect_curves(cooperation, seed),
+            "cross_study_predictions": lambda: scoring.predictions,
+            "cross_study_auc": lambda: areas,
+            "cross_study_roc_curves": lambda: scoring.curves,
+            "auc_comparison_tests": lambda: scoring.comparisons,
         },
         "both_games": {
-            "counts": lambda: charts.study_counts(decisions, study.crosswalk),
-            "sampled_rows": lambda: charts.inspection_sample(
+            "study_counts": lambda: charts.study_counts(decisions, study.crosswalk),
+            "analysis_row_sample": lambda: charts.inspection_sample(
                 cooperation, group_cooperation, rewiring, group_rewiring, seed
             ),
-            "session_sizes": lambda: charts.session_size_histogram(decisions),
-            "cooperation_by_round": lambda: charts.rates_by_round(decisions),
-            "round_boxes": lambda: charts.round_boxes(cooperation, group_cooperation),
-            "tie_tables": lambda: charts.tie_tables(rewiring, group_rewiring),
-            "scorecard": lambda: hypotheses.scorecard(network_tests, heterogeneity, group_tests),
+            "session_sizes": lambda: charts.session_sizes(decisions),
+            "session_size_histogram": lambda: charts.session_size_histogram(decisions),
+            "cooperation_rate_by_round": lambda: charts.rates_by_round(decisions),
+            "round_box_statistics": lambda: charts.round_boxes(cooperation, group_cooperation),
+            "tie_contingency_tables": lambda: charts.tie_tables(rewiring, group_rewiring),
+            "hypothesis_scorecard": lambda: hypotheses.scorecard(network_tests, heterogeneity, group_tests),
         },
         "network_game": {
             "cooperation_by_degree": lambda: charts.rates_by_degree(cooperation),
-            "degree_by_status": lambda: charts.degree_by_status(cooperation),
+            "degree_by_cooperation_status": lambda: charts.degree_by_status(cooperation),
             "degree_variance_boxes": lambda: charts.degree_variance_boxes(cooperation),
-            "heterogeneity_test": lambda: heterogeneity,
-            "tests": lambda: network_tests,
+            "degree_heterogeneity_test": lambda: heterogeneity,
+            "network_hypothesis_tests": lambda: network_tests,
         },
         "group_game": {
-            "ingroup_boxes": lambda: charts.ingroup_boxes(ingroup_rates),
-            "tests": lambda: group_tests,
+            "ingroup_session_rates": lambda: ingroup_rates,
+            "ingroup_rate_boxes": lambda: charts.ingroup_boxes(ingroup_rates),
+            "group_hypothesis_tests": lambda: group_tests,
         },
     }

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coplay.operators.games.events import GROUP_FOLDER, NETWORK_FOLDER, Needs, decode_events
+from coplay.cycles import CYCLE1, Cycle
+from coplay.operators.games.events import Needs, decode_events, folder_among
 from coplay.operators.games.group_game import GroupGame
 from coplay.operators.games.network_game import NetworkGame
 from coplay.operators.games.scores import STARTER_NEEDS, starters
@@ -17,26 +19,54 @@ from coplay.session import concurrently
 from coplay.sources.storage import Folder, materialize
 from coplay.sources.tables import read_table
 
-# The parts of the log that jobs look at, as SQL conditions on its folder.
+# Jobs name the parts of the log that they look at by SQL conditions on its folder.
 ALL_FOLDERS = "true"
-ANALYSED_GAMES = f"folder IN ('{NETWORK_FOLDER}', '{GROUP_FOLDER}')"
-MAIN_CYCLE = "contains(folder, 'Cycle1')"
-PILOT_CYCLE = "contains(folder, 'Pilot')"
+
+
+@dataclass(frozen=True)
+class Source:
+    """A folder of raw tables and how to read them. Every job takes one in place of a plain path.
+
+    - ``cycle`` is the one whose games are analysed and paid.
+    - ``count_redundant`` counts a break twice if it is the later of two mirrored requests.
+    - ``common_final_round`` takes final groups from the last round of any session, not of each.
+    - ``dedup_across_sessions`` pays plays of one game that ended with equal points only once.
+    - ``log_path`` is the folder that holds the game log, if ``path`` does not.
+    """
+
+    path: str
+    cycle: Cycle = CYCLE1
+    count_redundant: bool = True
+    common_final_round: bool = False
+    dedup_across_sessions: bool = False
+    log_path: str | None = None
+
+    @classmethod
+    def of(cls, source: Source | str) -> Source:
+        return source if isinstance(source, cls) else cls(str(source))
+
+    def __str__(self) -> str:
+        return str(self.path)
 
 
 class Study:
     """A folder of raw tables, for the length of one job. Nothing is shared between jobs."""
 
-    def __init__(self, spark: SparkSession, source: str, *group_needs: Needs) -> None:
+    def __init__(self, spark: SparkSession, source: Source | str, *group_needs: Needs) -> None:
         """``group_needs`` are what the job reads of the group game besides its cooperation table."""
         self.spark = spark
-        self._source = Folder(spark, str(source))
+        self.source = Source.of(source)
+        self.cycle = self.source.cycle
+        self.network_logs = folder_among(self.cycle.network_folder)
+        self.group_logs = folder_among(self.cycle.group_folder)
+        self.analysed_games = folder_among(self.cycle.network_folder, self.cycle.group_folder)
         self._group_needs = group_needs
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = read_table(self._source, name)
+            elsewhere = self.source.log_path if name == "game_log" else None
+            self._tables[name] = read_table(Folder(self.spark, elsewhere or str(self.source)), name)
         return self._tables[name]
 
     def contact_list(self, file_name: str) -> DataFrame:
@@ -61,11 +91,12 @@ class Study:
 
     @cached_property
     def network(self) -> NetworkGame:
-        return NetworkGame(self["game_log"])
+        return NetworkGame(self["game_log"], self.cycle.network_folder, count_redundant=self.source.count_redundant)
 
     @cached_property
     def group(self) -> GroupGame:
-        return GroupGame(self["game_log"], self._group_needs)
+        common = self.source.common_final_round
+        return GroupGame(self["game_log"], self._group_needs, self.cycle.group_folder, common_final_round=common)
 
     def cooperation_tables(self) -> list[DataFrame]:
         """The network and the group game's cooperation tables, prepared side by side."""

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from coplay.operators.people.ledger import MONEY, PAYEE_COLUMNS, TRANSFER_COLUMNS, Cycle
+from coplay.cycles import Cycle
+from coplay.operators.people.ledger import MONEY, PAYEE_COLUMNS, TRANSFER_COLUMNS, payout_columns
 from coplay.sources.csv_files import csv_columns, read_csv, write_csv
 from coplay.sources.storage import Folder, Versions
 
@@ -34,7 +35,7 @@ class LedgerFiles:
     def load(self) -> DataFrame:
         """The current version, whether or not corrections have added ``partic_extra`` to it."""
         payouts = self._versions.latest()
-        columns = self._cycle.columns
+        columns = payout_columns(self._cycle)
         if "partic_extra" in csv_columns(payouts):
             columns.insert(columns.index("value"), "partic_extra")
         return read_csv(payouts, _schema(columns))

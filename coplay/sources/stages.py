@@ -41,7 +41,7 @@ class Stages:
         self,
         name: str,
         build: Callable[[], DataFrame],
-        export: Callable[[DataFrame], object],
+        export: Callable[[DataFrame], object] = lambda stored: None,
     ) -> DataFrame:
         """Return the stage's stored table, first building and exporting it unless it is finished."""
         versions = Versions(self._folder / name)
