@@ -59,12 +59,12 @@ class NetworkGame:
 
     @cached_property
     def leavers(self) -> DataFrame:
-        return players.leavers(*self._players_and_sessions)
+        return players.leavers(self._replay_inputs["players"])
 
     @cached_property
     def losses(self) -> DataFrame:
         """One row per tie lost to a leaver."""
-        return ties.dropout_losses(ties.tie_requests(self.events), self._start_ties, self.leavers)
+        return ties.dropout_losses(self._replay_inputs["requests"], self._start_ties, self.leavers)
 
     @cached_property
     def degrees(self) -> DataFrame:
@@ -74,7 +74,7 @@ class NetworkGame:
     def exclusions(self) -> DataFrame:
         """The sessions that are unfit for analysis, even those without a single game event."""
         sessions = session_conditions(self.events, logged_sessions(self._log))
-        judged = players.judge_sessions(sessions, self._rounds, self._min_players)
+        judged = players.judge_sessions(sessions, self.events, self._min_players)
         return judged.where("reason IS NOT NULL")
 
     @cached_property
@@ -87,8 +87,7 @@ class NetworkGame:
     @cached_property
     def rewiring(self) -> DataFrame:
         """One row per decision about a tie, with both players' behaviour in that round."""
-        _, sessions = self._players_and_sessions
-        judged = players.judge_sessions(sessions, self._rounds, self._min_players)
+        judged = players.judge_sessions(session_conditions(self.events), self.events, self._min_players)
         kept = lookup_join(
             ties.tie_decisions(self.requests, self._start_ties),
             judged.where("reason IS NULL"),
@@ -103,20 +102,20 @@ class NetworkGame:
         return ties.start_ties(self.events)
 
     @cached_property
-    def _players_and_sessions(self) -> list[DataFrame]:
-        return materialize_all(
-            players=players.player_rounds(self.decisions),
-            sessions=players.session_outlines(self.events),
-        )
+    def _replay_inputs(self) -> dict[str, DataFrame]:
+        sessions = players.session_outlines(self.events)
+        ends = sessions.select("session", "last_round", "last_rewiring")
+        tables = {"players": players.player_rounds(self.decisions, ends), "sessions": sessions, "requests": self.requests}
+        return dict(zip(tables, materialize_all(**tables), strict=True))
 
     @cached_property
     def _timeline(self) -> DataFrame:
-        roster, sessions = self._players_and_sessions
+        stored = self._replay_inputs
         changes = players.degree_changes(
-            self.requests, self._start_ties, self.leavers, self.losses, self._count_redundant
+            stored["requests"], self._start_ties, self.leavers, self.losses, self._count_redundant
         )
-        active = players.active_neighbours(self._start_ties, roster, sessions)
-        timeline = players.degree_timeline(self.decisions, changes, active, sessions)
+        active = players.active_neighbours(self._start_ties, stored["players"])
+        timeline = players.degree_timeline(self.decisions, changes, active, stored["sessions"])
         return materialize(timeline, "degree-timeline")
 
     @cached_property

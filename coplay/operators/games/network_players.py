@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named
 from coplay.operators.games.conditions import MIN_PLAYERS, session_conditions
-from coplay.operators.games.network_ties import IS_REQUEST
+from coplay.operators.games.network_ties import IS_REQUEST, start_ties, tie_requests
 from coplay.operators.relational import append, lookup_join
 
 TURN = ["pid", "session", "round"]
@@ -60,27 +60,25 @@ def decision_panel(decisions: DataFrame) -> DataFrame:
     )
 
 
-def player_rounds(decisions: DataFrame) -> DataFrame:
-    """The ``rounds`` in which each player decided, and the last before a gap, from round 1 on."""
-    return (
+def player_rounds(decisions: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The ``rounds`` in which each player decided and the last before a gap, beside their session's row."""
+    players = (
         decisions.groupBy("pid", "session")
         .agg(*named(rounds="sort_array(collect_set(round))"))
         .selectExpr("*", "size(filter(rounds, (round, index) -> round = index + 1)) AS drop_round")
     )
+    return lookup_join(players, sessions, ["session"], salt_by=["pid"])
 
 
-def leavers(players: DataFrame, sessions: DataFrame) -> DataFrame:
+def leavers(players: DataFrame) -> DataFrame:
     """Starting players who missed some round up to their session's ``last_round``."""
-    complete = sessions.selectExpr("session", "last_round AS drop_round")
-    starters = players.where("drop_round > 0")
-    return lookup_join(starters, complete, ["session", "drop_round"], "left_anti", salt_by=["pid"])
+    return players.where("drop_round > 0 AND drop_round < last_round")
 
 
 def dropouts(decisions: DataFrame) -> DataFrame:
     """The :func:`leavers`, with their session's last round and whether they came back."""
     ends = decisions.groupBy("session").agg(*named(last_round="max(round)"))
-    left = leavers(player_rounds(decisions), ends)
-    return lookup_join(left, ends, ["session"], salt_by=["pid"]).selectExpr(
+    return leavers(player_rounds(decisions, ends)).selectExpr(
         "session", "pid", "drop_round", "last_round", "int(size(rounds) > drop_round) AS returned"
     )
 
@@ -111,10 +109,9 @@ def degree_changes(
     )
 
 
-def active_neighbours(ties: DataFrame, players: DataFrame, sessions: DataFrame) -> DataFrame:
+def active_neighbours(ties: DataFrame, players: DataFrame) -> DataFrame:
     """In sessions without rewiring: a row per tie and round in which its other end decided."""
-    fixed = sessions.where("last_rewiring IS NULL").select("session")
-    present = lookup_join(players, fixed, ["session"], "left_semi", salt_by=["pid"])
+    present = players.where("last_rewiring IS NULL")
     ends = ties.selectExpr("session", "stack(2, u, v, v, u) AS (pid, neighbour)")
     return lookup_join(ends, present, ["session", "pid"]).selectExpr(
         "session", "neighbour AS pid", "explode(rounds) AS round", "1 AS active"
@@ -216,12 +213,32 @@ def unfit_reason(min_players: int = MIN_PLAYERS, min_rounds: int = MIN_ROUNDS) -
         WHEN size < {min_players} THEN 'players' WHEN n_rounds < {min_rounds} THEN 'rounds' END"""
 
 
-def judge_sessions(
-    sessions: DataFrame, rounds: DataFrame, min_players: int = MIN_PLAYERS
-) -> DataFrame:
-    """Add each session's ``size`` and ``n_rounds``, and the ``reason`` if it is unfit."""
-    extent = rounds.select("session", "size", "n_rounds").distinct()
-    measured = sessions.join(extent, "session", "left").fillna(0, ["size", "n_rounds"])
+def judge_sessions(sessions: DataFrame, events: DataFrame, min_players: int = MIN_PLAYERS) -> DataFrame:
+    """Add each session's ``size`` and ``n_rounds``, and the ``reason`` if it is unfit.
+
+    They count the decisions that have a neighbour count. Which ones do depends only on who is in the
+    network and on when rewiring ended, so the counts themselves are not replayed.
+    """
+    members = append(start_ties(events), tie_requests(events)).selectExpr(
+        "session", "explode(array(u, v)) AS pid", "coalesce(round, 0) AS tied_in"
+    )
+    players = (
+        append(scored_decisions(events), members)
+        .groupBy("pid", "session")
+        .agg(*named(tied_in="max(tied_in)", opening="count_if(round = 1)", rounds="collect_set(round)"))
+    )
+    rounds = (
+        players.withColumn("round", F.explode_outer("rounds"))
+        .groupBy("session", "round", *named(in_network="tied_in IS NOT NULL"))
+        .agg(*named(tied_in="max(tied_in)", opening="sum(opening)"))
+        .withColumn("last_rewiring", F.expr("nullif(max(tied_in) OVER (PARTITION BY session), 0)"))
+    )
+    extents = (
+        rounds.where("last_rewiring IS NULL OR (in_network AND round <= last_rewiring + 1)")
+        .groupBy("session")
+        .agg(*named(size="sum(if(round = 1, opening, 0))", n_rounds="count(DISTINCT round)"))
+    )
+    measured = sessions.join(extents, "session", "left").fillna(0, ["size", "n_rounds"])
     return measured.withColumn("reason", F.expr(unfit_reason(min_players)))
 
 

@@ -47,12 +47,12 @@ def tie_requests(events: DataFrame) -> DataFrame:
     )
 
 
-def resolve_requests(requests: DataFrame, **measures: str) -> DataFrame:
+def resolve_requests(requests: DataFrame) -> DataFrame:
     """Pair each player's first request about a tie in a round with the other player's.
 
     The earlier of two mirrored requests carries the joint outcome and the later is ``redundant``:
     a tie is made if both want it and broken if either does. ``either_makes`` says whether one of
-    the two explicitly asked to connect. ``measures`` are further aggregates per pair and round.
+    the two explicitly asked to connect.
     """
     sides = requests.groupBy(*PAIR, "round").agg(
         *named(
@@ -60,13 +60,11 @@ def resolve_requests(requests: DataFrame, **measures: str) -> DataFrame:
             u_move="min_by(move, id) FILTER (WHERE from_u)",
             v_id="min(id) FILTER (WHERE NOT from_u)",
             v_move="min_by(move, id) FILTER (WHERE NOT from_u)",
-            **measures,
         )
     )
     directed = sides.selectExpr(
         "session",
         "round",
-        *measures,
         """stack(2, u, v, u_id, u_move, v_id, v_move, v, u, v_id, v_move, u_id, u_move)
             AS (pid, nid, id, move, mirror_id, mirror_move)""",
     ).where("id IS NOT NULL")
@@ -80,32 +78,33 @@ def resolve_requests(requests: DataFrame, **measures: str) -> DataFrame:
         "if(mirror_id > id, int(sign(mirror_move)), 0) AS alt_code",
         "if(mirror_id < id, 1, 0) AS redundant",
         f"greatest(move, mirror_move) = {_MAKE} AS either_makes",
-        *measures,
     ).withColumn("overall_action", F.least("code", "alt_code"))
 
 
-def dropout_losses(requests: DataFrame, ties: DataFrame, leavers: DataFrame) -> DataFrame:
+def dropout_losses(resolved: DataFrame, ties: DataFrame, leavers: DataFrame) -> DataFrame:
     """One row for each tie that a player (``pid``) loses in a round because the other end left.
 
     By the study's accounting only ties that came up for rewiring in that round are lost: those
     just made, and starting ties left as they were. Only the few requests and ties that touch a
     leaver are looked at.
     """
-    ends = append(requests, ties).withColumn("leaver", F.expr("explode(array(u, v))"))
+    unbroken = resolved.where("overall_action >= 0").selectExpr(
+        "session", "least(pid, nid) AS u", "greatest(pid, nid) AS v", "round", "overall_action"
+    )
+    ends = append(unbroken, ties).withColumn("leaver", F.expr("explode(array(u, v))"))
     exits = leavers.selectExpr("session", "pid AS leaver", "drop_round")
-    at_exit = (
+    return (
         lookup_join(ends, exits, ["session", "leaver"])
         .where("round IS NULL OR round = drop_round")
-        .withColumn("round", F.col("drop_round"))
-    )
-    return (
-        resolve_requests(
-            at_exit,
-            start_tie="max(id IS NULL)",
-            survivor="CASE WHEN every(leaver = u) THEN v WHEN every(leaver = v) THEN u END",
+        .groupBy(*PAIR, "drop_round")
+        .agg(
+            *named(
+                lost="count_if(overall_action = 1) + if(max(round IS NULL), count_if(overall_action = 0), 0)",
+                survivor="CASE WHEN every(leaver = u) THEN v WHEN every(leaver = v) THEN u END",
+            )
         )
-        .where("survivor IS NOT NULL AND (overall_action = 1 OR (overall_action = 0 AND start_tie))")
-        .selectExpr("session", "round", "survivor AS pid")
+        .where("survivor IS NOT NULL")
+        .selectExpr("session", "drop_round AS round", "explode(array_repeat(survivor, int(lost))) AS pid")
     )
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coplay.functions.expressions import named
+from coplay.functions.expressions import constant, named
 from coplay.functions.text import is_bot
 from coplay.functions.times import clock_second, from_clock_second
 from coplay.operators.games.conditions import (
@@ -32,7 +33,7 @@ from coplay.operators.games.scores import (
     speed_scores,
     starters,
 )
-from coplay.operators.relational import append, collect_bounded, lookup_join
+from coplay.operators.relational import append, lookup_join
 
 _DECISION_EVENTS = ("cooperationEvent", "CooperationDecision")
 
@@ -65,25 +66,24 @@ PARTICIPATION_NEEDS = (
 QUIZ_KEY = ("randomly", "net_total", "leave_neighborhood", "pay_100_gain_100")
 
 FIRST_PRACTICE_ROUND = "p1"
-MAX_MATRIX_COLUMNS = 10_000
+ROUNDS_PER_MATRIX = 1_000
 
 # 2^14 registers keep a distinct count's standard error under one percent.
 SKETCH_BITS = 14
 
+_IS_START = """(experiment = 1 AND event = 'initStart')
+    OR (experiment = 2 AND event = 'StepStart' AND step = 'initStep')
+    OR (experiment = 3 AND event = 'GameStart')"""
+_IS_LOGIN = "event = 'clientLogIn' AND client_id IS NOT NULL"
+_IS_DECISION = """((experiment = 1 AND event = 'cooperationEvent')
+    OR (experiment = 2 AND event = 'CooperationDecision')) AND pid IS NOT NULL AND round IS NOT NULL"""
+
 
 def last_logins(events: DataFrame) -> DataFrame:
     """Each player's last login up to the second in which their game started."""
     timed = events.where("ts IS NOT NULL").withColumn("second", clock_second("ts"))
-    starts = (
-        timed.where(
-            """(experiment = 1 AND event = 'initStart')
-            OR (experiment = 2 AND event = 'StepStart' AND step = 'initStep')
-            OR (experiment = 3 AND event = 'GameStart')"""
-        )
-        .groupBy(*SESSION_KEY)
-        .agg(*named(start_second="min(second)"))
-    )
-    logins = timed.where("event = 'clientLogIn' AND client_id IS NOT NULL").selectExpr(
+    starts = timed.where(_IS_START).groupBy(*SESSION_KEY).agg(*named(start_second="min(second)"))
+    logins = timed.where(_IS_LOGIN).selectExpr(
         *SESSION_KEY, "experiment", "client_id AS pid", "id", "second", "ip_address", "device"
     )
     return (
@@ -102,36 +102,8 @@ def last_logins(events: DataFrame) -> DataFrame:
 
 def passed_training(events: DataFrame, quiz_key: Sequence[str] = QUIZ_KEY) -> DataFrame:
     """The players who got through each game's training, with the group game's quiz score."""
-    steps = events.select(
-        *SESSION_KEY,
-        "experiment",
-        *named(
-            pid="if(experiment = 3, player, pid)",
-            practised=F.expr(
-                "experiment = 1 AND event = 'cooperationEvent' "
-                f"AND round_label = '{FIRST_PRACTICE_ROUND}'"
-            )
-            & ~is_bot("pid"),
-            chose="experiment = 2 AND event = 'ChooseGroup'",
-            quizzed="experiment = 2 AND startswith(event, 'q')",
-            finished="experiment = 3 AND event = 'PlayerWaiting'",
-            correct=F.col("answer").isin(*quiz_key),
-        ),
-    )
-    return (
-        steps.where("pid IS NOT NULL AND (practised OR chose OR quizzed OR finished)")
-        .groupBy(*PLAYER_IN_SESSION)
-        .agg(
-            *named(
-                both_steps="max(chose) AND max(quizzed)", correct="count_if(quizzed AND correct)"
-            )
-        )
-        .where("experiment <> 2 OR both_steps")
-        .selectExpr(
-            *PLAYER_IN_SESSION,
-            f"if(experiment = 2, correct / {len(quiz_key)}, NULL) AS frac_q_correct",
-        )
-    )
+    outcomes = _training_steps(events, quiz_key).groupBy(*PLAYER_IN_SESSION).agg(*_training_outcome(quiz_key))
+    return outcomes.where("passed_training = 1").drop("passed_training")
 
 
 def attendance(events: DataFrame) -> DataFrame:
@@ -151,19 +123,22 @@ def attendance(events: DataFrame) -> DataFrame:
     )
 
 
-def attendance_matrix(attended: DataFrame) -> DataFrame:
-    """Spread :func:`attendance` into a column ``r<n>`` per round, null if the session lacked it."""
-    held = attended.selectExpr("explode(map_keys(played)) AS round").distinct()
-    numbers = sorted(row.round for row in collect_bounded(held, MAX_MATRIX_COLUMNS, "game rounds"))
-    return attended.selectExpr(
-        "folder", "session", "pid", *[f"played[{number}] AS r{number}" for number in numbers]
-    )
+def attendance_matrices(attended: DataFrame) -> Iterator[DataFrame]:
+    """Spread :func:`attendance` into a column ``r<n>`` per round, null if the session lacked it.
+
+    The columns come in tables of :data:`ROUNDS_PER_MATRIX`, each with the players of the sessions
+    that had any of its rounds.
+    """
+    held = attended.selectExpr("explode(map_keys(played)) AS round").distinct().orderBy("round")
+    for numbers in batched((row.round for row in held.toLocalIterator()), ROUNDS_PER_MATRIX):
+        players = attended.where(F.arrays_overlap(F.map_keys("played"), constant(numbers, "array<int>")))
+        yield players.selectExpr("folder", "session", "pid", *[f"played[{n}] AS r{n}" for n in numbers])
 
 
 def decision_latency(events: DataFrame) -> DataFrame:
     """Each human's mean delay in whole seconds after the first decision of a round, a bot's too."""
     moments = (
-        _decisions(events)
+        events.where(_IS_DECISION)
         .where("ts IS NOT NULL")
         .select(*PLAYER_IN_SESSION, "round", clock_second("ts").alias("second"))
     )
@@ -181,27 +156,42 @@ def decision_latency(events: DataFrame) -> DataFrame:
 def session_summaries(events: DataFrame) -> DataFrame:
     """One row per session and player with whatever is known of their login, play and score.
 
-    The parts are stacked and grouped once, which does the work of four full outer joins.
+    A session's start counts as the opening of its round 0, so one join tells both whether a login was
+    in time and how late a decision was. All parts are then stacked and aggregated once.
     """
-    parts = append(
-        last_logins(events).selectExpr(*PLAYER_IN_SESSION, "1 AS logged_in", "device"),
-        passed_training(events).withColumn("passed_training", F.lit(1)),
-        _human_turns(events).drop("played"),
-        logged_scores(events),
-        speed_scores(events),
+    moments = events.withColumns(
+        {"second": clock_second("ts"), "stage": F.expr(f"if({_IS_DECISION}, round, 0)")}
     )
+    stage = [*SESSION_KEY, "stage"]
+    openings = moments.where(f"stage > 0 OR {_IS_START}").groupBy(*stage).agg(*named(opening="min(second)"))
+    own = moments.where(F.expr(_IS_LOGIN) | (F.expr("stage > 0") & ~is_bot("pid"))).selectExpr(
+        *stage, "experiment", "if(stage = 0, client_id, pid) AS pid", "id", "second", "device"
+    )
+    timed = lookup_join(own, openings, stage, "left").withColumn("delay", F.expr("second - opening"))
+    parts = append(timed, _training_steps(events, QUIZ_KEY), logged_scores(events), speed_scores(events))
     merged = parts.groupBy(*PLAYER_IN_SESSION).agg(
+        *_training_outcome(QUIZ_KEY),
         *named(
-            logged_in="max(logged_in)",
-            device="max(device)",
-            passed_training="max(passed_training)",
-            frac_q_correct="max(frac_q_correct)",
-            n_rounds="nullif(count(round), 0)",
+            login="max(struct(delay, ~id AS earliness, device)) FILTER (WHERE stage = 0 AND delay <= 0)",
+            turns="collect_set(struct(stage, if(experiment = 2, delay, NULL) AS delay)) FILTER (WHERE stage > 0)",
+            mean_delay="avg(delay) FILTER (WHERE stage > 0)",
             end_score="max(score)",
-        )
+        ),
+    )
+    # In the group game one click is logged once for every target group.
+    clicks = "array_compact(turns.delay)"
+    per_click = f"try_divide(aggregate({clicks}, 0L, (sum, delay) -> sum + delay), size({clicks}))"
+    is_known = "login IS NOT NULL OR passed_training = 1 OR size(turns) > 0 OR end_score IS NOT NULL"
+    return merged.where(is_known).selectExpr(
+        *PLAYER_IN_SESSION,
+        "if(login IS NULL, NULL, 1) AS logged_in",
+        "login.device",
+        "passed_training",
+        "frac_q_correct",
+        "nullif(bigint(size(array_distinct(turns.stage))), 0) AS n_rounds",
+        f"if(experiment = 2, {per_click}, mean_delay) AS secs_to_decision",
+        "end_score",
     )
-    paced = merged.join(decision_latency(events), PLAYER_IN_SESSION, "left")
-    return paced.select(*merged.columns[:-1], "secs_to_decision", "end_score")
 
 
 def latest_sessions(summaries: DataFrame) -> DataFrame:
@@ -312,17 +302,38 @@ def latency_by_device(events: DataFrame) -> DataFrame:
     )
 
 
-def _decisions(events: DataFrame) -> DataFrame:
-    return events.where(
-        """((experiment = 1 AND event = 'cooperationEvent')
-        OR (experiment = 2 AND event = 'CooperationDecision'))
-        AND pid IS NOT NULL AND round IS NOT NULL"""
+def _training_steps(events: DataFrame, quiz_key: Sequence[str]) -> DataFrame:
+    steps = events.select(
+        *SESSION_KEY,
+        "experiment",
+        *named(
+            pid="if(experiment = 3, player, pid)",
+            practised=F.expr(
+                "experiment = 1 AND event = 'cooperationEvent' "
+                f"AND round_label = '{FIRST_PRACTICE_ROUND}'"
+            )
+            & ~is_bot("pid"),
+            chose="experiment = 2 AND event = 'ChooseGroup'",
+            quizzed="experiment = 2 AND startswith(event, 'q')",
+            finished="experiment = 3 AND event = 'PlayerWaiting'",
+            correct=F.col("answer").isin(*quiz_key),
+        ),
+    )
+    return steps.where("pid IS NOT NULL AND (practised OR chose OR quizzed OR finished)")
+
+
+def _training_outcome(quiz_key: Sequence[str]) -> list[Column]:
+    """Aggregates over a player's :func:`_training_steps`, both null unless they passed."""
+    both_steps = "max(chose) AND max(quizzed)"
+    return named(
+        passed_training=f"CASE WHEN max(practised OR finished) OR ({both_steps}) THEN 1 END",
+        frac_q_correct=f"CASE WHEN {both_steps} THEN count_if(quizzed AND correct) / {len(quiz_key)} END",
     )
 
 
 def _human_turns(events: DataFrame) -> DataFrame:
     return (
-        _decisions(events)
+        events.where(_IS_DECISION)
         .where(~is_bot("pid"))
         .groupBy(*PLAYER_IN_SESSION, "round")
         .agg(*named(played="if(experiment = 1, count(*), 1)"))

@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coplay.operators.games import participation
-from coplay.operators.games.events import (
-    GROUP_FOLDER,
-    NETWORK_FOLDER,
-    TIMED_FOLDER,
-    Needs,
-    decode_events,
-    in_folders,
-)
+from coplay.operators.games.events import Needs, decode_events, in_folders
 from coplay.operators.games.participation import (
     ATTENDANCE_NEEDS,
     LATENCY_NEEDS,
@@ -23,7 +16,7 @@ from coplay.operators.games.participation import (
 )
 from coplay.operators.people import respondents
 from coplay.operators.people.questionnaire import PERSON, first_real_responses, with_stop_flags
-from coplay.plans.study import ALL_FOLDERS, ANALYSED_GAMES, Study
+from coplay.plans.study import ALL_FOLDERS, Study
 from coplay.sources.csv_files import publish, write_csv
 from coplay.sources.storage import materialize, output_folder
 
@@ -49,10 +42,16 @@ def training_outcomes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def rounds_played(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Whether each human took part in each round of their session; also written as a wide CSV."""
+    """Whether each human took part in each round of their session; also written as a wide CSV.
+
+    Rounds beyond the first thousand go to further reports, ``attendance_2`` and so on.
+    """
     events = decode_events(Study(spark, source)["game_log"], ATTENDANCE_NEEDS)
     attended = materialize(participation.attendance(events), "attendance")
-    write_csv(participation.attendance_matrix(attended), output_folder(spark, output), "attendance")
+    folder, matrices = output_folder(spark, output), participation.attendance_matrices(attended)
+    write_csv(next(matrices, attended.select(*_PLAYER)), folder, "attendance")
+    for number, matrix in enumerate(matrices, start=2):
+        write_csv(matrix, folder, f"attendance_{number}")
     return attended.selectExpr(*_PLAYER, "explode(played) AS (round, played)")
 
 
@@ -80,7 +79,9 @@ def participation_report(
 
     A session is valid by the fields of its final scores, or with ``count_players`` by its scorers.
     """
-    log = in_folders(Study(spark, source)["game_log"], NETWORK_FOLDER, GROUP_FOLDER, TIMED_FOLDER)
+    study = Study(spark, source)
+    cycle = study.cycle
+    log = in_folders(study["game_log"], cycle.network_folder, cycle.group_folder, cycle.timed_folder)
     events = materialize(decode_events(log, *PARTICIPATION_NEEDS), "events")
     sizes = participation.scoring_players(events) if count_players else participation.score_fields(log)
     report = materialize(participation.participation_counts(events, sizes), "participation")
@@ -132,7 +133,7 @@ def _flagged_responses(study: Study) -> DataFrame:
 
 
 def _latest_sessions(study: Study, *also: Needs) -> DataFrame:
-    events = study.events(ANALYSED_GAMES, *SUMMARY_NEEDS, *also)
+    events = study.events(study.analysed_games, *SUMMARY_NEEDS, *also)
     return participation.latest_sessions(participation.session_summaries(events))
 
 
