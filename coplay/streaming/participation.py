@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coplay.cycles import CYCLE1, Cycle
 from coplay.functions.expressions import named
 from coplay.functions.times import log_timestamp
-from coplay.operators.games.events import GROUP_FOLDER, NETWORK_FOLDER, in_folders, log_rows
+from coplay.operators.games.events import in_folders, log_rows
 from coplay.operators.relational import append
-from coplay.sources.keyed_table import KeyedTable
+from coplay.sources.keyed_table import BUCKETS, KeyedTable
 from coplay.sources.storage import Folder
 from coplay.streaming.log_stream import LogStreamJob
 
@@ -26,13 +27,13 @@ class PlayerParticipation(LogStreamJob):
     logs in to every session costs no more per batch than anyone else.
     """
 
-    def __init__(self, output: Folder) -> None:
-        self.players = KeyedTable(output / "players", _SCHEMA, ["pid"])
-        super().__init__(output, self.players)
+    def __init__(self, output: Folder, cycle: Cycle = CYCLE1, buckets: int = BUCKETS) -> None:
+        self.players = KeyedTable(output / "players", _SCHEMA, ["pid"], buckets=buckets)
+        super().__init__(output, self.players, cycle)
 
     def updates(self, log: DataFrame) -> DataFrame:
         logins = (
-            log_rows(in_folders(log, NETWORK_FOLDER, GROUP_FOLDER))
+            log_rows(in_folders(log, self.cycle.network_folder, self.cycle.group_folder))
             .where("event = 'clientLogIn' AND data_name = 'clientId' AND data_value <> ''")
             .withColumnRenamed("data_value", "pid")
         )
@@ -43,8 +44,8 @@ class PlayerParticipation(LogStreamJob):
             .groupBy("pid")
             .agg(
                 *named(
-                    sessions_exp1=F.count_if(F.col("folder") == NETWORK_FOLDER),
-                    sessions_exp2=F.count_if(F.col("folder") == GROUP_FOLDER),
+                    sessions_exp1=F.count_if(F.col("folder") == self.cycle.network_folder),
+                    sessions_exp2=F.count_if(F.col("folder") == self.cycle.group_folder),
                     first_login="min(ts)",
                     last_login="max(ts)",
                 )

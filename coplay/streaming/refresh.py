@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coplay.cycles import CYCLE1, Cycle
 from coplay.functions.expressions import named
-from coplay.operators.games.events import IS_LOG_FILE, NETWORK_FOLDER, SESSION_OF_FILE, in_folders
+from coplay.operators.games.events import IS_LOG_FILE, SESSION_OF_FILE, in_folders
 from coplay.operators.games.network_game import NetworkGame
 from coplay.operators.people.crosswalk import with_panel_id
-from coplay.sources.keyed_table import KeyedTable, of_sessions
-from coplay.sources.storage import Folder, Versions
+from coplay.sources.keyed_table import BUCKETS, BucketedTable, KeyedTable
+from coplay.sources.storage import Folder
 from coplay.sources.tables import TABLES
 
 _RAW_SCHEMA = f"{TABLES['game_log'].schema}, session string"
@@ -26,34 +27,31 @@ class CooperationRefresh:
 
     One late row can alter a whole session's neighbour counts or its fitness for analysis, but
     never another session's. So the sessions that a delivery touches are rebuilt, and only those.
+    Earlier deliveries are read only in the buckets of those sessions.
     """
 
-    def __init__(self, output: Folder) -> None:
-        self._spark = output.spark
-        self._deliveries = Versions(output / "raw", "delivery")
-        self.table = KeyedTable(output / "cooperation", _TABLE_SCHEMA, ["session"], unique=False)
+    def __init__(self, output: Folder, cycle: Cycle = CYCLE1, buckets: int = BUCKETS) -> None:
+        self._folder = cycle.network_folder
+        self.deliveries = BucketedTable(output / "raw", _RAW_SCHEMA, "session", ["folder", "session"], buckets)
+        self.table = KeyedTable(output / "cooperation", _TABLE_SCHEMA, ["session"], unique=False, buckets=buckets)
 
     def apply(self, number: int, log: DataFrame, crosswalk: DataFrame) -> None:
         """Take in a delivery. Numbers must rise; a finished delivery is passed over."""
         if self.table.has(number):
             return
-        stored = self._deliveries.finished()
-        unfinished = [n for n in stored if n != number and not self.table.has(n)]
-        if unfinished:
-            raise ValueError(f"delivery {unfinished[0]} was interrupted; apply it again first")
-        if number < max(stored, default=0):
-            raise ValueError(f"delivery {number} cannot follow delivery {max(stored, default=0)}")
+        last = self.deliveries.last_change()
+        if last not in (None, number) and not self.table.has(last):
+            raise ValueError(f"delivery {last} was interrupted; apply it again first")
+        if number < (last or 0):
+            raise ValueError(f"delivery {number} cannot follow delivery {last or 0}")
 
-        if number not in stored:
-            session = F.expr(f"CASE WHEN {IS_LOG_FILE} THEN {SESSION_OF_FILE} END")
-            with self._deliveries.adding(number) as delivery:
-                log.withColumn("session", session).write.parquet(delivery.path)
-            stored[number] = delivery
-
-        touched = self._network_rows(stored[number]).select("session").dropna().distinct()
-        history = of_sessions(self._network_rows(*stored.values()), touched)
-        rebuilt = with_panel_id(NetworkGame(history).cooperation, crosswalk, "pid")
-        self.table.apply(number, rebuilt.withColumn("last_delivery", F.lit(number)), cleared=touched)
+        session = F.expr(f"CASE WHEN {IS_LOG_FILE} THEN {SESSION_OF_FILE} END")
+        delivered = self.deliveries.append(number, log.withColumn("session", session))
+        touched = in_folders(delivered, self._folder).select("session").dropna().distinct()
+        with scratch_scope():
+            game = NetworkGame(self.deliveries.read(touched=touched), self._folder)
+            rebuilt = with_panel_id(game.cooperation, crosswalk, "pid")
+            self.table.apply(number, rebuilt.withColumn("last_delivery", F.lit(number)), cleared=touched)
 
     def summary(self) -> DataFrame:
         """Totals of each stored session, to reconcile against other copies of the table."""
@@ -70,7 +68,3 @@ class CooperationRefresh:
                 )
             )
         )
-
-    def _network_rows(self, *deliveries: Folder) -> DataFrame:
-        paths = [delivery.path for delivery in deliveries]
-        return in_folders(self._spark.read.schema(_RAW_SCHEMA).parquet(*paths), NETWORK_FOLDER)

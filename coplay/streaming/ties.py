@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from coplay.operators.games.events import GROUP_FOLDER, decode_events, in_folders
+from coplay.cycles import CYCLE1, Cycle
+from coplay.operators.games.events import decode_events, in_folders
 from coplay.operators.games.groups import TIE_NEEDS, final_edges, tie_events
 from coplay.operators.games.network_ties import PAIR
 from coplay.operators.graph.structure import with_degree
 from coplay.operators.relational import append, lookup_join
-from coplay.sources.keyed_table import KeyedTable
+from coplay.sources.keyed_table import BUCKETS, KeyedTable
 from coplay.sources.storage import Folder
 from coplay.streaming.log_stream import LogStreamJob
 
@@ -25,13 +26,13 @@ class GroupTies(LogStreamJob):
     that arrives before its connection therefore still removes it.
     """
 
-    def __init__(self, output: Folder) -> None:
-        self.events = KeyedTable(output / "events", _EVENT_SCHEMA, _EVENT_KEY)
-        self.ties = KeyedTable(output / "ties", _TIE_SCHEMA, PAIR)
-        super().__init__(output, self.events)
+    def __init__(self, output: Folder, cycle: Cycle = CYCLE1, buckets: int = BUCKETS) -> None:
+        self.events = KeyedTable(output / "events", _EVENT_SCHEMA, _EVENT_KEY, buckets=buckets)
+        self.ties = KeyedTable(output / "ties", _TIE_SCHEMA, PAIR, buckets=buckets)
+        super().__init__(output, self.events, cycle)
 
     def updates(self, log: DataFrame) -> DataFrame:
-        return decode_events(in_folders(log, GROUP_FOLDER), TIE_NEEDS)
+        return decode_events(in_folders(log, self.cycle.group_folder), TIE_NEEDS)
 
     def propagate(self, changed: DataFrame, batch: int) -> None:
         superseded = self.events.read(before=batch, touched=changed.select(*_EVENT_KEY))
