@@ -91,7 +91,9 @@ def laplace_likelihood(
     x: np.ndarray, y: np.ndarray, subjects: Sequence
 ) -> Callable[[np.ndarray], np.ndarray]:
     """The mixed logit's log-likelihood at rows of (coefficients, sigma); modes by bisection."""
-    member = pd.get_dummies(pd.Series(subjects)).to_numpy(float)
+    cells, times = np.unique(np.column_stack([pd.factorize(subjects)[0], y, x]), axis=0, return_counts=True)
+    subject, y, x = cells[:, 0].astype(int), cells[:, 1], cells[:, 2:]
+    member = np.eye(subject.max() + 1)[subject] * times[:, None]
 
     def evaluate(points: np.ndarray) -> np.ndarray:
         fixed, sigma = points[:, :-1] @ x.T, np.abs(points[:, -1:])
@@ -99,11 +101,11 @@ def laplace_likelihood(
         low = -high
         for _ in range(55):
             u = (low + high) / 2
-            odds = fixed + sigma * u @ member.T
-            rising = sigma * (y - expit(odds)) @ member > u
+            odds = fixed + (sigma * u)[:, subject]
+            rising = sigma * ((y - expit(odds)) @ member) > u
             low, high = np.where(rising, u, low), np.where(rising, high, u)
         curvature = 1 + sigma**2 * (expit(odds) * expit(-odds)) @ member
-        return (y * odds - np.logaddexp(0, odds)).sum(1) - (u * u + np.log(curvature)).sum(1) / 2
+        return (y * odds - np.logaddexp(0, odds)) @ times - (u * u + np.log(curvature)).sum(1) / 2
 
     return evaluate
 

@@ -11,26 +11,45 @@ import pandas as pd
 import pytest
 
 from coplay.cli import JOBS
-from coplay.operators.analysis.hypotheses import FLUID_OVER_ROUNDS, NETWORK_HYPOTHESES
 from coplay.operators.analysis.screens import IDENTITY_RATINGS, IDENTITY_VARIABLES
 from coplay.operators.people.questionnaire import CATEGORICAL_TRAITS, CONTINUOUS_TRAITS
 from coplay.plans.group import queries as group
+from coplay.plans.identity_run import identity_study_run
 from coplay.plans.traits import queries as traits
 from tests import brute_force
 from tests.support import assert_same_rows, csv_rows, rows
 
 FLUID_TERMS = ["fluid_dummy", "round", "fluid_dummy:round"]
 
+# The registered priors, as (location, scale) with the intercept first, and the expected effects.
+NETWORK_PRIORS = {
+    "1.1": [(0.662, 0.196), (-0.186, 0.036)],
+    "1.2": [(0.455, 0.140), (-0.113, 0.025)],
+    "1.3": [(1.044, 0.303), (-0.220, 0.088)],
+    "1.4": [(0.700, 0.122), (-0.161, 0.230), (-0.171, 0.031), (0.135, 0.050)],
+    "2.2": [(-0.287, 0.085), (-2.295, 0.276)],
+    "2.3": [(0.362, 0.173), (-2.943, 0.499)],
+    "2.4": [(-0.017, 0.265), (0.053, 0.023)],
+}
+EXPECTED_EFFECTS = {
+    1: {"1.1": 0.83, "1.2": 0.89, "1.3": 0.8, "1.4": 1.15, "2.1": -4.6, "2.2": 0.1, "2.3": 0.05, "2.4": 1.19},
+    2: {"1.1": 1.5, "1.2": 1.5 ** (1 / 15), "2.1": 1.25, "3.1": 1.5, "3.2": 1.25},
+}
+
 CHECKED_JOBS = (
     "network_hypothesis_tests",
     "group_hypothesis_tests",
+    "group_model_fit_statistics",
+    "group_player_effects",
     "degree_heterogeneity_test",
     "hypothesis_scorecard",
     "network_bayes_posteriors",
     "group_bayes_posteriors",
     "prior_posterior_overlap",
+    "prior_posterior_density_curves",
     "trait_correlations",
     "group_eigen_centrality",
+    "pooled_eigen_centrality",
     "identity_feature_table",
     "identity_correlations",
     "cross_study_predictions",
@@ -106,6 +125,14 @@ def centralities(sql):
     return [(session, pid, found[session].get(pid, 0.0)) for session, pid in players if session in found]
 
 
+@pytest.fixture(scope="module")
+def pooled(sql):
+    arcs = sql["group_graph_arcs"].to_pandas().query("pid < other")
+    found = brute_force.graph_measures([(u, v, 1) for _, u, v in arcs.to_numpy()])[2]
+    players = sql["group_graph_players"].to_pandas().groupby("pid").degree
+    return [(pid, len(degrees), int(degrees.sum()), found.get(pid, 0.0)) for pid, degrees in players]
+
+
 @pytest.fixture(scope="module")
 def features(sql, centralities):
     joined = sql["identity_features_without_centrality"]
@@ -153,6 +180,12 @@ def group_tests(result):
     return result("group_hypothesis_tests")
 
 
+def network_prior(name: str, label: str) -> tuple:
+    """Locations, scales and degrees of freedom."""
+    locations, scales = np.transpose(NETWORK_PRIORS[name])
+    return (locations, scales, 7) if label == "informed" else (0, [10] + [2.5] * (len(scales) - 1), np.inf)
+
+
 def assert_summarises(summary: pd.DataFrame, draws: np.ndarray, weights: np.ndarray | None = None):
     for (_, row), values in zip(summary.iterrows(), draws.T, strict=True):
         mean = np.average(values, weights=weights)
@@ -202,6 +235,30 @@ def test_group_tests(group_tests, group_models):
         assert fit.std_error.to_numpy() == pytest.approx(errors, rel=1e-3)
 
 
+def test_fit_statistics_and_player_effects(result, group_tests, group_models):
+    fits = group_tests.toPandas().set_index(["hypothesis", "term"])
+    statistics, effects = [], []
+    for name, (data, terms, x, height) in group_models.items():
+        fit, n = fits.loc[name].loc[terms], len(data)
+        sigma, size = fit.sigma.max(), len(terms) + 1
+        y = data["connect" if "connect" in data else "decision0d1c"].to_numpy()
+        p = np.empty(n)
+        for player, own in data.groupby("playerid").indices.items():
+            low, high = -50.0, 50.0
+            for _ in range(60):
+                effect = (low + high) / 2
+                p[own] = brute_force.expit(x[own] @ fit.estimate + effect)
+                low, high = (effect, high) if sigma**2 * (y[own] - p[own]).sum() > effect else (low, effect)
+            sd = sigma and (1 / sigma**2 + p[own] @ (1 - p[own])) ** -0.5
+            effects.append((name, player, len(own), int(y[own].sum()), effect, float(sd), float(p[own].mean())))
+        deviance = float(-2 * height(np.append(fit.estimate, sigma)[None])[0])
+        criteria = (-deviance / 2, deviance, deviance + 2 * size, deviance + size * math.log(n))
+        residuals = np.quantile((y - p) / np.sqrt(p * (1 - p)), [0, 0.25, 0.5, 0.75, 1]).tolist()
+        statistics.append((name, n, data.playerid.nunique(), size, n - size, *criteria, *residuals))
+    assert_same_rows(result("group_model_fit_statistics"), statistics, tolerance=1e-5)
+    assert_same_rows(result("group_player_effects"), effects, tolerance=1e-5)
+
+
 def test_heterogeneity(result, sql):
     sessions = sql["network_cooperation_table"].to_pandas().groupby(["fluid_dummy", "session"])
     variances = sessions.num_neighbors.var()
@@ -223,7 +280,11 @@ def test_scorecard(result, network_tests, group_tests):
     }
     assert Counter(row.alpha for row in card) == {0.05 / 8: 8, 0.05 / 5: 5}
     for row in card:
-        if row.term != "z":
+        assert row.expected == pytest.approx(EXPECTED_EFFECTS[row.experiment][row.hypothesis])
+        if row.term == "z":
+            ranks = result("degree_heterogeneity_test").first()
+            assert (row.observed, row.p_value) == pytest.approx((ranks.z, ranks.p_value))
+        else:
             test = tests[row[:3]]
             expected = (test.estimate and math.exp(test.estimate), test.p_value)
             assert (row.observed, row.p_value) == pytest.approx(expected)
@@ -236,18 +297,18 @@ def test_scorecard(result, network_tests, group_tests):
 
 def test_network_posteriors(result, network_models):
     found = result("network_bayes_posteriors").toPandas()
-    for hypothesis in NETWORK_HYPOTHESES:
-        data, outcome, terms = network_models[hypothesis.model.name]
+    for name, (data, outcome, terms) in network_models.items():
         x = brute_force.design(data, terms)
         cells, times = np.unique(np.column_stack([x, data[outcome]]), axis=0, return_counts=True)
-        for label, prior in hypothesis.priors.items():
+        for label in ("weak", "informed"):
+            prior = network_prior(name, label)
 
             def log_posterior(points, x=x, cells=cells, times=times, prior=prior):
                 odds = points @ cells[:, :-1].T
-                belief = brute_force.log_prior(points, x, prior.locations, prior.scales, prior.df)
+                belief = brute_force.log_prior(points, x, *prior)
                 return (cells[:, -1] * odds - np.logaddexp(0, odds)) @ times + belief
 
-            summary = found[(found.hypothesis == hypothesis.model.name) & (found.prior == label)]
+            summary = found[(found.hypothesis == name) & (found.prior == label)]
             assert list(summary.term) == ["intercept", *terms] and set(summary.n) == {len(data)}
             assert_summarises(summary, brute_force.metropolis(log_posterior, np.zeros(len(x.T)), 2000))
 
@@ -255,15 +316,14 @@ def test_network_posteriors(result, network_models):
 def test_group_posteriors(result, group_models):
     found = result("group_bayes_posteriors").toPandas()
     assert len(found) == 42 and not found.isna().any(axis=None)
-    for name, label, locations, df in [
-        ("1.1", "informed", [0, math.log(1.5)], [np.inf, 7]),
-        ("3.2", "weak", [0] * 4, np.inf),
-    ]:
+    for (name, label), summary in found.groupby(["hypothesis", "prior"]):
         _, terms, x, height = group_models[name]
-        summary = found[(found.hypothesis == name) & (found.prior == label)]
         assert list(summary.term) == [*terms, "sigma"]
-        scales = [10] + [2.5] * (len(terms) - 1)
-        assert_summarises(summary, *mixed_posterior(height, x, locations, scales, df))
+        slopes = len(terms) - 1
+        locations, df = [0] * slopes + [math.log(EXPECTED_EFFECTS[2][name])], [np.inf] + [7] * slopes
+        if label == "weak":
+            locations, df = 0, np.inf
+        assert_summarises(summary, *mixed_posterior(height, x, locations, [10] + [2.5] * slopes, df))
 
 
 def test_predicted_effect(spark, study, result, network_models):
@@ -273,8 +333,7 @@ def test_predicted_effect(spark, study, result, network_models):
     found = result("prior_posterior_overlap").collect()
     assert found == JOBS["prior_posterior_overlap"](spark, study).collect()
     for row in found:
-        prior = FLUID_OVER_ROUNDS.priors[row.prior]
-        draws, weights = mixed_posterior(height, x, prior.locations, prior.scales, prior.df)
+        draws, weights = mixed_posterior(height, x, *network_prior("1.4", row.prior))
         effect, grid = draws[:, 3], np.linspace(-0.2, 0.5, 701)
         mean, sd = np.average(effect, weights=weights), math.sqrt(np.cov(effect, aweights=weights))
         own = np.average(np.exp(-(((grid[:, None] - effect) / (sd / 5)) ** 2) / 2), 1, weights) / (sd / 5)
@@ -285,6 +344,15 @@ def test_predicted_effect(spark, study, result, network_models):
         assert (row.mean, row.sd) == pytest.approx((mean, sd), abs=0.1 * sd)
         assert (100 * row.overlap, row.within_pct) == pytest.approx((100 * overlap, within), abs=4)
 
+        curve = result("prior_posterior_density_curves").where(f"prior = '{row.prior}'").toPandas()
+        step, low, high = curve.x[1] - curve.x[0], curve.x[0], curve.x[511]
+        assert list(curve.point) == list(range(512)) and np.diff(curve.x) == pytest.approx(step)
+        assert low < min(mean - 3 * sd, -0.014) and high > max(mean + 3 * sd, 0.285)
+        below = [np.average(effect < at + step / 2, weights=weights) for at in curve.x]
+        assert list(curve.posterior_density.cumsum() * step) == pytest.approx(below, abs=0.05)
+        assert curve.prediction_density @ curve.x * step == pytest.approx(0.135445, abs=1e-5)
+        assert curve.shared_density.sum() * step == pytest.approx(overlap, abs=0.04)
+
 
 @pytest.mark.parametrize(
     ("job", "table", "player", "outcome"),
@@ -323,6 +391,30 @@ def test_eigen_centrality(result, centralities):
     assert_same_rows(result("group_eigen_centrality"), centralities)
 
 
+def test_pooled_centrality(result, pooled):
+    assert_same_rows(result("pooled_eigen_centrality"), pooled, tolerance=1e-7)
+
+
+def test_the_identity_study_in_both_scopes(spark, study, sql, features, pooled, tmp_path):
+    decisions = sql["group_cooperation_table"].to_pandas()
+    longest = set(decisions.session[decisions.round_num == decisions.round_num.max()])
+    rates, places = decisions.groupby("playerid").decision0d1c.mean(), {row[0]: row[2:] for row in pooled}
+    rated = [row for row in rows(features, "session", "id", "pid") if row[0] in longest]
+    assert 0 < len(rated) < features.num_rows
+
+    tables = ("group_final_edges", "group_graph_players", "group_graph_metrics", "group_graph_diameter")
+    counts = {row[:2]: row[2] for row in rows(identity_study_run(spark, study, tmp_path))}
+    assert len(counts) == 14 and all(counts["shared", name] == sql[name].num_rows for name in tables)
+    assert [counts[scope, "identity_feature_table"] for scope in ("session", "study")] == [len(features), len(rated)]
+    assert [counts["study", f"identity_{name}"] for name in ("correlations", "regression_screen")] == [55, 20]
+
+    (written,) = tmp_path.glob("identity_study/*/study/identity_features")
+    measures = ("prob_cooperate", "degree", "eigen_centrality")
+    found = [(row["session"], int(row["id"]), *(float(row[name]) for name in measures)) for row in csv_rows(written)]
+    expected = [(session, id_, float(rates[pid]), *map(float, places[pid])) for session, id_, pid in rated]
+    assert_same_rows(found, expected, tolerance=1e-7)
+
+
 def test_identity_features(result, features):
     assert_same_rows(result("identity_feature_table"), features)
 

@@ -6,6 +6,7 @@ All file contents are made up for the tests, the malformed ones on purpose.
 from __future__ import annotations
 
 import csv
+import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -17,9 +18,9 @@ from hypothesis import strategies as st
 from coplay.operators.people import pilot
 from coplay.operators.people.questionnaire import Codebook
 from coplay.operators.relational import small_table
-from coplay.sources import exports, storage
+from coplay.sources import delimited, exports, storage
 from coplay.sources.csv_files import read_csv, write_csv
-from coplay.sources.delimited import MAX_TASK_BYTES
+from coplay.sources.delimited import MAX_TASK_BYTES, DelimitedFiles
 from coplay.sources.keyed_table import KeyedTable
 from coplay.sources.log_files import LogStore
 from coplay.sources.storage import Folder
@@ -62,12 +63,70 @@ def test_logs_survive_any_delimiter_and_column_order(spark, tmp_path, max_task_b
     assert read_table(Folder(session, str(tmp_path)), "game_log").count() == len(expected)
 
 
+def scanned(body: str, width: int, max_chars: int) -> list[tuple]:
+    """``(flaw, text, cells)`` below a header, read one character at a time."""
+    found, state, text, cells, sound = [], "start", "", [""], True
+    for place, mark in enumerate(body + "\n"):
+        if mark == "\n" and (state != "wrapped" or place == len(body)):
+            if not sound or state == "wrapped" or len(text) > max_chars:
+                found += [("bad_quoting", line, None) for line in text.split("\n")]
+            elif len(cells) > width:
+                found += [("extra_cells", line, None) for line in text.split("\n")]
+            else:
+                found.append((None, text, "|".join(cells)))
+            state, text, cells, sound = "start", "", [""], True
+            continue
+        text += mark
+        if mark == '"' and state != "plain":
+            cells[-1] += '"' * (state == "closed")
+            state = "closed" if state == "wrapped" else "wrapped"
+        elif mark == "," and state != "wrapped":
+            state, cells = "start", [*cells, ""]
+        else:
+            sound &= state != "closed"
+            state, cells[-1] = "wrapped" if state == "wrapped" else "plain", cells[-1] + mark
+    return [record for record in found if record[1]]
+
+
+@pytest.mark.parametrize("max_task_bytes", [MAX_TASK_BYTES, 0], ids=["whole files", "in blocks"])
+def test_quotes_are_read_by_one_grammar_at_any_size(spark, tmp_path, monkeypatch, max_task_bytes):
+    monkeypatch.setattr(delimited, "MAX_RECORD_CHARS", 25)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    draw = random.Random(1)
+    pieces = ["a", '5" wide', '"', '""', ',"', '",', '"\n', ',"x\ny"', ",", "\n", "\n", "\n"]
+    bodies = ["".join(draw.choices(pieces, k=900)) for _ in range(4)]
+    bodies += ['1,my 5" screen\n' * 100, '1,"never closed\n' + "2,b\n" * 300, '"a\n\n\n\n\n\n\n\nb",c\n' * 100]
+    for number, body in enumerate(bodies):
+        (tmp_path / str(number)).write_text(f"\ufeffOne,Two,Three\n{body}", encoding="utf-8")
+    records = DelimitedFiles(Folder(session, str(tmp_path)), max_task_bytes).records()
+    found = records.where("NOT is_header AND header = array('one', 'two', 'three')").selectExpr(
+        "int(right(file_path, 1))", "flaw", "text", "array_join(cells, '|', '')"
+    )
+    expected = [(number, *record) for number, body in enumerate(bodies) for record in scanned(body, 3, 25)]
+    assert rows(found) == in_order(expected)
+    assert expected.count((4, None, '1,my 5" screen', '1|my 5" screen')) == 100
+
+
+def test_a_batch_reads_only_its_own_files(spark, tmp_path):
+    for name in ("a[1] {x}*.csv", "b.csv", "c.csv"):
+        deliver(tmp_path / name, [["name"], [name]])
+    files = DelimitedFiles(Folder(spark, str(tmp_path)))
+    for batch in files.in_batches(files.listing, 2):
+        records = files.records(batch)
+        assert len(records.inputFiles()) == len(batch)
+        assert rows(records.where("NOT is_header"), "text") == sorted((Path(file.path).name,) for file in batch)
+
+
 def test_refused_files_and_rows_are_quarantined_with_the_reason(spark, tmp_path):
     game = tmp_path / "in" / "Cycle1-Overflow2"
     deliver(game / "e2_a_1.csv", [HEADER, LOG_ROWS[0], ("x7", "q1", "20:01", "", "")])
     deliver(game / "e2_a_1 (1).csv", [HEADER, LOG_ROWS[0]])
     deliver(game / "e2_b_1.csv", [HEADER[:2]])
-    deliver(game / "e2_c_1.csv", [HEADER])
+    deliver(game / "data" / "e2_c_1.csv", [HEADER])
+    deliver(game / "data" / "_e2_d_1.csv", [HEADER])
+    deliver(game / ".e2 e_1.csv", [HEADER])
+    deliver(game / "_SUCCESS", [])
     deliver(tmp_path / "in" / "Notes" / "e2_a_1.csv", [HEADER, LOG_ROWS[0]])
 
     store = LogStore(Folder(spark, str(tmp_path)))
@@ -76,11 +135,13 @@ def test_refused_files_and_rows_are_quarantined_with_the_reason(spark, tmp_path)
         ("bad_folder", "e2_a_1.csv", 1, 0),
         ("bad_header", "e2_b_1.csv", 1, 1),
         ("bad_name", "e2_a_1 (1).csv", 1, 0),
+        ("hidden", ".e2 e_1.csv", 0, 0),
+        ("hidden", "_e2_d_1.csv", 0, 0),
         ("loaded", "e2_a_1.csv", 2, 1),
         ("loaded", "e2_c_1.csv", 0, 0),
     ]
     assert rows(store.quarantine(), "reason", "raw_text") == [
-        *[("bad_folder", None), ("bad_header", "id,event"), ("bad_name", None), ("bad_row", "x7")]
+        *[("bad_folder", None), ("bad_header", "id,event"), ("bad_name", None), ("bad_row", "x7,q1,20:01,,")]
     ]
     assert store.rows().count() == 1
 
@@ -105,6 +166,21 @@ def test_a_raw_table_may_be_a_folder_of_differing_csv_files(spark, tmp_path):
     assert rows(table, "row_id", "phone", "note") == [(None,) * 3, (1, "0917", None), (3, "7", "a,b")]
     with pytest.raises(FileNotFoundError, match="signups"):
         read_table(Folder(spark, str(tmp_path)), "signups")
+    (folder / "c.csv").write_text('row id,phone\n4,"0917\n')
+    with pytest.raises(ValueError, match="c.csv has a line with bad_quoting"):
+        read_table(Folder(spark, str(tmp_path)), "recontacts")
+
+
+def test_a_bot_in_every_session_is_spread_over_the_files_of_a_sorted_report(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table = session.range(3000).selectExpr(
+        "if(id % 10 = 0, string(id), 'dummy1') AS playerid", "1 + int(id % 7 = 0) AS round_num", "id AS session"
+    )
+    write_csv(table, Folder(session, str(tmp_path)), "decisions", ("round_num", "playerid"))
+    assert sum("dummy1,1," in part.read_text() for part in tmp_path.rglob("*.csv")) >= 3
+    written = [(int(row["round_num"]), row["playerid"]) for row in csv_rows(tmp_path)]
+    assert written == rows(table, "round_num", "playerid")
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -170,7 +246,7 @@ def test_pilot_answers_are_coded_and_spelled_out_again(spark):
 @pytest.mark.parametrize("unique", [True, False])
 def test_a_keyed_table_takes_upserts_and_deletions_once(spark, tmp_path, unique):
     schema = "session string, value int"
-    table = KeyedTable(Folder(spark, str(tmp_path)), schema, ["session"], unique, snapshot_every=2)
+    table = KeyedTable(Folder(spark, str(tmp_path)), schema, ["session"], unique, buckets=1, merge_every=2)
 
     def frame(**values):
         return small_table(spark, values.items(), schema)
@@ -187,14 +263,36 @@ def test_a_keyed_table_takes_upserts_and_deletions_once(spark, tmp_path, unique)
     assert not any("change-00000000" in name for name in table.read().inputFiles())
 
 
+def test_a_change_reads_and_merges_only_its_own_bucket(spark, tmp_path):
+    table = KeyedTable(Folder(spark, str(tmp_path)), "session string, id bigint", ["session"], merge_every=2)
+    everything = spark.range(100).selectExpr("string(id) AS session", "id")
+    table.apply(0, everything)
+    table.apply(1, spark.sql("SELECT '7' AS session, -7L AS id"))
+    (bucket,) = {part.parent.name for part in (tmp_path / "change-00000001").rglob("*.parquet")}
+    one = table.read(touched=spark.sql("SELECT '7' AS session"))
+    assert rows(one) == [("7", -7)] and all(f"merged/{bucket}/" in name for name in one.inputFiles())
+    assert rows(table.read()) == rows(everything.selectExpr("session", "if(id = 7, -7, id)"))
+
+
+def test_a_scope_frees_what_was_made_in_it_on_any_thread_and_nothing_else(spark):
+    def files(*tables):
+        return [Path(name.removeprefix("file://")) for table in tables for name in table.inputFiles()]
+
+    outer = files(storage.materialize(spark.range(3)))
+    with storage.scratch_scope():
+        inner = files(*storage.materialize_all(one=spark.range(3), other=spark.range(4)))
+        assert all(path.exists() for path in inner)
+    assert all(path.exists() for path in outer) and not any(path.exists() for path in inner)
+
+
 def test_scratch_tables_go_to_the_checkpoint_folder_and_only_they_are_cleared(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
     (tmp_path / "someone-elses").mkdir()
-    assert all(str(tmp_path) in name for name in storage.materialize(session.range(3)).inputFiles())
-    storage.clear_scratch(session)
-    assert [path.name for path in tmp_path.iterdir()] == ["someone-elses"]
+    with storage.scratch_scope():
+        assert all(str(tmp_path) in name for name in storage.materialize(session.range(3)).inputFiles())
+    assert (tmp_path / "someone-elses").exists() and not list(tmp_path.glob("*/*"))
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():

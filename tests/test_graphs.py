@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import random
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from coplay.operators.graph import connectivity, large_graphs, structure
+from coplay.operators.games.events import GROUP_FOLDER
+from coplay.operators.graph import connectivity, large_graphs, small_graphs, structure
 from coplay.operators.relational import small_table
+from coplay.plans.group import queries as group
 from tests import brute_force
-from tests.support import assert_same_rows, rows
+from tests.support import Log, assert_same_rows, rows
+from tests.worked_study import write_tables
 
 EDGE_SCHEMA = "session string, u string, v string, copies bigint"
 
@@ -40,27 +46,79 @@ def edge_table(spark, names):
     return small_table(spark, [(name, *edge) for name in names for edge in GRAPHS[name]], EDGE_SCHEMA)
 
 
-def check_profiles(spark, names, max_task_edges):
+def check_measures(spark, names, max_task_edges):
     edges = edge_table(spark, names)
-    profiles = connectivity.vertex_profiles(edges, max_task_edges)
+    loadings = connectivity.eigenvector_loadings(edges, max_task_edges)
     expected = {name: brute_force.graph_measures(GRAPHS[name]) for name in names}
     assert_same_rows(
-        connectivity.session_diameters(profiles), [(name, *expected[name][:2]) for name in names]
+        connectivity.session_diameters(edges, max_task_edges), [(name, *expected[name][:2]) for name in names]
     )
     vertices = edges.selectExpr("session", "explode(array(u, v, 'loner')) AS pid").distinct()
     assert_same_rows(
-        connectivity.with_eigen_centrality(vertices, profiles),
+        connectivity.with_eigen_centrality(vertices, loadings),
         [(name, *entry) for name in names for entry in (expected[name][2] | {"loner": 0}).items()],
         tolerance=1e-8,
     )
 
 
 def test_small_graphs_are_solved_in_tasks(spark):
-    check_profiles(spark, list(GRAPHS), connectivity.MAX_TASK_EDGES)
+    check_measures(spark, list(GRAPHS), connectivity.MAX_TASK_EDGES)
 
 
 def test_oversized_graphs_are_split_and_then_solved_by_joins(spark):
-    check_profiles(spark, ["path", "triangle with tail", "equal eigenvalues"], max_task_edges=3)
+    check_measures(spark, ["path", "triangle with tail", "equal eigenvalues"], max_task_edges=3)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_shared_searches_and_sparse_eigenvectors_match_the_dense_matrix(monkeypatch, seed):
+    monkeypatch.setattr(small_graphs, "SOURCES_AT_ONCE", 70 if seed % 2 else 3)
+    monkeypatch.setattr(small_graphs, "MAX_DENSE_VERTICES", 1)
+    edges = scattered(150, 100 + 40 * seed, seed)
+    diameter, pairs, centrality = brute_force.graph_measures(edges)
+
+    def table(share: int) -> pa.Table:
+        shuffled = random.Random(share).sample(edges, len(edges))
+        names = ["session", "u", "v", "copies", "share", "n_shares"]
+        return pa.table(list(zip(*[("s", *edge, share, 2) for edge in shuffled], strict=True)), names=names)
+
+    found = pa.concat_tables(small_graphs.shared_graph_extent(table(share)) for share in range(2)).to_pydict()
+    assert (max(found["diameter"]), sum(found["connected_pairs"])) == (diameter, pairs)
+    loadings = small_graphs.graph_loadings(table(0)).to_pandas().set_index("pid")
+    leading = loadings.loading.where(loadings.eigenvalue > loadings.eigenvalue.max() - 1e-9, 0)
+    assert dict(leading / leading.max()) == pytest.approx(centrality, abs=1e-9)
+
+
+def test_a_long_chain_and_a_mass_session_are_solved_exactly(spark, tmp_path):
+    graphs = {"e2_chain": [(f"p{n}", f"p{n + 1}", 1) for n in range(2500)], "e2_mass": scattered(2500, 51_000, seed=1)}
+    logs = [Log(GROUP_FOLDER, session) for session in graphs]
+    for log, edges in zip(logs, graphs.values(), strict=True):
+        for pid in {end for edge in edges for end in edge[:2]}:
+            log.add("ChooseGroup", pid=pid, curRound=1).add("CooperationDecision", pid=pid, curRound=1)
+            log.add("FinalScore", pid=pid, score=1)
+        for u, v, _ in edges:
+            log.add("Connected", playerId1=u, playerId2=v)
+    source = write_tables(tmp_path, game_log=[row for log in logs for row in log.rows])
+
+    matrix = np.eye(2500, dtype=np.float32)
+    for u, v, _ in graphs["e2_mass"]:
+        matrix[int(u[1:]), int(v[1:])] = matrix[int(v[1:]), int(u[1:])] = 1
+    assert not (matrix @ matrix).all() and (matrix @ matrix @ matrix).all()
+    extents = [("e2_chain", 2500, 2501 * 1250), ("e2_mass", 3, 2499 * 1250)]
+    assert rows(group.group_graph_diameter(spark, source)) == extents
+
+    vector, matrix = np.ones(2500), matrix.astype(float)
+    for _ in range(30):
+        vector = matrix @ vector / 42
+    expected = [("e2_chain", f"p{n}", math.sin(math.pi * (n + 1) / 2502)) for n in range(2501)]
+    expected += [("e2_mass", f"p{n}", value) for n, value in enumerate((vector / vector.max()).tolist())]
+    assert_same_rows(group.group_eigen_centrality(spark, source), expected, tolerance=1e-7)
+
+
+def test_eigenvalues_that_differ_by_rounding_alone_are_a_tie(spark):
+    found = [("s", "a", 2.000000004999999, 1.0), ("s", "b", 2.000000005000001, 0.5), ("s", "c", 1.9999999, 1.0)]
+    loadings = small_table(spark, found, small_graphs.LOADING_SCHEMA)
+    centralities = connectivity.with_eigen_centrality(loadings.select("session", "pid"), loadings)
+    assert rows(centralities) == [("s", "a", 1.0), ("s", "b", 0.5), ("s", "c", 0.0)]
 
 
 def test_a_long_shuffled_path_is_one_component(spark):

@@ -9,17 +9,20 @@ from decimal import Decimal
 
 import pytest
 
+from coplay.cycles import CYCLE1, PILOT, cycle_named
 from coplay.operators.people import ledger, recruitment
-from coplay.operators.people.ledger import CYCLE1, EXCHANGE_RATES, PILOT
+from coplay.operators.people.ledger import EXCHANGE_RATES
 from coplay.operators.people.questionnaire import PERSON, SCALE_ITEMS, SCALE_NAMES, score_scales
 from coplay.operators.relational import small_table
 from coplay.plans.funnel import queries as funnel
 from coplay.plans.payouts import queries as payouts
 from coplay.plans.recruitment import queries as invitations
+from coplay.plans.study import Source
 from coplay.plans.traits import queries as traits
 from coplay.sources.ledger_files import LedgerFiles
 from coplay.sources.storage import Folder
-from tests.support import assert_same_rows, csv_rows, rows, stopped_before_finishing
+from tests.support import Log, assert_same_rows, csv_rows, rows, stopped_before_finishing
+from tests.worked_study import write_tables
 
 
 def batch_sizes(table) -> dict[str, list[int]]:
@@ -37,10 +40,12 @@ def batch_sizes(table) -> dict[str, list[int]]:
 
 
 def test_a_missing_item_voids_only_its_own_scale(spark):
-    answers = [[2] * 56, [None] + [2] * 55]
-    frame = small_table(spark, answers, ", ".join(f"{item} int" for item in SCALE_ITEMS))
-    rest = (4, 4, 4, 4, 4, 56, 8, 8, 8, 8)
-    assert rows(score_scales(frame), *SCALE_NAMES) == [(None, *rest), (4, *rest)]
+    # Each item is answered with the square of its number; reversed, that gives |square - 7| + 1.
+    given = [int(item.split("_")[1]) ** 2 for item in SCALE_ITEMS]
+    frame = small_table(spark, [given, [None, *given[1:]]], ", ".join(f"{item} int" for item in SCALE_ITEMS))
+    personality = ((49 + 4) / 2, (9 + 58) / 2, (81 + 10) / 2, (25 + 94) / 2)
+    rest = (*personality, (1496 - 8 * 6) / 16, 460 + 3 + 546 - 6 * 6, 30, 174, 446, 846)
+    assert rows(score_scales(frame), *SCALE_NAMES) == [(None, *rest), ((1 + 30) / 2, *rest)]
     with pytest.raises(ValueError, match="q8_14"):
         score_scales(frame.drop("q8_14"))
 
@@ -63,6 +68,15 @@ def test_the_attendance_matrix_is_empty_where_a_session_lacked_a_round(spark, st
     assert sorted(cells) == played
 
 
+def test_ten_thousand_rounds_and_one_are_written_in_several_matrices(spark, tmp_path):
+    log = Log()
+    for number in range(1, 10_002):
+        log.add("cooperationEvent", pid="a", round=number)
+    assert funnel.rounds_played(spark, write_tables(tmp_path, game_log=log.rows), tmp_path).count() == 10_001
+    cells = [cell for record in csv_rows(tmp_path) for cell in list(record.items())[3:]]
+    assert sorted(cells) == sorted((f"r{number}", "1") for number in range(1, 10_002))
+
+
 def test_counting_scorers_is_stricter_than_counting_score_fields(spark, study, sql, tmp_path):
     strict = funnel.participation_report(spark, study, tmp_path, count_players=True)
     usual = {row[:2]: row[4] for row in rows(sql["participation_report"])}
@@ -90,12 +104,25 @@ def test_batches_are_full_but_for_one_per_country(spark):
     assert rows(ledger.assign_batches(people.repartition(5), ["id"], seed=1)) == rows(batched)
 
 
+def test_no_two_cycles_share_a_batch_or_item_id_whatever_their_seeds(spark):
+    people = spark.range(900).selectExpr("id", "element_at(array('US', 'PH', 'MA'), int(id % 3) + 1) AS country")
+    ledgers = [
+        ledger.assign_batches(people, ["id"], 1, PILOT, per_country=False, size=3),
+        ledger.assign_batches(people, ["id"], 1, CYCLE1, size=3),
+        ledger.assign_batches(people, ["id"], 2, cycle_named("Cycle2"), size=3),
+    ]
+    batches, items = zip(*(row for table in ledgers for row in rows(table, "batch_id", "item_id")), strict=True)
+    assert (len(set(batches)), len(set(items))) == (900, 2700)
+    with pytest.raises(ValueError, match="needs a number"):
+        ledger.assign_batches(people, ["id"], 1, cycle_named("Spring"))
+
+
 def test_a_ledger_is_created_and_then_corrected_safely(spark, study, sql, tmp_path):
     amounts = sql["payout_amounts"]
     created = payouts.payout_ledger_create(spark, study, tmp_path)
     assert_same_rows(created.select(amounts.column_names[:-1]), amounts.drop("partic_extra"))
     assert set(batch_sizes(created)) == set(ledger.COUNTRIES)
-    assert list(csv_rows(tmp_path, "for_country=PH")[0]) == CYCLE1.columns
+    assert list(csv_rows(tmp_path, "for_country=PH")[0]) == ledger.payout_columns(CYCLE1)
 
     with stopped_before_finishing("version-00000002"):
         payouts.payout_ledger_update(spark, study, tmp_path)
@@ -110,24 +137,24 @@ def test_a_ledger_is_created_and_then_corrected_safely(spark, study, sql, tmp_pa
 
 
 def test_the_pilot_ledger(spark, study, sql, tmp_path):
-    paid = payouts.payout_ledger(spark, study, tmp_path, cycle="Pilot")
+    paid = payouts.payout_ledger(spark, Source(study, PILOT), tmp_path)
     assert_same_rows(paid.drop("batch_id", "item_id"), sql["pilot_payout_amounts"])
     assert batch_sizes(paid.selectExpr("*", "'all' AS country")) == {"all": [paid.count()]}
-    assert list(csv_rows(tmp_path)[0]) == [*PILOT.columns, "bb_id"]
+    assert list(csv_rows(tmp_path)[0]) == [*ledger.payout_columns(PILOT), "bb_id"]
 
 
 @pytest.mark.parametrize(
     ("job", "options", "complaint"),
     [
         (payouts.payout_ledger, {"action": "pay"}, "unknown action"),
-        (payouts.payout_ledger, {"cycle": "Cycle2"}, "unknown cycle"),
+        (payouts.payout_ledger, {}, "unknown cycle"),
         (invitations.invite_eligibility, {"rule": "lax"}, "unknown eligibility rule"),
         (invitations.invitation_run, {"run_name": "../elsewhere"}, "run name"),
     ],
 )
 def test_unknown_options_are_refused(spark, study, job, options, complaint):
     with pytest.raises(ValueError, match=complaint):
-        job(spark, study, **options)
+        job(spark, Source(study, cycle_named("Cycle2")), **options)
 
 
 def test_one_rule_may_be_chosen_and_nonstarts_counted(spark, study, sql, tmp_path):

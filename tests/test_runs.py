@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from coplay import cli
@@ -15,16 +17,18 @@ from tests.support import assert_same_rows, csv_rows, rows, stopped_before_finis
 
 
 def test_a_stopped_study_run_resumes(spark, study, sql, tmp_path):
-    stages = tmp_path / "stages"
+    stages, source = tmp_path / "stages", shutil.copytree(study, tmp_path / "source")
 
     def read(stage):
         return spark.read.parquet(Versions(Folder(spark, str(stages / stage))).latest().path)
 
     with stopped_before_finishing("stages/network_rewire_table"):
-        runs.study_master_run(spark, study, tmp_path)
+        runs.study_master_run(spark, source, tmp_path)
     finished = sorted((stages / "network_cooperation_table").iterdir())
+    # Responses that change after their stage was stored must not reach the analyses.
+    pq.write_table(pq.read_table(source / "intake_survey.parquet").slice(0, 0), source / "intake_survey.parquet")
 
-    counts = rows(runs.study_master_run(spark, study, tmp_path), "position", "stage", "n_rows")
+    counts = rows(runs.study_master_run(spark, source, tmp_path), "position", "stage", "n_rows")
     assert [row[:2] for row in counts] == list(enumerate(runs.STAGES, start=1))
     assert sorted((stages / "network_cooperation_table").iterdir()) == finished
     for _, stage, n_rows in counts:
@@ -34,7 +38,7 @@ def test_a_stopped_study_run_resumes(spark, study, sql, tmp_path):
             assert_same_rows(stored, sql[stage])
     screen = read("group_predictor_screen")
     assert_same_rows(screen, traits.group_predictor_screen(spark, study), tolerance=1e-6)
-    assert rows(runs.study_master_run(spark, study, tmp_path), "position", "stage", "n_rows") == counts
+    assert rows(runs.study_master_run(spark, source, tmp_path), "position", "stage", "n_rows") == counts
 
 
 def test_no_hypothesis_is_tested_on_a_table_without_conditions(spark, sql):
@@ -47,10 +51,12 @@ def test_report_tables_are_written_and_returned(spark, study, sql, tmp_path):
     tables: dict[tuple, list] = {}
     for report, name, row in rows(runs.study_report_tables(spark, study, tmp_path)):
         tables.setdefault((report, name), []).append(tuple(json.loads(row).values()))
-    assert len(tables) == 19
+    assert len(tables) == 22
     for (report, name), table in tables.items():
         assert len(csv_rows(tmp_path / report / name)) == len(table)
-    assert_same_rows(tables["both_games", "round_boxes"], rows(sql["round_box_statistics"]))
+        assert name in cli.JOBS
+        if name in sql.statements:
+            assert_same_rows(table, rows(sql[name]))
 
 
 def test_the_command_line_writes_a_sorted_table_and_a_rerun_replaces_it(spark, study, sql, tmp_path):

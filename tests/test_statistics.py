@@ -10,8 +10,9 @@ import pandas as pd
 import pytest
 
 from coplay.operators.relational import small_table
-from coplay.operators.stats import descriptive, distributions, likelihood, ranks, regression, roc
+from coplay.operators.stats import bayes, descriptive, distributions, likelihood, ranks, regression, roc
 from coplay.operators.stats.bayes import Prior, sample_posteriors
+from coplay.operators.stats.categorical import categorical_logits
 from coplay.operators.stats.correlation import correlations
 from coplay.operators.stats.density import Densities
 from coplay.operators.stats.models import Model, crossed, dummies, linear
@@ -175,6 +176,37 @@ def test_clustered_logit_whether_or_not_its_cells_are_fetched(spark, monkeypatch
     assert [test[1:] for test in fit.coefficients()] == [pytest.approx(row) for row in expected]
 
 
+def test_a_predictor_may_have_thousands_of_codes_and_leaves_the_others_alone(spark):
+    data = simulated(200, 25, sigma=1).assign(y=lambda frame: frame.index % 2, many=lambda frame: frame.index // 2)
+    data = data.assign(some=np.random.default_rng(1).permutation(len(data)) % 200, lone=data.index.isin([7]) * 1)
+    predictors, clusters = ["x", "some", "many", "lone"], ["who", "room"]
+    found = categorical_logits(spark.createDataFrame(data), "y", predictors, clusters).toArrow()
+    by_predictor = {name: [row[1:] for row in rows(found) if row[0] == name] for name in predictors}
+    for name in ("x", "some"):
+        codes = sorted(set(data[name]))[1:]
+        x = np.column_stack([np.ones(len(data)), data[[name]].to_numpy() == codes])
+        tests = brute_force.logit_tests(x, data.y.to_numpy(), data[clusters])[1:]
+        assert_same_rows(by_predictor[name], [(code, 5000, *test) for code, test in zip(codes, tests, strict=True)], 1e-6)
+    assert [row[:3] for row in by_predictor["many"]] == [(code, 5000, 0.0) for code in range(1, 2500)]
+    assert by_predictor["lone"] == [(1, 5000, None, None, None, None)]
+
+
+@pytest.mark.parametrize(
+    ("module", "budget", "complaint"),
+    [
+        (bayes, {"MAX_SAMPLING_PASSES": 1, "DRAWS_PER_PASS": 16}, "slope under the weak prior has only"),
+        (likelihood, {"MAX_NEWTON_STEPS": 2}, "model slope still moves"),
+        (likelihood, {"FLATNESS": 1}, "no posterior mode for model slope under the weak prior"),
+    ],
+)
+def test_an_unfinished_posterior_is_an_error_that_names_its_model(spark, monkeypatch, module, budget, complaint):
+    for name, value in budget.items():
+        monkeypatch.setattr(module, name, value)
+    frame = small_table(spark, [(0, 0), (0, 0), (1, 1)], "x int, y int")
+    with pytest.raises(likelihood.ConvergenceError, match=complaint):
+        sample_posteriors(frame, {SLOPE: {"weak": Prior((0, 0), (10, 2.5))}})
+
+
 def test_least_squares(spark):
     data = simulated(30, 4, sigma=1).assign(line=lambda frame: 0.1 * frame.x + 0.7, flat=0.1)
     clusters = ("who", "room")

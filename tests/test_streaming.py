@@ -103,6 +103,29 @@ def test_refreshing_equals_rebuilding(spark, study, sql, tmp_path):
     assert set(rows(refresh.summary(), "last_delivery")) == {(1,), (2,)}
 
 
+def test_a_delivery_of_one_session_opens_only_that_sessions_bucket(spark, study, tmp_path):
+    def session(name: str, rounds: range) -> list[tuple]:
+        log = Log(session=name).add("initParameters", k=0)
+        for number in range(1, rounds.stop):
+            for pid in "abcdefgh":
+                log.add("cooperationEvent", pid=pid, round=number, action="cooperate")
+        return log.rows[-24 * len(rounds) - 1 :]
+
+    refresh, crosswalk = CooperationRefresh(Folder(spark, str(tmp_path))), Study(spark, study).crosswalk
+    refresh.apply(1, log_frame(spark, [row for day in range(12) for row in session(f"e1_{day}", range(1, 3))]), crosswalk)
+    (own,) = refresh.deliveries.read(touched=spark.sql("SELECT 'e1_0' AS session")).inputFiles()
+    bucket = Path(own).parent.name
+    others = {part: part.read_bytes() for part in tmp_path.rglob("*.parquet") if part.parent.name != bucket}
+    # The other buckets are made unreadable on purpose for the length of the delivery.
+    for part in others:
+        part.write_bytes(b"unreadable")
+    refresh.apply(2, log_frame(spark, session("e1_0", range(3, 4))), crosswalk)
+    for part, content in others.items():
+        part.write_bytes(content)
+    assert {part.parent.name for part in tmp_path.glob("*/change-00000002/**/*.parquet")} == {bucket}
+    assert others and rows(refresh.summary(), "n_rows", "last_delivery") == [*[(16, 1)] * 11, (24, 2)]
+
+
 def test_a_late_setting_makes_a_session_vanish(spark, study, tmp_path):
     log = Log().add("initParameters", k=0)
     for number in (1, 2):
