@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from coplay.llm.count_filter import CountFilter, shard_of, shard_slices
 from coplay.llm.ngrams import Chunk, Smoothing, chunks_of
+from coplay.llm.words import texts_for_python
 from coplay.operators.relational import append
 from coplay.sources.storage import materialize
 
@@ -58,11 +59,11 @@ class Scorer:
         levels = self.count_filter.read(shards["bits"], keys, shards["starts"][own], shards["sizes"][own])
         if order > 1:
             return levels[None]
-        words, counts = shards["words"], shards["word_counts"].view(np.int64)
+        words, counts = shards["words"], shards["word_counts"]
         if not len(words):
             return np.stack([levels, np.zeros_like(levels)])
         places = np.minimum(np.searchsorted(words, keys), len(words) - 1)
-        return np.stack([levels, np.where(words[places] == keys, counts[places], 0)])
+        return np.stack([levels, np.where(words[places] == keys, counts[places].astype(np.int64), 0)])
 
     def score(self, chunk: Chunk, look_up: Callable[[int, np.ndarray], np.ndarray]) -> pa.RecordBatch:
         """Score a chunk, where ``look_up(order, keys)`` answers for its sorted distinct n-grams."""
@@ -99,7 +100,7 @@ def train_language_model(
     Tokens are words with A-Z lower-cased, then one end token, which is all that a null or empty
     text has. A model of an empty table knows no token and gives each the probability 1.
     """
-    texts = docs.select(F.col("text").cast("string"))
+    texts = texts_for_python(docs)
     n_documents, text_bytes = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
     n_shards = max(MIN_SHARDS, math.ceil(text_bytes * max(order - 1, 1) / TEXT_BYTES_PER_SHARD))
 
@@ -129,7 +130,7 @@ def score_documents(
     end token alone. Ids may be null or repeated, other columns are not read, and an empty table
     gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = texts_for_python(docs)
     route = _score_by_broadcast if model.n_bytes <= max_broadcast_bytes else _score_by_shuffle
     return route(texts, model.shards.select("shard", "bits", "words", "word_counts"), model.scorer)
 
@@ -178,6 +179,7 @@ def _assembled(rows: Iterable[Mapping]) -> Shards:
     first = min(sizes, default=0)
     sizes = np.array([sizes.get(shard, 0) for shard in range(first, max(sizes, default=0) + 2)])
     arrays = {name: np.frombuffer(buffer, np.uint64) for name, buffer in joined.items()}
+    arrays["word_counts"] = arrays["word_counts"].astype(np.min_scalar_type(arrays["word_counts"].max(initial=0)))
     return {**arrays, "first": np.int64(first), "sizes": sizes, "starts": sizes.cumsum() - sizes}
 
 

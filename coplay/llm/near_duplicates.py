@@ -22,6 +22,7 @@ from coplay.functions.expressions import named
 from coplay.llm.columns import broadcast_if_small, unpack_rows, whole_row
 from coplay.llm.components import LINKS, connected_components
 from coplay.llm.shingles import SKETCHES, Likeness
+from coplay.llm.words import texts_for_python
 from coplay.operators.relational import append, keep_first, lookup_join
 from coplay.sources.storage import materialize, materialize_result
 
@@ -43,7 +44,7 @@ def near_duplicate_components(
     Other columns are not read, and an empty table gives an empty result. ``block_documents``
     bounds a task's memory.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = texts_for_python(docs)
 
     def label() -> DataFrame:
         sketches = materialize(texts.mapInArrow(likeness.sketch, SKETCHES), "sketches")

@@ -11,15 +11,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from coplay.llm.words import texts_for_python
+
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 ID_BYTES = 4
-TEXT_BYTES_AT_ONCE = 8 << 20
 MAX_CACHE_BYTES = 64 << 20
 
 LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
@@ -103,29 +103,22 @@ def cut_into_pieces(
     schema = to_arrow_schema(StructType.fromDDL(PIECES))
     end = end_id.to_bytes(ID_BYTES, "little")
 
-    def pieces(part: pa.RecordBatch) -> Iterator[tuple]:
+    def pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
         # A broadcast value lasts as long as its worker, so later tasks find the words encoded.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        encoded = shared.value["encoder"].encode(part["text"])
-        for doc_id, ids in zip(part["doc_id"].to_pylist(), (ids + end for ids in encoded), strict=True):
+        encoded = shared.value["encoder"].encode(batch["text"])
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), (ids + end for ids in encoded), strict=True):
             for piece, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
                 own = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
                 yield doc_id, piece, start, len(own) // ID_BYTES, own
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _in_parts(batch):
-                yield pa.record_batch(list(zip(*pieces(part), strict=True)), schema=schema)
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
-
+        for batch in filter(len, batches):
+            yield pa.record_batch(list(zip(*pieces(batch), strict=True)), schema=schema)
+            pa.default_memory_pool().release_unused()
 
-def _in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows with about :data:`TEXT_BYTES_AT_ONCE` of text."""
-    ends = pc.binary_length(batch["text"]).fill_null(0).to_numpy().cumsum()
-    _, starts, lengths = np.unique(ends // TEXT_BYTES_AT_ONCE, return_index=True, return_counts=True)
-    return map(batch.slice, starts, lengths)
+    return texts_for_python(docs).mapInArrow(cut, PIECES)
 
 
 def _decoded(texts: pa.Array) -> Iterator[str]:

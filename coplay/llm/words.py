@@ -6,12 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
 
 def text_or_empty() -> Column:
     """The ``text`` column, with null read as the empty text."""
@@ -23,6 +25,17 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def texts_for_python(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, the only columns that Python tasks are sent.
+
+    Spark's default batches of 10,000 rows suit short rows. Of texts they tie up some hundred
+    megabytes per task, so this also bounds the session's batches in bytes, unless you already have.
+    """
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def utf8_texts(batch: pa.RecordBatch) -> Iterator[bytes]:
     """A batch's ``text`` column, undecoded. Bytes split and lower-case by ASCII rules alone."""
     return (text.as_py() or b"" for text in batch["text"].cast(pa.large_binary()))
