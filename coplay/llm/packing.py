@@ -21,6 +21,8 @@ from coplay.operators.relational import small_table
 from coplay.sources.storage import materialize
 
 SEQUENCE_TOKENS = 2048
+# A lane may hold this many times its even share of the pieces.
+MAX_LANE_LOAD = 16
 SEATS = "length long, first_rank long, end_rank long, first_sequence long, per_sequence long, first_offset long"
 
 
@@ -31,11 +33,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     pass through, but for any with the names of the two added. Repeated rows are each given a seat,
     and an empty table gives an empty result.
     """
-    draw = F.xxhash64("doc_id", "piece").alias("draw")
-    stored = materialize(pieces.select(F.col("length").cast("long"), draw, whole_row(pieces)), "pieces")
+    draws = named(draw=F.xxhash64("doc_id", "piece"), serial=F.monotonically_increasing_id())
+    stored = materialize(pieces.select(F.col("length").cast("long"), *draws, whole_row(pieces)), "pieces")
     histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     if not histogram.keys() <= set(range(1, capacity + 1)):
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
+    # Each combination at least halves the stock of one length, so there are a few thousand.
     seats = small_table(pieces.sparkSession, _seats(histogram, capacity), SEATS)
     seated = _with_rank(stored, histogram).join(F.broadcast(seats), "length")
     placed = seated.where("rank >= first_rank AND rank < end_rank").selectExpr(
@@ -118,15 +121,18 @@ def _seats(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple]:
 
 
 def _with_rank(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Number the n pieces of each length in √n lanes, so that no window holds more than about √n."""
+    """Number the n pieces of each length in √n lanes, so that no window holds more than about √n.
+
+    Lanes follow the pieces' ids, which makes the packing independent of row order. Only if one id
+    is repeated so often that it overfills a lane do they follow the rows' stored serial numbers.
+    """
     n_lanes = [math.isqrt(histogram.get(length, 1)) for length in range(max(histogram, default=0) + 1)]
     lanes_of_length = constant(n_lanes, "array<long>")[F.col("length").cast("int")]
-    laned = pieces.withColumn("lane", F.pmod("draw", lanes_of_length))
-    starts = (
-        laned.groupBy("length", "lane")
-        .count()
-        .selectExpr("length", "lane", "sum(count) OVER (PARTITION BY length ORDER BY lane) - count AS start")
-    )
+    for draw in (F.col("draw"), F.xxhash64("serial")):
+        laned = pieces.withColumn("lane", F.pmod(draw, lanes_of_length))
+        start = F.expr("sum(count) OVER (PARTITION BY length ORDER BY lane) - count")
+        lanes = materialize(laned.groupBy("length", "lane").count().withColumn("start", start), "lanes")
+        if lanes.where(F.col("count") > MAX_LANE_LOAD * lanes_of_length).isEmpty():
+            break
     rank = F.expr("start + row_number() OVER (PARTITION BY length, lane ORDER BY draw) - 1")
-    starts = broadcast_if_small(materialize(starts, "lanes"))
-    return laned.join(starts, ["length", "lane"], "left").withColumn("rank", rank)
+    return laned.join(broadcast_if_small(lanes), ["length", "lane"], "left").withColumn("rank", rank)

@@ -106,6 +106,6 @@ def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
 def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Counts and a digest of the spans that fixed rules vouch for, then all spans as text."""
     once = found.select("doc_id", F.explode(F.array("spans")).alias("spans"))
-    counts = [F.expr(f"bigint(size(filter(spans, s -> s.by_rule AND s.kind = '{kind}'))) AS n_{kind}") for kind in kinds]
+    counts = {f"n_{kind}": f"bigint(size(filter(spans, s -> s.by_rule AND s.kind = '{kind}')))" for kind in kinds}
     digest = F.sha2(describe_spans(F.filter("spans", lambda span: span.by_rule)), 256)
-    return once.select("doc_id", *counts, digest.alias("base_sha256"), describe_spans(once.spans).alias("spans"))
+    return once.select("doc_id", *named(**counts, base_sha256=digest, spans=describe_spans(once.spans)))

@@ -46,7 +46,8 @@ def test_recall_is_high_and_scores_are_exact(spark, tmp_path):
         assert rank == len(found[query])
     assert list(found) == list(range(0, 3000, 20))
     assert all(len(best) == 20 and best == sorted(best) for best in found.values())
-    hits = [row[2] in {other for _, other in best} for query, best in found.items() for row in nearest(vectors, query, 20)]
+    pairs = {(query, other) for query, best in found.items() for _, other in best}
+    hits = [(query, other) in pairs for query in found for _, _, other, _ in nearest(vectors, query, 20)]
     assert np.mean(hits) >= 0.95
 
 

@@ -114,10 +114,10 @@ def test_the_plan_for_billions_of_pieces_is_short_and_tight():
 
 
 def test_equal_rows_each_get_a_seat_and_other_columns_pass_through(spark):
-    pieces = small_table(spark, [(1, 0, 3, "kept", "replaced")] * 10, f"{PIECES}, rank string, Offset string")
+    pieces = small_table(spark, [(1, 0, 3, "kept", "replaced")] * 1000, f"{PIECES}, rank string, Offset string")
     packed = pack_pieces(pieces, 10)
     assert packed.columns == ["doc_id", "piece", "length", "rank", "sequence_id", "offset"]
-    assert fills(packed) == [9, 9, 9, 3]
+    assert fills(packed) == [9] * 333 + [3]
 
 
 def test_a_piece_that_fits_no_sequence_is_refused(spark):

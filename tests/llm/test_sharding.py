@@ -16,8 +16,8 @@ from tests.support import assert_same_rows, plan_of, rows
 def split(entries: list[tuple], limit: int, prefix: str = "") -> list[tuple]:
     if sum(size for _, _, size in entries) <= limit or len({bits for _, bits, _ in entries}) == 1:
         return [(doc_id, int(f"1{prefix}", 2), len(prefix), size) for doc_id, _, size in entries]
-    halves = ((half, [entry for entry in entries if entry[1].startswith(half)]) for half in (prefix + "0", prefix + "1"))
-    return [row for half, inside in halves for row in split(inside, limit, half)]
+    halves = {prefix + bit: [entry for entry in entries if entry[1][len(prefix)] == bit] for bit in "01"}
+    return [row for half, inside in halves.items() for row in split(inside, limit, half)]
 
 
 def test_only_oversized_buckets_split_and_the_files_hold_every_row(spark, tmp_path):
