@@ -105,7 +105,8 @@ class NetworkGame:
     def _replay_inputs(self) -> dict[str, DataFrame]:
         sessions = players.session_outlines(self.events)
         ends = sessions.select("session", "last_round", "last_rewiring")
-        tables = {"players": players.player_rounds(self.decisions, ends), "sessions": sessions, "requests": self.requests}
+        roster = players.player_rounds(self.decisions, ends)
+        tables = {"players": roster, "sessions": sessions, "requests": self.requests}
         return dict(zip(tables, materialize_all(**tables), strict=True))
 
     @cached_property

@@ -80,9 +80,9 @@ def _clustered_variances(long: DataFrame, terms: DataFrame, clusters: Sequence[s
     in_cluster, in_way = "OVER (PARTITION BY predictor, cluster)", "OVER (PARTITION BY predictor, way)"
     shifts = (
         lookup_join(long, terms, _TERM)
-        .selectExpr(*_TERM, "baseline", "w * (y - rate) * leverage AS u", f"explode(array({', '.join(keys)})) AS cluster")
+        .withColumn("cluster", F.expr(f"explode(array({', '.join(keys)}))"))
         .groupBy(*_TERM, "baseline", "cluster")
-        .agg(*named(u="sum(u)"))
+        .agg(*named(u="sum(w * (y - rate) * leverage)"))
         .selectExpr("*", f"sum(if(code = baseline, u, 0)) {in_cluster} AS b", f"min(code) {in_cluster} AS first")
     )
     sums = shifts.groupBy(*_TERM, "cluster.way", "cluster.sign").agg(

@@ -73,10 +73,8 @@ def _chosen_cycles(study: Study, requested: str, settings: dict[str, dict]) -> l
     folders = {row.folder for row in listed}
     matches = (re.fullmatch("(.+)-Experiment[12]", folder, re.DOTALL) for folder in folders)
     names = requested.split(",") if requested else sorted({match[1] for match in matches if match} | settings.keys())
-    cycles = [
-        study.cycle if name == study.cycle.name and name not in settings else cycle_named(name, **settings.get(name, {}))
-        for name in dict.fromkeys(names)
-    ]
+    described = {study.cycle.name: study.cycle} | {name: cycle_named(name, **own) for name, own in settings.items()}
+    cycles = [described.get(name) or cycle_named(name) for name in dict.fromkeys(names)]
     for cycle in cycles:
         if not folders & {cycle.network_folder, cycle.group_folder}:
             raise ValueError(f"cycle {cycle.name!r} has no logs in {cycle.network_folder} or {cycle.group_folder}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coplay.operators.analysis.screens import IDENTITY_RATINGS, IDENTITY_VARIABLES, identity_screen
 from coplay.operators.games import groups
-from coplay.operators.games.group_game import GRAPH_NEEDS, GroupGame, study_wide_features
+from coplay.operators.games.group_game import GRAPH_NEEDS, study_wide_features
 from coplay.operators.relational import append
 from coplay.operators.stats.correlation import correlations
 from coplay.operators.stats.descriptive import histogram, long_values, summarize

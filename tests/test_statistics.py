@@ -186,7 +186,8 @@ def test_a_predictor_may_have_thousands_of_codes_and_leaves_the_others_alone(spa
         codes = sorted(set(data[name]))[1:]
         x = np.column_stack([np.ones(len(data)), data[[name]].to_numpy() == codes])
         tests = brute_force.logit_tests(x, data.y.to_numpy(), data[clusters])[1:]
-        assert_same_rows(by_predictor[name], [(code, 5000, *test) for code, test in zip(codes, tests, strict=True)], 1e-6)
+        expected = [(code, 5000, *test) for code, test in zip(codes, tests, strict=True)]
+        assert_same_rows(by_predictor[name], expected, tolerance=1e-6)
     assert [row[:3] for row in by_predictor["many"]] == [(code, 5000, 0.0) for code in range(1, 2500)]
     assert by_predictor["lone"] == [(1, 5000, None, None, None, None)]
 

@@ -112,7 +112,8 @@ def test_a_delivery_of_one_session_opens_only_that_sessions_bucket(spark, study,
         return log.rows[-24 * len(rounds) - 1 :]
 
     refresh, crosswalk = CooperationRefresh(Folder(spark, str(tmp_path))), Study(spark, study).crosswalk
-    refresh.apply(1, log_frame(spark, [row for day in range(12) for row in session(f"e1_{day}", range(1, 3))]), crosswalk)
+    history = [row for day in range(12) for row in session(f"e1_{day}", range(1, 3))]
+    refresh.apply(1, log_frame(spark, history), crosswalk)
     (own,) = refresh.deliveries.read(touched=spark.sql("SELECT 'e1_0' AS session")).inputFiles()
     bucket = Path(own).parent.name
     others = {part: part.read_bytes() for part in tmp_path.rglob("*.parquet") if part.parent.name != bucket}

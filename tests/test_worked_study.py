@@ -16,7 +16,9 @@ from coplay.plans.cycle_run import study_cycle_run
 from tests.support import assert_same_rows, csv_rows, rows
 from tests.worked_study import ANN, BO, CY, OTHER_TABLES, game_log, write_tables
 
-NETWORK, GROUP, TIMED = (("Cycle1-Experiment1", "e1_mon"), ("Cycle1-Experiment2", "e2_tue"), ("Cycle1-Experiment3", "e3_wed"))
+NETWORK = ("Cycle1-Experiment1", "e1_mon")
+GROUP = ("Cycle1-Experiment2", "e2_tue")
+TIMED = ("Cycle1-Experiment3", "e3_wed")
 BIASED = ("Biased-4", "e2_tue")
 RULES = ("stray_file", "repeated_row", "bad_time", "missing_field", "repeated_decision")
 CYCLE_OUTPUTS = [
@@ -216,7 +218,8 @@ def test_a_new_cycle_is_closed_from_csv_logs_in_data_folders(spark, tmp_path):
     for (name, folder), logged in groupby(sorted(game_log("Cycle2"), key=lambda row: row[:2]), lambda row: row[:2]):
         (tmp_path / folder / "data").mkdir(parents=True, exist_ok=True)
         with (tmp_path / folder / "data" / name).open("w", newline="") as file:
-            csv.writer(file).writerows([("id", "event", "datetime", "data name", "data value"), *(r[2:] for r in logged)])
+            file.write("id,event,datetime,data name,data value\r\n")
+            csv.writer(file).writerows(row[2:] for row in logged)
     settings = json.dumps({"Cycle2": {"opens": "2017-07-17", "closes": "2017-09-15"}})
     summary = study_cycle_run(spark, source, tmp_path / "out", cycles="Cycle2", cycle_settings=settings)
     assert_same_rows(summary, [("Cycle2", *output) for output in CYCLE_OUTPUTS])

@@ -115,7 +115,8 @@ OTHER_TABLES = {
             (person, "master.csv", None, f"{pid}@example.com", f"x/{pid}", 0, None)
             for person, pid in [(ANN, "a"), (BO, "b"), ("dee", "d"), ("fay", "f"), ("gus", "g"), (None, "n")]
         ],
-        *[(person, "sms.csv", None, None, None, 1, number) for person, number in [(ANN, "5550001"), ("fay", "5550002")]],
+        (ANN, "sms.csv", None, None, None, 1, "5550001"),
+        ("fay", "sms.csv", None, None, None, 1, "5550002"),
         *[
             (None, f"mailing_1_{arm}.csv", None, None, f"x/{pid}", None, None)
             for arm, pid in [("control", "a"), ("treatment", "c"), ("test", "b")]
@@ -125,7 +126,7 @@ OTHER_TABLES = {
     "recontacts": [(5, "639170000001"), (2, "639170000002"), (3, "630212345678")],
     "staff_edits": [("nonstart", None, None, "a2", None), ("id_fix", "zed_PH_9", None, None, "r7@example.com")],
     "codebook": [("q3", "consent", ["Yes"]), ("q6_1", "outgoing", ["Low", "High"]), ("q39", "closing", ["Done"])],
-    "pilot_files": [(f"{kind}_1.csv", n, line) for kind, lines in PILOT_FILES.items() for n, line in enumerate(lines, 1)],
+    "pilot_files": [(f"{kind}_1.csv", *line) for kind in PILOT_FILES for line in enumerate(PILOT_FILES[kind], 1)],
 }
 
 
