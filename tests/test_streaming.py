@@ -92,7 +92,7 @@ def test_refreshing_equals_rebuilding(spark, study, sql, tmp_path):
     late = "id > 200 AND hash(file_name) > 0"
     first, second = tables["game_log"].where(f"NOT ({late})"), tables["game_log"].where(late)
     refresh.apply(1, first, tables.crosswalk)
-    with stopped_before_finishing("change-00000002"):
+    with stopped_before_finishing("cooperation/change-00000002"):
         refresh.apply(2, second, tables.crosswalk)
     with pytest.raises(ValueError, match="delivery 2 was interrupted"):
         refresh.apply(3, second, tables.crosswalk)
