@@ -50,6 +50,9 @@ def cycle_named(name: str, **settings: object) -> Cycle:
 
     ``opens`` and ``closes`` may be ISO dates or times as text. A setting of None is ignored.
     """
+    for game, field in enumerate(("network_folder", "group_folder", "timed_folder"), start=1):
+        if settings.get(field) and not re.search(f"(Experiment|Overflow){game}", settings[field]):
+            raise ValueError(f"a folder's name tells its game, so the {field} must contain Experiment{game}")
     given = {
         field: datetime.fromisoformat(str(value)) if field in ("opens", "closes") else value
         for field, value in settings.items()
