@@ -125,7 +125,7 @@ def _features(kind: Column, match: Column) -> dict[str, Column]:
         "n_groups": F.size(groups),
         "longest_group": F.coalesce(F.array_max(groups), F.lit(0)),
         "shortest_group": F.coalesce(F.array_min(groups), F.lit(0)),
-        "has_brackets": value.rlike(r"[\[({].*[\])}]"),
+        "has_brackets": value.rlike(r"[\[({][^\[({]*[\])}]"),
         "has_dot": value.contains("."),
         "has_double_colon": value.contains("::"),
         "has_dial_prefix": value.rlike(r"\A\(?[+0]"),
