@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +55,13 @@ def unpack_rows(frame: DataFrame, *added: str) -> DataFrame:
     return frame.select(*[F.col("row")[name].alias(name) for name in names], *added)
 
 
+def fixed_sample(frame: DataFrame, size: int, key: str, seed: int) -> DataFrame:
+    """The ``size`` rows whose keys hash lowest. A first cut keeps every task from sending that many."""
+    draw = F.xxhash64(F.lit(seed), key) / 2.0**64 + 0.5
+    share = (size + 10 * math.sqrt(size) + 10) / max(frame.count(), 1)
+    return frame.where(draw <= share).orderBy(draw, *frame.columns).limit(size)
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has few. A longer one is shuffled."""
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from coplay import DEFAULT_SEED
 from coplay.functions.expressions import constant
+from coplay.llm.columns import fixed_sample
 from coplay.llm.partitioning import Router, balanced_partition, train_router
 from coplay.llm.vectors import MATCHES, as_matrix, best_matches
 from coplay.operators.relational import append, keep_first
@@ -61,7 +62,7 @@ class PartitionIndex:
         """
         hits = np.zeros(self.router.n_parts)
         with scratch_scope():
-            sample = _routed(_sample(queries, n_queries, seed + 1), self.router, self.router.n_parts)
+            sample = _routed(fixed_sample(queries, n_queries, "vec_id", seed + 1), self.router, self.router.n_parts)
             sample = materialize(sample, "trial-queries")
             truth = brute_force(sample, self.rows, k, self.router.dimension, self.block_rows)
             # Both broadcasts are bounded by the sample: k rows, or one, for each of its queries.
@@ -100,7 +101,7 @@ def build_index(
     """
     n_rows, dimension = vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
     with scratch_scope():
-        sample = materialize(_sample(vectors, sample_size, seed), "index-sample")
+        sample = materialize(fixed_sample(vectors, sample_size, "vec_id", seed), "index-sample")
         arcs = brute_force(sample, sample, graph_degree, dimension, block_rows).toArrow()
         points = sample.toArrow().sort_by("vec_id")
     ends = arcs.sort_by([("query_id", "ascending"), ("rank", "ascending")])["vec_id"].to_numpy()
@@ -131,13 +132,6 @@ def _part_sizes(frame: DataFrame) -> dict[int, int]:
     return dict(frame.groupBy("part").count().collect())
 
 
-def _sample(vectors: DataFrame, size: int, seed: int) -> DataFrame:
-    """The rows with the smallest hashes. A first cut keeps tasks from each sending that many."""
-    draw = F.xxhash64(F.lit(seed), "vec_id") / 2.0**64 + 0.5
-    share = (size + 10 * math.sqrt(size) + 10) / max(vectors.count(), 1)
-    return vectors.where(draw <= share).orderBy(draw, "vec_id").limit(size)
-
-
 def _routed(
     vectors: DataFrame, router: Router, n_probes: int, sizes: np.ndarray | None = None, min_rows: int = 0
 ) -> DataFrame:

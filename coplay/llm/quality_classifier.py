@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from coplay import DEFAULT_SEED
 from coplay.functions.expressions import ColumnOrName, column, named
 from coplay.llm.boosting import fit_boosted_trees
-from coplay.llm.columns import broadcast_if_small, logit, sigmoid
+from coplay.llm.columns import broadcast_if_small, fixed_sample, logit, sigmoid
 from coplay.llm.text_statistics import RATIOS, ratio_columns, text_statistics
 from coplay.llm.words import text_or_empty
 from coplay.operators.relational import lookup_join
@@ -121,9 +121,8 @@ def _fit_classifier(features: DataFrame, labels: DataFrame, max_rows: int, seed:
     """The log odds that a text is good, and the log odds among the labels that they include."""
     known = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)")
     agreed = known.groupBy("doc_id").agg(F.avg("quality").alias("label")).where("label IN (0, 1)")
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    sample = lookup_join(features, agreed, ["doc_id"]).orderBy(draw, *FEATURES).limit(max_rows)
-    table = sample.select("label", F.pmod(draw, FOLDS), *FEATURES).toArrow()
+    sample = fixed_sample(lookup_join(features.drop("sites"), agreed, ["doc_id"]), max_rows, "doc_id", seed)
+    table = sample.select("label", F.pmod(F.hash("doc_id"), FOLDS), *FEATURES).toArrow()
     truth, fold, *columns = (values.to_numpy().astype(float) for values in table.columns)
     rows, held_out = np.column_stack(columns), fold == 0
     trees = fit_boosted_trees(FEATURES, rows[~held_out], truth[~held_out], n_trees=30, depth=3)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from coplay.llm.columns import bind, unpack_rows, whole_row
 from coplay.llm.guess_cost import MIN_WORD_CHARS, Guesser
 from coplay.llm.spans import find_matches, masked, without_covered
 from coplay.llm.words import text_or_empty
+from coplay.sources.storage import materialize, scratch_scope
 
 KINDS = ("assign", "access", "hex")
 # About ten million guesses.
@@ -81,8 +83,14 @@ def corpus_dictionary(docs: DataFrame, size: int = 30_000) -> list[str]:
     """An attacker's word list: the ``size`` commonest words of all the documents, in lower case."""
     letters = F.lit(rf"\p{{L}}{{{MIN_WORD_CHARS},{MAX_WORD_CHARS}}}")
     written = docs.select(F.explode(F.regexp_extract_all(text_or_empty(), letters, 0)).alias("word"))
-    counts = written.groupBy(F.lower("word").alias("word")).count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+    with scratch_scope():
+        counts = materialize(written.groupBy(F.lower("word").alias("word")).count(), "word-counts")
+        # N words have fewer than sqrt(2 N) different counts. They tell how common a word has to be.
+        tally = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+        at_least = zip(tally, accumulate(n_words for _, n_words in tally), strict=True)
+        least = next((count for (count, _), n_words in at_least if n_words >= size), 1)
+        common = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(size)
+        return [row.word for row in common.collect()]
 
 
 def find_secrets(
