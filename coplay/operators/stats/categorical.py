@@ -20,6 +20,8 @@ from coplay.session import shipped
 from coplay.sources.storage import materialize
 
 _TERM = ["predictor", "code"]
+# A model's window holds a row per parameter.
+_IN_MODEL = "OVER (PARTITION BY predictor)"
 
 
 def categorical_logits(
@@ -31,25 +33,27 @@ def categorical_logits(
     ``p_value``. If some code has only one outcome, the model has no finite maximum and all four are
     null. ``weight`` is SQL for how often a row counts.
     """
-    weighted = rows.select(*clusters, *predictors, *named(w=weight, y=quoted(outcome)))
-    long = weighted.unpivot([*clusters, "w", "y"], list(predictors), *_TERM).dropna(subset=["code", "y"])
-    cells = long.groupBy(*_TERM).agg(*named(trials="sum(w)", yes="double(sum(w * y))")).selectExpr(
+    counted = (
+        rows.dropna(subset=[outcome])
+        .groupBy(*clusters, *predictors)
+        .agg(*named(w=f"sum({weight})", y=f"sum({weight} * {quoted(outcome)})"))
+    )
+    long = counted.unpivot([*clusters, "w", "y"], list(predictors), *_TERM).dropna(subset=["code"])
+    cells = long.groupBy(*_TERM).agg(*named(trials="sum(w)", yes="double(sum(y))")).selectExpr(
         *_TERM,
         "trials",
         "yes / trials AS rate",
         "ln(try_divide(yes, trials - yes)) AS log_odds",
         "try_divide(trials, yes * (trials - yes)) AS leverage",
     )
-    cells = materialize(cells, "category-cells")
-    models = cells.groupBy("predictor").agg(
-        *named(
-            n="sum(trials)",
-            n_terms="count(*)",
-            baseline="min(code)",
-            intercept="if(count(log_odds) = count(*), min_by(log_odds, code), NULL)",
-        )
+    terms = cells.selectExpr(
+        "*",
+        f"sum(trials) {_IN_MODEL} AS n",
+        f"count(*) {_IN_MODEL} AS n_terms",
+        f"min(code) {_IN_MODEL} AS baseline",
+        f"if(every(log_odds IS NOT NULL) {_IN_MODEL}, min_by(log_odds, code) {_IN_MODEL}, NULL) AS intercept",
     )
-    terms = lookup_join(cells, models, ["predictor"], salt_by=["code"])
+    terms = materialize(terms, "category-terms")
     variances = _clustered_variances(long, terms.where("intercept IS NOT NULL"), clusters)
     tested = (
         terms.where("code > baseline")
@@ -82,7 +86,7 @@ def _clustered_variances(long: DataFrame, terms: DataFrame, clusters: Sequence[s
         lookup_join(long, terms, _TERM)
         .withColumn("cluster", F.expr(f"explode(array({', '.join(keys)}))"))
         .groupBy(*_TERM, "baseline", "cluster")
-        .agg(*named(u="sum(w * (y - rate) * leverage)"))
+        .agg(*named(u="sum((y - w * rate) * leverage)"))
         .selectExpr("*", f"sum(if(code = baseline, u, 0)) {in_cluster} AS b", f"min(code) {in_cluster} AS first")
     )
     sums = shifts.groupBy(*_TERM, "cluster.way", "cluster.sign").agg(
