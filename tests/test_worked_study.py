@@ -8,10 +8,12 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 from itertools import groupby
+from statistics import NormalDist
 
 import pytest
 
 from coplay import cli
+from coplay.operators.people.questionnaire import QUESTIONS
 from coplay.plans.cycle_run import study_cycle_run
 from tests.support import assert_same_rows, csv_rows, rows
 from tests.worked_study import ANN, BO, CY, OTHER_TABLES, game_log, write_tables
@@ -166,7 +168,23 @@ EXPECTED = {
         *[(1, "Static", 1, 8, 7, 0.875), (1, "Static", 2, 2, 2, 1.0)],
         *[(2, "Biased-4", 1, 8, 7, 0.875), (2, "Biased-4", 2, 1, 1, 1.0)],
     ],
+    "study_counts": [(*cell, 1, 8, 3, 8, 10) for cell in [(1, "Static"), (1, "All"), (2, "Biased-4"), (2, "All")]],
+    "session_size_histogram": [(1, "Static", 1, 8.0, 8.0, 1), (2, "Biased-4", 1, 8.0, 8.0, 1)],
+    ("ingroup_session_rates", "outcome ingroup round_num n_rows n_known rate strict_rate"): [
+        *[("cooperate", 1, 1, 7, 7, 1.0, 1.0), ("cooperate", 1, 2, 2, 1, 1.0, None)],
+        *[("cooperate", 1, 0, 9, 8, 1.0, None), ("cooperate", 0, 1, 1, 1, 0.0, 0.0)],
+        *[("cooperate", 0, 0, 1, 1, 0.0, 0.0), ("connect", 1, 1, 1, 1, 1.0, 1.0), ("connect", 1, 0, 1, 1, 1.0, 1.0)],
+    ],
+    "tie_contingency_tables": [("connections", "Ingroup", 0, 0, 0.0), ("connections", "Ingroup", 1, 1, 1.0)],
     # The neighbour counts are 1, 2, 1 and five zeros, and then 1 and 1.
+    "cooperation_by_degree": [
+        *[("Static", 0, 5, 1, 1.0, 1.0, 1.0), ("Static", 1, 4, 1, 1.0, 1.0, 1.0), ("Static", 2, 1, 1, 0.0, 0.0, 0.0)]
+    ],
+    "round_box_statistics": [
+        *[("network_rate", "Static", 1, 1, *[0.875] * 5, 0), ("network_rate", "Static", 2, 1, *[1.0] * 5, 0)],
+        *[("group_rate", "Biased-4", 1, 1, *[0.875] * 5, 0), ("group_rate", "Biased-4", 2, 1, *[1.0] * 5, 0)],
+        *[("neighbors", "Static", 1, 8, 0.0, 0.0, 1.0, 0.0, 2.0, 0), ("neighbors", "Static", 2, 2, *[1.0] * 5, 0)],
+    ],
     "degree_variance_boxes": [("Static", 1, *[(8 - 6**2 / 10) / 9] * 5, 0)],
     ("ingroup_rate_boxes", "outcome level ingroup n median", "facet = 'pairing' AND round_num = 0"): [
         *[("cooperate", "Biased", 1, 1, 1.0), ("cooperate", "Biased", 0, 1, 0.0), ("connect", "Biased", 1, 1, 1.0)]
@@ -203,6 +221,21 @@ def test_a_job_gives_the_rows_worked_out_by_hand(results, case):
     assert_same_rows(results[case].result(), EXPECTED[case])
 
 
+def test_the_density_of_two_answers_is_the_mean_of_two_normals(spark, tmp_path):
+    def response(answer: int) -> tuple:
+        answers = [answer if question in ("q9_1", "q9_2", "q9_3", "q9_4") else None for question in QUESTIONS]
+        return f"r{answer}", *[None] * 8, *answers
+
+    survey = {"intake_survey": [response(1), response(2)]}
+    source = write_tables(tmp_path, game_log=game_log(), **OTHER_TABLES | survey)
+    # The scale sums to 4 and 8, so its quartiles are 2 apart.
+    bandwidth = 0.9 * 2 / 1.34 * 2**-0.2
+    grid = [3 + 6 * point / 511 for point in range(512)]
+    densities = [(NormalDist(4, bandwidth).pdf(x) + NormalDist(8, bandwidth).pdf(x)) / 2 for x in grid]
+    expected = [("horiz_indiv", "other", point, grid[point], bandwidth, densities[point]) for point in range(512)]
+    assert_same_rows(cli.JOBS["trait_density_curves"](spark, source), expected)
+
+
 def test_another_cycle_runs_through_options_alone(spark, tmp_path):
     source = write_tables(tmp_path, game_log=game_log("Cycle2"), **OTHER_TABLES)
     common = ["--source", source, "--output", str(tmp_path / "out"), "--cycle", "Cycle2", "--show", "0"]
