@@ -1,7 +1,7 @@
 """Annotated sentences to train the personal-data model on when there are none of your own.
 
 Every value is made up: ``#`` in a format is a random digit, ``^`` one from 2 to 9, ``%`` a number
-up to 255, ``&`` a hexadecimal group, ``*`` a word and ``!`` the Luhn check digit.
+up to 255, ``&`` a hexadecimal group, ``*`` a word, ``!`` the Luhn check digit and ``?`` a wrong one.
 """
 
 from __future__ import annotations
@@ -38,11 +38,12 @@ class Family:
 
 
 _BARE_NUMBERS = ("^#########", "^##########", "^##-####", "^## ### ###", "^### ####")
-_UNCHECKED_CARDS = ("4###############", "5### #### #### ####", "4###-####-####-####", "^###############")
+_UNCHECKED_CARDS = ("4##############?", "5### #### #### ###?", "4###-####-####-###?", "^##############?")
 FAMILIES = (
     Family("email", 0.3, ("*@*.com", "*.*@*.*.org", "*é*@*.fr", "*@*ü*.de", "* @ *.net", "*.##@*.*")),
     Family("email", 0.3, ("* [at] * [dot] com", "*(at)*.de", "*{at}*{dot}*", "* at * dot org", "*[at]*.*")),
-    Family("ip", 0.3, ("%.%.%.%", "%[.]%[.]%[.]%", "%.%.%[.]%", "2001:&:&:&:&:&:&:&", "2001:&::&", "fe80::&:&")),
+    Family("ip", 0.3, ("%.%.%.%", "%[.]%[.]%[.]%", "%.%.%[.]%", "%(.)%(.)%(.)%")),
+    Family("ip", 0.3, ("2001:&:&:&:&:&:&:&", "2001:&::&", "fe80::&:&", "&:&:&::&", "&:&::&:&:&", "&:&::&:&:&:&")),
     Family("card", 0.3, ("4##############!", "51## #### #### ###!", "4###.####.####.###!", "37############!")),
     Family("card", 0.3, ("55##/####/####/###!", "4### - #### - #### - ###!", "4###  ####  ####  ###!")),
     Family("card", 1.0, (*_UNCHECKED_CARDS, "4###########!")),
@@ -50,11 +51,12 @@ FAMILIES = (
     Family("phone", 0.3, ("0^ ## ## ## ##", "0^## #######", "0^# #### ####", "(+^#) ### ### ###", "+^# ##/#######")),
     Family("phone", 1.0, _BARE_NUMBERS),
     Family(None, 0.4, _BARE_NUMBERS),
-    Family(None, 0.3, (*_UNCHECKED_CARDS, "################", "1############", "##################")),
+    Family(None, 0.3, (*_UNCHECKED_CARDS, "###############?", "1############", "##################")),
     Family(None, 0.2, ("20##-0^-1#", "1#.0^.19##", "0^/2#/20##", "19##-20##", "20##-0^-2# 1#:3#:0#", "1#:2#:4#")),
     Family(None, 0.4, ("978-#-###-#####-#", "^.#.####.###", "^##.^##.9##.^##", "^.#######", "#####-####")),
     Family(None, 0.2, ("^ ### ### EUR", "^.###.### people", "$^######.##", "## ## ## ## ##", "^### ^### ^###")),
     Family(None, 0.2, ("* at *.com", "* at * dot *", "* @ ^.##", "*::&", "*/^#########/*", "0.########")),
+    Family(None, 0.1, ("+1 (^##) ##-##### ###############?", "+^# (##) ####-#### ##################")),
     Family(None, 1.0, ("^##-###-####", "0#########", "0^##-#######")),
 )
 
@@ -85,6 +87,7 @@ def _filled(form: str, draw: random.Random) -> str:
         "&": lambda: f"{draw.randrange(1 << 16):x}",
         "*": lambda: _word(draw),
         "!": lambda: _check_digit(value),
+        "?": lambda: (_check_digit(value) + draw.randrange(1, 10)) % 10,
     }
     for symbol in form:
         value += str(fillers[symbol]()) if symbol in fillers else symbol

@@ -82,6 +82,9 @@ def test_redaction_masks_what_context_shows_to_be_personal_and_nothing_else(spar
         "Ring (415) 555-0132 or +44 20 7946 0958.": "Ring [PHONE] or [PHONE].",
         "Her phone is 4155550132": "Her phone is [PHONE]",
         "Paid by Visa 4111 1111 1111 1112": "Paid by Visa [CARD]",
+        # Side by side, these run together and fail every strict rule but the one for the address.
+        "and +1 (415) 555-0132 4111111111111111 too": "and [PHONE] [CARD] too",
+        "4111111111111111 10.0.0.7": "[CARD] [IP]",
         "+378282246310005 overlaps": "[PHONE] overlaps",
     }
     untouched = [
