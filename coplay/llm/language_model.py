@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -30,6 +29,7 @@ from coplay.operators.relational import append
 from coplay.sources.storage import materialize
 
 MAX_BROADCAST_BYTES = 256 << 20
+BROADCAST_PARTS = 16
 TEXT_BYTES_PER_SHARD = 8 << 20
 MIN_SHARDS = 32
 MAX_UNMERGED_KEYS = 1 << 21
@@ -184,10 +184,19 @@ def _assembled(rows: Iterable[Mapping]) -> Shards:
 
 
 def _score_by_broadcast(texts: DataFrame, shards: DataFrame, scorer: Scorer) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(_assembled(shards.orderBy("shard").toLocalIterator()))
+    """The model is fetched and sent in ranges of shards, so only one range is being copied at a time."""
+    in_order = shards.repartitionByRange(BROADCAST_PARTS, "shard").sortWithinPartitions("shard").toLocalIterator()
+    ranges = groupby(in_order, lambda row: row.shard * BROADCAST_PARTS // scorer.n_shards)
+    shared = [texts.sparkSession.sparkContext.broadcast(_assembled(rows)) for _, rows in ranges]
+
+    def look_up(order: int, keys: np.ndarray) -> np.ndarray:
+        parts = [part.value for part in shared] or [_assembled([])]
+        cuts = np.searchsorted(shard_of(keys, scorer.n_shards), [part["first"] for part in parts[1:]])
+        asked = zip(parts, np.split(keys, cuts), strict=True)
+        return np.hstack([scorer.look_up(part, order, own) for part, own in asked])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (scorer.score(chunk, partial(scorer.look_up, shared.value)) for chunk in chunks_of(batches))
+        return (scorer.score(chunk, look_up) for chunk in chunks_of(batches))
 
     return texts.mapInArrow(score, f"doc_id long, {SCORES}")
 

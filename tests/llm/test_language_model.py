@@ -84,6 +84,16 @@ def test_trigram_scores_follow_exact_counts_by_either_route(spark):
     assert_same_rows(score_documents(docs, model, max_broadcast_bytes=0), scores)
 
 
+def test_words_that_fall_between_the_shards_of_a_sparse_model_are_unknown(spark):
+    model = train_language_model(documents(spark, [(1, "W0 W1 W0")]))
+    texts = [chain(seed, 300) for seed in range(3)]
+    docs = documents(spark, numbered(texts))
+    scores = score_documents(docs, model).toArrow()
+    known = [sum(token in ("w0", "w1", None) for token in tokens(text)) for text in texts]
+    assert [n_known for _, n_known in rows(scores, "doc_id", "n_known")] == known
+    assert_same_rows(score_documents(docs, model, max_broadcast_bytes=0), scores)
+
+
 def test_a_model_of_nothing_gives_every_text_probability_one(spark):
     model = train_language_model(documents(spark, []))
     assert rows(score_documents(documents(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0.0, 0.0)]
