@@ -153,11 +153,12 @@ def decision_latency(events: DataFrame) -> DataFrame:
     )
 
 
-def session_summaries(events: DataFrame) -> DataFrame:
+def session_summaries(events: DataFrame, timed_game: bool = True) -> DataFrame:
     """One row per session and player with whatever is known of their login, play and score.
 
     A session's start counts as the opening of its round 0, so one join tells both whether a login was
-    in time and how late a decision was. All parts are then stacked and aggregated once.
+    in time and how late a decision was. All parts are then stacked and aggregated once. Events without
+    the ``timed_game`` are spared the join that scores it.
     """
     moments = events.withColumns(
         {"second": clock_second("ts"), "stage": F.expr(f"if({_IS_DECISION}, round, 0)")}
@@ -168,7 +169,9 @@ def session_summaries(events: DataFrame) -> DataFrame:
         *stage, "experiment", "if(stage = 0, client_id, pid) AS pid", "id", "second", "device"
     )
     timed = lookup_join(own, openings, stage, "left").withColumn("delay", F.expr("second - opening"))
-    parts = append(timed, _training_steps(events, QUIZ_KEY), logged_scores(events), speed_scores(events))
+    parts = append(timed, _training_steps(events, QUIZ_KEY), logged_scores(events))
+    if timed_game:
+        parts = append(parts, speed_scores(events))
     merged = parts.groupBy(*PLAYER_IN_SESSION).agg(
         *_training_outcome(QUIZ_KEY),
         *named(
@@ -196,15 +199,25 @@ def session_summaries(events: DataFrame) -> DataFrame:
 
 def latest_sessions(summaries: DataFrame) -> DataFrame:
     """Per player and experiment, how often they played and the summary of their last session."""
-    details = ["session", *(name for name in summaries.columns if name not in PLAYER_IN_SESSION)]
-    by_recency = ", ".join([DATE_OF_SESSION, GAME_OF_SESSION, "folder", *details])
+    last, details = _last_summary(summaries)
     return (
         summaries.groupBy("pid", "experiment")
-        .agg(*named(times_played="count(*)", last=f"max(struct({by_recency}))"))
+        .agg(*named(times_played="count(*)", last=last))
         .selectExpr("experiment", "pid", "times_played", *[f"last.{name}" for name in details])
     )
 
 
+def games_side_by_side(summaries: DataFrame, experiments: Sequence[int]) -> DataFrame:
+    """The :func:`latest_sessions` as one row per player (``bb_id``), in columns ``exp<n>_<name>``."""
+    last, details = _last_summary(summaries)
+    folds, columns = {}, []
+    for game in experiments:
+        own = f"FILTER (WHERE experiment = {game})"
+        folds |= {f"exp{game}_times_played": f"sum(1L) {own}", f"exp{game}": f"{last} {own}"}
+        columns += [f"exp{game}_times_played", *[f"exp{game}.{name} AS exp{game}_{name}" for name in details]]
+    return summaries.groupBy(*named(bb_id="pid")).agg(*named(**folds)).selectExpr("bb_id", *columns)
+
+
 def score_fields(log: DataFrame) -> DataFrame:
     """The study's measure of a session's size at the end: the fields in its final scores."""
     fields = log.where("event = 'FinalScore' AND data_name <> '' AND data_value <> ''")
@@ -302,6 +315,12 @@ def latency_by_device(events: DataFrame) -> DataFrame:
     )
 
 
+def _last_summary(summaries: DataFrame) -> tuple[str, list[str]]:
+    """SQL that aggregates summaries into the most recent one, and the fields that describe it."""
+    details = ["session", *(name for name in summaries.columns if name not in PLAYER_IN_SESSION)]
+    return f"max(struct({', '.join([DATE_OF_SESSION, GAME_OF_SESSION, 'folder', *details])}))", details
+
+
 def _training_steps(events: DataFrame, quiz_key: Sequence[str]) -> DataFrame:
     steps = events.select(
         *SESSION_KEY,

@@ -12,7 +12,7 @@ from coplay.functions.casts import number, whole_number
 from coplay.functions.expressions import constant, named
 from coplay.functions.text import clean_id, split_name
 from coplay.functions.times import days_since_gregorian_second, export_timestamp
-from coplay.operators.games.participation import latest_sessions
+from coplay.operators.games.participation import games_side_by_side
 from coplay.operators.people.questionnaire import (
     QUESTIONS,
     SCALE_ITEMS,
@@ -20,7 +20,6 @@ from coplay.operators.people.questionnaire import (
     score_scales,
     with_stop_flags,
 )
-from coplay.operators.people.respondents import games_side_by_side
 from coplay.operators.relational import append, keep_first, lookup_join
 from coplay.sources.exports import LINE_KEY, read_records
 from coplay.sources.storage import materialize
@@ -139,7 +138,7 @@ def attrition_table(records: DataFrame, codebook: Codebook, summaries: DataFrame
     totals = summaries.groupBy(F.col("pid").alias("bb_id")).agg(
         *named(n_logins="count(logged_in)", best_score="max(end_score)")
     )
-    players = totals.join(games_side_by_side(latest_sessions(summaries), PILOT_GAMES), "bb_id")
+    players = totals.join(games_side_by_side(summaries, PILOT_GAMES), "bb_id")
 
     unheard = people.where("listed_as IS NOT NULL").join(
         harmonize(records).select(PILOT_PERSON).distinct(), PILOT_PERSON, "left_anti"

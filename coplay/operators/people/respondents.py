@@ -59,26 +59,12 @@ def panel_profiles(members: DataFrame, as_of: date = FIELDWORK_END) -> DataFrame
     return prefix_columns(oldest, "panel_", keep=[PERSON, "days_with_panel"])
 
 
-def games_side_by_side(latest: DataFrame, experiments: Sequence[int]) -> DataFrame:
-    """One row per player (``bb_id``), with each game's summary in columns ``exp<n>_<name>``."""
-    measures = [name for name in latest.columns if name not in ("experiment", "pid")]
-    return latest.groupBy(F.col("pid").alias("bb_id")).agg(
-        *named(
-            **{
-                f"exp{game}_{name}": f"max({name}) FILTER (WHERE experiment = {game})"
-                for game in experiments
-                for name in measures
-            }
-        )
-    )
-
-
 def respondent_table(
     responses: DataFrame,
     profiles: DataFrame,
     crosswalk: DataFrame,
     slots: DataFrame,
-    latest_sessions: DataFrame,
+    games: DataFrame,
 ) -> DataFrame:
     """One wide row per respondent or panel member, with every step of the funnel.
 
@@ -91,7 +77,6 @@ def respondent_table(
         .join(players, PERSON, "left")
         .join(slots, PERSON, "left")
     )
-    games = games_side_by_side(latest_sessions, FUNNEL_GAMES)
     logins = answered_count([f"exp{game}_logged_in" for game in FUNNEL_GAMES])
     finishes = answered_count([f"exp{game}_end_score" for game in FUNNEL_GAMES])
     dropped = {

@@ -17,6 +17,7 @@ from coplay.operators.games.participation import (
 from coplay.operators.people import respondents
 from coplay.operators.people.questionnaire import PERSON, first_real_responses, with_stop_flags
 from coplay.plans.study import ALL_FOLDERS, Study
+from coplay.session import concurrently
 from coplay.sources.csv_files import publish, write_csv
 from coplay.sources.storage import materialize, output_folder
 
@@ -69,7 +70,7 @@ def approx_latency_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def player_game_summary(spark: SparkSession, source: str) -> DataFrame:
     """Per player and experiment: how often they played, and how their latest session went."""
-    return _latest_sessions(Study(spark, source), LATENCY_NEEDS)
+    return participation.latest_sessions(_summaries(Study(spark, source), LATENCY_NEEDS))
 
 
 def participation_report(
@@ -132,16 +133,19 @@ def _flagged_responses(study: Study) -> DataFrame:
     return with_stop_flags(first_real_responses(study["intake_survey"]))
 
 
-def _latest_sessions(study: Study, *also: Needs) -> DataFrame:
+def _summaries(study: Study, *also: Needs) -> DataFrame:
     events = study.events(study.analysed_games, *SUMMARY_NEEDS, *also)
-    return participation.latest_sessions(participation.session_summaries(events))
+    return participation.session_summaries(events, timed_game=False)
 
 
 def _respondents(study: Study, *also: Needs) -> DataFrame:
-    return respondents.respondent_table(
-        _flagged_responses(study),
-        respondents.panel_profiles(study["panel_members"]),
-        study.crosswalk,
-        respondents.slot_matrix(study["signups"]),
-        _latest_sessions(study, *also),
+    """The tables about people are listed and planned while the log is being decoded."""
+    games, *people = concurrently(
+        study.spark,
+        lambda: participation.games_side_by_side(_summaries(study, *also), respondents.FUNNEL_GAMES),
+        lambda: _flagged_responses(study),
+        lambda: respondents.panel_profiles(study["panel_members"]),
+        lambda: study.crosswalk,
+        lambda: respondents.slot_matrix(study["signups"]),
     )
+    return respondents.respondent_table(*people, games)
