@@ -77,9 +77,9 @@ class CountFilter:
         return np.array(floors)
 
 
-def shard_slices(sorted_keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
-    """Each shard that some of the keys belong to, and where those keys are."""
-    shards = shard_of(sorted_keys, n_shards)
+def shard_slices(sorted_keys: np.ndarray, n_shards: int, together: int = 1) -> Iterator[tuple[int, slice]]:
+    """Each shard, or run of ``together`` shards, that some of the keys belong to, and where those keys are."""
+    shards = shard_of(sorted_keys, n_shards) // together
     starts = np.flatnonzero(np.diff(shards, prepend=-1))
     for start, end in pairwise([*starts.tolist(), len(shards)]):
         yield int(shards[start]), slice(start, end)

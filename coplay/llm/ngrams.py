@@ -24,17 +24,11 @@ class Chunk:
     tokens: np.ndarray
 
     @classmethod
-    def unpack(cls, packed: bytes) -> Chunk:
-        batch = pa.ipc.open_stream(packed).read_next_batch()
-        tokens = batch["tokens"]
-        return cls(batch.drop_columns("tokens"), tokens.value_lengths().to_numpy(), tokens.flatten().to_numpy())
-
-    def pack(self) -> bytes:
-        tokens = pa.LargeListArray.from_arrays(np.append(self.starts, len(self.tokens)), self.tokens)
-        batch, sink = self.rows.append_column("tokens", tokens), pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema) as stream:
-            stream.write_batch(batch)
-        return sink.getvalue().to_pybytes()
+    def of(cls, docs: pa.Table) -> Chunk:
+        """Tokenize the ``text`` column of a table that has rows."""
+        (batch,) = docs.combine_chunks().to_batches()
+        tokens = list(map(_tokens, utf8_texts(batch)))
+        return cls(batch.drop_columns("text"), np.fromiter(map(len, tokens), np.int64), np.concatenate(tokens))
 
     @property
     def starts(self) -> np.ndarray:
@@ -89,9 +83,13 @@ def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
     for batch in batches:
         others, held, n_held = batch.drop_columns("text"), [], 0
         for n_read, text in enumerate(utf8_texts(batch), 1):
-            held.append(np.append(word_hashes(text), END))
+            held.append(_tokens(text))
             n_held += len(held[-1])
             if n_held >= CHUNK_TOKENS or n_read == len(batch):
                 lengths = np.fromiter(map(len, held), np.int64)
                 yield Chunk(others.slice(n_read - len(held), len(held)), lengths, np.concatenate(held))
                 held, n_held = [], 0
+
+
+def _tokens(text: bytes) -> np.ndarray:
+    return np.append(word_hashes(text), END)

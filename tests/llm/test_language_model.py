@@ -6,11 +6,12 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from coplay.llm import queries
+from coplay.llm import language_model, queries
 from coplay.llm.count_filter import CountFilter
 from coplay.llm.language_model import score_documents, train_language_model
 from tests.llm.support import documents, numbered, source_folder, with_odd_rows, words
@@ -94,6 +95,20 @@ def test_words_that_fall_between_the_shards_of_a_sparse_model_are_unknown(spark)
     assert_same_rows(score_documents(docs, model, max_broadcast_bytes=0), scores)
 
 
+def test_a_model_too_large_to_broadcast_scores_in_chunks_without_storing_them(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TEXT_BYTES_PER_CHUNK", 4_000)
+    pairs = [*numbered(map(chain, range(100))), *[(7, chain(7)), (None, "W0 W1"), (None, None), (8, "")] * 3]
+    docs = documents(spark, pairs)
+    model = train_language_model(docs)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    stored = set(scratch.glob("*/*"))
+    scores = score_documents(docs, model, max_broadcast_bytes=0).toArrow()
+    assert set(scratch.glob("*/*")) == stored
+    assert len(scores) == len(pairs)
+    assert_same_rows(score_documents(docs, model), scores)
+    assert score_documents(documents(spark, []), model, max_broadcast_bytes=0).isEmpty()
+
+
 def test_a_model_of_nothing_gives_every_text_probability_one(spark):
     model = train_language_model(documents(spark, []))
     assert rows(score_documents(documents(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0.0, 0.0)]
