@@ -158,6 +158,29 @@ def test_a_stopped_load_resumes_without_loading_a_file_twice(spark, tmp_path):
     assert rows(store.rows().groupBy("session").count()) == [(f"e1_{day}", 9) for day in "abc"]
 
 
+def test_small_logs_share_tasks_and_output_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    for day in range(60):
+        deliver(tmp_path / "in" / "Pilot-Experiment1" / f"e1_{day}_1.csv", [HEADER, *LOG_ROWS])
+    store = LogStore(Folder(session, str(tmp_path)))
+    store.load(Folder(session, str(tmp_path / "in")), files_per_batch=60)
+    assert store.rows().count() == 60 * len(LOG_ROWS)
+    assert len(store.rows().inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+    assert session.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_records_of_a_large_file_span_blocks_and_batches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    deliver(tmp_path / "e1_a_1.csv", [HEADER, *LOG_ROWS * 5])
+    records = DelimitedFiles(Folder(session, str(tmp_path)), max_task_bytes=0).records()
+    values = records.where("NOT is_header").select(delimited.cell_under("data_value"))
+    assert rows(values) == in_order((value,) for value in AWKWARD * 5)
+
+
 def test_a_raw_table_may_be_a_folder_of_differing_csv_files(spark, tmp_path):
     folder = tmp_path / "recontacts.csv"
     deliver(folder / "a.csv", [["Row.Id", "Phone"], ["1.0", "0917"], ["x", ""]])
