@@ -18,12 +18,16 @@ from coplay.functions.casts import number, round_number, whole_number, zero_or_o
 from coplay.functions.expressions import named, text_literal
 from coplay.functions.text import device_class
 from coplay.functions.times import log_timestamp
+from coplay.operators.lanes import Lanes, combine_nearby
 
 NETWORK_FOLDER, GROUP_FOLDER, TIMED_FOLDER = CYCLE1.network_folder, CYCLE1.group_folder, CYCLE1.timed_folder
 
 SESSION_KEY = ["session", "folder"]
 EVENT_KEY = ["session", "id", "event", "folder"]
 
+# A crowded session's events are dealt out in runs of neighbouring ids.
+RUN_OF_ID = "shiftright(id, 10)"
+
 # What an operator reads from the log: for each type of event, the columns that it wants.
 # These are "ts" for the event's earliest readable time, and those of FIELDS.
 Needs = Mapping[str, Sequence[str]]
@@ -126,33 +130,40 @@ def fold_events(
     The column ``ts`` is the event's earliest readable time. With ``marked`` field names, bit n of
     the column ``marks`` says whether the event has the n-th of them.
 
-    Events are folded before the shuffle and shuffled by their own key, so neither a huge session
-    nor a much repeated row burdens any one task. It works on streams as well.
+    Events are folded before the shuffle and dealt into :class:`Lanes`, so neither a huge session
+    nor a much repeated row burdens any one task. A stream is shuffled by the events' own key.
     """
     fields = {name: FIELDS[name] for name in columns if name != "ts"}
     wanted = _logged_names(list(fields))
     slots = {name: slot for slot, name in enumerate(dict.fromkeys([*marked, *wanted]))}
-    folds = {f"_{slots[name]}": f"max(_value) FILTER (WHERE _slot = {slots[name]})" for name in wanted}
-
-    # Folding sorts its input, so names and times are first shrunk to numbers.
     numbered = " ".join(f"WHEN data_name = '{name}' THEN {slot}" for name, slot in slots.items())
-    inputs = {"_slot": f"CASE WHEN coalesce(data_value, '') = '' THEN NULL {numbered} END"}
-    extras = {}
+    slotted = rows.withColumn("_slot", F.expr(f"CASE WHEN coalesce(data_value, '') = '' THEN NULL {numbered} END"))
+
+    inputs = {f"_{slots[name]}": f"if(_slot = {slots[name]}, data_value, NULL)" for name in wanted}
+    combiners, extras = dict.fromkeys(inputs, "max"), []
     if "ts" in columns:
-        inputs["_ts"], extras["ts"] = log_timestamp("datetime"), "min(_ts)"
+        inputs["ts"], combiners["ts"] = log_timestamp("datetime"), "min"
+        extras.append("ts")
+    folds = {name: f"{combiner}({name})" for name, combiner in combiners.items()}
     if marked:
-        extras["marks"] = f"bit_or(if(_slot < {len(marked)}, shiftleft(1L, _slot), 0))"
+        flags = {f"_has_{slot}": f"_slot <=> {slot}" for slot in range(len(marked))}
+        inputs, combiners = inputs | flags, combiners | dict.fromkeys(flags, "max")
+        bits = " | ".join(f"shiftleft(bigint({flag}), {slot})" for slot, flag in enumerate(flags))
+        folds["marks"] = f"bit_or({bits})"
+        extras.append("marks")
+
+    spread = slotted.select(*key, *named(**inputs))
+    if rows.isStreaming:
+        grouped = spread.groupBy(*key)
+    else:
+        grouped = Lanes.of(rows).deal(combine_nearby(spread, **combiners), [F.expr(RUN_OF_ID)]).groupBy("lane", *key)
 
     def typed(field: Field) -> Column:
         present = ", ".join(f"_{slots[name]}" for name in field.names)
         return field.parse(F.expr(f"coalesce({present})"))
 
-    return (
-        rows.select(*key, *named(_value="data_value", **inputs))
-        .groupBy(*key)
-        .agg(*named(**folds, **extras))
-        .select(*key, *extras, *[typed(field).alias(name) for name, field in fields.items()])
-    )
+    folded = grouped.agg(*named(**folds))
+    return folded.select(*key, *extras, *[typed(field).alias(name) for name, field in fields.items()])
 
 
 def decode_events(log: DataFrame, *needs: Needs) -> DataFrame:

@@ -15,8 +15,9 @@ from coplay.operators.games.conditions import (
     session_conditions,
 )
 from coplay.operators.games.events import NETWORK_FOLDER, decode_events, in_folders
-from coplay.operators.relational import lookup_join
-from coplay.sources.storage import materialize, materialize_all
+from coplay.operators.lanes import Lanes
+from coplay.session import concurrently
+from coplay.sources.storage import materialize
 
 NEEDS = (players.DECISION_NEEDS, ties.REQUEST_NEEDS, ties.START_TIE_NEEDS, NETWORK_SETTING_NEEDS)
 
@@ -55,20 +56,20 @@ class NetworkGame:
     @cached_property
     def requests(self) -> DataFrame:
         """Each player's first request about a tie in a round, resolved."""
-        return ties.resolve_requests(ties.tie_requests(self.events))
+        return materialize(ties.resolve_requests(ties.tie_requests(self.events), self._lanes), "requests")
 
     @cached_property
     def leavers(self) -> DataFrame:
-        return players.leavers(self._replay_inputs["players"])
+        return materialize(players.leavers(self._players), "leavers")
 
     @cached_property
     def losses(self) -> DataFrame:
         """One row per tie lost to a leaver."""
-        return ties.dropout_losses(self._replay_inputs["requests"], self._start_ties, self.leavers)
+        return ties.dropout_losses(self.requests, self._start_ties, self.leavers)
 
     @cached_property
     def degrees(self) -> DataFrame:
-        return players.degree_by_round(players.with_neighbour_counts(self._timeline, self._rounds))
+        return players.degree_by_round(players.with_neighbour_counts(self._timeline, self._rounds, self._lanes))
 
     @cached_property
     def exclusions(self) -> DataFrame:
@@ -80,21 +81,14 @@ class NetworkGame:
     @cached_property
     def cooperation(self) -> DataFrame:
         """One row per decision to cooperate or defect."""
-        return players.cooperation_panel(
-            self._timeline, self.decisions, self._rounds, self._min_players
-        )
+        return players.cooperation_panel(self._timeline, self._rounds, self._lanes, self._min_players)
 
     @cached_property
     def rewiring(self) -> DataFrame:
         """One row per decision about a tie, with both players' behaviour in that round."""
         judged = players.judge_sessions(session_conditions(self.events), self.events, self._min_players)
-        kept = lookup_join(
-            ties.tie_decisions(self.requests, self._start_ties),
-            judged.where("reason IS NULL"),
-            ["session"],
-            "left_semi",
-            salt_by=["playerid", "alterid"],
-        )
+        decided = ties.tie_decisions(self.requests, self._start_ties, self._lanes)
+        kept = self._lanes.join(decided, judged.where("reason IS NULL"), ["playerid", "alterid"], "left_semi")
         return ties.with_dyad_state(kept, self.decisions).select(*REWIRE_COLUMNS)
 
     @cached_property
@@ -102,23 +96,27 @@ class NetworkGame:
         return ties.start_ties(self.events)
 
     @cached_property
-    def _replay_inputs(self) -> dict[str, DataFrame]:
-        sessions = players.session_outlines(self.events)
-        ends = sessions.select("session", "last_round", "last_rewiring")
-        roster = players.player_rounds(self.decisions, ends)
-        tables = {"players": roster, "sessions": sessions, "requests": self.requests}
-        return dict(zip(tables, materialize_all(**tables), strict=True))
+    def _lanes(self) -> Lanes:
+        return Lanes.of(self.events)
+
+    @cached_property
+    def _sessions(self) -> DataFrame:
+        return materialize(players.session_outlines(self.events), "sessions")
+
+    @cached_property
+    def _players(self) -> DataFrame:
+        ends = self._sessions.select("session", "last_round", "last_rewiring")
+        return materialize(players.player_rounds(self.decisions, ends, self._lanes), "players")
 
     @cached_property
     def _timeline(self) -> DataFrame:
-        stored = self._replay_inputs
-        changes = players.degree_changes(
-            stored["requests"], self._start_ties, self.leavers, self.losses, self._count_redundant
-        )
-        active = players.active_neighbours(self._start_ties, stored["players"])
-        timeline = players.degree_timeline(self.decisions, changes, active, stored["sessions"])
+        lanes = self._lanes
+        requests, leavers = concurrently(self._log.sparkSession, lambda: self.requests, lambda: self.leavers)
+        changes = players.degree_changes(requests, self._start_ties, leavers, self.losses, self._count_redundant)
+        active = players.active_neighbours(self._start_ties, self._players)
+        timeline = players.degree_timeline(self.decisions, changes, active, self._sessions, lanes)
         return materialize(timeline, "degree-timeline")
 
     @cached_property
     def _rounds(self) -> DataFrame:
-        return players.round_outlines(self._timeline)
+        return materialize(players.round_outlines(self._timeline), "rounds")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named, quoted
-from coplay.operators.relational import lookup_join
+from coplay.operators.lanes import Lanes, tasks_for
+from coplay.operators.relational import append, lookup_join
 from coplay.operators.stats.distributions import normal_p
 from coplay.operators.stats.sandwich import cluster_ways
 from coplay.session import shipped
@@ -38,7 +39,8 @@ def categorical_logits(
         .groupBy(*clusters, *predictors)
         .agg(*named(w=f"sum({weight})", y=f"sum({weight} * {quoted(outcome)})"))
     )
-    long = counted.unpivot([*clusters, "w", "y"], list(predictors), *_TERM).dropna(subset=["code"])
+    counted = materialize(counted, "category-counts")
+    long = _by_term(counted, predictors)
     cells = long.groupBy(*_TERM).agg(*named(trials="sum(w)", yes="double(sum(y))")).selectExpr(
         *_TERM,
         "trials",
@@ -54,7 +56,7 @@ def categorical_logits(
         f"if(every(log_odds IS NOT NULL) {_IN_MODEL}, min_by(log_odds, code) {_IN_MODEL}, NULL) AS intercept",
     )
     terms = materialize(terms, "category-terms")
-    variances = _clustered_variances(long, terms.where("intercept IS NOT NULL"), clusters)
+    variances = _clustered_variances(counted, terms.where("intercept IS NOT NULL"), predictors, clusters)
     tested = (
         terms.where("code > baseline")
         .join(variances, _TERM, "left")
@@ -69,26 +71,49 @@ def categorical_logits(
     return tested.withColumn("p_value", F.pandas_udf(p_values, "double")("statistic"))
 
 
-def _clustered_variances(long: DataFrame, terms: DataFrame, clusters: Sequence[str]) -> DataFrame:
+def _by_term(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    """A row per predictor that has a code. Unlike ``unpivot``, this keeps the rows' partitioning."""
+    terms = [F.struct(F.lit(name).alias("predictor"), F.col(quoted(name)).alias("code")) for name in predictors]
+    others = [quoted(name) for name in rows.columns if name not in predictors]
+    return rows.select(*others, F.inline(F.array(*terms))).dropna(subset=["code"])
+
+
+def _clustered_variances(
+    counted: DataFrame, terms: DataFrame, predictors: Sequence[str], clusters: Sequence[str]
+) -> DataFrame:
     """A cluster moves a code's log odds by some u and the baseline's by b, so its term by u - b.
 
     The sum of (u - b)² over all clusters is that of u (u - 2b) over those that have the code, plus
     that of b² over all, which is the same for every code.
+
+    An ordinary cluster's rows are gathered while they still hold all predictors side by side. Those
+    of a crowded one are summed per term where they lie.
     """
+    ways = list(cluster_ways(clusters))
     keys = (
         f"struct({number} AS way, {(-1) ** (len(way) + 1)} AS sign, "
         + ", ".join(f"if({name in way}, {quoted(name)}, NULL) AS {quoted(name)}" for name in clusters)
         + ")"
-        for number, way in enumerate(cluster_ways(clusters))
+        for number, way in enumerate(ways)
     )
     in_cluster, in_way = "OVER (PARTITION BY predictor, cluster)", "OVER (PARTITION BY predictor, way)"
-    shifts = (
-        lookup_join(long, terms, _TERM)
-        .withColumn("cluster", F.expr(f"explode(array({', '.join(keys)}))"))
-        .groupBy(*_TERM, "baseline", "cluster")
-        .agg(*named(u="sum((y - w * rate) * leverage)"))
-        .selectExpr("*", f"sum(if(code = baseline, u, 0)) {in_cluster} AS b", f"min(code) {in_cluster} AS first")
+
+    def shifts_of(rows: DataFrame) -> DataFrame:
+        return (
+            lookup_join(_by_term(rows, predictors), terms, _TERM)
+            .groupBy(*_TERM, "baseline", "cluster")
+            .agg(*named(u="sum((y - w * rate) * leverage)"))
+            .selectExpr("*", f"sum(if(code = baseline, u, 0)) {in_cluster} AS b", f"min(code) {in_cluster} AS first")
+        )
+
+    lanes = {name: Lanes.of(counted, name) for name in clusters}
+    crowded_by_way = [F.array_min(F.array(*[lanes[name].is_crowded for name in way])) for way in ways]
+    clustered = counted.withColumn("cluster", F.expr(f"explode(array({', '.join(keys)}))")).select(
+        "cluster", "w", "y", *map(quoted, predictors), F.array(*crowded_by_way)[F.col("cluster.way")].alias("crowded")
     )
+    tasks = tasks_for(counted, lanes[clusters[0]].n_rows * len(ways) * len(predictors))
+    gathered = clustered.where("NOT crowded").repartition(tasks, "cluster")
+    shifts = append(shifts_of(gathered), shifts_of(clustered.where("crowded")))
     sums = shifts.groupBy(*_TERM, "cluster.way", "cluster.sign").agg(
         *named(
             own="sum(u * (u - 2 * b))",
