@@ -73,7 +73,7 @@ def lookup_join(
         fact_salt = F.expr(f"pmod(hash({', '.join(map(quoted, salt_by))}), {SALTS})")
         lookup_salt = F.expr(f"explode(sequence(0, {SALTS - 1}))")
     else:
-        fact_salt = lookup_salt = F.xxhash64(*on)
+        fact_salt = lookup_salt = _derived_key(on)
     facts, lookup = facts.withColumn("_salt", fact_salt), lookup.withColumn("_salt", lookup_salt)
     if how == "inner":
         return _matches_of_left_join(facts, lookup, ["_salt", *on]).drop("_salt")
@@ -82,7 +82,7 @@ def lookup_join(
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join, shaped like :func:`lookup_join`, in which a key may be hot on either side."""
-    left, right = (side.withColumn("_salt", F.xxhash64(*on)) for side in (left, right))
+    left, right = (side.withColumn("_salt", _derived_key(on)) for side in (left, right))
     return left.join(right, ["_salt", *on]).drop("_salt")
 
 
@@ -101,6 +101,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def _derived_key(on: Sequence[str]) -> Column:
+    """A short hash of the keys, since every row carries it through the shuffle and it does not compress."""
+    return F.hash(*on).bitwiseAND(0xFFFF)
+
+
 def _matches_of_left_join(facts: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
     """An inner join in which only the lookup can be broadcast; the first key must not be null.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from coplay.operators import lanes
+from coplay.operators import lanes, relational
 from coplay.operators.games.events import decode_events
 from coplay.operators.games.network_game import NetworkGame
 from coplay.operators.games.network_players import DECISION_NEEDS
@@ -33,3 +33,8 @@ def test_a_session_gives_the_same_tables_when_it_counts_as_crowded(spark, monkey
     crowded = NetworkGame(log, min_players=4)
     assert_same_rows(crowded.cooperation, cooperation)
     assert_same_rows(crowded.rewiring, rewiring)
+
+
+def test_a_join_adds_no_more_than_two_bytes_of_noise_to_a_row(spark):
+    keys = spark.range(200_000).select(relational._derived_key(["id"]))
+    assert 1_000 < keys.distinct().count() <= 1 << 16
