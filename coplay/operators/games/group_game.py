@@ -147,7 +147,8 @@ class GroupGame:
 
     @cached_property
     def _fit_sessions(self) -> DataFrame:
-        return session_conditions(self.events).join(self._large_sessions, "session", "left_semi")
+        fit = session_conditions(self.events).join(self._large_sessions, "session", "left_semi")
+        return materialize(fit, "fit-sessions")
 
     @cached_property
     def _finishers(self) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from coplay.operators import lanes, relational
-from coplay.operators.games.events import decode_events
+from coplay.operators.games.events import GROUP_FOLDER, decode_events
+from coplay.operators.games.group_game import GroupGame
 from coplay.operators.games.network_game import NetworkGame
 from coplay.operators.games.network_players import DECISION_NEEDS
 from tests.support import Log, assert_same_rows, rows
@@ -38,3 +39,11 @@ def test_a_session_gives_the_same_tables_when_it_counts_as_crowded(spark, monkey
 def test_a_join_adds_no_more_than_two_bytes_of_noise_to_a_row(spark):
     keys = spark.range(200_000).select(relational._derived_key(["id"]))
     assert 1_000 < keys.distinct().count() <= 1 << 16
+
+
+def test_the_group_tables_share_one_choice_of_fit_sessions(spark):
+    log = Log(GROUP_FOLDER).add("ChooseGroup", pid="a", curRound=1, group=1)
+    log.add("CooperationDecision", pid="a", curRound=1, group=1, cooperation=1)
+    game = GroupGame(log.frame(spark), min_players=1)
+    assert rows(game.cooperation, "playerid", "ingroup") == [("a", 1)]
+    assert set(game.cooperation.inputFiles()).isdisjoint(game.events.inputFiles())
