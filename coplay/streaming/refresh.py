@@ -9,9 +9,10 @@ from coplay.cycles import CYCLE1, Cycle
 from coplay.functions.expressions import named
 from coplay.operators.games.events import IS_LOG_FILE, SESSION_OF_FILE, in_folders
 from coplay.operators.games.network_game import NetworkGame
+from coplay.operators.lanes import tasks_for
 from coplay.operators.people.crosswalk import with_panel_id
 from coplay.sources.keyed_table import BUCKETS, BucketedTable, KeyedTable
-from coplay.sources.storage import Folder, scratch_scope
+from coplay.sources.storage import Folder, materialize, scratch_scope
 from coplay.sources.tables import TABLES
 
 _RAW_SCHEMA = f"{TABLES['game_log'].schema}, session string"
@@ -32,7 +33,7 @@ class CooperationRefresh:
 
     def __init__(self, output: Folder, cycle: Cycle = CYCLE1, buckets: int = BUCKETS) -> None:
         self._folder = cycle.network_folder
-        self.deliveries = BucketedTable(output / "raw", _RAW_SCHEMA, "session", ["folder", "session"], buckets)
+        self.deliveries = BucketedTable(output / "raw", _RAW_SCHEMA, "session", ["folder", "session", "id"], buckets)
         self.table = KeyedTable(output / "cooperation", _TABLE_SCHEMA, ["session"], unique=False, buckets=buckets)
 
     def apply(self, number: int, log: DataFrame, crosswalk: DataFrame) -> None:
@@ -46,9 +47,10 @@ class CooperationRefresh:
             raise ValueError(f"delivery {number} cannot follow delivery {last or 0}")
 
         session = F.expr(f"CASE WHEN {IS_LOG_FILE} THEN {SESSION_OF_FILE} END")
-        delivered = self.deliveries.append(number, log.withColumn("session", session))
-        touched = in_folders(delivered, self._folder).select("session").dropna().distinct()
+        delivered = self.deliveries.append(number, log.withColumn("session", session), tasks_for(log, log.count()))
         with scratch_scope():
+            # Stored, the list has a known size, so that picking its sessions need not shuffle the log.
+            touched = materialize(in_folders(delivered, self._folder).select("session").dropna().distinct(), "touched")
             game = NetworkGame(self.deliveries.read(touched=touched), self._folder)
             rebuilt = with_panel_id(game.cooperation, crosswalk, "pid")
             self.table.apply(number, rebuilt.withColumn("last_delivery", F.lit(number)), cleared=touched)

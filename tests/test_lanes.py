@@ -7,6 +7,8 @@ from coplay.operators.games.events import GROUP_FOLDER, decode_events
 from coplay.operators.games.group_game import GroupGame
 from coplay.operators.games.network_game import NetworkGame
 from coplay.operators.games.network_players import DECISION_NEEDS
+from coplay.sources.keyed_table import BucketedTable
+from coplay.sources.storage import Folder
 from tests.support import Log, assert_same_rows, rows
 from tests.test_games import chain_of_four, decide, request
 
@@ -47,3 +49,10 @@ def test_the_group_tables_share_one_choice_of_fit_sessions(spark):
     game = GroupGame(log.frame(spark), min_players=1)
     assert rows(game.cooperation, "playerid", "ingroup") == [("a", 1)]
     assert set(game.cooperation.inputFiles()).isdisjoint(game.events.inputFiles())
+
+
+def test_a_delivery_of_one_large_session_is_filed_by_several_tasks(spark, tmp_path):
+    table = BucketedTable(Folder(spark, str(tmp_path)), "session string, id bigint", "session", ["session", "id"])
+    delivery = spark.range(900).selectExpr("'e1_day' AS session", "id")
+    assert len(table.append(1, delivery, tasks=3).inputFiles()) == 3
+    assert_same_rows(table.read(), delivery)
