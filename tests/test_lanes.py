@@ -56,3 +56,10 @@ def test_a_delivery_of_one_large_session_is_filed_by_several_tasks(spark, tmp_pa
     delivery = spark.range(900).selectExpr("'e1_day' AS session", "id")
     assert len(table.append(1, delivery, tasks=3).inputFiles()) == 3
     assert_same_rows(table.read(), delivery)
+
+
+def test_the_network_tables_share_one_resolution_of_requests(spark):
+    log = decide(request(decide(chain_of_four(), 1, "abcd"), 1, "ac make", "ca make"), 2, "abcd")
+    game = NetworkGame(log.frame(spark), min_players=4)
+    resolved = set(game.requests.inputFiles())
+    assert resolved.isdisjoint(game.events.inputFiles()) and resolved <= set(game.rewiring.inputFiles())
