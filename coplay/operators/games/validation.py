@@ -9,11 +9,13 @@ from coplay.functions.expressions import named
 from coplay.functions.times import log_timestamp
 from coplay.operators.games.events import (
     IS_LOG_FILE,
+    RUN_OF_ID,
     SESSION_KEY,
     SESSION_OF_FILE,
     fold_events,
     log_rows,
 )
+from coplay.operators.lanes import Lanes, combine_nearby
 from coplay.operators.relational import append, require_columns
 
 LOG_COLUMNS = ("file_name", "folder", "id", "event", "datetime", "data_name", "data_value")
@@ -48,13 +50,10 @@ def validate_log(log: DataFrame) -> DataFrame:
 
 def _row_faults(log: DataFrame) -> DataFrame:
     """Faults that single rows show, per session; stray files have a null session."""
-    copies = log.groupBy(
-        "file_name",
-        "folder",
-        "id",
-        "event",
-        *named(**{name: f"coalesce({name}, '')" for name in LOG_COLUMNS[4:]}),
-    ).agg(*named(copies="count(*)"))
+    rows = log.select(*LOG_COLUMNS[:4], *named(**{name: f"coalesce({name}, '')" for name in LOG_COLUMNS[4:]}))
+    counted = combine_nearby(rows.withColumn("copies", F.lit(1)), copies="sum")
+    dealt = Lanes.of(log, "file_name").deal(counted, [F.expr(RUN_OF_ID)])
+    copies = dealt.groupBy("lane", *LOG_COLUMNS).agg(*named(copies="sum(copies)"))
     return (
         copies.select(
             "folder",

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 from coplay.operators import lanes, relational
 from coplay.operators.games.events import GROUP_FOLDER, decode_events
 from coplay.operators.games.group_game import GroupGame
 from coplay.operators.games.network_game import NetworkGame
 from coplay.operators.games.network_players import DECISION_NEEDS
+from coplay.operators.games.validation import validate_log
 from coplay.sources.keyed_table import BucketedTable
 from coplay.sources.storage import Folder
-from tests.support import Log, assert_same_rows, rows
+from tests.support import Log, assert_same_rows, plan_of, rows
 from tests.test_games import chain_of_four, decide, request
 
 
@@ -63,3 +66,11 @@ def test_the_network_tables_share_one_resolution_of_requests(spark):
     game = NetworkGame(log.frame(spark), min_players=4)
     resolved = set(game.requests.inputFiles())
     assert resolved.isdisjoint(game.events.inputFiles()) and resolved <= set(game.rewiring.inputFiles())
+
+
+def test_repeats_are_found_across_batches_by_tasks_of_a_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(lanes, "TASK_ROWS", 4)
+    log = decide(Log(), 1, "abcd").frame(spark)
+    report = validate_log(log.union(log).union(log))
+    assert re.search(r"hashpartitioning\(lane#\w+, 9\)", plan_of(report))
+    assert rows(report.where("violations > 0"), "rule", "violations", "sessions") == [("repeated_row", 24, 1)]
