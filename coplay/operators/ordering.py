@@ -86,7 +86,7 @@ def sample_rows(frame: DataFrame, size: int, seed: int) -> DataFrame:
     waits among ``c`` copies are built from their spacings, which have rates c, c - 1, and so on.
     """
     columns = [quoted(name) for name in frame.columns]
-    distinct = frame.groupBy(*columns).agg(*named(_copies="count(*)"))
+    distinct = materialize(frame.groupBy(*columns).agg(*named(_copies="count(*)")), "distinct-rows")
     identity = ", ".join(f"{name}, {name} IS NULL" for name in columns)
     uniform = "(shiftrightunsigned(xxhash64(_identity, step), 11) + 1) / pow(2, 53)"
     wait = f"aggregate(sequence(0, _copy), 0D, (sum, step) -> sum - ln({uniform}) / (_copies - step))"

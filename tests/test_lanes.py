@@ -10,6 +10,7 @@ from coplay.operators.games.group_game import GroupGame
 from coplay.operators.games.network_game import NetworkGame
 from coplay.operators.games.network_players import DECISION_NEEDS
 from coplay.operators.games.validation import validate_log
+from coplay.operators.ordering import sample_rows
 from coplay.sources.keyed_table import BucketedTable
 from coplay.sources.storage import Folder
 from tests.support import Log, assert_same_rows, plan_of, rows
@@ -74,3 +75,8 @@ def test_repeats_are_found_across_batches_by_tasks_of_a_bounded_size(spark, monk
     report = validate_log(log.union(log).union(log))
     assert re.search(r"hashpartitioning\(lane#\w+, 9\)", plan_of(report))
     assert rows(report.where("violations > 0"), "rule", "violations", "sessions") == [("repeated_row", 24, 1)]
+
+
+def test_a_sample_and_its_row_count_come_from_one_pass_over_the_table(spark):
+    sample = sample_rows(spark.range(50), 5, seed=1)
+    assert "Range" not in plan_of(sample) and rows(sample, "source_rows") == [(50,)] * 5
