@@ -19,6 +19,7 @@ from coplay.operators.stats.descriptive import (
     rates,
 )
 from coplay.operators.stats.ranks import whole_number_variances
+from coplay.sources.storage import materialize
 
 SIZE_BINS = 30
 SAMPLE_SIZE = 5
@@ -46,6 +47,7 @@ def all_decisions(network: DataFrame, group: DataFrame) -> DataFrame:
 def study_counts(decisions: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Sessions, players, linked people and rows per experiment and condition, and under ``All``."""
     cell = ["experiment", "condition"]
+    decisions = materialize(decisions.select(*cell, "session", "round", "pid"), "decisions")
     both_levels = F.expr("explode(array(condition, 'All'))")
     sessions = session_sizes(decisions).withColumn("condition", both_levels)
     players = decisions.select(*cell, "pid").withColumn("condition", both_levels).distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from coplay.operators import lanes, relational
+from coplay.operators.analysis.charts import study_counts
 from coplay.operators.games.events import GROUP_FOLDER, decode_events
 from coplay.operators.games.group_game import GroupGame
 from coplay.operators.games.network_game import NetworkGame
@@ -80,3 +81,12 @@ def test_repeats_are_found_across_batches_by_tasks_of_a_bounded_size(spark, monk
 def test_a_sample_and_its_row_count_come_from_one_pass_over_the_table(spark):
     sample = sample_rows(spark.range(50), 5, seed=1)
     assert "Range" not in plan_of(sample) and rows(sample, "source_rows") == [(50,)] * 5
+
+
+def test_all_study_counts_come_from_one_pass_over_the_decisions(spark):
+    decisions = spark.range(6).selectExpr(
+        "1 AS experiment", "'Fluid' AS condition", "'e1_day' AS session", "id % 2 + 1 AS round", "string(id % 3) AS pid"
+    )
+    counts = study_counts(decisions, relational.small_table(spark, [("0", "x")], "pid string, empanel_id string"))
+    assert "Range" not in plan_of(counts)
+    assert rows(counts) == [(1, condition, 1, 3, 1, 3, 6) for condition in ("All", "Fluid")]
