@@ -20,6 +20,7 @@ from coplay.operators.games.events import GROUP_FOLDER, Needs, decode_events, in
 from coplay.operators.games.groups import COOPERATION_NEEDS, REWIRING_NEEDS
 from coplay.operators.games.scores import LOGGED_SCORE_NEEDS, logged_scores
 from coplay.operators.graph import connectivity, structure
+from coplay.operators.lanes import Lanes
 from coplay.operators.relational import lookup_join
 from coplay.session import concurrently
 from coplay.sources.storage import materialize
@@ -65,13 +66,13 @@ class GroupGame:
     @cached_property
     def cooperation(self) -> DataFrame:
         """One row per decision to cooperate with a group."""
-        return groups.in_fit_sessions(self._decisions, self._fit_sessions)
+        return groups.in_fit_sessions(self._decisions, self._fit_sessions, self._lanes)
 
     @cached_property
     def rewiring(self) -> DataFrame:
         """One row per decision to connect with a member of a group."""
-        connections = groups.connections_with_group(self._events_for(REWIRING_NEEDS))
-        return groups.in_fit_sessions(connections, self._fit_sessions)
+        connections = groups.connections_with_group(self._events_for(REWIRING_NEEDS), self._lanes)
+        return groups.in_fit_sessions(connections, self._fit_sessions, self._lanes)
 
     @cached_property
     def edges(self) -> DataFrame:
@@ -132,9 +133,13 @@ class GroupGame:
         sessions = metrics.join(diameters, "session")
         return lookup_join(rated, sessions, ["session"], salt_by=["id"]).select(*FEATURE_COLUMNS)
 
+    @cached_property
+    def _lanes(self) -> Lanes:
+        return Lanes.of(self.events)
+
     @cached_property
     def _decisions(self) -> DataFrame:
-        decisions = groups.decisions_with_group(self.events)
+        decisions = groups.decisions_with_group(self.events, self._lanes)
         return materialize(decisions, "group-decisions")
 
     @cached_property

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named
 from coplay.operators.games.conditions import MIN_PLAYERS
-from coplay.operators.relational import append, lookup_join, many_to_many_join
+from coplay.operators.lanes import Lanes, Match
+from coplay.operators.relational import append, lookup_join
 
 # Players may change groups after a round whose roll falls below this.
 CHANGE_PROBABILITY = 0.25
@@ -74,14 +75,16 @@ def round_epochs(events: DataFrame, change_probability: float = CHANGE_PROBABILI
     )
 
 
-def decisions_with_group(events: DataFrame) -> DataFrame:
+def decisions_with_group(events: DataFrame, lanes: Lanes) -> DataFrame:
     """Each cooperation decision with the group that the player chose for exactly that epoch."""
     decisions = events.where(f"event = 'CooperationDecision' AND {_PLACED}").select(
         "session", "pid", "round", "group_number", "cooperation"
     )
-    dated = lookup_join(decisions, round_epochs(events), ["session", "round"])
-    chosen = group_choices(events).selectExpr("session", "pid", "from_round AS epoch", "own_group")
-    return many_to_many_join(dated, chosen, ["session", "pid", "epoch"]).selectExpr(
+    dated = Match(round_epochs(events), on={"round": "round"}, take={"epoch": "epoch"})
+    chosen = Match(
+        group_choices(events), on={"pid": "pid", "epoch": "from_round"}, take={"own_group": "own_group"}, repeats=True
+    )
+    return lanes.match(decisions, dated, chosen).selectExpr(
         "session",
         "pid AS playerid",
         "round AS round_num",
@@ -92,15 +95,14 @@ def decisions_with_group(events: DataFrame) -> DataFrame:
     )
 
 
-def connections_with_group(events: DataFrame) -> DataFrame:
+def connections_with_group(events: DataFrame, lanes: Lanes) -> DataFrame:
     """Each decision to connect, with the group that the player changed to in the same round."""
     decisions = events.where(f"event = 'RewiringDecision' AND {_PLACED}").select(
         "session", "pid", "round", "group_number", "decision"
     )
-    changes = events.where(f"event = 'ChangeGroup' AND {_PLACED}").selectExpr(
-        "session", "pid", "round", "group_number AS own_group"
-    )
-    return many_to_many_join(decisions, changes, ["session", "pid", "round"]).selectExpr(
+    changes = events.where(f"event = 'ChangeGroup' AND {_PLACED}")
+    changed = Match(changes, on={"pid": "pid", "round": "round"}, take={"own_group": "group_number"}, repeats=True)
+    return lanes.match(decisions, changed).selectExpr(
         "session",
         "pid AS playerid",
         "own_group",
@@ -131,11 +133,11 @@ def small_sessions(
     )
 
 
-def in_fit_sessions(rows: DataFrame, fit_sessions: DataFrame) -> DataFrame:
+def in_fit_sessions(rows: DataFrame, fit_sessions: DataFrame, lanes: Lanes) -> DataFrame:
     """Keep the decisions of fit sessions and label them with the session's condition."""
     labels = fit_sessions.select("session", "condition", "biased", "identities")
     own = [name for name in rows.columns if name not in ("session", "ingroup")]
-    return lookup_join(rows, labels, ["session"], salt_by=["playerid", "round_num"]).select(
+    return lanes.join(rows, labels, ["playerid", "round_num"]).select(
         *own, "condition", "session", "ingroup", "biased", "identities"
     )
 

@@ -65,7 +65,7 @@ class NetworkGame:
     @cached_property
     def losses(self) -> DataFrame:
         """One row per tie lost to a leaver."""
-        return ties.dropout_losses(self.requests, self._start_ties, self.leavers)
+        return ties.dropout_losses(self.requests, self._start_ties, self.leavers, self._lanes)
 
     @cached_property
     def degrees(self) -> DataFrame:
@@ -87,9 +87,10 @@ class NetworkGame:
     def rewiring(self) -> DataFrame:
         """One row per decision about a tie, with both players' behaviour in that round."""
         judged = players.judge_sessions(session_conditions(self.events), self.events, self._min_players)
+        fit = materialize(judged.where("reason IS NULL").select("session"), "fit-sessions")
         decided = ties.tie_decisions(self.requests, self._start_ties, self._lanes)
-        kept = self._lanes.join(decided, judged.where("reason IS NULL"), ["playerid", "alterid"], "left_semi")
-        return ties.with_dyad_state(kept, self.decisions).select(*REWIRE_COLUMNS)
+        kept = self._lanes.join(decided, fit, ["playerid", "alterid"], "left_semi")
+        return ties.with_dyad_state(kept, self.decisions, self._lanes).select(*REWIRE_COLUMNS)
 
     @cached_property
     def _start_ties(self) -> DataFrame:
@@ -113,7 +114,7 @@ class NetworkGame:
         lanes = self._lanes
         requests, leavers = concurrently(self._log.sparkSession, lambda: self.requests, lambda: self.leavers)
         changes = players.degree_changes(requests, self._start_ties, leavers, self.losses, self._count_redundant)
-        active = players.active_neighbours(self._start_ties, self._players)
+        active = players.active_neighbours(self._start_ties, self._players, lanes)
         timeline = players.degree_timeline(self.decisions, changes, active, self._sessions, lanes)
         return materialize(timeline, "degree-timeline")
 

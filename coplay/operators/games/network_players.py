@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from coplay.functions.expressions import named
 from coplay.operators.games.conditions import MIN_PLAYERS, session_conditions
 from coplay.operators.games.network_ties import IS_REQUEST, start_ties, tie_requests
-from coplay.operators.lanes import Lanes, combine_nearby
+from coplay.operators.lanes import Lanes, Match, combine_nearby
 from coplay.operators.relational import append, lookup_join
 
 TURN = ["pid", "session", "round"]
@@ -96,7 +96,8 @@ def degree_changes(
     """What moves a player's neighbour count under rewiring, by the round in which it first shows.
 
     The study counts a break in a redundant request a second time, so counts can go negative;
-    ``count_redundant=False`` turns that off.
+    ``count_redundant=False`` turns that off. Requests that change nothing only show that a player is
+    in the network, so they are all dated to the first round, where they combine into one entry.
     """
     outcome = "overall_action" if count_redundant else "overall_action * (1 - redundant)"
     return append(
@@ -104,7 +105,7 @@ def degree_changes(
         resolved.selectExpr(
             "session",
             "explode(array(pid, nid)) AS pid",
-            "round + 1 AS round",
+            f"if({outcome} = 0, 1, round + 1) AS round",
             f"{outcome} AS change",
         ),
         losses.selectExpr("session", "pid", "round + 1 AS round", "-1 AS change", "true AS bereft"),
@@ -112,11 +113,11 @@ def degree_changes(
     )
 
 
-def active_neighbours(ties: DataFrame, players: DataFrame) -> DataFrame:
+def active_neighbours(ties: DataFrame, players: DataFrame, lanes: Lanes) -> DataFrame:
     """In sessions without rewiring: a row per tie and round in which its other end decided."""
-    present = players.where("last_rewiring IS NULL")
+    present = Match(players.where("last_rewiring IS NULL"), on={"pid": "pid"}, take={"rounds": "rounds"})
     ends = ties.selectExpr("session", "stack(2, u, v, v, u) AS (pid, neighbour)")
-    return lookup_join(ends, present, ["session", "pid"]).selectExpr(
+    return lanes.match(ends, present).selectExpr(
         "session", "neighbour AS pid", "explode(rounds) AS round", "1 AS active"
     )
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named
-from coplay.operators.lanes import Lanes, combine_nearby
-from coplay.operators.relational import append, lookup_join, many_to_many_join
+from coplay.operators.lanes import Lanes, Match, combine_nearby
+from coplay.operators.relational import append, lookup_join
 
 PAIR = ["session", "u", "v"]
 
@@ -85,21 +85,21 @@ def resolve_requests(requests: DataFrame, lanes: Lanes | None = None) -> DataFra
     ).withColumn("overall_action", F.least("code", "alt_code"))
 
 
-def dropout_losses(resolved: DataFrame, ties: DataFrame, leavers: DataFrame) -> DataFrame:
+def dropout_losses(resolved: DataFrame, ties: DataFrame, leavers: DataFrame, lanes: Lanes) -> DataFrame:
     """One row for each tie that a player (``pid``) loses in a round because the other end left.
 
     By the study's accounting only ties that came up for rewiring in that round are lost: those
     just made, and starting ties left as they were. Only the few requests and ties that touch a
-    leaver are looked at.
+    leaver are grouped by pair.
     """
     unbroken = resolved.where("overall_action >= 0").selectExpr(
         "session", "least(pid, nid) AS u", "greatest(pid, nid) AS v", "round", "overall_action"
     )
-    ends = append(unbroken, ties).withColumn("leaver", F.expr("explode(array(u, v))"))
-    exits = leavers.selectExpr("session", "pid AS leaver", "drop_round")
+    exits = (Match(leavers, on={end: "pid"}, take={f"{end}_exit": "drop_round"}, optional=True) for end in "uv")
     return (
-        lookup_join(ends, exits, ["session", "leaver"])
-        .where("round IS NULL OR round = drop_round")
+        lanes.match(append(unbroken, ties), *exits)
+        .selectExpr("*", "stack(2, u, u_exit, v, v_exit) AS (leaver, drop_round)")
+        .where("coalesce(round, drop_round) = drop_round")
         .groupBy(*PAIR, "drop_round")
         .agg(
             *named(
@@ -141,8 +141,8 @@ def tie_decisions(resolved: DataFrame, ties: DataFrame, lanes: Lanes) -> DataFra
         .selectExpr(
             "session",
             "round",
-            "pid AS playerid",
-            "nid AS alterid",
+            "if(from_u, u, v) AS playerid",
+            "if(from_u, v, u) AS alterid",
             "int(was_tied) AS previouslytie",
             "int(if(was_tied, overall_action <> -1, overall_action = 1)) AS nowtie",
             "int(overall_action <> 0) AS action_num",
@@ -152,14 +152,14 @@ def tie_decisions(resolved: DataFrame, ties: DataFrame, lanes: Lanes) -> DataFra
     )
 
 
-def with_dyad_state(tie_rows: DataFrame, decisions: DataFrame) -> DataFrame:
+def with_dyad_state(tie_rows: DataFrame, decisions: DataFrame, lanes: Lanes) -> DataFrame:
     """Add what both players did in that round, dropping rows for which a decision is missing."""
-    for role in ("player", "alter"):
-        actions = decisions.selectExpr(
-            "session", "round", f"pid AS {role}id", f"if(action = 1, 'C', 'D') AS {role}action"
-        )
-        tie_rows = many_to_many_join(tie_rows, actions, ["session", "round", f"{role}id"])
-    return tie_rows.withColumn("state", F.concat("playeraction", "alteraction")).selectExpr(
+    actions = decisions.selectExpr("session", "round", "pid", "if(action = 1, 'C', 'D') AS action")
+    roles = (
+        Match(actions, on={"round": "round", f"{role}id": "pid"}, take={f"{role}action": "action"}, repeats=True)
+        for role in ("player", "alter")
+    )
+    return lanes.match(tie_rows, *roles).withColumn("state", F.concat("playeraction", "alteraction")).selectExpr(
         "*",
         "int(alteraction = 'D') AS other_d",
         "int(state = 'CC') AS cc",
@@ -181,8 +181,7 @@ def _pair_rounds(resolved: DataFrame, ties: DataFrame) -> DataFrame:
         "greatest(pid, nid) AS v",
         "round",
         "CASE WHEN either_makes THEN true WHEN code + alt_code < 0 THEN false END AS tied",
-        "pid",
-        "nid",
+        "pid < nid AS from_u",
         "overall_action",
     )
     return append(requested, ties.selectExpr(*PAIR, "0 AS round", "true AS tied"))

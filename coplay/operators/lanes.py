@@ -7,15 +7,15 @@ shuffle and on file, and later aggregations find nothing to combine before their
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coplay.functions.expressions import one_of, quoted
-from coplay.operators.relational import lookup_join
+from coplay.operators.relational import append, lookup_join, many_to_many_join, prefix_columns
 
 CROWDED_ROWS = 100_000
 CROWDED_LANES = 4096
@@ -23,6 +23,20 @@ MIN_TASK_ROWS = 20_000
 TASK_ROWS = 1_000_000
 
 
+@dataclass(frozen=True)
+class Match:
+    """One join of :meth:`Lanes.match`. ``on`` and ``take`` map the facts' column names to the table's.
+
+    An ``optional`` match keeps the facts that find no row. With ``repeats``, a key may be hot in the table too.
+    """
+
+    table: DataFrame
+    on: Mapping[str, str]
+    take: Mapping[str, str]
+    optional: bool = False
+    repeats: bool = False
+
+
 @dataclass(frozen=True)
 class Lanes:
     """How to deal rows by a ``column``: each value has one lane, but the ``crowded`` ones have many."""
@@ -55,6 +69,17 @@ class Lanes:
         branched = facts.withColumn("_branch", self._branch(within))
         return lookup_join(branched, copies, [self.column, "_branch"], how).drop("_branch")
 
+    def match(self, facts: DataFrame, *matches: Match) -> DataFrame:
+        """Join tables that grow with the facts, one after another, each on :attr:`column` and further keys.
+
+        Plain joins would scatter the facts once for each table that is too large to broadcast. Here
+        ordinary values take one shuffle for all the joins, at any size. Only crowded ones are joined key by key.
+        """
+        if not self.crowded:
+            return self._match_in_lanes(facts, matches)
+        ordinary = self._match_in_lanes(facts.where(~self.is_crowded), matches)
+        return ordinary.unionByName(self._match_by_key(facts.where(self.is_crowded), matches))
+
     @property
     def is_crowded(self) -> Column:
         """Rows without a value count as crowded, since nothing bounds their number."""
@@ -63,6 +88,35 @@ class Lanes:
     def _branch(self, within: Sequence[Column | str]) -> Column:
         return F.when(self.is_crowded, F.pmod(F.hash(*within), CROWDED_LANES)).otherwise(0)
 
+    def _match_in_lanes(self, facts: DataFrame, matches: Sequence[Match]) -> DataFrame:
+        """Deal the tables' rows among the facts, and let each fact pick up those that share its key."""
+        prefixes = {match.table: f"_{number}_" for number, match in enumerate(matches)}
+        tables = (prefix_columns(table.where(~self.is_crowded), prefixes[table], [self.column]) for table in prefixes)
+        rows = self.deal(append(facts.withColumn("_fact", F.lit(True)), *tables), list(matches[0].on))
+        for match in matches:
+            theirs = {name: quoted(prefixes[match.table] + name) for name in match.table.columns}
+            keys = [F.coalesce(quoted(ours), theirs[name]) for ours, name in match.on.items()]
+            has_key = F.expr(" AND ".join(f"{theirs[name]} IS NOT NULL" for name in match.on.values()))
+            taken = F.struct(*[F.col(theirs[name]).alias(ours) for ours, name in match.take.items()])
+            found = F.collect_list(F.when(has_key, taken)).over(Window.partitionBy("lane", self.column, *keys))
+            rows = rows.withColumn("_found", found)
+            rows = rows.withColumn("_found", F.expr("explode_outer(if(_fact, _found, NULL))"))
+            if not match.optional:
+                rows = rows.where("_fact IS NULL OR _found IS NOT NULL")
+            rows = rows.select("*", "_found.*").drop("_found")
+        added = [name for match in matches for name in match.take]
+        return rows.where("_fact").select(*map(quoted, [*facts.columns, *added]))
+
+    def _match_by_key(self, facts: DataFrame, matches: Sequence[Match]) -> DataFrame:
+        for match in matches:
+            renamed = [F.col(quoted(name)).alias(ours) for ours, name in {**match.on, **match.take}.items()]
+            table, keys = match.table.where(self.is_crowded).select(self.column, *renamed), [self.column, *match.on]
+            if match.optional:
+                facts = lookup_join(facts, table, keys, "left")
+            else:
+                facts = (many_to_many_join if match.repeats else lookup_join)(facts, table, keys)
+        return facts
+
 
 def tasks_for(rows: DataFrame, n_rows: int) -> int:
     """Enough tasks to use the cores, and for each to sort its rows in memory however well they compress."""
@@ -78,7 +132,8 @@ def combine_nearby(rows: DataFrame, **combiners: str) -> DataFrame:
     """
     keys = [name for name in rows.columns if name not in combiners]
     names, outputs = [*keys, *combiners], [*keys, *map("_".join, combiners.items())]
-    types = dict(rows.dtypes) | {name: "bigint" for name, combiner in combiners.items() if combiner == "sum"}
+    types = dict(rows.dtypes)
+    types |= {name: "bigint" for name, combiner in combiners.items() if combiner == "sum" and types[name] != "double"}
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.expressions import named, quoted
+from coplay.operators.lanes import combine_nearby
 from coplay.operators.stats import kernels
 from coplay.operators.stats.kernels import Kernel, Request
 from coplay.operators.stats.models import Model, design_rows
@@ -118,9 +119,13 @@ def mixed_likelihood(
     plays in every session has no longer a history than anyone else. Equal histories are merged.
     """
     design, slots = design_rows(rows, models, subject=quoted(subject))
+    outcomes = design.selectExpr("subject", "model", *slots, "1 AS trials", "y AS successes")
+    # One shuffle by subject serves both the counting and the gathering.
     histories = (
-        design.groupBy("subject", "model", *slots)
-        .agg(*named(trials="count(*)", successes="sum(y)"))
+        combine_nearby(outcomes, trials="sum", successes="sum")
+        .repartition("subject")
+        .groupBy("subject", "model", *slots)
+        .agg(*named(trials="sum(trials)", successes="sum(successes)"))
         .groupBy("subject", "model")
         .agg(*named(cells=f"sort_array(collect_list({_cell(slots)}))"))
         .groupBy("model", "cells")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from coplay.operators import lanes, relational
 from coplay.operators.analysis.charts import study_counts
 from coplay.operators.games.events import GROUP_FOLDER, decode_events
@@ -12,6 +14,7 @@ from coplay.operators.games.network_game import NetworkGame
 from coplay.operators.games.network_players import DECISION_NEEDS
 from coplay.operators.games.validation import validate_log
 from coplay.operators.ordering import sample_rows
+from coplay.session import default_settings
 from coplay.sources.keyed_table import BucketedTable
 from coplay.sources.storage import Folder
 from tests.support import Log, assert_same_rows, plan_of, rows
@@ -43,6 +46,52 @@ def test_a_session_gives_the_same_tables_when_it_counts_as_crowded(spark, monkey
     assert_same_rows(crowded.rewiring, rewiring)
 
 
+@pytest.fixture
+def large_joins(spark):
+    """Plan as for tables too large to broadcast or to share a partition."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with default_settings(spark, settings):
+        assert {name: spark.conf.get(name) for name in settings} == settings
+        yield
+
+
+def test_the_rewiring_table_keeps_a_session_together_without_broadcasts(spark, large_joins):
+    log = chain_of_four()
+    for number in range(1, 7):
+        request(decide(log, number, "abcd", "c"), number, "ab maintain", "bc maintain", "cd maintain")
+    placed = rows(NetworkGame(log.frame(spark), min_players=4).rewiring.selectExpr("spark_partition_id()"))
+    assert len(placed) == 18 and len(set(placed)) == 1
+
+
+def test_the_group_tables_keep_a_session_together_without_broadcasts(spark, large_joins):
+    log = Log(GROUP_FOLDER)
+    for pid in "abcdefghijkl":
+        log.add("ChooseGroup", pid=pid, curRound=1, group=1).add("ChangeGroup", pid=pid, curRound=1, group=2)
+        log.add("CooperationDecision", pid=pid, curRound=1, group=1, cooperation=1)
+        log.add("RewiringDecision", pid=pid, curRound=1, group=2, decision=1)
+    game = GroupGame(log.frame(spark))
+    for table in (game.cooperation, game.rewiring):
+        placed = rows(table.selectExpr("spark_partition_id()"))
+        assert len(placed) == 12 and len(set(placed)) == 1
+
+
+@pytest.mark.parametrize("crowded", [[], ["s1"]])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_matches_give_the_rows_of_plain_joins_when_keys_repeat_or_are_null(spark, crowded, how):
+    session = "concat('s', nullif(id % 4, 0)) AS session"
+    facts = spark.range(84).selectExpr(session, "nullif(id % 7, 0) AS key")
+    table = spark.range(50).selectExpr(session, "nullif(id % 5, 0) AS key", "nullif(id % 6, 1) AS value")
+    matched = lanes.Lanes("session", crowded, n_rows=84, tasks=2).match(
+        facts,
+        lanes.Match(table, on={"key": "key"}, take={"next": "value"}, optional=how == "left"),
+        lanes.Match(table, on={"next": "key"}, take={"last": "value"}, optional=how == "left", repeats=True),
+    )
+    joined = facts.join(table.toDF("session", "key", "next"), ["session", "key"], how)
+    joined = joined.join(table.toDF("session", "next", "last"), ["session", "next"], how)
+    assert crowded or len(re.findall(r"\(\d+\) Exchange", plan_of(matched))) == 1
+    assert_same_rows(matched, joined.select("session", "key", "next", "last"))
+
+
 def test_a_join_adds_no_more_than_two_bytes_of_noise_to_a_row(spark):
     keys = spark.range(200_000).select(relational._derived_key(["id"]))
     assert 1_000 < keys.distinct().count() <= 1 << 16
